@@ -11,7 +11,6 @@ from reelmood.functions.text import or_empty
 
 _PADDING = " \t\n\r\x00\x0b"
 _TAG = r"<[^\s>][^>]*+>?"
-_SPACE_TO_COLLAPSE = r"[\t\n\x0B\f\r]\s*+| \s++"
 
 _ENTITY_NAME = r"^&(#[0-9]++|#[xX][0-9a-fA-F]++|[A-Za-z0-9]++);"
 _HTML4_CODE_POINTS = ", ".join(f"'{name}', {code}" for name, code in name2codepoint.items())
@@ -29,16 +28,17 @@ def clean_html(html: Column | str) -> Column:
     """
     decoded = decode_entities(F.btrim(or_empty(html), F.lit(_PADDING)))
     text = F.replace(F.regexp_replace(decoded, _TAG, ""), F.lit('"'), F.lit("'"))
-    return F.regexp_replace(text, _SPACE_TO_COLLAPSE, " ")
+    return F.regexp_replace(text, r"\s+", " ")
 
 
 def decode_entities(text: Column | str) -> Column:
     """Decode HTML 4 named entities and numeric ones in one pass; anything else stays as it is."""
     pieces = F.transform(
-        F.split(text, "(?=&)"),
+        F.regexp_extract_all(text, F.lit("&[^&]*+|[^&]++"), 0),
         lambda piece: F.struct(piece.alias("text"), _leading_code_point(piece).alias("code")),
     )
-    return F.array_join(F.transform(pieces, _decode_piece), "")
+    decoded = F.array_join(F.transform(pieces, _decode_piece), "")
+    return F.coalesce(F.when(F.contains(text, F.lit("&")), decoded), text)
 
 
 def _leading_code_point(piece: Column) -> Column:

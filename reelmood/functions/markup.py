@@ -9,6 +9,16 @@ from pyspark.sql import functions as F
 
 from reelmood.functions.ratings import NO_RATING
 
+FIRST_PAGE = 0
+
+
+def _up_to(tag: str) -> str:
+    """A pattern for all text before the next such tag.
+
+    It never backtracks, so a page whose markup has changed is not retried at every later tag.
+    """
+    return f"[^<]*+(?:(?!{tag})<[^<]*+)*+"
+
 
 @dataclass(frozen=True)
 class SiteLayout:
@@ -16,9 +26,11 @@ class SiteLayout:
 
     movie_link: str = r'<a href="/title/([^/]+)/">[^<]+</a>'
     pager_link: str = r'<a title="\d+" href="reviews\?start=(\d+)">\[\d+\]</a>'
-    # Captures a review's header and body. The atomic groups stop a page whose markup has
-    # changed from being retried at every later <div> and <p>.
-    review_block: str = r"(?s)<hr[^>]+>(?>.*?<div>)(?>(.*?)</div>)(?>.*?<p>)(.*?)</p>"
+    # After a rule with attributes, the first <div> is a review's header and the next <p> its body.
+    review_block: str = (
+        f"<hr[^>]+>{_up_to('<div>')}<div>({_up_to('</div>')})</div>"
+        f"{_up_to('<p>')}<p>({_up_to('</p>')})</p>"
+    )
     heading: str = r"<h2>([^<]+)</h2>"
     stars: str = r'<img[^\n]*?alt="(\d+)/10"'
     page_url: str = "http://films.example/title/#id/reviews?start=#offset"

@@ -10,7 +10,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmood.plans.small import collect_at_most
@@ -35,6 +35,12 @@ class Delivery:
         folder.write_table(f"quarantine/delivery={self.number}", rejected)
 
 
+def files_taken(spark: SparkSession, table_dir: str) -> list[str]:
+    """The names of the corpus files that the table holds."""
+    version = VersionedTable(spark, table_dir).current()
+    return version.properties["sources"] if version else []
+
+
 def pending_deliveries(lines: DataFrame, table_dir: str, n_deliveries: int) -> Iterator[Delivery]:
     """Split the files that the table lacks, oldest first, into at most ``n_deliveries``.
 
@@ -42,9 +48,9 @@ def pending_deliveries(lines: DataFrame, table_dir: str, n_deliveries: int) -> I
     even without files, so that it can be read afterwards.
     """
     version = VersionedTable(lines.sparkSession, table_dir).current()
-    taken = version.properties["sources"] if version else []
-    names = collect_at_most(lines.select("file_name").distinct(), MOST_FILES, "corpus files")
-    new = sorted({name for (name,) in names}.difference(taken))
+    taken = files_taken(lines.sparkSession, table_dir)
+    names = lines.select("file_name").where(~F.col("file_name").isin(taken)).distinct()
+    new = sorted(name for (name,) in collect_at_most(names, MOST_FILES, "new corpus files"))
     if version and not new:
         return
     size = max(1, math.ceil(len(new) / n_deliveries))

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from reelmood.functions.markup import DEFAULT_LAYOUT, SiteLayout
 from reelmood.jobs.corpus import build_corpus, take_examples
@@ -12,8 +13,9 @@ from reelmood.jobs.deliveries import pending_deliveries
 from reelmood.model.bayes import NaiveBayesModel, fit
 from reelmood.model.inspection import class_scores, prediction_report
 from reelmood.model.rules import PLAIN, TokenRules
-from reelmood.model.tally import tally
+from reelmood.model.tally import class_labels, tally
 from reelmood.operators.vectors import unknown_terms
+from reelmood.plans.lineage import materialize
 from reelmood.sources.corpus_files import read_lines, run_name
 from reelmood.sources.corpus_format import parse_examples
 from reelmood.sources.folders import Folder
@@ -23,7 +25,7 @@ from reelmood.sources.model_store import has_model, load_model, save_model
 def train_model(
     examples: DataFrame,
     model_dir: str,
-    texts: tuple[str, ...] = ("title",),
+    texts: Sequence[str] = ("title",),
     rules: TokenRules = PLAIN,
     smoothing: float = 1.0,
 ) -> NaiveBayesModel:
@@ -42,9 +44,10 @@ def update_model(lines: DataFrame, model_dir: str, n_deliveries: int = 1) -> Nai
     for delivery in pending_deliveries(lines, model_dir, n_deliveries):
         examples, unusable = parse_examples(delivery.lines)
         delivery.quarantine(unusable)
+        examples = _titles_only(examples)
         if has_model(spark, model_dir):
             stored = load_model(spark, model_dir)
-            model = stored.plus(tally(examples, "text", rules=stored.rules))
+            model = stored.plus(tally(examples, "text", rules=stored.rules), class_labels(examples))
         else:
             model = fit(examples, "text")
         save_model(model, model_dir, delivery.sources)
@@ -66,7 +69,7 @@ def classify_from_files(corpus_dir: str, phrases: DataFrame, output_dir: str) ->
     """
     spark, phrases = phrases.sparkSession, phrases.select("phrase_id", "text")
     output = Folder(spark, output_dir)
-    model = fit(take_examples(read_lines(spark, corpus_dir), output_dir), "text")
+    model = _fit_on_files(spark, corpus_dir, output_dir)
     unknown = output.write_table("unknown_terms", unknown_terms(phrases, "text", model.vocabulary()))
     results = (
         prediction_report(model, phrases, "text")
@@ -96,8 +99,17 @@ def pages_to_predictions(
     corpus = f"corpus/{run_name(run_time)}"
     if not output.is_complete(corpus):
         build_corpus(listing_pages, review_pages, output.path_of("corpus"), run_time, layout)
-    model = fit(take_examples(read_lines(spark, output.path_of(corpus)), output_dir), "text")
+    model = _fit_on_files(spark, output.path_of(corpus), output_dir)
     predictions = model.classify(phrases.select("phrase_id", "text"), "text").selectExpr(
         "phrase_id", "prediction", "score", f"{round(model.summary.n_docs)}L AS n_examples"
     )
     return output.write_table("predictions", predictions)
+
+
+def _fit_on_files(spark: SparkSession, corpus_path: str, output_dir: str) -> NaiveBayesModel:
+    return fit(_titles_only(take_examples(read_lines(spark, corpus_path), output_dir)), "text")
+
+
+def _titles_only(examples: DataFrame) -> DataFrame:
+    """Training reads the labels and then the texts; this spares it parsing whole lines twice."""
+    return materialize(examples.select("label", "text"))

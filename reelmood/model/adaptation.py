@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from reelmood.model.bayes import NaiveBayesModel
 from reelmood.plans.lineage import materialize
+from reelmood.plans.small import sql_double, sql_doubles
 
 
 def adapt(
@@ -24,9 +25,7 @@ def adapt(
     if not model.labels:
         return model
     tokens = materialize(docs.select(id_column, model.rules.tokens(text).alias("tokens")))
-    features = tokens.select(id_column, F.explode_outer("tokens").alias("term")).withColumn(
-        "term", model.rules.term(F.col("term"))
-    )
+    features = model.rules.to_terms(tokens.select(id_column, F.explode_outer("tokens").alias("term")))
     # At probability zero the documents add their terms to the vocabulary, and nothing else.
     no_class = F.array_repeat(F.lit(0.0), len(model.labels))
     adapted = _retrain(model, tokens.withColumn("probabilities", no_class))
@@ -38,14 +37,12 @@ def adapt(
 
 def _retrain(base: NaiveBayesModel, docs: DataFrame) -> NaiveBayesModel:
     """The model of the base's examples plus documents with ``tokens`` and ``probabilities``."""
-    sums = ", ".join(f"sum(probabilities[{i}])" for i in range(len(base.labels)))
+    labels = sql_doubles(map(sql_double, base.labels))
+    sums = sql_doubles(f"sum(probabilities[{place}])" for place in range(len(base.labels)))
     expected = (
         docs.selectExpr("probabilities", "explode(array_prepend(tokens, NULL)) AS term")
         .groupBy("term")
-        .agg(F.expr(f"array({sums}) AS sums"))
-        .select(
-            base.rules.term(F.col("term")).alias("term"), F.posexplode("sums").alias("place", "n")
-        )
-        .selectExpr(f"{base.label_at('place')} AS label", "term", "n")
+        .agg(F.expr(f"{sums} AS sums"))
+        .selectExpr("term", f"inline(arrays_zip({labels}, sums)) AS (label, n)")
     )
-    return base.plus(expected)
+    return base.plus(base.rules.to_terms(expected))

@@ -1,218 +1,74 @@
-"""Multinomial naive Bayes whose vocabulary stays a table, so that it can grow without limit.
-
-With N documents, C classes, V terms and smoothing s::
-
-    prior(class)            = (documents in the class + s) / (N + C * s)
-    likelihood(term, class) = (occurrences in the class + s) / (tokens in the class + V * s)
-
-A text's score for a class is the log prior plus the log likelihood of each of its tokens. Tokens
-that no training text had add nothing. Only the per-class totals ever leave the cluster.
-"""
+"""Multinomial naive Bayes whose vocabulary stays a table, so that it can grow without limit."""
 
 from __future__ import annotations
 
-import math
-from abc import ABC, abstractmethod
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmood.model.evidence import TermWeights, fixed_row_bytes
+from reelmood.model.counts import Member, Recipe, Summary, gather
+from reelmood.model.decision import decide
+from reelmood.model.evidence import TermValues, term_table
 from reelmood.model.rules import PLAIN, TokenRules
-from reelmood.model.tally import tally, weighted_tally
-from reelmood.operators.terms import idf_of
-from reelmood.plans.lineage import materialize
+from reelmood.model.tally import class_labels, tally, weighted_tally
+from reelmood.operators.terms import idf_sql
 from reelmood.plans.lookup import Measured
-from reelmood.plans.small import collect_at_most, sql_double
-
-# Scores this close to the best one are tied, and the lowest of the tied labels wins.
-TIE_TOLERANCE = 1e-9
-SMALLEST_PROBABILITY = 1e-300
-MOST_CLASSES = 256
-
-
-@dataclass(frozen=True)
-class ClassSize:
-    label: float
-    n_docs: float
-    n_tokens: float
+from reelmood.plans.small import literal_rows, sql_double, sql_doubles
 
 
 @dataclass(frozen=True)
-class Summary:
-    """The part of a model that does not grow with the training set."""
-
-    classes: tuple[ClassSize, ...]
-    vocab_size: int
-    vocab_bytes: int
-    smoothing: float
-
-    def __post_init__(self) -> None:
-        if not self.smoothing > 0:
-            raise ValueError(f"Smoothing must be positive, not {self.smoothing}")
-
-    @property
-    def n_docs(self) -> float:
-        return sum(size.n_docs for size in self.classes)
-
-    def log_priors(self) -> dict[float, float]:
-        total = self.n_docs + len(self.classes) * self.smoothing
-        return {c.label: math.log((c.n_docs + self.smoothing) / total) for c in self.classes}
+class NaiveBayesModel:
+    """A trained classifier.
 
-    def smoothed_tokens(self) -> dict[float, float]:
-        """The denominator of each class's likelihoods."""
-        return {c.label: c.n_tokens + self.vocab_size * self.smoothing for c in self.classes}
-
-
-class _Scorer(ABC):
-    """Scoring, shared by one model and by a family of them.
-
-    ``terms`` has a row per term: ``counts`` by label, and a ``factor`` on the term's evidence.
+    ``terms`` has a row per ``term``, with the array ``counts`` in the order of ``labels``, and a
+    ``factor`` on the term's evidence that is 1 unless the model was trained with IDF.
     """
 
-    terms: DataFrame
-    _keys: tuple[str, ...]
-
-    @abstractmethod
-    def _summaries(self) -> Collection[Summary]:
-        """The summary of every model held."""
-
-    @abstractmethod
-    def _constant(self, value_of: Callable[[Summary], float | None]) -> str:
-        """SQL for a number taken from the summary of the model that a row belongs to."""
-
-    @property
-    def labels(self) -> list[float]:
-        """The class labels, ascending. Arrays of scores follow this order."""
-        return sorted({size.label for summary in self._summaries() for size in summary.classes})
-
-    def predict(self, features: DataFrame) -> DataFrame:
-        """Score documents given as term rows; see ``TermWeights.sum_by_document``.
-
-        Adds ``prediction`` with its ``score`` and ``probability``, null if nothing was trained,
-        and the arrays ``scores`` and ``probabilities`` for all classes.
-        """
-        weights = self.log_likelihoods()
-        sums = weights.sum_by_document(features)
-        scores = self.add_priors(weights.columns)
-        return self.decide(sums.withColumn("scores", scores).drop(*weights.columns))
-
-    def log_likelihoods(self) -> TermWeights:
-        """What each term adds to the score of each class, in the order of ``labels``."""
-        smoothing = self._constant(lambda summary: summary.smoothing)
-        columns = {
-            f"_class_{i}": (
-                f"factor * ln((coalesce(counts[{sql_double(label)}], 0) + {smoothing}) / {total})"
-            )
-            for i, (label, total) in enumerate(self._by_label(Summary.smoothed_tokens).items())
-        }
-        rows = self.terms.where("term IS NOT NULL").selectExpr(
-            *self._keys,
-            "term",
-            "aggregate(map_values(counts), 0D, (total, n) -> total + n) AS occurrences",
-            *(f"{sql} AS {name}" for name, sql in columns.items()),
-        )
-        n_tokens = sum(size.n_tokens for summary in self._summaries() for size in summary.classes)
-        table = self._sized(rows, len(columns))
-        return TermWeights(table, (*self._keys, "term"), list(columns), n_tokens)
-
-    def add_priors(self, evidence: Sequence[str]) -> Column:
-        """The array of scores, from SQL for each class's summed log likelihoods."""
-        priors = self._by_label(Summary.log_priors).values()
-        return F.expr(_doubles([f"{p} + coalesce({e}, 0)" for p, e in zip(priors, evidence)]))
-
-    def decide(self, scored: DataFrame) -> DataFrame:
-        """From the array ``scores``, add the other columns of ``predict``."""
-        places = range(len(self.labels))
-        odds = [f"coalesce(exp(scores[{i}] - _top), 0)" for i in places]
-        shares = [f"if({o} / _total < {SMALLEST_PROBABILITY}, 0, {o} / _total)" for o in odds]
-        return (
-            scored.selectExpr("*", "array_max(scores) AS _top")
-            .selectExpr(
-                "*",
-                f"{self.best_place('scores', '_top')} AS _best",
-                f"{' + '.join(['0D', *odds])} AS _total",
-            )
-            .selectExpr(
-                "*",
-                f"{self.label_at('_best')} AS prediction",
-                "get(scores, _best) AS score",
-                "exp(get(scores, _best) - _top) / _total AS probability",
-                f"{_doubles(shares)} AS probabilities",
-            )
-            .drop("_top", "_best", "_total")
-        )
-
-    def best_place(self, scores: str, top: str) -> str:
-        """SQL for the first place in an array of scores that ties with its ``top`` score."""
-        cases = [
-            f"WHEN {scores}[{i}] >= {top} - {TIE_TOLERANCE} THEN {i}"
-            for i in range(len(self.labels))
-        ]
-        return f"CASE {' '.join(cases)} END" if cases else "int(NULL)"
-
-    def label_at(self, place: str) -> str:
-        """SQL for the label at a place in the arrays of scores."""
-        return f"get({_doubles([sql_double(label) for label in self.labels])}, {place})"
-
-    def margin(self, label: float, over: float) -> Column:
-        """By how much one class outscores another, or null if either was not trained."""
-        labels = self.labels
-        if label not in labels or over not in labels:
-            return F.expr(sql_double(None))
-        return F.expr(f"scores[{labels.index(label)}] - scores[{labels.index(over)}]")
-
-    def _sized(self, rows: DataFrame, n_values: int) -> Measured:
-        """Rows that hold a term each and ``n_values`` numbers, sized from the summaries."""
-        n_terms = sum(summary.vocab_size for summary in self._summaries())
-        text_bytes = sum(summary.vocab_bytes for summary in self._summaries())
-        return Measured(rows, n_terms, n_terms * fixed_row_bytes(n_values) + text_bytes)
-
-    def _by_label(self, values_of: Callable[[Summary], dict[float, float]]) -> dict[float, str]:
-        return {
-            label: self._constant(lambda summary, label=label: values_of(summary).get(label))
-            for label in self.labels
-        }
-
-
-@dataclass(frozen=True)
-class NaiveBayesModel(_Scorer):
-    """One trained classifier."""
-
     terms: DataFrame
     summary: Summary
     rules: TokenRules = PLAIN
 
-    _keys = ()
-
     @classmethod
     def from_tally(
-        cls, counts: DataFrame, rules: TokenRules = PLAIN, smoothing: float = 1.0
+        cls,
+        counts: DataFrame,
+        labels: Sequence[float],
+        rules: TokenRules = PLAIN,
+        recipe: Recipe = Recipe(),
     ) -> NaiveBayesModel:
-        """Build the model of a tally, or of a union of tallies, made under ``rules``."""
-        terms = _gather_by_term(counts, ())
-        return cls(terms, _summarize(_class_totals(terms, (), MOST_CLASSES), smoothing), rules)
-
-    def plus(self, counts: DataFrame) -> NaiveBayesModel:
-        """The model of this one's raw counts and a further tally made under the same rules."""
-        own = self.terms.selectExpr("explode(counts) AS (label, n)", "term")
-        return self.from_tally(own.unionByName(counts), self.rules, self.summary.smoothing)
+        """The model of a tally that was made under ``rules`` and has these labels."""
+        gathered = gather(counts, labels, [recipe])
+        return cls.from_member(gathered.terms, gathered.members[0], rules)
 
-    def vocabulary(self) -> Measured:
-        """The column ``term`` of all terms that the model knows."""
-        return self._sized(self.terms.where("term IS NOT NULL").select("term"), n_values=0)
-
-    def counts_by_term(self) -> Measured:
-        """Each known ``term`` with its ``counts`` by label."""
-        counts = self.terms.where("term IS NOT NULL").select("term", "counts")
-        return self._sized(counts, n_values=2 * len(self.labels) + 5)
+    @classmethod
+    def from_member(
+        cls, terms: DataFrame, member: Member, rules: TokenRules = PLAIN
+    ) -> NaiveBayesModel:
+        """One of the models in a table of gathered counts."""
+        own = terms.selectExpr(
+            "term", f"{member.factor} AS factor", f"{sql_doubles(member.counts)} AS counts"
+        )
+        return cls(own.where("get(counts, 0) IS NOT NULL"), member.summary, rules)
 
-    def annotate(self, docs: DataFrame, *texts: str) -> DataFrame:
-        """Replace text columns by ``prediction``, which is null if the model is untrained."""
-        others = [column for column in docs.columns if column not in texts]
-        return self.predict(self.rules.features(docs, *texts)).select(*others, "prediction")
+    @property
+    def labels(self) -> list[float]:
+        """The class labels, ascending."""
+        return self.summary.labels
+
+    def plus(self, counts: DataFrame, labels: Sequence[float] = ()) -> NaiveBayesModel:
+        """The model of this one's raw counts and a further tally, which may bring new labels."""
+        own_labels = sql_doubles(map(sql_double, self.labels))
+        own = self.terms.selectExpr(f"inline(arrays_zip({own_labels}, counts)) AS (label, n)", "term")
+        sizes = [{"label": size.label, "n": size.n_docs} for size in self.summary.classes]
+        documents = literal_rows(self.terms.sparkSession, sizes, "label double, n double")
+        return self.from_tally(
+            own.unionByName(documents, allowMissingColumns=True).unionByName(counts),
+            sorted({*self.labels, *labels}),
+            self.rules,
+            Recipe(smoothing=self.summary.smoothing),
+        )
 
     def classify(self, docs: DataFrame, *texts: str) -> DataFrame:
         """``predict`` for text columns. The other columns of ``docs`` must identify each row.
@@ -222,100 +78,66 @@ class NaiveBayesModel(_Scorer):
         predictions = self.predict(self.rules.features(docs, *texts))
         return predictions if self.labels else predictions.where("false")
 
-    def _summaries(self) -> Collection[Summary]:
-        return (self.summary,)
-
-    def _constant(self, value_of: Callable[[Summary], float | None]) -> str:
-        return sql_double(value_of(self.summary))
-
-
-@dataclass(frozen=True)
-class ModelFamily(_Scorer):
-    """Several classifiers, trained in one job and applied in one job.
-
-    The integer column ``variant`` says which model a row of a tally trains, and which model scores
-    a row of features.
-    """
+    def annotate(self, docs: DataFrame, *texts: str) -> DataFrame:
+        """Replace text columns by ``prediction``, which is null if the model is untrained."""
+        others = [column for column in docs.columns if column not in texts]
+        return self.predict(self.rules.features(docs, *texts)).select(*others, "prediction")
 
-    terms: DataFrame
-    summaries: Mapping[int, Summary]
+    def predict(self, features: DataFrame) -> DataFrame:
+        """Score documents that are given as one row per ``term``.
 
-    _keys = ("variant",)
+        Adds ``prediction`` with its ``score`` and ``probability``, and the arrays ``scores`` and
+        ``probabilities`` in the order of ``labels``.
+        """
+        values = self.log_likelihoods()
+        scores = F.expr(sql_doubles(self.summary.scores(values.columns)))
+        scored = values.sum_by_document(features).withColumn("scores", scores)
+        return decide(scored.drop(*values.columns), self.labels)
 
-    @classmethod
-    def from_tally(cls, counts: DataFrame, smoothing: Mapping[int, float]) -> ModelFamily:
-        """Build a model for each variant that ``smoothing`` names."""
-        terms = _gather_by_term(counts, cls._keys)
-        totals: dict[int, list[Row]] = {variant: [] for variant in smoothing}
-        for row in _class_totals(terms, cls._keys, MOST_CLASSES * len(smoothing)):
-            totals[row["variant"]].append(row)
-        return cls(terms, {v: _summarize(rows, smoothing[v]) for v, rows in totals.items()})
+    def margin(self, label: float, over: float) -> Column:
+        """By how much one class outscores another in ``scores``; null if either is untrained."""
+        if label not in self.labels or over not in self.labels:
+            return F.expr(sql_double(None))
+        return F.expr(f"scores[{self.labels.index(label)}] - scores[{self.labels.index(over)}]")
+
+    def log_likelihoods(self) -> TermValues:
+        """What each term adds to the score of each class."""
+        counts = [f"counts[{place}]" for place in range(len(self.labels))]
+        values = {
+            f"_class_{place}": f"factor * {sql}"
+            for place, sql in enumerate(self.summary.log_likelihoods(counts))
+        }
+        rows = self.terms.selectExpr(
+            "term",
+            f"{' + '.join(['0D', *counts])} AS occurrences",
+            *(f"{sql} AS {name}" for name, sql in values.items()),
+        )
+        return TermValues(self._sized(rows, len(values)), list(values), self.summary.n_tokens)
 
-    def count_of(self, value_of: Callable[[Summary], float]) -> Column:
-        """A count from the summary of each row's ``variant``; 0 where there is no such model."""
-        return F.expr(f"coalesce(bigint({self._constant(value_of)}), 0L)")
+    def vocabulary(self) -> Measured:
+        """The column ``term`` of all terms that the model knows."""
+        return self._sized(self.terms.select("term"), n_values=0)
 
-    def _summaries(self) -> Collection[Summary]:
-        return self.summaries.values()
+    def counts_by_term(self) -> Measured:
+        """Each known ``term`` with its ``counts``."""
+        return self._sized(self.terms.select("term", "counts"), n_values=len(self.labels) + 2)
 
-    def _constant(self, value_of: Callable[[Summary], float | None]) -> str:
-        entries = [f"{v}, {sql_double(value_of(s))}" for v, s in self.summaries.items()]
-        return f"map({', '.join(entries)})[variant]" if entries else sql_double(None)
+    def _sized(self, rows: DataFrame, n_values: int) -> Measured:
+        return term_table(rows, self.summary.vocab_size, self.summary.vocab_bytes, n_values)
 
 
 def fit(
     examples: DataFrame, *texts: str, rules: TokenRules = PLAIN, smoothing: float = 1.0
 ) -> NaiveBayesModel:
     """Train on the raw term counts of text columns. Every value of ``label`` is a class."""
-    return NaiveBayesModel.from_tally(tally(examples, *texts, rules=rules), rules, smoothing)
+    recipe = Recipe(smoothing=smoothing)
+    counts = tally(examples, *texts, rules=rules)
+    return NaiveBayesModel.from_tally(counts, class_labels(examples), rules, recipe)
 
 
 def fit_with_idf(examples: DataFrame, text: str, smoothing: float = 1.0) -> NaiveBayesModel:
     """Train a model that weights every count by the term's IDF, in training and in scoring."""
     n_docs = examples.where("label IS NOT NULL").count()
-    factor = F.when(F.col("term").isNull(), 1.0).otherwise(idf_of("df", n_docs))
+    recipe = Recipe(factor=idf_sql("df", n_docs), smoothing=smoothing)
     counts = weighted_tally(examples, text, n=F.col("tf"))
-    weighted = counts.withColumns({"factor": factor, "n": F.col("n") * factor})
-    return NaiveBayesModel.from_tally(weighted, smoothing=smoothing)
-
-
-def _gather_by_term(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    if "factor" not in counts.columns:
-        counts = counts.withColumn("factor", F.lit(1.0))
-    # A tally is aggregated already, so no term is hot, and both groupings can share one shuffle.
-    return materialize(
-        counts.repartition(*keys, "term")
-        .groupBy(*keys, "term", "factor", "label")
-        .agg(F.sum("n").alias("n"))
-        .groupBy(*keys, "term", "factor")
-        .agg(F.expr("map_from_entries(collect_list(struct(label, n))) AS counts"))
-    )
-
-
-def _class_totals(terms: DataFrame, keys: Sequence[str], limit: int) -> list[Row]:
-    """Totals by class. Each term counts towards the vocabulary under its first class only."""
-    totals = (
-        terms.selectExpr(*keys, "term", "posexplode(counts) AS (place, label, n)")
-        .groupBy(*keys, "label")
-        .agg(
-            F.expr("sum(if(term IS NULL, n, 0)) AS n_docs"),
-            F.expr("sum(if(term IS NULL, 0, n)) AS n_tokens"),
-            F.expr("count(if(place = 0, term, NULL)) AS n_terms"),
-            F.expr("sum(if(place = 0, coalesce(octet_length(string(term)), 0), 0)) AS n_bytes"),
-        )
-    )
-    return collect_at_most(totals, limit, "classes")
-
-
-def _summarize(totals: Sequence[Row], smoothing: float) -> Summary:
-    ordered = sorted(totals, key=lambda row: row["label"])
-    return Summary(
-        classes=tuple(ClassSize(row["label"], row["n_docs"], row["n_tokens"]) for row in ordered),
-        vocab_size=sum(row["n_terms"] for row in totals),
-        vocab_bytes=sum(row["n_bytes"] for row in totals),
-        smoothing=float(smoothing),
-    )
-
-
-def _doubles(elements: Sequence[str]) -> str:
-    return f"CAST(array({', '.join(elements)}) AS array<double>)"
+    return NaiveBayesModel.from_tally(counts, class_labels(examples), recipe=recipe)

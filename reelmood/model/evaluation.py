@@ -8,9 +8,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmood.functions.ratings import BAD, GOOD, count_class
-from reelmood.model.bayes import ModelFamily, NaiveBayesModel
+from reelmood.model.bayes import NaiveBayesModel
+from reelmood.model.counts import Recipe
+from reelmood.model.family import ModelFamily
 from reelmood.model.rules import PLAIN
-from reelmood.model.tally import tally
+from reelmood.model.tally import class_labels, tally
 from reelmood.plans.numbering import total_before
 
 N_FOLDS = 5
@@ -49,10 +51,10 @@ def accuracy(n_tested: str) -> Column:
 def cross_validate(reviews: DataFrame, text: str = "title", n_folds: int = N_FOLDS) -> DataFrame:
     """Predict every review with the model of all other folds. The text is counted only once."""
     folded = reviews.select("review_id", "label", text, fold_of("review_id", n_folds).alias("fold"))
-    other_folds = F.expr(f"explode(array_remove(sequence(0, {n_folds - 1}), fold))")
-    counts = tally(folded, text, by=["fold"]).withColumn("variant", other_folds)
-    models = ModelFamily.from_tally(counts, dict.fromkeys(range(n_folds), 1.0))
-    return models.predict(PLAIN.features(folded.withColumnRenamed("fold", "variant"), text))
+    recipes = [Recipe(count=f"if(fold = {fold}, NULL, n)") for fold in range(n_folds)]
+    models = ModelFamily(tally(folded, text, by=["fold"]), class_labels(reviews), recipes)
+    predictions = models.predict(PLAIN.features(folded, text))
+    return predictions.selectExpr("review_id", "label", "predictions[fold] AS prediction")
 
 
 def confusion(predictions: DataFrame) -> DataFrame:

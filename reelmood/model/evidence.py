@@ -1,11 +1,11 @@
-"""Adding up the weights of each document's terms: the one large join of all scoring."""
+"""Adding up the values of each document's terms: the one large join of all scoring."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmood.plans.lineage import materialize
@@ -14,33 +14,36 @@ from reelmood.plans.lookup import Measured, broadcast_limit, lookup
 _LONGEST_COMMON_TERM = 32
 
 
+def term_table(rows: DataFrame, n_terms: int, term_bytes: int, n_values: int) -> Measured:
+    """Size up rows that each hold a term and ``n_values`` numbers, from the terms' total length."""
+    return Measured(rows, n_terms, n_terms * _fixed_row_bytes(n_values) + term_bytes)
+
+
 @dataclass(frozen=True)
-class TermWeights:
-    """A table of weight ``columns``, keyed by ``term`` and any further columns in ``on``.
+class TermValues:
+    """A table with one row per ``term`` and numbers in ``columns``.
 
     Its column ``occurrences`` says how common each term is, and sums to ``n_occurrences``.
+    ``weights`` can name, for any of the columns, a column of the features that multiplies it.
     """
 
     table: Measured
-    on: Sequence[str]
     columns: Sequence[str]
     n_occurrences: float
+    weights: Mapping[str, str] = field(default_factory=dict)
 
     def sum_by_document(self, features: DataFrame) -> DataFrame:
-        """One row per document, with each weight column summed over its known terms, or null.
+        """One row per document, with each column summed over its known terms, or null.
 
-        ``features`` has a ``term`` and, optionally, a ``weight`` that multiplies. All its other
-        columns identify the document; they should be few and short.
+        ``features`` has a row per ``term`` of a document. Its columns other than the term and the
+        weights identify the document; they should be few and short.
         """
-        document = [column for column in features.columns if column not in ("term", "weight")]
+        document = [c for c in features.columns if c != "term" and c not in self.weights.values()]
         if not self.columns:
             return features.select(*document).distinct()
-        if "weight" not in features.columns:
-            features = features.withColumn("weight", F.lit(1.0))
         if not self.table.fits_broadcast:
             return self._sum_common_terms_first(features, document)
-        sums = (F.expr(f"sum(weight * {column}) AS {column}") for column in self.columns)
-        return lookup(features, self.table, self.on, "left").groupBy(*document).agg(*sums)
+        return lookup(features, self.table, ["term"], "left").groupBy(*document).agg(*self._sums())
 
     def _sum_common_terms_first(self, features: DataFrame, document: list[str]) -> DataFrame:
         """For a table too large to broadcast: broadcast its common terms and shuffle the rest.
@@ -48,28 +51,29 @@ class TermWeights:
         Most tokens are common words, so they are summed where they are read and never shuffled.
         """
         common = self._common_terms().withColumn("is_common", F.lit(True))
+        weights = [F.sum(weight).alias(weight) for weight in sorted(set(self.weights.values()))]
         reduced = materialize(
-            features.join(F.broadcast(common), list(self.on), "left")
+            features.join(F.broadcast(common), "term", "left")
             .groupBy(*document, F.expr("if(is_common, NULL, term) AS term"))
-            .agg(
-                F.sum("weight").alias("weight"),
-                *(F.expr(f"sum(weight * {column}) AS {column}") for column in self.columns),
-            )
+            .agg(F.count("*").alias("_repeats"), *weights, *self._sums())
         )
         settled = reduced.where("term IS NULL").select(*document, *self.columns)
-        rare = reduced.where("term IS NOT NULL").drop(*self.columns)
-        rest = lookup(rare, self.table, self.on, "left").selectExpr(
-            *(f"`{column}`" for column in document),
-            *(f"weight * {column} AS {column}" for column in self.columns),
+        rare = lookup(reduced.where("term IS NOT NULL").drop(*self.columns), self.table, ["term"], "left")
+        rest = rare.select(
+            *document,
+            *(F.expr(f"{self.weights.get(c, '_repeats')} * {c} AS {c}") for c in self.columns),
         )
-        sums = (F.sum(column).alias(column) for column in self.columns)
-        return settled.unionByName(rest).groupBy(*document).agg(*sums)
+        sums = (F.expr(f"sum({column}) AS {column}") for column in self.columns)
+        return settled.union(rest).groupBy(*document).agg(*sums)
+
+    def _sums(self) -> list[Column]:
+        return [F.expr(f"sum({self.weights.get(c, 1)} * {c}) AS {c}") for c in self.columns]
 
     def _common_terms(self) -> DataFrame:
         """Rows sure to fit a broadcast: under k terms can each hold over 1/k of all occurrences."""
         rows = self.table.rows
         most_rows = broadcast_limit(rows.sparkSession) // (
-            fixed_row_bytes(len(self.columns)) + _LONGEST_COMMON_TERM
+            _fixed_row_bytes(len(self.columns)) + _LONGEST_COMMON_TERM
         )
         return rows.where(
             (F.col("occurrences") * most_rows > self.n_occurrences)
@@ -77,6 +81,6 @@ class TermWeights:
         )
 
 
-def fixed_row_bytes(n_weights: int) -> int:
-    """What a row of a weight table takes in a hash table, besides the text of its term."""
-    return 48 + 8 * n_weights
+def _fixed_row_bytes(n_values: int) -> int:
+    """What such a row takes in a hash table, besides the text of its term."""
+    return 48 + 8 * n_values

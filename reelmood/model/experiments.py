@@ -1,174 +1,199 @@
 """Comparing ways to train by held-out accuracy.
 
-An experiment lists its variants, counts the training text once, derives every variant's tally from
-those counts, and scores all variants in one job. Each result has one row per variant.
+An experiment counts the training text once, gives a recipe for each variant's model, and scores
+all variants in one pass over the test text. Each result has one row per variant.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from itertools import product
-from typing import Any
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmood.functions.morphology import stem
 from reelmood.functions.ratings import UNRATED
-from reelmood.model.bayes import ModelFamily
-from reelmood.model.evaluation import N_FOLDS, Split, accuracy, n_correct
+from reelmood.model.counts import Recipe
+from reelmood.model.evaluation import N_FOLDS, Split, accuracy
+from reelmood.model.family import ModelFamily
 from reelmood.model.rules import PLAIN, TokenRules
-from reelmood.model.tally import tally, weighted_tally
-from reelmood.operators.terms import FREQUENT_SHARE, idf_of, is_frequent, term_counts, tf_kinds
+from reelmood.model.tally import class_labels, tally, weighted_tally
+from reelmood.operators.terms import FREQUENT_SHARE, frequent_sql, idf_sql, term_counts, tf_kinds
 from reelmood.plans.small import literal_structs
 
 SMOOTHINGS = (0.01, 0.1, 0.5, 1.0, 2.0, 5.0)
 MIN_DF_RATIOS = (0.0, 0.0001, 0.001, 0.01, FREQUENT_SHARE)
 SIXTEENTHS = (1, 2, 4, 8, 16)
 
-_SQL_TYPES = {bool: "boolean", int: "int", float: "double", str: "string"}
-
-
-class Grid:
-    """The variants of an experiment: every combination of the values of its named settings."""
-
-    def __init__(self, **values: Sequence[Any]):
-        self.names = list(values)
-        self.settings = [dict(zip(values, chosen)) for chosen in product(*values.values())]
-        fields = [f"{name} {_SQL_TYPES[type(options[0])]}" for name, options in values.items()]
-        numbered = [{"variant": n, **setting} for n, setting in enumerate(self.settings)]
-        self._variants = literal_structs(numbered, ", ".join(["variant int", *fields]))
-
-    def expand(self, rows: DataFrame) -> DataFrame:
-        """Each row once per variant, with ``variant`` and the settings as further columns."""
-        return rows.select("*", F.inline(self._variants))
-
-    def evaluate(self, counts: DataFrame, features: DataFrame, *sizes: str) -> DataFrame:
-        """Train on an expanded tally, and test on expanded features that carry their ``label``.
-
-        ``sizes`` can ask for each model's ``n_train`` and ``vocab_size`` as well.
-        """
-        smoothing = {n: setting.get("smoothing", 1.0) for n, setting in enumerate(self.settings)}
-        models = ModelFamily.from_tally(counts, smoothing)
-        tested = models.predict(features.drop(*self.names)).select("variant", "label", "prediction")
-        # An unlabelled row for each variant keeps it in the result when there is nothing to test.
-        untested = counts.sparkSession.range(len(self.settings)).selectExpr("int(id) AS variant")
-        outcome = (
-            tested.unionByName(untested, allowMissingColumns=True)
-            .groupBy("variant")
-            .agg(F.count("label").alias("n_test"), n_correct())
-            .withColumns(
-                {
-                    "setting": F.get(self._variants, "variant"),
-                    "n_train": models.count_of(lambda summary: summary.n_docs),
-                    "vocab_size": models.count_of(lambda summary: summary.vocab_size),
-                }
-            )
-        )
-        settings = (f"setting.{name}" for name in self.names)
-        return outcome.select(*settings, *sizes, "n_test", "n_correct", accuracy("n_test"))
+
+def compare(
+    variants: Mapping[tuple, Recipe],
+    settings: str,
+    counts: DataFrame,
+    labels: Sequence[float],
+    features: DataFrame,
+    sizes: Sequence[str] = (),
+) -> DataFrame:
+    """Train every variant on a tally and test it on features that carry their ``label``.
+
+    A variant's key holds its values for the columns of the DDL string ``settings``. ``sizes`` can
+    ask for each model's ``n_train`` and ``vocab_size`` as well.
+    """
+    family = ModelFamily(counts, labels, list(variants.values()))
+    names = [column.split()[0] for column in settings.split(",")]
+    described = [
+        dict(zip(names, key), n_train=round(summary.n_docs), vocab_size=summary.vocab_size)
+        for key, summary in zip(variants, family.summaries)
+    ]
+    descriptions = literal_structs(described, f"{settings}, n_train bigint, vocab_size bigint")
+    hits = ", ".join(f"count_if(predictions[{place}] = label)" for place in range(len(variants)))
+    return (
+        family.predict(features)
+        .selectExpr("count(*) AS n_test", f"array({hits}) AS hits")
+        .select("*", F.posexplode(descriptions).alias("place", "variant"))
+        .selectExpr("variant.*", "n_test", "hits[place] AS n_correct")
+        .select(*names, *sizes, "n_test", "n_correct", accuracy("n_test"))
+    )
 
 
 def tune_smoothing(reviews: Split, values: Sequence[float] = SMOOTHINGS) -> DataFrame:
     """Accuracy by smoothing. ``is_best`` marks the most accurate value, the smallest if tied."""
-    grid = Grid(smoothing=[float(value) for value in values])
-    result = grid.evaluate(
-        grid.expand(tally(reviews.train, "title")), grid.expand(_features(reviews.test))
+    result = compare(
+        {(value,): Recipe(smoothing=value) for value in values},
+        "smoothing double",
+        tally(reviews.train, "title"),
+        class_labels(reviews.train),
+        _features(reviews.test),
     )
-    best_first = Window.orderBy(F.desc("n_correct"), "smoothing")
+    best_first = Window.partitionBy("n_test").orderBy(F.desc("n_correct"), "smoothing")
     return result.withColumn("is_best", F.row_number().over(best_first) == 1)
 
 
 def tune_df_cut(reviews: Split, ratios: Sequence[float] = MIN_DF_RATIOS) -> DataFrame:
     """Accuracy when only the terms in more than a share of the training titles are kept."""
-    grid = Grid(min_df_ratio=[float(ratio) for ratio in ratios])
-    counts = grid.expand(weighted_tally(reviews.train, "title", n=F.col("tf"))).where(
-        f"term IS NULL OR df > min_df_ratio * {reviews.train.count()}"
+    n_docs = reviews.train.count()
+    return compare(
+        {(r,): _only(f"term IS NULL OR {frequent_sql('df', n_docs, r)}") for r in ratios},
+        "min_df_ratio double",
+        weighted_tally(reviews.train, "title", n=F.col("tf")),
+        class_labels(reviews.train),
+        _features(reviews.test),
+        sizes=["vocab_size"],
     )
-    return grid.evaluate(counts, grid.expand(_features(reviews.test)), "vocab_size")
 
 
 def learning_curve(reviews: Split, sixteenths: Sequence[int] = SIXTEENTHS) -> DataFrame:
     """Accuracy on nested training sets that hold a number of sixteenths of the whole."""
-    grid = Grid(sixteenths=sixteenths)
     parts = reviews.train.selectExpr("*", f"pmod(review_id, {16 * N_FOLDS}) div {N_FOLDS} AS part")
-    counts = grid.expand(tally(parts, "title", by=["part"])).where("part < sixteenths")
-    return grid.evaluate(counts, grid.expand(_features(reviews.test)), "n_train", "vocab_size")
+    return compare(
+        {(size,): _only(f"part < {size}") for size in sixteenths},
+        "sixteenths int",
+        tally(parts, "title", by=["part"]),
+        class_labels(reviews.train),
+        _features(reviews.test),
+        sizes=["n_train", "vocab_size"],
+    )
 
 
 def compare_term_weightings(reviews: Split) -> DataFrame:
     """Accuracy for each kind of TF, with no IDF, IDF on all terms, or on frequent terms only."""
-    grid = Grid(tf_kind=list(tf_kinds()), idf_kind=["none", "all", "frequent"])
     n_docs = reviews.train.count()
-    factor = (
-        F.when(F.expr("term IS NULL OR idf_kind = 'none'"), 1.0)
-        .when(F.expr("idf_kind = 'all'") | is_frequent("df", n_docs), idf_of("df", n_docs))
-        .otherwise(0.0)
-    )
-    summed_tf = _by_setting("tf_kind", {kind: F.col(kind) for kind in tf_kinds()})
-    counts = grid.expand(weighted_tally(reviews.train, "title", **tf_kinds())).withColumns(
-        {"factor": factor, "n": summed_tf * factor}
-    )
+    idf = idf_sql("df", n_docs)
+    factors = {"none": None, "all": idf, "frequent": f"if({frequent_sql('df', n_docs)}, {idf}, 0)"}
+    variants = {
+        (tf_kind, idf_kind): Recipe(count=tf_kind, weight=tf_kind, factor=factors[idf_kind])
+        for tf_kind, idf_kind in product(tf_kinds(), factors)
+    }
     bags = term_counts(reviews.test.select("review_id", "label", "title"), "title")
-    features = grid.expand(bags).withColumn("weight", _by_setting("tf_kind", tf_kinds()))
-    return grid.evaluate(counts, features.drop("tf", "max_tf"))
+    return compare(
+        variants,
+        "tf_kind string, idf_kind string",
+        weighted_tally(reviews.train, "title", **tf_kinds()),
+        class_labels(reviews.train),
+        bags.withColumns(tf_kinds()).drop("tf", "max_tf"),
+    )
 
 
 def compare_token_rules(reviews: Split) -> DataFrame:
     """Accuracy with and without dropping empty tokens, marking negation and stemming."""
-    grid = Grid(drop_empty=[False, True], negation=[False, True], stemming=[False, True])
+    forms = {
+        (negation, stemming): f"is_marked = {negation} AND (is_stem != {stemming}) IS NOT TRUE"
+        for negation, stemming in product((False, True), repeat=2)
+    }
 
-    # Only negation looks at a token's neighbours. The other two rules act on single terms.
-    def expand(terms_under: Callable[[TokenRules], DataFrame]) -> DataFrame:
+    def all_forms(terms_under: Callable[[TokenRules], DataFrame]) -> DataFrame:
+        """Terms with and without negation. One that stemming changes comes in both forms."""
         plain, marked = (
             terms_under(TokenRules(negation=on)).withColumn("is_marked", F.lit(on))
             for on in (False, True)
         )
-        return (
-            grid.expand(plain.union(marked).withColumn("stem", stem("term")))
-            .where("negation = is_marked")
-            .withColumn("term", F.expr("if(stemming, stem, term)"))
-            .drop("stem", "is_marked")
-        )
-
-    is_dropped = F.expr("drop_empty AND term <=> ''")
-    counts = expand(lambda rules: tally(reviews.train, "title", rules=rules)).where(~is_dropped)
-    features = expand(lambda rules: _features(reviews.test, rules=rules))
-    kept = features.withColumn("term", F.when(~is_dropped, F.col("term")))
-    return grid.evaluate(counts, kept, "vocab_size")
+        is_stem = F.expr("explode(if(stem != term, array(false, true), array(NULL)))")
+        both = plain.union(marked).withColumn("stem", stem("term")).withColumn("is_stem", is_stem)
+        return both.withColumn("term", F.expr("if(is_stem, stem, term)"))
+
+    weights = {key: f"in_form_{number}" for number, key in enumerate(forms)}
+    # An empty token that training has dropped is unknown, so scoring passes over it anyway.
+    variants = {
+        (drop_empty, *key): _only(f"{forms[key]} AND NOT ({drop_empty} AND term <=> '')", weights[key])
+        for drop_empty, key in product((False, True), forms)
+    }
+    features = all_forms(lambda rules: _features(reviews.test, rules=rules)).selectExpr(
+        "review_id", "label", "term", *(f"int({forms[key]}) AS {weights[key]}" for key in forms)
+    )
+    return compare(
+        variants,
+        "drop_empty boolean, negation boolean, stemming boolean",
+        all_forms(lambda rules: tally(reviews.train, "title", rules=rules)),
+        class_labels(reviews.train),
+        features,
+        sizes=["vocab_size"],
+    )
 
 
 def compare_training_inputs(reviews: Split) -> DataFrame:
     """Accuracy on rated reviews from titles, bodies or both, with or without an unrated class."""
-    grid = Grid(text_source=["title", "body", "both"], keep_unrated=[False, True])
 
-    def expand(terms_of: Callable[[str], DataFrame]) -> DataFrame:
-        titles, bodies = (terms_of(t).withColumn("field", F.lit(t)) for t in ("title", "body"))
-        return grid.expand(titles.union(bodies)).where("text_source IN (field, 'both')")
+    def by_field(terms_of: Callable[[str], DataFrame]) -> DataFrame:
+        titles = terms_of("title").selectExpr("*", "1 AS in_title", "0 AS in_body", "1 AS in_both")
+        return titles.union(terms_of("body").selectExpr("*", "0", "1", "1"))
 
-    counts = (
-        expand(lambda text: tally(reviews.train, text))
-        .where(f"keep_unrated OR label != {UNRATED}")
-        .where("term IS NOT NULL OR text_source != 'both' OR field = 'title'")
-    )
+    # Each tally counts the documents, so together they take that count from the titles only.
+    rows = {"title": "in_title = 1", "body": "in_body = 1", "both": "in_title = 1 OR term IS NOT NULL"}
+    variants = {
+        (source, keep): _only(f"({rows[source]}) AND ({keep} OR label != {UNRATED})", f"in_{source}")
+        for source, keep in product(rows, (False, True))
+    }
     rated = reviews.test.where(F.col("label") != UNRATED)
-    features = expand(lambda text: _features(rated, text)).drop("field")
-    return grid.evaluate(counts, features, "vocab_size")
+    return compare(
+        variants,
+        "text_source string, keep_unrated boolean",
+        by_field(lambda text: tally(reviews.train, text)),
+        class_labels(reviews.train),
+        by_field(lambda text: _features(rated, text)),
+        sizes=["vocab_size"],
+    )
 
 
 def post_transfer_accuracy(reviews: DataFrame, labelled_posts: Split) -> DataFrame:
     """Accuracy on hand-labelled posts after training on reviews, on other such posts, or both."""
-    grid = Grid(trained_on=["reviews", "posts", "both"])
-    from_reviews = tally(reviews, "title").withColumn("origin", F.lit("reviews"))
-    from_posts = tally(labelled_posts.train, "text").withColumn("origin", F.lit("posts"))
-    counts = grid.expand(from_reviews.union(from_posts)).where("trained_on IN (origin, 'both')")
-    features = PLAIN.features(labelled_posts.test.select("example_id", "label", "text"), "text")
-    return grid.evaluate(counts, grid.expand(features), "n_train")
+    examples = reviews.selectExpr("label", "title AS text", "false AS is_post").union(
+        labelled_posts.train.selectExpr("label", "text", "true")
+    )
+    return compare(
+        {("reviews",): _only("NOT is_post"), ("posts",): _only("is_post"), ("both",): Recipe()},
+        "trained_on string",
+        tally(examples, "text", by=["is_post"]),
+        class_labels(examples),
+        PLAIN.features(labelled_posts.test.select("example_id", "label", "text"), "text"),
+        sizes=["n_train"],
+    )
 
 
-def _features(reviews: DataFrame, text: str = "title", rules: TokenRules = PLAIN) -> DataFrame:
-    return rules.features(reviews.select("review_id", "label", text), text)
+def _only(condition: str, weight: str | None = None) -> Recipe:
+    """Train on the rows of the tally that meet an SQL condition."""
+    return Recipe(count=f"if({condition}, n, NULL)", weight=weight)
 
 
-def _by_setting(name: str, choices: dict[str, Column]) -> Column:
-    return F.coalesce(*(F.when(F.col(name) == value, choice) for value, choice in choices.items()))
+def _features(reviews: DataFrame, text: str = "title", rules: TokenRules = PLAIN) -> DataFrame:
+    return rules.features(reviews.select("review_id", "label", text), text)

@@ -2,57 +2,49 @@
 
 from __future__ import annotations
 
-from dataclasses import asdict
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmood.functions.text import or_empty
 from reelmood.model.bayes import NaiveBayesModel
+from reelmood.model.decision import best_place, label_at
 from reelmood.plans.lookup import lookup
-from reelmood.plans.numbering import top_places
-from reelmood.plans.small import literal_structs
-
-# Rankings compare at this many decimals, so that the last bits of a logarithm decide nothing.
-_DECIMALS = 6
+from reelmood.plans.numbering import in_millionths, top_places
+from reelmood.plans.small import literal_rows, sql_double, sql_doubles
 
 
 def class_table(model: NaiveBayesModel) -> DataFrame:
     """One row per class: its documents and tokens, the vocabulary size and the log prior."""
-    classes = model.terms.sparkSession.range(1).select(F.inline(_classes(model)))
-    return classes.selectExpr(
-        "label",
-        "bigint(n_docs) AS n_docs",
-        "bigint(n_tokens) AS n_tokens",
-        f"{model.summary.vocab_size}L AS vocab_size",
-        "log_prior",
-    )
+    classes = [
+        {
+            "label": size.label,
+            "n_docs": round(size.n_docs),
+            "n_tokens": round(size.n_tokens),
+            "vocab_size": model.summary.vocab_size,
+            "log_prior": log_prior,
+        }
+        for size, log_prior in zip(model.summary.classes, model.summary.log_priors)
+    ]
+    schema = "label double, n_docs bigint, n_tokens bigint, vocab_size bigint, log_prior double"
+    return literal_rows(model.terms.sparkSession, classes, schema)
 
 
 def term_likelihoods(model: NaiveBayesModel) -> DataFrame:
     """The ``occurrences`` and ``log_likelihood`` of every term in every class, unseen pairs too."""
-    pairs = model.terms.where("term IS NOT NULL").select("*", F.inline(_classes(model)))
-    seen = F.expr("coalesce(counts[label], 0)")
-    return pairs.select(
-        "label",
-        "term",
-        seen.cast("bigint").alias("occurrences"),
-        F.ln((seen + model.summary.smoothing) / F.col("smoothed_tokens")).alias("log_likelihood"),
+    return _by_class(model).selectExpr(
+        "label", "term", "occurrences", "likelihoods[own] AS log_likelihood"
     )
 
 
 def top_terms(model: NaiveBayesModel, places: int = 25) -> DataFrame:
     """Each class's own terms, ranked by their likelihood over the highest in any other class."""
-    likeliest_first = Window.partitionBy("term").orderBy(F.desc("log_likelihood"))
-    rival = F.when(
-        F.row_number().over(likeliest_first) == 1, F.lead("log_likelihood").over(likeliest_first)
-    ).otherwise(F.first("log_likelihood").over(likeliest_first))
+    rivals = sql_doubles(_without("likelihoods", "own", len(model.labels)))
     ratios = (
-        term_likelihoods(model)
-        .withColumn("log_ratio", F.col("log_likelihood") - rival)
+        _by_class(model)
+        .selectExpr("*", f"likelihoods[own] - array_max({rivals}) AS log_ratio")
         .where("occurrences > 0 AND log_ratio IS NOT NULL")
     )
-    ranked = top_places(ratios, ["label"], [F.round("log_ratio", _DECIMALS).desc(), "term"], places)
+    ranked = top_places(ratios, ["label"], [in_millionths("log_ratio").desc(), "term"], places)
     return ranked.select("label", "place", "term", "occurrences", "log_ratio")
 
 
@@ -67,56 +59,54 @@ def prediction_report(model: NaiveBayesModel, docs: DataFrame, text: str) -> Dat
 def class_scores(model: NaiveBayesModel, docs: DataFrame, text: str) -> DataFrame:
     """One row per document and class, with that class's ``score`` and ``probability``."""
     document = [column for column in docs.columns if column != text]
-    return (
-        model.classify(docs, text)
-        .select(*document, "probabilities", F.posexplode("scores").alias("place", "score"))
-        .select(
-            *document,
-            F.expr(f"{model.label_at('place')} AS label"),
-            "score",
-            F.expr("probabilities[place] AS probability"),
-        )
-    )
+    labels = sql_doubles(map(sql_double, model.labels))
+    by_class = f"inline(arrays_zip({labels}, scores, probabilities)) AS (label, score, probability)"
+    return model.classify(docs, text).select(*document, F.expr(by_class))
 
 
 def explain(model: NaiveBayesModel, docs: DataFrame, text: str, places: int = 3) -> DataFrame:
     """For each document, the terms that did most to put its class ahead of the ``runner_up``."""
     document = [column for column in docs.columns if column != text]
-    weights = model.log_likelihoods()
-    # One shuffle by document serves the term counts, the scores and the ranking.
-    known = (
-        lookup(model.rules.features(docs, text), weights.table, weights.on)
-        .repartition(*document)
-        .groupBy(*document, "term", *weights.columns)
-        .agg(F.count("*").alias("tf"))
+    n_classes = len(model.labels)
+    first = best_place([f"scores[{place}]" for place in range(n_classes)])
+    second = best_place(_without("scores", "first", n_classes))
+    finalists = (
+        model.classify(docs, text)
+        .select(*document, "scores", F.expr(f"{first} AS first"))
+        .select(*document, "first", F.expr(f"{second} AS second"))
     )
-    whole = f"(PARTITION BY {', '.join(f'`{column}`' for column in document)})"
-    scores = model.add_priors([f"sum(tf * {column}) OVER {whole}" for column in weights.columns])
-    likelihoods = f"CAST(array({', '.join(weights.columns)}) AS array<double>)"
+    values = model.log_likelihoods()
+    likelihoods = sql_doubles(values.columns)
+    # The join leaves the rows partitioned by document, which the sums and the ranking reuse.
+    tokens = model.rules.features(docs.join(finalists.hint("merge"), document), text)
     contributions = (
-        known.withColumn("scores", scores)
-        .selectExpr("*", f"{model.best_place('scores', 'array_max(scores)')} AS first")
-        .selectExpr("*", "transform(scores, (score, i) -> if(i = first, NULL, score)) AS rest")
-        .selectExpr("*", f"{model.best_place('rest', 'array_max(rest)')} AS second")
-        .selectExpr(
-            "*",
-            f"{model.label_at('first')} AS prediction",
-            f"{model.label_at('second')} AS runner_up",
-            f"tf * (get({likelihoods}, first) - get({likelihoods}, second)) AS contribution",
-        )
+        lookup(tokens, values.table, ["term"])
+        .groupBy(*tokens.columns)
+        .agg(F.expr(f"sum(get({likelihoods}, first) - get({likelihoods}, second)) AS contribution"))
     )
-    rounded = F.round("contribution", _DECIMALS)
+    rounded = in_millionths("contribution")
     ranked = top_places(contributions.where(rounded > 0), document, [rounded.desc(), "term"], places)
-    return ranked.select(*document, "place", "prediction", "runner_up", "term", "contribution")
-
-
-def _classes(model: NaiveBayesModel) -> Column:
-    """A constant array with a struct of totals for each class."""
-    priors, tokens = model.summary.log_priors(), model.summary.smoothed_tokens()
-    return literal_structs(
-        [
-            {**asdict(size), "log_prior": priors[size.label], "smoothed_tokens": tokens[size.label]}
-            for size in model.summary.classes
-        ],
-        "label double, n_docs double, n_tokens double, log_prior double, smoothed_tokens double",
+    return ranked.select(
+        *document,
+        "place",
+        F.expr(f"{label_at(model.labels, 'first')} AS prediction"),
+        F.expr(f"{label_at(model.labels, 'second')} AS runner_up"),
+        "term",
+        "contribution",
     )
+
+
+def _by_class(model: NaiveBayesModel) -> DataFrame:
+    """A row per term and class, whose place in the term's array ``likelihoods`` is ``own``."""
+    counts = [f"counts[{place}]" for place in range(len(model.labels))]
+    likelihoods = sql_doubles(model.summary.log_likelihoods(counts))
+    return (
+        model.terms.selectExpr("term", "counts", f"{likelihoods} AS likelihoods")
+        .selectExpr("*", "posexplode(CAST(counts AS array<bigint>)) AS (own, occurrences)")
+        .selectExpr("*", f"{label_at(model.labels, 'own')} AS label")
+    )
+
+
+def _without(array: str, place: str, size: int) -> list[str]:
+    """SQL for the elements of an array, with null at one place."""
+    return [f"if({place} = {i}, NULL, {array}[{i}])" for i in range(size)]

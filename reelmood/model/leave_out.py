@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmood.model.bayes import NaiveBayesModel
+from reelmood.model.decision import decide
 from reelmood.model.evaluation import accuracy, n_correct
 from reelmood.model.rules import PLAIN
-from reelmood.model.tally import tally
+from reelmood.model.tally import class_labels, tally
 from reelmood.plans.lineage import materialize
 from reelmood.plans.lookup import Measured, lookup, measure
 from reelmood.plans.small import sql_double
@@ -21,7 +22,7 @@ from reelmood.plans.small import sql_double
 def leave_group_out(examples: DataFrame, id_column: str, group: str, text: str) -> DataFrame:
     """Predict each example with the model of all examples outside its group."""
     own = materialize(tally(examples, text, by=[group]))
-    full = NaiveBayesModel.from_tally(own.groupBy("label", "term").agg(F.sum("n").alias("n")))
+    full = NaiveBayesModel.from_tally(own, class_labels(examples))
     places = range(len(full.labels))
     outside = _counts_outside(own, full, group)
 
@@ -41,7 +42,7 @@ def leave_group_out(examples: DataFrame, id_column: str, group: str, text: str)
     scored = lookup(evidence, _totals_outside(outside.rows, full, group), [group]).select(
         id_column, group, "label", F.expr(f"CAST(array({scores}) AS array<double>) AS scores")
     )
-    return full.decide(scored)
+    return decide(scored, full.labels)
 
 
 def accuracy_by_movie(reviews: DataFrame, text: str = "title") -> DataFrame:
@@ -63,7 +64,7 @@ def _counts_outside(own: DataFrame, full: NaiveBayesModel, group: str) -> Measur
     )
     # The document rows join nothing, as their term is null; their totals are in the summary.
     others = [
-        f"if(term IS NULL, {sql_double(size.n_docs)}, coalesce(counts[{labels[i]}], 0)) - own_{i}"
+        f"if(term IS NULL, {sql_double(size.n_docs)}, counts[{i}]) - own_{i}"
         for i, size in enumerate(full.summary.classes)
     ]
     joined = lookup(by_group, full.counts_by_term(), ["term"], "left")

@@ -35,9 +35,9 @@ def probability_of_good(
         train.where(F.col("label").isin(BAD, GOOD)).select(
             (F.col("label") == GOOD).cast("double").alias("is_good"), tokenize(text).alias("tokens")
         ),
-        n_docs=F.count("*"),
-        n_good=F.expr("count_if(is_good = 1)"),
-        n_tokens=F.expr("sum(size(tokens))"),
+        n_docs="count(*)",
+        n_good="count_if(is_good = 1)",
+        n_tokens="sum(size(tokens))",
     )
     if size["n_good"] in (0, size["n_docs"]):
         return docs.withColumn("p_good", F.lit(None).cast("double")).drop(text)

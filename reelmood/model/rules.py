@@ -33,12 +33,14 @@ class TokenRules:
             lists = [mark_negation(tokens) for tokens in lists]
         return lists[0] if len(lists) == 1 else F.concat(*lists)
 
-    def term(self, token: Column) -> Column:
-        """The term that a token counts as. Null stays null."""
-        term = stem(token) if self.stemming else token
+    def to_terms(self, tokens: DataFrame) -> DataFrame:
+        """Replace each token in the column ``term`` by the term it counts as. Null stays null."""
+        if self.stemming:
+            tokens = tokens.withColumn("term", stem("term"))
         if self.hash_slots:
-            term = F.when(token.isNotNull(), F.pmod(F.xxhash64(term), F.lit(self.hash_slots)))
-        return term
+            slot = f"if(term IS NULL, NULL, pmod(xxhash64(term), {self.hash_slots}))"
+            tokens = tokens.withColumn("term", F.expr(slot))
+        return tokens
 
     def features(self, docs: DataFrame, *texts: str) -> DataFrame:
         """One row per token: the other columns of ``docs``, and ``term``.
@@ -47,7 +49,7 @@ class TokenRules:
         """
         others = [column for column in docs.columns if column not in texts]
         tokens = docs.select(*others, F.explode_outer(self.tokens(*texts)).alias("term"))
-        return tokens.withColumn("term", self.term(F.col("term")))
+        return self.to_terms(tokens)
 
 
 PLAIN = TokenRules()

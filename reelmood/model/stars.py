@@ -13,62 +13,77 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmood.functions.text import tokenize
-from reelmood.plans.lineage import materialize
-from reelmood.plans.lookup import lookup, measure
+from reelmood.model.evidence import TermValues, term_table
+from reelmood.plans.lineage import materialize, materialize_with
+from reelmood.plans.small import sql_double, sql_doubles
 
 FEWEST_STARS, MOST_STARS = 1, 10
 
+_FIELDS = ("title", "body")
 # A term's effect is that of its reviews plus this many reviews of the mean rating.
 _SHRINKAGE = 40
 _RIDGE = 0.01
-
-
-def has_stars() -> Column:
-    """Whether a review's ``rating`` lies on the scale."""
-    return F.col("rating").between(FEWEST_STARS, MOST_STARS)
+# Multiples of this step add up exactly, so equal texts get equal sums in any order.
+_STEP = 2.0**-24
 
 
 def predict_stars(reviews: DataFrame, trains: Column) -> DataFrame:
     """Learn from the rated reviews where ``trains`` holds; give all others ``predicted_stars``."""
-    reviews = reviews.withColumn("known", F.when(trains & has_stars(), F.col("rating")))
+    rating = F.col("rating")
+    reviews = reviews.withColumn(
+        "known", F.when(trains & rating.between(FEWEST_STARS, MOST_STARS), rating)
+    )
     mean, is_varied = reviews.selectExpr("avg(known)", "max(known) > min(known)").first()
-    if not is_varied:
-        estimate = F.lit(mean or (FEWEST_STARS + MOST_STARS) / 2)
-        return _estimates(reviews, estimate)
+    if is_varied:
+        wording = materialize(_describe_wording(reviews, mean))
+        regression = LinearRegression(labelCol="known", solver="normal", regParam=_RIDGE)
+        estimates = regression.fit(wording.where("known IS NOT NULL")).transform(wording)
+    else:
+        estimates = reviews.withColumn("prediction", F.lit(mean or (FEWEST_STARS + MOST_STARS) / 2))
+    stars = f"least(greatest(prediction, {FEWEST_STARS}), {MOST_STARS}) AS predicted_stars"
+    return estimates.where("known IS NULL").selectExpr("review_id", "rating", stars)
 
-    wording = materialize(_summed_effects(reviews, mean))
-    regression = LinearRegression(labelCol="known", solver="normal", regParam=_RIDGE)
-    fitted = regression.fit(wording.where("known IS NOT NULL")).transform(wording)
-    return _estimates(fitted, F.expr(f"least(greatest(prediction, {FEWEST_STARS}), {MOST_STARS})"))
 
-
-def _summed_effects(reviews: DataFrame, mean: float) -> DataFrame:
-    """Each review's ``features``: the effects in its title and body, summed and scaled two ways."""
-    fields = F.explode(F.create_map(F.lit("title"), "title", F.lit("body"), "body"))
-    postings = reviews.select("review_id", "rating", "known", fields.alias("field", "text"))
-    postings = postings.withColumn("term", F.explode_outer(F.array_distinct(tokenize("text"))))
-    usage = (
-        postings.where("known IS NOT NULL")
-        .groupBy("field", "term")
-        .agg(F.count("*").alias("n"), F.sum("known").alias("stars"))
+def _describe_wording(reviews: DataFrame, mean: float) -> DataFrame:
+    """Each review's ``features``: the effects in its title and body, scaled by length two ways."""
+    postings = (
+        reviews.withColumns({field: F.array_distinct(tokenize(field)) for field in _FIELDS})
+        .selectExpr("*", "size(title) AS n_title", "size(body) AS n_body")
+        .selectExpr("*", "posexplode_outer(concat(title, body)) AS (pos, term)")
+        .selectExpr("review_id", "rating", "known", "n_title", "n_body", "term", "pos")
+        .selectExpr("* EXCEPT (pos)", "int(pos < n_title) AS in_title", "1 - in_title AS in_body")
     )
-    # A training review is left out of its own terms' effects, or the regression would overrate
-    # them. Effects are summed as decimals, so that equal texts get equal sums in any order.
-    others = "(n - nvl2(known, 1, 0))"
-    effect = f"(stars - coalesce(known, 0) - {others} * {mean!r}D) / ({others} + {_SHRINKAGE})"
+    sums = _effects(postings.where("known IS NOT NULL"), mean).sum_by_document(postings)
+    # A training review is left out of its own terms' effects, or they would look too telling.
     features = [
-        f"coalesce(double(sum(effect) FILTER (WHERE field = '{field}')) "
-        f"/ pow(1 + count_if(field = '{field}'), {power}), 0)"
-        for field in ("title", "body")
+        f"coalesce({field}_others - known * {field}_per_star, {field}_all, 0) "
+        f"/ pow(1 + n_{field}, {power})"
+        for field in _FIELDS
         for power in (0.5, 1)
     ]
-    return (
-        lookup(postings.drop("text"), measure(usage), ["field", "term"], "left")
-        .selectExpr("*", f"CAST({effect} AS decimal(8, 6)) AS effect")
-        .groupBy("review_id", "rating", "known")
-        .agg(array_to_vector(F.expr(f"array({', '.join(features)})")).alias("features"))
-    )
+    vector = array_to_vector(F.expr(sql_doubles(features)))
+    return sums.select("review_id", "rating", "known", vector.alias("features"))
 
 
-def _estimates(reviews: DataFrame, stars: Column) -> DataFrame:
-    return reviews.where("known IS NULL").select("review_id", "rating", stars.alias("predicted_stars"))
+def _effects(postings: DataFrame, mean: float) -> TermValues:
+    """By field, a term's effect ``all``; without a review of k stars, ``others - k * per_star``."""
+    effects = {}
+    for field in _FIELDS:
+        n = f"(sum(in_{field}) + {_SHRINKAGE})"
+        surplus = f"(sum(in_{field} * known) - sum(in_{field}) * {sql_double(mean)})"
+        effects[f"{field}_all"] = f"{surplus} / {n}"
+        effects[f"{field}_others"] = f"({surplus} + {sql_double(mean)}) / ({n} - 1)"
+        effects[f"{field}_per_star"] = f"1 / ({n} - 1)"
+    step = sql_double(_STEP)
+    terms, totals = materialize_with(
+        postings.groupBy("term").agg(
+            F.expr("double(count(*)) AS occurrences"),
+            *(F.expr(f"rint({sql} / {step}) * {step} AS {name}") for name, sql in effects.items()),
+        ),
+        n_terms="count(*)",
+        term_bytes="coalesce(sum(octet_length(term)), 0)",
+        n_occurrences="sum(occurrences)",
+    )
+    table = term_table(terms, totals["n_terms"], totals["term_bytes"], len(effects))
+    weights = {name: f"in_{name.partition('_')[0]}" for name in effects}
+    return TermValues(table, list(effects), totals["n_occurrences"], weights)

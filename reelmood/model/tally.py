@@ -3,8 +3,8 @@
 A tally has the columns ``label``, ``term`` and ``n``: how often the term occurs in that class.
 Rows whose term is null count the class's documents instead, so that one pass yields both.
 
-Tallies add up: the union of two is a tally of both training sets. That is how a model takes in
-new files, and how the models of an experiment share a single pass over the text.
+Rows with the same label and term add up, so the union of two tallies is a tally of both training
+sets. That is how a model takes in new files, and how an experiment's models share one pass.
 """
 
 from __future__ import annotations
@@ -16,6 +16,15 @@ from pyspark.sql import functions as F
 
 from reelmood.model.rules import PLAIN, TokenRules
 from reelmood.operators.terms import with_bag
+from reelmood.plans.small import collect_at_most
+
+MOST_CLASSES = 256
+
+
+def class_labels(examples: DataFrame) -> list[float]:
+    """The distinct values of the column ``label``, ascending."""
+    labels = _labelled(examples).select("label").distinct()
+    return sorted(label for (label,) in collect_at_most(labels, MOST_CLASSES, "classes"))
 
 
 def tally(
@@ -30,9 +39,9 @@ def tally(
         _labelled(examples)
         .select(*by, "label", F.explode(tokens).alias("term"))
         .groupBy(*by, "label", "term")
-        .agg(F.count("*").cast("double").alias("n"))
+        .agg(F.expr("double(count(*)) AS n"))
     )
-    return counts.withColumn("term", rules.term(F.col("term")))
+    return rules.to_terms(counts)
 
 
 def weighted_tally(examples: DataFrame, text: str, **weights: Column) -> DataFrame:

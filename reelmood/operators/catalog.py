@@ -9,6 +9,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelmood.functions.markup import DEFAULT_LAYOUT, FIRST_PAGE, SiteLayout
+
 
 @dataclass(frozen=True)
 class Search:
@@ -43,11 +45,19 @@ def select_titles(
     return reduce(DataFrame.union, (_slice(titles, search) for search in searches))
 
 
+def start_pages(movies: DataFrame, layout: SiteLayout = DEFAULT_LAYOUT) -> DataFrame:
+    """The offset and address of each distinct movie's first review page."""
+    pages = movies.select("movie_id", F.lit(FIRST_PAGE).alias("page_offset")).distinct()
+    return pages.withColumn("url", layout.url("movie_id", "page_offset"))
+
+
 def _slice(titles: DataFrame, search: Search) -> DataFrame:
     order = [F.desc("user_rating") if search.best_first else F.asc("user_rating"), "movie_id"]
     # Each task keeps only its own leading rows, so the window sees no more than the limit.
     leading = titles.orderBy(*order).limit(search.first_place + search.size - 1)
-    place = F.row_number().over(Window.orderBy(*order))
-    return leading.select(F.lit(search.search_no).alias("search_no"), place.alias("place"), "*").where(
-        F.col("place") >= search.first_place
+    placed = leading.select(
+        F.lit(search.search_no).alias("search_no"),
+        F.row_number().over(Window.orderBy(*order)).alias("place"),
+        "*",
     )
+    return placed.where(F.col("place") >= search.first_place)

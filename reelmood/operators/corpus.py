@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelmood.functions.ratings import BAD, GOOD, MODERATE, NO_RATING, count_class, rating_class
 from reelmood.plans.lookup import lookup, measure
-from reelmood.plans.numbering import number_rows, total_before
+from reelmood.plans.numbering import number_rows, number_within
 from reelmood.sources.corpus_format import check_lines
 
 
@@ -37,7 +37,7 @@ def newest_page_versions(versions: DataFrame) -> DataFrame:
 
 def place_in_page(versions: DataFrame) -> DataFrame:
     """Merged lines as reviews, with ``pos`` counting from 0 within each url."""
-    placed = total_before(versions.drop("line_digest"), ["line_no"], F.lit(1), "pos", ["url"])
+    placed = number_within(versions.drop("line_digest"), ["url"], ["line_no"], "pos")
     return placed.selectExpr(
         "url", "int(pos) AS pos", "file_name", "movie_id", "rating", "label", "title", "body"
     )

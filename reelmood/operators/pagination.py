@@ -13,13 +13,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelmood.functions.markup import FIRST_PAGE
 from reelmood.operators.pages import PAGE
 from reelmood.plans.lineage import materialize
 from reelmood.plans.lookup import lookup, measure
 from reelmood.plans.numbering import number_rows, total_before
 
-FIRST_PAGE = 0
-
 # The most pages and links that one movie may have and still be walked inside a task.
 LARGEST_WALK_IN_A_TASK = 2_000_000
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from reelmood.functions.calendar import utc_day
 from reelmood.functions.text import tokenize
-from reelmood.operators.terms import FREQUENT_SHARE, idf_of
+from reelmood.operators.terms import FREQUENT_SHARE, idf_sql
 from reelmood.plans.lineage import materialize_with
 
 # 2^15 HyperLogLog registers give a standard error of about 0.6%.
@@ -61,7 +61,7 @@ def frequent_terms(
         .mapInArrow(count_common_terms, "term string, n bigint")
         .groupBy("term")
         .agg(F.sum("n").alias("df_estimate")),
-        n_docs=F.expr("coalesce(sum(if(term IS NULL, df_estimate, 0)), 0)"),
+        n_docs="coalesce(sum(if(term IS NULL, df_estimate, 0)), 0)",
     )
     n_docs = totals["n_docs"]
     return counts.where(
@@ -70,7 +70,7 @@ def frequent_terms(
         "term",
         F.lit(n_docs).cast("bigint").alias("n_docs"),
         "df_estimate",
-        idf_of("df_estimate", n_docs).alias("idf_estimate"),
+        F.expr(idf_sql("df_estimate", n_docs)).alias("idf_estimate"),
     )
 
 

@@ -13,19 +13,21 @@ from reelmood.functions.morphology import is_negated, mark_negation, stem
 from reelmood.functions.text import distinct_terms, normalize, tokenize
 from reelmood.plans.lineage import materialize
 from reelmood.plans.lookup import lookup, measure
-from reelmood.plans.numbering import top_places
+from reelmood.plans.numbering import in_millionths, top_places
+from reelmood.plans.small import sql_double
 
 # A term is frequent if it is in strictly more than this share of the documents.
 FREQUENT_SHARE = 0.05
 
 
-def idf_of(df: Column | str, n_docs: Column | int) -> Column:
+def idf_sql(df: str, n_docs: int) -> str:
     """Inverse document frequency: base 10 and unsmoothed, so a term in every document has 0."""
-    return F.log10(F.try_divide(F.lit(n_docs), df))
+    return f"log10({n_docs} / {df})"
 
 
-def is_frequent(df: str, n_docs: int, share: float = FREQUENT_SHARE) -> Column:
-    return F.col(df) > n_docs * share
+def frequent_sql(df: str, n_docs: int, share: float = FREQUENT_SHARE) -> str:
+    """Whether a document frequency lies above the cut."""
+    return f"{df} > {sql_double(n_docs * share)}"
 
 
 def tf_kinds() -> dict[str, Column]:
@@ -91,14 +93,14 @@ def document_frequency(docs: DataFrame, text: str) -> DataFrame:
 
 def frequent_terms(frequencies: DataFrame, n_docs: int, share: float = FREQUENT_SHARE) -> DataFrame:
     """The rows of a ``document_frequency`` table that lie above the cut."""
-    return frequencies.where(is_frequent("df", n_docs, share))
+    return frequencies.where(frequent_sql("df", n_docs, share))
 
 
 def idf_table(docs: DataFrame, text: str, share: float = FREQUENT_SHARE) -> DataFrame:
     """The frequent terms with their ``df`` and ``idf``."""
     n_docs = docs.count()
     frequent = frequent_terms(document_frequency(docs, text), n_docs, share)
-    return frequent.withColumn("idf", idf_of("df", n_docs))
+    return frequent.withColumn("idf", F.expr(idf_sql("df", n_docs)))
 
 
 def corpus_stats(docs: DataFrame, text: str, share: float = FREQUENT_SHARE) -> DataFrame:
@@ -124,13 +126,13 @@ def tfidf_weights(docs: DataFrame, text: str, share: float = FREQUENT_SHARE) ->
     """``term_frequency`` with an IDF weight for each kind of TF, and ``is_frequent``."""
     n_docs = docs.count()
     joined = lookup(term_counts(docs, text), measure(document_frequency(docs, text)), ["term"])
-    idf = idf_of("df", n_docs)
+    idf = F.expr(idf_sql("df", n_docs))
     return joined.select(
         *(column for column in docs.columns if column != text),
         "term",
         "tf",
         *((tf * idf).alias(f"{kind}_weight") for kind, tf in tf_kinds().items()),
-        is_frequent("df", n_docs, share).alias("is_frequent"),
+        F.expr(frequent_sql("df", n_docs, share)).alias("is_frequent"),
     )
 
 
@@ -158,7 +160,7 @@ def key_terms(docs: DataFrame, group: str, text: str, places: int = 10) -> DataF
     )
     spread = counts.groupBy("term").agg(F.count("*").alias("df")).where(F.col("df") < n_groups)
     weighted = lookup(counts, measure(spread), ["term"]).withColumn(
-        "weight", F.col("tf") * idf_of("df", n_groups)
+        "weight", F.expr(f"tf * {idf_sql('df', n_groups)}")
     )
-    ranked = top_places(weighted, [group], [F.round("weight", 6).desc(), "term"], places)
+    ranked = top_places(weighted, [group], [in_millionths("weight").desc(), "term"], places)
     return ranked.select(group, "place", "term", "tf", "weight")

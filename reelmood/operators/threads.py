@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,46 +10,36 @@ from reelmood.model.bayes import NaiveBayesModel
 from reelmood.operators.mentions import find_mentions
 from reelmood.operators.reception import net
 from reelmood.plans.lineage import materialize_with
-from reelmood.plans.lookup import Measured, lookup, measure, row_bytes
+from reelmood.plans.lookup import Measured, lookup, measure, size_sql
 
 
-def nearest_anchors(replies: DataFrame, anchors: Measured) -> DataFrame:
+def nearest_anchors(posts: DataFrame, anchors: Measured) -> DataFrame:
     """For each reply, its nearest ancestor among ``anchors``: ``post_id``, ``ancestor``, ``hops``.
 
     Replies that are anchors themselves, or whose thread ends or loops before one, are left out.
     Each pass points every open reply at its ancestor's ancestor, doubling its reach, so a thread
     of any length takes only logarithmically many passes.
     """
-    starts = lookup(replies.where("reply_to IS NOT NULL"), anchors, ["post_id"], "anti")
-    open_replies = starts.selectExpr("post_id", "reply_to AS ancestor", "1L AS hops").distinct()
-    pointers = anchors.derive(
-        anchors.rows.selectExpr("post_id", "post_id AS ancestor", "0L AS hops", "true AS found")
-        .distinct()
-    )
-    found = []
-    while True:
-        next_up = pointers.rows.selectExpr("post_id AS ancestor", "(ancestor, hops, found) AS up")
-        jumped = lookup(open_replies, pointers.derive(next_up), ["ancestor"], "left")
-        if found:
-            # Past the first pass, an ancestor that has no pointer leads to no anchor.
-            jumped = jumped.where("up IS NOT NULL")
-        jumped = jumped.selectExpr(
-            "post_id",
-            "coalesce(up.ancestor, ancestor) AS ancestor",
-            "hops + coalesce(up.hops, 0) AS hops",
-            "coalesce(up.found, false) AS found",
+    replies = lookup(posts.where("reply_to IS NOT NULL"), anchors, ["post_id"], "anti")
+    parents = replies.selectExpr("post_id", "reply_to AS ancestor").distinct()
+    goals = anchors.derive(anchors.rows.selectExpr("post_id AS ancestor", "true AS found").distinct())
+    pointers, n_found = _store(
+        lookup(parents, goals, ["ancestor"], "left").selectExpr(
+            "post_id", "ancestor", "1L AS hops", "found IS TRUE AS found"
         )
-        state, size = materialize_with(
-            jumped, n_rows=F.count("*"), n_found=F.count_if("found"), n_bytes=F.sum(row_bytes(jumped))
+    )
+    # While any open reply can still reach an anchor, every pass settles at least one more.
+    n_found_before = 0
+    while n_found_before < n_found < pointers.n_rows:
+        n_found_before = n_found
+        above = pointers.rows.selectExpr("post_id AS ancestor", "(ancestor, hops, found) AS above")
+        jumped = lookup(pointers.rows.where("NOT found"), pointers.derive(above), ["ancestor"])
+        pointers, n_found = _store(
+            pointers.rows.where("found").union(
+                jumped.selectExpr("post_id", "above.ancestor", "hops + above.hops", "above.found")
+            )
         )
-        found.append(state.where("found"))
-        # While any open reply can still reach an anchor, every pass settles at least one.
-        if size["n_found"] in (0, size["n_rows"]):
-            return reduce(DataFrame.union, found).drop("found")
-        open_replies = state.where("NOT found").drop("found")
-        if len(found) == 1:
-            pointers = Measured(state, size["n_rows"], size["n_bytes"])
-        pointers = pointers.derive(reduce(DataFrame.union, found[:-1], state))
+    return pointers.rows.where("found").drop("found")
 
 
 def thread_reception(posts: DataFrame, tracked: Measured, model: NaiveBayesModel) -> DataFrame:
@@ -61,12 +49,10 @@ def thread_reception(posts: DataFrame, tracked: Measured, model: NaiveBayesModel
     It is classified by its own text.
     """
     mentions = measure(find_mentions(posts.select("post_id", "text"), tracked).drop("text"))
-    heirs = measure(nearest_anchors(posts.select("post_id", "reply_to"), mentions))
-    texts = lookup(posts.where("reply_to IS NOT NULL").select("post_id", "text"), heirs, ["post_id"])
-    classified = model.annotate(texts.dropDuplicates(["post_id"]), "text")
-    movies = mentions.derive(
-        mentions.rows.selectExpr("post_id AS ancestor", "movie_id")
-    )
+    heirs = nearest_anchors(posts.select("post_id", "reply_to"), mentions)
+    replies = posts.where("reply_to IS NOT NULL").select("post_id", "text")
+    classified = model.annotate(replies.dropDuplicates(["post_id"]).join(heirs, "post_id"), "text")
+    movies = mentions.derive(mentions.rows.selectExpr("post_id AS ancestor", "movie_id"))
     inherited = lookup(classified, movies, ["ancestor"]).select("movie_id", "hops", "prediction")
     return (
         inherited.unionByName(mentions.rows.select("movie_id"), allowMissingColumns=True)
@@ -78,3 +64,14 @@ def thread_reception(posts: DataFrame, tracked: Measured, model: NaiveBayesModel
             F.max("hops").cast("int").alias("max_hops"),
         )
     )
+
+
+def _store(pointers: DataFrame) -> tuple[Measured, int]:
+    """Checkpoint the pointers, and count those that have found their anchor."""
+    stored, totals = materialize_with(
+        pointers.hint("rebalance"),
+        n_rows="count(*)",
+        n_bytes=size_sql(pointers),
+        n_found="count_if(found)",
+    )
+    return Measured(stored, totals["n_rows"], totals["n_bytes"]), totals["n_found"]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmood.functions.text import tokenize
-from reelmood.operators.terms import term_counts, term_frequency, term_postings
+from reelmood.operators.terms import term_counts, term_postings
 from reelmood.plans.lookup import Measured, lookup
 from reelmood.plans.numbering import number_rows
 
@@ -59,9 +59,13 @@ def vocabulary_gaps(posts: DataFrame, vocab: Measured, body_terms: DataFrame) ->
     ``in_bodies`` tells whether the term is among ``body_terms``, that is, whether training on
     review bodies too would close the gap.
     """
-    distinct = posts.dropDuplicates(["post_id"]).select("author_id", "text")
+    tokens = posts.dropDuplicates(["post_id"]).select(
+        "post_id", "author_id", F.explode(tokenize("text")).alias("term")
+    )
     gaps = (
-        lookup(term_frequency(distinct, "text"), vocab, ["term"], "anti")
+        lookup(tokens, vocab, ["term"], "anti")
+        .groupBy("post_id", "author_id", "term")
+        .agg(F.count("*").alias("tf"))
         .groupBy("term")
         .agg(
             F.sum("tf").alias("occurrences"),

@@ -6,7 +6,8 @@ import tempfile
 import uuid
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -36,13 +37,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_with(rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Like ``materialize``, also returning aggregates over the rows at no extra pass."""
-    aggregates = [total.alias(name) for name, total in totals.items()]
+def materialize_with(rows: DataFrame, **totals: str) -> tuple[DataFrame, dict[str, Any]]:
+    """Like ``materialize``, also returning SQL aggregates over the rows at no extra pass."""
+    aggregates = [F.expr(f"{total} AS {name}") for name, total in totals.items()]
     # Observed by name: an Observation object would leave the session unable to ship ML models.
     observed = rows.observe("totals", *aggregates)
     stored = materialize(observed)
     values = observed._jdf.queryExecution().observedMetrics().get("totals")
     if values.isEmpty():
         return stored, stored.agg(*aggregates).first().asDict()
-    return stored, {name: values.get().get(place) for place, name in enumerate(totals)}
+    row = values.get()
+    return stored, {name: row.get(place) for place, name in enumerate(totals)}

@@ -46,21 +46,22 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_LIMIT, str(_DEFAULT_BROADCAST_LIMIT)))
 
 
-def row_bytes(rows: DataFrame) -> Column:
-    """Roughly what each row takes in a hash table: its fixed slots and its variable parts."""
+def size_sql(rows: DataFrame) -> str:
+    """An SQL aggregate for roughly the bytes that such rows take in a hash table."""
     fields = rows.schema.fields
     variable = [
         f"coalesce(octet_length(string(`{field.name}`)), 0) + 8"
         for field in fields
         if isinstance(field.dataType, StringType) or not isinstance(field.dataType, AtomicType)
     ]
-    return F.expr(" + ".join([f"{_ROW_OVERHEAD_BYTES + 8 * len(fields)}L", *variable]))
+    fixed = f"{_ROW_OVERHEAD_BYTES + 8 * len(fields)}L"
+    return f"coalesce(sum({' + '.join([fixed, *variable])}), 0)"
 
 
 def measure(rows: DataFrame) -> Measured:
     """Checkpoint the rows and take their size in the same pass."""
-    stored, size = materialize_with(rows, n_rows=F.count("*"), n_bytes=F.sum(row_bytes(rows)))
-    return Measured(stored, size["n_rows"], size["n_bytes"] or 0)
+    stored, size = materialize_with(rows, n_rows="count(*)", n_bytes=size_sql(rows))
+    return Measured(stored, **size)
 
 
 def lookup(facts: DataFrame, table: Measured, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -87,7 +88,7 @@ def _salts_by_key(facts: DataFrame, on: Sequence[str]) -> Column:
     most_salts = 2 * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key = F.xxhash64(*on)
     sample = facts.sample(_SKEW_SAMPLE_FRACTION, seed=0).groupBy(key.alias("key")).count()
-    counts, totals = materialize_with(sample, n_rows=F.sum("count"))
+    counts, totals = materialize_with(sample, n_rows="sum(count)")
     fair_share = max(1.0, (totals["n_rows"] or 0) / most_salts)
     hot = collect_at_most(counts.where(F.col("count") > fair_share), most_salts, "hot keys")
     if not hot:

@@ -13,12 +13,14 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from reelmood.plans.lineage import materialize
-from reelmood.plans.lookup import Measured, row_bytes
+from reelmood.plans.lookup import Measured, lookup, measure, size_sql
 from reelmood.plans.small import collect_at_most
 
 # monotonically_increasing_id holds the partition above, and the place in it below, this bit.
 _PLACE_BITS = 33
 
+LARGEST_GROUP_IN_A_TASK = 1_000_000
+
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Measured:
     """Add the column ``name``, numbering the rows 0, 1, 2... by ``order``, which has no ties."""
@@ -26,7 +28,7 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Me
     stamped = materialize(ordered.withColumn(name, F.monotonically_increasing_id()))
     slice_no = f"int(shiftright(`{name}`, {_PLACE_BITS}))"
     slices = collect_at_most(
-        stamped.groupBy(F.expr(slice_no)).agg(F.count("*"), F.sum(row_bytes(stamped))),
+        stamped.groupBy(F.expr(slice_no)).agg(F.count("*"), F.expr(size_sql(stamped))),
         int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")),
         "slices",
     )
@@ -71,6 +73,28 @@ def total_before(
     )
 
 
+def number_within(
+    rows: DataFrame,
+    within: Sequence[str],
+    order: Sequence[str],
+    name: str,
+    largest_in_a_task: int = LARGEST_GROUP_IN_A_TASK,
+) -> DataFrame:
+    """Number each group's rows from 0. Groups are counted first, and only large ones are sliced."""
+    sizes = rows.groupBy(*within).count()
+    large = measure(sizes.where(F.col("count") > largest_in_a_task).drop("count"))
+    number = F.row_number().over(Window.partitionBy(*within).orderBy(*order)).cast("bigint") - 1
+    if not large.n_rows:
+        return rows.withColumn(name, number)
+    sliced = total_before(lookup(rows, large, within, "semi"), order, F.lit(1), name, within)
+    return lookup(rows, large, within, "anti").withColumn(name, number).unionByName(sliced)
+
+
+def in_millionths(value: str) -> Column:
+    """A column to rank by, cut to six decimals so that a logarithm's last bits decide nothing."""
+    return F.rint(F.col(value) * 1e6)
+
+
 def top_places(
     rows: DataFrame, within: Sequence[str], order: Sequence[Column | str], places: int
 ) -> DataFrame:

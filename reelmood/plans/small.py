@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -24,11 +24,21 @@ def literal_structs(values: Sequence[Mapping[str, Any]], schema: str) -> Column:
     return F.from_json(F.lit(json.dumps(list(values))), f"array<struct<{schema}>>")
 
 
+def literal_rows(spark: SparkSession, values: Sequence[Mapping[str, Any]], schema: str) -> DataFrame:
+    """A constant table. Unlike ``createDataFrame``, this starts no Python workers."""
+    return spark.range(1, numPartitions=1).select(F.inline(literal_structs(values, schema)))
+
+
 def sql_double(value: float | None) -> str:
     """SQL text for exactly this double, or for null."""
     return "double(NULL)" if value is None else f"double('{value!r}')"
 
 
+def sql_doubles(elements: Iterable[str]) -> str:
+    """SQL text for an array of doubles, which may be empty."""
+    return f"CAST(array({', '.join(elements)}) AS array<double>)"
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table with the given schema."""
     return spark.range(0).select(

@@ -4,3 +4,26 @@ Each module has a ``*_sql`` sibling that states the same results in DuckDB SQL,
 Queries that run a writing job give it a new folder under ``spark.checkpoint.dir`` and return what
 they read back from there.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+_AREAS = ("crawl", "corpus", "terms", "classifier", "evaluation", "reception", "streams")
+
+
+def all_queries() -> dict[str, Query]:
+    """Every ready-made query by name: the public functions of this package's query modules."""
+    modules = [import_module(f"{__name__}.{area}") for area in _AREAS]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -15,7 +15,7 @@ from reelmood.model.bayes import fit, fit_with_idf
 from reelmood.model.rules import TokenRules
 from reelmood.operators.corpus import movie_summary
 from reelmood.plans.lineage import scratch_folder
-from reelmood.queries.inputs import reviews_with_bodies, stored_pages, title_model
+from reelmood.queries.inputs import delivered_posts, reviews_with_bodies, stored_pages, title_model
 from reelmood.sources.tables import read_spread, read_table
 
 HASH_SLOTS = 2**22
@@ -27,6 +27,19 @@ def classify_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.select("phrase_id", "prediction", "score")
 
 
+def prediction_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A readable line for each phrase, with its unchanged text and the title model's class."""
+    model = title_model(spark, data_dir)
+    return inspection.prediction_report(model, _phrases(spark, data_dir), "text")
+
+
+def classify_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class that each review's title reads as, and how surely, beside its stored label."""
+    titles = read_table(spark, data_dir, "reviews").select("review_id", "label", "title")
+    predictions = title_model(spark, data_dir).classify(titles, "title")
+    return predictions.select("review_id", "label", "prediction", "probability")
+
+
 def classify_phrases_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify the phrases with counts weighted by IDF, so that common words weigh less."""
     model = fit_with_idf(read_table(spark, data_dir, "reviews"), "title")
@@ -132,5 +145,4 @@ def _phrases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _post_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    posts = read_table(spark, data_dir, "posts")
-    return posts.select("post_id", "text").dropDuplicates(["post_id"])
+    return delivered_posts(spark, data_dir).select("post_id", "text").dropDuplicates(["post_id"])

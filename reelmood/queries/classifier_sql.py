@@ -20,6 +20,18 @@ CLASSIFY_PHRASES = f"""
 WITH {classified(TITLES, PHRASES)} SELECT id AS phrase_id, prediction, score FROM predictions
 """
 
+PREDICTION_REPORT = f"""
+SELECT phrase_id, prediction, concat('Result for ''', text, ''': ', prediction) AS report_line
+FROM ({CLASSIFY_PHRASES}) JOIN phrases USING (phrase_id)
+"""
+
+_NUMBERED_TITLES = "SELECT review_id AS id, label, title AS text FROM reviews"
+
+CLASSIFY_REVIEWS = f"""
+WITH {classified(TITLES, _NUMBERED_TITLES)}
+SELECT review_id, label, prediction, probability FROM reviews JOIN predictions ON id = review_id
+"""
+
 
 def _with_idf(table: str, key: str) -> str:
     return f"SELECT * FROM (SELECT {key}, unnest(tokens) AS term FROM {table}) JOIN idf USING (term)"
@@ -33,8 +45,6 @@ WITH idf AS (
 SELECT id AS phrase_id, prediction, score FROM predictions
 """
 
-_NUMBERED_TITLES = "SELECT review_id AS id, label, title AS text FROM reviews"
-
 CLASSIFY_POSTS_STEMMED_NEGATED = f"""
 WITH {model(stemmed(negated(tokenized(_NUMBERED_TITLES))))},
 {scores(stemmed(negated(tokenized(POST_TEXTS))))}

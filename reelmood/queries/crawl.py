@@ -22,6 +22,11 @@ def select_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.select_titles(read_table(spark, data_dir, "title_catalog"))
 
 
+def review_page_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The addresses that a new crawl starts from: the first review page of each selected movie."""
+    return catalog.start_pages(select_titles(spark, data_dir))
+
+
 def extract_movie_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The movies that each stored search result links to, in page order."""
     return pages.movie_links(read_table(spark, data_dir, "listing_pages"))

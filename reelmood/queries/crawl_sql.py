@@ -15,6 +15,12 @@ UNION ALL SELECT 2, from_bottom, movie_id, user_rating FROM ranked WHERE from_bo
 UNION ALL SELECT 3, from_top, movie_id, user_rating FROM ranked WHERE from_top BETWEEN 2000 AND 2049
 """
 
+REVIEW_PAGE_URLS = f"""
+SELECT DISTINCT movie_id, 0 AS page_offset,
+       'http://films.example/title/' || movie_id || '/reviews?start=0' AS url
+FROM ({SELECT_TITLES})
+"""
+
 EXTRACT_MOVIE_IDS = MOVIE_LINKS
 
 _LINKS = r"""list_filter(

@@ -20,4 +20,10 @@ def reviews_with_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_pages(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The listing pages and the review pages of the stored crawl."""
-    return read_table(spark, data_dir, "listing_pages"), read_table(spark, data_dir, "review_pages")
+    review_pages = read_spread(spark, data_dir, "review_pages", "fetch_id")
+    return read_table(spark, data_dir, "listing_pages"), review_pages
+
+
+def delivered_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The social posts, repeated deliveries included."""
+    return read_spread(spark, data_dir, "posts", "post_id")

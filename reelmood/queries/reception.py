@@ -9,7 +9,7 @@ from reelmood.jobs.reception import publish_daily_trend, publish_weekend_ranking
 from reelmood.operators import mentions, reception, sketches
 from reelmood.operators.threads import thread_reception
 from reelmood.plans.lineage import scratch_folder
-from reelmood.queries.inputs import title_model
+from reelmood.queries.inputs import delivered_posts, title_model
 from reelmood.sources.tables import read_table
 
 
@@ -79,7 +79,7 @@ def approx_polarity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _feed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "posts"), read_table(spark, data_dir, "premieres")
+    return delivered_posts(spark, data_dir), read_table(spark, data_dir, "premieres")
 
 
 def _mentions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -128,7 +128,8 @@ def scores(docs: str, features: str | None = None) -> str:
             SELECT id, unnest((SELECT list({{label: label, part: log_prior}}) FROM classes),
                               recursive := true) FROM texts
             UNION ALL
-            SELECT id, label, weight * log_likelihood FROM ({features}) JOIN likelihoods USING (term)
+            SELECT id, likelihoods.label, weight * log_likelihood
+            FROM ({features}) JOIN likelihoods USING (term)
         ) GROUP BY id, label),
     scores AS (
         SELECT *, exp(score - best) / sum(exp(score - best)) OVER (PARTITION BY id) AS probability

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelmood.operators import sketches, terms, vectors
 from reelmood.plans.lookup import measure
-from reelmood.queries.inputs import reviews_with_bodies
+from reelmood.queries.inputs import delivered_posts, reviews_with_bodies
 from reelmood.sources.tables import read_table
 
 
@@ -87,7 +87,7 @@ def unknown_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 def post_vocabulary_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words of social posts that no title has, and how widely they are used."""
     return vectors.vocabulary_gaps(
-        read_table(spark, data_dir, "posts"),
+        delivered_posts(spark, data_dir),
         vocab=measure(vectors.known_terms(_titles(spark, data_dir), "title")),
         body_terms=vectors.known_terms(reviews_with_bodies(spark, data_dir), "body"),
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,13 +30,17 @@ def run_date(file_name: Column | str) -> Column:
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``file_name`` and ``raw_line`` of every line in one corpus file, or in a folder of them."""
+    """``file_name`` and ``raw_line`` of every line in one corpus file, or in a folder of them.
+
+    A filter on ``file_name`` keeps Spark from opening the other files.
+    """
     return _scan(spark, path).select("file_name", "raw_line")
 
 
-def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_numbered_lines(spark: SparkSession, path: str, skip: Collection[str] = ()) -> DataFrame:
     """``read_lines`` with each line's ``line_no`` in its file, from 1. This costs a sort."""
-    lines = _scan(spark, path).withColumn("in_block", F.monotonically_increasing_id())
+    lines = _scan(spark, path).where(~F.col("file_name").isin(list(skip)))
+    lines = lines.withColumn("in_block", F.monotonically_increasing_id())
     order = ["part", "block_start", "in_block"]
     numbered = total_before(lines, order, F.lit(1), "n_before", within=["file_name"])
     return numbered.selectExpr("file_name", "n_before + 1 AS line_no", "raw_line")

@@ -38,9 +38,10 @@ class Folder:
     def is_file(self, name: str = "") -> bool:
         return self._files.isFile(self._entry(name))
 
-    def size_of(self, name: str = "") -> int:
-        """The bytes in a file, or in all files below a folder."""
-        return self._files.getContentSummary(self._entry(name)).getLength()
+    def usage(self) -> tuple[int, int]:
+        """How many files lie at or below this path, and their bytes."""
+        summary = self._files.getContentSummary(self._entry(""))
+        return summary.getFileCount(), summary.getLength()
 
     def listing(self, name: str = "") -> dict[str, int]:
         """The entries that Spark's readers would see, with their sizes. Folders have size 0."""

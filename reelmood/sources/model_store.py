@@ -8,7 +8,8 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-from reelmood.model.bayes import ClassSize, NaiveBayesModel, Summary
+from reelmood.model.bayes import NaiveBayesModel
+from reelmood.model.counts import ClassSize, Summary
 from reelmood.model.rules import TokenRules
 from reelmood.sources.versioned import TableUnavailable, VersionedTable
 

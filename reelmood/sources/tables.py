@@ -45,6 +45,7 @@ SCHEMAS = {
 
 # Below this many bytes for each core, a table may have too few row groups to occupy them all.
 _BYTES_TO_OCCUPY_A_CORE = 32 * 1024 * 1024
+_BYTES_WORTH_A_TASK = 256 * 1024
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -56,15 +57,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def read_spread(spark: SparkSession, data_dir: str, name: str, unique_key: str) -> DataFrame:
+def read_spread(spark: SparkSession, data_dir: str, name: str, key: str) -> DataFrame:
     """``read_table`` for heavy work on each row: a small table is first dealt out to all cores.
 
-    A table large enough to occupy the cores by itself is not shuffled.
+    A table with enough files or bytes to occupy the cores by itself is not shuffled.
     """
     rows = read_table(spark, data_dir, name)
     cores = spark.sparkContext.defaultParallelism
-    if Folder(spark, table_path(data_dir, name)).size_of() < cores * _BYTES_TO_OCCUPY_A_CORE:
-        return rows.repartition(cores, unique_key)
+    n_files, n_bytes = Folder(spark, table_path(data_dir, name)).usage()
+    if n_files < cores and n_bytes < cores * _BYTES_TO_OCCUPY_A_CORE:
+        return rows.repartition(min(cores, 1 + n_bytes // _BYTES_WORTH_A_TASK), key)
     return rows
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelmood.plans.lineage import materialize_with
-from reelmood.plans.lookup import Measured, lookup, row_bytes
+from reelmood.plans.lookup import Measured, lookup, size_sql
 from reelmood.plans.small import collect_at_most, no_rows
 from reelmood.sources.folders import Folder
 
@@ -96,9 +96,9 @@ class VersionedTable:
             self._commit(None, {}, combine(changes), properties)
             return
         changes, size = materialize_with(
-            changes, n_rows=F.count("*"), n_bytes=F.sum(row_bytes(changes.select(*key)))
+            changes, n_rows="count(*)", n_bytes=size_sql(changes.select(*key))
         )
-        keys = Measured(changes.select(*key).distinct(), size["n_rows"], size["n_bytes"] or 0)
+        keys = Measured(changes.select(*key).distinct(), **size)
         stale = self._files_to_rewrite(version, keys, key)
         old = self._scan(version, stale)
         n_files = math.ceil(sum(version.file_sizes[file] for file in stale) / _TARGET_FILE_BYTES)

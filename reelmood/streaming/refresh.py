@@ -3,33 +3,36 @@
 from __future__ import annotations
 
 from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Callable, Collection
-from dataclasses import asdict
+from datetime import date
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmood.functions.calendar import utc_day
 from reelmood.jobs.deliveries import pending_deliveries
-from reelmood.model.bayes import ModelFamily
-from reelmood.model.rules import PLAIN
-from reelmood.model.tally import tally
+from reelmood.model.counts import Recipe
+from reelmood.model.family import ModelFamily
+from reelmood.model.tally import class_labels, tally
 from reelmood.plans.small import collect_at_most
 from reelmood.sources.corpus_files import run_date
 from reelmood.sources.corpus_format import parse_examples
-from reelmood.sources.model_store import restore_summary
+from reelmood.sources.model_store import has_model, load_model, save_model
 from reelmood.streaming.posts import PostStreamJob
 
 _MOST_DAYS = 100_000
+_MODELS_PER_PASS = 16
 
 
 class RefreshedSentiment(PostStreamJob):
     """Classifies each post by the model of all corpus files dated before its day of receipt.
 
     ``corpus_lines`` is called for every batch and returns the lines crawled so far. Each file is
-    tallied once, into the table ``tallies``. A model version is named by its newest file's date,
-    in days since 1970; it is summed from the tallies when a post first needs it and then kept
-    unchanged in the table ``models``. The classes go to ``predictions``.
+    counted once, into the table ``tallies``. A model is summed from those when a post first needs
+    it, and is kept unchanged as ``models/<date of its newest file>``. The classes go to
+    ``predictions``.
     """
 
     def __init__(
@@ -44,66 +47,56 @@ class RefreshedSentiment(PostStreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         posts = self.drop_repeats(stream.select("post_id", "received_at", "text"))
-        return posts.select("post_id", F.unix_date(utc_day("received_at")).alias("day"), "text")
+        return posts.select("post_id", utc_day("received_at").alias("day"), "text")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._tally_new_files()
-        tallies = self.table("tallies").read()
-        file_days = _distinct_days(tallies.where("term IS NULL"))
-        version_of = {
-            day: file_days[n_earlier - 1]
-            for day in _distinct_days(batch)
-            if (n_earlier := bisect_left(file_days, day))
-        }
-        models = self._models(tallies, set(version_of.values()))
-        pairs = ", ".join(f"{day}, {version}" for day, version in version_of.items())
-        posts = batch.selectExpr(
-            "post_id", f"CAST(map({pairs}) AS map<int, int>)[day] AS variant", "text"
+        tallies = self._tally_new_files()
+        versions = _distinct_days(tallies.where("term IS NULL"))
+        days_by_version = defaultdict(list)
+        for day in _distinct_days(batch):
+            n_earlier = bisect_left(versions, day)
+            days_by_version[versions[n_earlier - 1] if n_earlier else None].append(day)
+        too_early = batch.where(F.col("day").isin(days_by_version.pop(None, []))).selectExpr(
+            "post_id", "0L AS n_examples", "double(NULL) AS prediction"
         )
-        predictions = models.predict(PLAIN.features(posts, "text")).select(
-            "post_id",
-            models.count_of(lambda summary: summary.n_docs).alias("n_examples"),
-            "prediction",
+        self._store_missing_models(tallies, days_by_version)
+        classified = (
+            self._classify(batch.where(F.col("day").isin(days)), version)
+            for version, days in days_by_version.items()
         )
+        predictions = reduce(DataFrame.union, classified, too_early)
         self.append_files("predictions", predictions.write.format("parquet"), batch_id)
 
     def result(self) -> DataFrame:
-        reader = self.spark.read.schema("post_id bigint, n_examples bigint, prediction double")
-        return reader.parquet(self.output.path_of("predictions")).drop("batch")
+        return self.spark.read.parquet(self.output.path_of("predictions")).drop("batch")
 
-    def _tally_new_files(self) -> None:
-        path = self.output.path_of("tallies")
+    def model_path(self, version: date) -> str:
+        return self.output.path_of(f"models/{version}")
+
+    def _tally_new_files(self) -> DataFrame:
+        table, path = self.table("tallies"), self.output.path_of("tallies")
         for delivery in pending_deliveries(self.corpus_lines(), path, n_deliveries=1):
-            lines = delivery.lines.withColumn("day", F.unix_date(run_date("file_name")))
+            lines = delivery.lines.withColumn("day", run_date("file_name"))
             examples = parse_examples(lines.where("day IS NOT NULL")).accepted
-            counts = tally(examples, "text", by=["day"])
-            self.table("tallies").append(counts, sources=delivery.sources)
-
-    def _models(self, tallies: DataFrame, versions: Collection[int]) -> ModelFamily:
-        """The stored models of these versions, after building and storing any that are new."""
-        table = self.table("models")
-        current = table.current()
-        stored = current.properties["summaries"] if current else {}
-        new = sorted(version for version in versions if str(version) not in stored)
-        if new or not current:
-            built = ModelFamily.from_tally(_up_to(tallies, new), dict.fromkeys(new, 1.0))
-            stored |= {str(version): asdict(built.summaries[version]) for version in new}
-            table.append(built.terms, summaries=stored)
-        return ModelFamily(
-            table.read().where(F.col("variant").isin(*versions)),
-            {version: restore_summary(stored[str(version)]) for version in versions},
+            table.append(tally(examples, "text", by=["day"]), sources=delivery.sources)
+        return table.read()
+
+    def _store_missing_models(self, tallies: DataFrame, versions: Collection[date]) -> None:
+        missing = [day for day in versions if not has_model(self.spark, self.model_path(day))]
+        for start in range(0, len(missing), _MODELS_PER_PASS):
+            days = missing[start : start + _MODELS_PER_PASS]
+            recipes = [Recipe(count=f"if(day <= DATE '{day}', n, NULL)") for day in days]
+            family = ModelFamily(tallies, class_labels(tallies), recipes)
+            for day, model in zip(days, family.models()):
+                save_model(model, self.model_path(day))
+
+    def _classify(self, posts: DataFrame, version: date) -> DataFrame:
+        model = load_model(self.spark, self.model_path(version))
+        return model.annotate(posts.select("post_id", "text"), "text").selectExpr(
+            "post_id", f"{round(model.summary.n_docs)}L AS n_examples", "prediction"
         )
 
 
-def _distinct_days(rows: DataFrame) -> list[int]:
+def _distinct_days(rows: DataFrame) -> list[date]:
     days = collect_at_most(rows.select("day").distinct(), _MOST_DAYS, "days")
     return sorted(day for (day,) in days)
-
-
-def _up_to(tallies: DataFrame, versions: list[int]) -> DataFrame:
-    """For each version, the daily tallies summed up to that day."""
-    by_day = Window.partitionBy("term", "label").orderBy("day")
-    running = tallies.withColumns({"n": F.sum("n").over(by_day), "next": F.lead("day").over(by_day)})
-    wanted = f"CAST(array({', '.join(map(str, versions))}) AS array<int>)"
-    served = f"filter({wanted}, version -> version >= day AND (version < next) IS NOT FALSE)"
-    return running.selectExpr(f"explode({served}) AS variant", "label", "term", "n")

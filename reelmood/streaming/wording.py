@@ -29,10 +29,10 @@ class UnknownTokenRate(PostStreamJob):
             utc_day("received_at").alias("received_day"),
             F.coalesce("lang", F.lit(UNDETERMINED_LANGUAGE)).alias("lang"),
             F.posexplode_outer(rules.tokens("text")).alias("pos", "term"),
-        ).withColumn("term", rules.term(F.col("term")))
+        )
         known = vocabulary.derive(vocabulary.rows.withColumn("is_known", F.lit(True)))
         totals = (
-            lookup(tokens, known, ["term"], "left")
+            lookup(rules.to_terms(tokens), known, ["term"], "left")
             .groupBy("received_day", "lang")
             .agg(
                 F.expr("count_if(coalesce(pos, 0) = 0) AS n_posts"),
