@@ -15,13 +15,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StringType
 
 from reelmood.plans.lineage import materialize_with
-from reelmood.plans.small import collect_at_most
+from reelmood.session import shuffle_partitions
 
 BROADCAST_LIMIT = "spark.reelmood.broadcastLimitBytes"
 _DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
 _ROW_OVERHEAD_BYTES = 16
 _SKEW_SAMPLE_FRACTION = 0.01
+# Pieces fall on tasks at random, so it takes many to each task for the loads to even out.
+_PIECES_PER_TASK = 16
 
 
 @dataclass(frozen=True)
@@ -67,31 +69,36 @@ def measure(rows: DataFrame) -> Measured:
 def lookup(facts: DataFrame, table: Measured, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``facts`` to ``table``, however the facts are spread over the keys.
 
-    ``how`` is ``inner``, ``left``, ``semi`` or ``anti``. The table should have few rows per key.
+    ``how`` is ``inner``, ``left``, ``semi`` or ``anti``. The key columns have the same types on
+    both sides, and the table should have few rows per key.
     """
     on = list(on)
     if table.fits_broadcast:
         return facts.join(F.broadcast(table.rows), on, how)
     if facts.isStreaming:
         return facts.join(table.rows.hint("merge"), on, how)
-    n_salts = _salts_by_key(facts, on)
-    salted = facts.withColumn("_salt", F.pmod(F.xxhash64(*facts.columns), n_salts).cast("int"))
-    copies = table.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
+    hot_keys = F.broadcast(_hot_keys(facts, on))
 
+    def salted(rows: DataFrame, salt: Column) -> DataFrame:
+        marked = rows.join(hot_keys, F.xxhash64(*on) == F.col("_key"), "left")
+        return marked.select(*rows.columns, salt.alias("_salt"))
 
-def _salts_by_key(facts: DataFrame, on: Sequence[str]) -> Column:
-    """Over how many tasks to spread each key: one, or more where it would fill half a task.
+    n_salts = F.expr("coalesce(_n_salts, 1L)")
+    dealt = salted(facts, F.pmod(F.xxhash64(*facts.columns), n_salts))
+    copies = salted(table.rows, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return dealt.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
-    A sample finds those keys. It steers only where rows meet, so it cannot change the result.
+
+def _hot_keys(facts: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The hash ``_key`` of each key that must be cut into pieces, and their number ``_n_salts``.
+
+    Each such key holds more than one piece's share of the rows, so there are fewer of them than
+    pieces. A sample finds them; it steers only where rows meet, and cannot change the result.
     """
-    most_salts = 2 * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    key = F.xxhash64(*on)
-    sample = facts.sample(_SKEW_SAMPLE_FRACTION, seed=0).groupBy(key.alias("key")).count()
-    counts, totals = materialize_with(sample, n_rows="sum(count)")
-    fair_share = max(1.0, (totals["n_rows"] or 0) / most_salts)
-    hot = collect_at_most(counts.where(F.col("count") > fair_share), most_salts, "hot keys")
-    if not hot:
-        return F.lit(1)
-    entries = ", ".join(f"{hashed}L, {math.ceil(n / fair_share)}" for hashed, n in hot)
-    return F.coalesce(F.try_element_at(F.expr(f"map({entries})"), key), F.lit(1))
+    n_pieces = _PIECES_PER_TASK * shuffle_partitions(facts.sparkSession)
+    sample = facts.sample(_SKEW_SAMPLE_FRACTION, seed=0)
+    counts, totals = materialize_with(
+        sample.groupBy(F.xxhash64(*on).alias("_key")).count(), n_rows="sum(count)"
+    )
+    piece = max(1.0, (totals["n_rows"] or 0) / n_pieces)
+    return counts.selectExpr("_key", f"ceil(count / {piece}D) AS _n_salts").where("_n_salts > 1")

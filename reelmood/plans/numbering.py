@@ -12,12 +12,13 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from reelmood.plans.lineage import materialize
+from reelmood.plans.lineage import materialize, materialize_with
 from reelmood.plans.lookup import Measured, lookup, measure, size_sql
 from reelmood.plans.small import collect_at_most
 
 # monotonically_increasing_id holds the partition above, and the place in it below, this bit.
 _PLACE_BITS = 33
+_MOST_SLICES = 1_000_000
 
 LARGEST_GROUP_IN_A_TASK = 1_000_000
 
@@ -29,7 +30,7 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Me
     slice_no = f"int(shiftright(`{name}`, {_PLACE_BITS}))"
     slices = collect_at_most(
         stamped.groupBy(F.expr(slice_no)).agg(F.count("*"), F.expr(size_sql(stamped))),
-        int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+        _MOST_SLICES,
         "slices",
     )
     sizes = {number: n_rows for number, n_rows, _ in slices}
@@ -55,8 +56,9 @@ def total_before(
     Groups are the values of ``within``, and ``order`` has no ties inside one. With an amount of
     one this numbers each group from zero.
     """
-    sliced = materialize(
-        rows.repartitionByRange(*within, *order).withColumn("_slice", F.spark_partition_id())
+    sliced, totals = materialize_with(
+        rows.repartitionByRange(*within, *order).withColumn("_slice", F.spark_partition_id()),
+        n_slices="coalesce(max(_slice), 0) + 1",
     )
     piece = ["_slice", *within]
     earlier_slices = Window.partitionBy(*within).orderBy("_slice")
@@ -64,12 +66,18 @@ def total_before(
     carried = (
         sliced.groupBy(*piece)
         .agg(F.sum(amount).alias("_amount"))
-        .select(*piece, _sum_before(F.col("_amount"), earlier_slices).alias("_carried"))
+        .select(
+            F.struct(*piece).alias("_piece"),
+            _sum_before(F.col("_amount"), earlier_slices).alias("_carried"),
+        )
         .where("_carried != 0")
     )
     in_slice = _sum_before(amount, Window.partitionBy(*piece).orderBy(*order))
-    return sliced.join(F.broadcast(carried), piece, "left").select(
-        *rows.columns, (in_slice + F.zeroifnull("_carried")).alias(name)
+    return (
+        sliced.repartitionById(totals["n_slices"], "_slice")
+        .withColumns({"_piece": F.struct(*piece), "_in_slice": in_slice})
+        .join(F.broadcast(carried), "_piece", "left")
+        .select(*rows.columns, F.expr("_in_slice + coalesce(_carried, 0)").alias(name))
     )
 
 

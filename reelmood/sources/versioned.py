@@ -26,7 +26,7 @@ from reelmood.sources.folders import Folder
 
 _TARGET_FILE_BYTES = 128 * 1024 * 1024
 _SMALL_FILE_BYTES = _TARGET_FILE_BYTES // 8
-_MOST_SMALL_FILES = 32
+MOST_SMALL_FILES = 32
 
 
 class TableUnavailable(Exception):
@@ -117,7 +117,7 @@ class VersionedTable:
         }
         touched = {file for file in version.file_sizes if posixpath.basename(file) in names}
         small = {file for file, size in version.file_sizes.items() if size < _SMALL_FILE_BYTES}
-        return touched | small if len(small) > _MOST_SMALL_FILES else touched
+        return touched | small if len(small) > MOST_SMALL_FILES else touched
 
     def _commit(
         self,

@@ -132,11 +132,10 @@ class SlidingReception(MentionStreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         dated = stream.where("created_at IS NOT NULL")
-        new_voices = (
-            with_movies(dated.where("author_id IS NOT NULL"), self.tracked)
-            .select("movie_id", "author_id", self._window_start())
-            .distinct()
+        voices = with_movies(dated.where("author_id IS NOT NULL"), self.tracked).select(
+            "movie_id", "author_id", "received_at", self._window_start()
         )
+        new_voices = self.drop_repeats(voices, ["movie_id", "window_start", "author_id"])
         return super().prepare(dated).unionByName(new_voices, allowMissingColumns=True)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:

@@ -14,6 +14,7 @@ from tests import made_up
 def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
         # Not UTC, and not a whole number of hours from it: no result may depend on the zone.
         "spark.sql.session.timeZone": "Asia/Kathmandu",

@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 
 from reelmood.sources.tables import SCHEMAS
 
@@ -19,6 +20,7 @@ _ARROW_TYPES = {
     "boolean": pa.bool_(),
     "date": pa.date32(),
     "timestamp": pa.timestamp("us", "UTC"),
+    "array<int>": pa.list_(pa.int32()),
     "array<string>": pa.list_(pa.string()),
 }
 
@@ -56,12 +58,14 @@ def line(review_id: int | str, title: str, label: int | str = 1, url: str = "u")
     return f'{review_id};"m";"{url}";2;{label};"{title}";"body"'
 
 
+def frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """A small DataFrame. Going through Arrow spares the tests starting Python workers."""
+    return spark.createDataFrame(_to_arrow(rows, schema))
+
+
 def write_rows(path: Path, table: str, rows: list[tuple]) -> None:
-    fields = [field.split() for field in SCHEMAS[table].split(", ")]
-    schema = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in fields])
     path.parent.mkdir(parents=True, exist_ok=True)
-    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    pq.write_table(pa.Table.from_pylist(records, schema), path)
+    pq.write_table(_to_arrow(rows, SCHEMAS[table]), path)
 
 
 def write_tables(folder: Path, tables: dict[str, list[tuple]]) -> str:
@@ -99,6 +103,12 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
     }
 
 
+def _to_arrow(rows: list[tuple], ddl: str) -> pa.Table:
+    fields = [field.split() for field in ddl.split(", ")]
+    schema = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in fields])
+    return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+
+
 def _posts(chance: random.Random, text) -> list[tuple]:
     tags = ["#Alpha", "#alpha#ALPHA2", "#shared #Fans", "#BÊTA #ad", "#alphabet", "#late #ad", ""]
     posts = []
