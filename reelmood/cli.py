@@ -21,6 +21,7 @@ from reelmood.sources.corpus_files import read_lines, read_numbered_lines, write
 from reelmood.sources.folders import Folder
 from reelmood.sources.model_store import load_model
 from reelmood.sources.tables import read_table, stream_table
+from reelmood.sources.versioned import VersionedTable
 from reelmood.streaming import reception as live
 from reelmood.streaming.pages import PageUpsert
 from reelmood.streaming.refresh import RefreshedSentiment
@@ -42,6 +43,7 @@ _ARGUMENTS = {
     "--corpus": {"required": True, "help": "folder of corpus files"},
     "--model": {"required": True, "help": "folder of the stored model"},
     "--output": {"required": True, "help": "folder for the results"},
+    "--table": {"required": True, "help": "folder of a stored table or model"},
     "--run-time": {
         "required": True,
         "type": datetime.fromisoformat,
@@ -181,6 +183,13 @@ def stream_pages(spark: SparkSession, args: Namespace) -> None:
     _follow(PageUpsert(spark, args.output), "review_pages", args)
 
 
+@_command("--table")
+def superseded(spark: SparkSession, args: Namespace) -> None:
+    """List the data files that only earlier versions of a stored table or model use."""
+    for path in VersionedTable(spark, args.table).superseded_files():
+        print(path)
+
+
 @_command("name", "--data", "--output")
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query and write its result as a table of the same name."""
@@ -191,8 +200,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser("reelmood", description="Movie sentiment jobs on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
     for run, arguments in _COMMANDS.items():
-        summary = inspect.getdoc(run)
-        command = commands.add_parser(run.__name__.replace("_", "-"), help=summary, description=summary)
+        name, summary = run.__name__.replace("_", "-"), inspect.getdoc(run)
+        command = commands.add_parser(name, help=summary, description=summary)
         command.set_defaults(run=run)
         for argument in arguments:
             command.add_argument(argument, **_ARGUMENTS[argument])

@@ -70,7 +70,9 @@ def classify_from_files(corpus_dir: str, phrases: DataFrame, output_dir: str) ->
     spark, phrases = phrases.sparkSession, phrases.select("phrase_id", "text")
     output = Folder(spark, output_dir)
     model = _fit_on_files(spark, corpus_dir, output_dir)
-    unknown = output.write_table("unknown_terms", unknown_terms(phrases, "text", model.vocabulary()))
+    unknown = output.write_table(
+        "unknown_terms", unknown_terms(phrases, "text", model.vocabulary())
+    )
     results = (
         prediction_report(model, phrases, "text")
         .join(unknown.groupBy("phrase_id").count(), "phrase_id", "left")

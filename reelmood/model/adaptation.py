@@ -25,7 +25,7 @@ def adapt(
     if not model.labels:
         return model
     tokens = materialize(docs.select(id_column, model.rules.tokens(text).alias("tokens")))
-    features = model.rules.to_terms(tokens.select(id_column, F.explode_outer("tokens").alias("term")))
+    features = model.rules.to_terms(tokens.selectExpr(id_column, "explode_outer(tokens) AS term"))
     # At probability zero the documents add their terms to the vocabulary, and nothing else.
     no_class = F.array_repeat(F.lit(0.0), len(model.labels))
     adapted = _retrain(model, tokens.withColumn("probabilities", no_class))

@@ -59,8 +59,8 @@ class NaiveBayesModel:
 
     def plus(self, counts: DataFrame, labels: Sequence[float] = ()) -> NaiveBayesModel:
         """The model of this one's raw counts and a further tally, which may bring new labels."""
-        own_labels = sql_doubles(map(sql_double, self.labels))
-        own = self.terms.selectExpr(f"inline(arrays_zip({own_labels}, counts)) AS (label, n)", "term")
+        pairs = f"arrays_zip({sql_doubles(map(sql_double, self.labels))}, counts)"
+        own = self.terms.selectExpr(f"inline({pairs}) AS (label, n)", "term")
         sizes = [{"label": size.label, "n": size.n_docs} for size in self.summary.classes]
         documents = literal_rows(self.terms.sparkSession, sizes, "label double, n double")
         return self.from_tally(

@@ -58,8 +58,8 @@ class TermValues:
             .agg(F.count("*").alias("_repeats"), *weights, *self._sums())
         )
         settled = reduced.where("term IS NULL").select(*document, *self.columns)
-        rare = lookup(reduced.where("term IS NOT NULL").drop(*self.columns), self.table, ["term"], "left")
-        rest = rare.select(
+        rare = reduced.where("term IS NOT NULL").drop(*self.columns)
+        rest = lookup(rare, self.table, ["term"], "left").select(
             *document,
             *(F.expr(f"{self.weights.get(c, '_repeats')} * {c} AS {c}") for c in self.columns),
         )

@@ -26,6 +26,8 @@ SMOOTHINGS = (0.01, 0.1, 0.5, 1.0, 2.0, 5.0)
 MIN_DF_RATIOS = (0.0, 0.0001, 0.001, 0.01, FREQUENT_SHARE)
 SIXTEENTHS = (1, 2, 4, 8, 16)
 
+_OFF_ON = (False, True)
+
 
 def compare(
     variants: Mapping[tuple, Recipe],
@@ -117,36 +119,33 @@ def compare_term_weightings(reviews: Split) -> DataFrame:
 
 def compare_token_rules(reviews: Split) -> DataFrame:
     """Accuracy with and without dropping empty tokens, marking negation and stemming."""
-    forms = {
-        (negation, stemming): f"is_marked = {negation} AND (is_stem != {stemming}) IS NOT TRUE"
-        for negation, stemming in product((False, True), repeat=2)
-    }
+    in_form = {form: f"in_form_{n}" for n, form in enumerate(product(_OFF_ON, _OFF_ON))}
 
     def all_forms(terms_under: Callable[[TokenRules], DataFrame]) -> DataFrame:
-        """Terms with and without negation. One that stemming changes comes in both forms."""
+        """Every term with and without negation marked, and each of those stemmed and not."""
         plain, marked = (
-            terms_under(TokenRules(negation=on)).withColumn("is_marked", F.lit(on))
-            for on in (False, True)
+            terms_under(TokenRules(negation=on)).withColumn("negation", F.lit(on)) for on in _OFF_ON
         )
-        is_stem = F.expr("explode(if(stem != term, array(false, true), array(NULL)))")
-        both = plain.union(marked).withColumn("stem", stem("term")).withColumn("is_stem", is_stem)
-        return both.withColumn("term", F.expr("if(is_stem, stem, term)"))
+        doubled = plain.union(marked).withColumn("stemming", F.explode(F.lit(list(_OFF_ON))))
+        term = F.when(F.col("stemming"), stem("term")).otherwise(F.col("term"))
+        flags = {
+            name: F.expr(f"int(negation = {negation} AND stemming = {stemming})")
+            for (negation, stemming), name in in_form.items()
+        }
+        return doubled.withColumns({"term": term, **flags}).drop("negation", "stemming")
 
-    weights = {key: f"in_form_{number}" for number, key in enumerate(forms)}
     # An empty token that training has dropped is unknown, so scoring passes over it anyway.
     variants = {
-        (drop_empty, *key): _only(f"{forms[key]} AND NOT ({drop_empty} AND term <=> '')", weights[key])
-        for drop_empty, key in product((False, True), forms)
+        (drop_empty, *form): _only(f"{flag} = 1 AND NOT ({drop_empty} AND term <=> '')", flag)
+        for drop_empty in _OFF_ON
+        for form, flag in in_form.items()
     }
-    features = all_forms(lambda rules: _features(reviews.test, rules=rules)).selectExpr(
-        "review_id", "label", "term", *(f"int({forms[key]}) AS {weights[key]}" for key in forms)
-    )
     return compare(
         variants,
         "drop_empty boolean, negation boolean, stemming boolean",
         all_forms(lambda rules: tally(reviews.train, "title", rules=rules)),
         class_labels(reviews.train),
-        features,
+        all_forms(lambda rules: _features(reviews.test, rules=rules)),
         sizes=["vocab_size"],
     )
 
@@ -159,10 +158,15 @@ def compare_training_inputs(reviews: Split) -> DataFrame:
         return titles.union(terms_of("body").selectExpr("*", "0", "1", "1"))
 
     # Each tally counts the documents, so together they take that count from the titles only.
-    rows = {"title": "in_title = 1", "body": "in_body = 1", "both": "in_title = 1 OR term IS NOT NULL"}
+    sources = {
+        "title": "in_title = 1",
+        "body": "in_body = 1",
+        "both": "(in_title = 1 OR term IS NOT NULL)",
+    }
     variants = {
-        (source, keep): _only(f"({rows[source]}) AND ({keep} OR label != {UNRATED})", f"in_{source}")
-        for source, keep in product(rows, (False, True))
+        (source, keep): _only(f"{rows} AND ({keep} OR label != {UNRATED})", f"in_{source}")
+        for source, rows in sources.items()
+        for keep in _OFF_ON
     }
     rated = reviews.test.where(F.col("label") != UNRATED)
     return compare(

@@ -85,7 +85,8 @@ def explain(model: NaiveBayesModel, docs: DataFrame, text: str, places: int = 3)
         .agg(F.expr(f"sum(get({likelihoods}, first) - get({likelihoods}, second)) AS contribution"))
     )
     rounded = in_millionths("contribution")
-    ranked = top_places(contributions.where(rounded > 0), document, [rounded.desc(), "term"], places)
+    helpful = contributions.where(rounded > 0)
+    ranked = top_places(helpful, document, [rounded.desc(), "term"], places)
     return ranked.select(
         *document,
         "place",

@@ -16,7 +16,7 @@ from reelmood.model.rules import PLAIN
 from reelmood.model.tally import class_labels, tally
 from reelmood.plans.lineage import materialize
 from reelmood.plans.lookup import Measured, lookup, measure
-from reelmood.plans.small import sql_double
+from reelmood.plans.small import sql_double, sql_doubles
 
 
 def leave_group_out(examples: DataFrame, id_column: str, group: str, text: str) -> DataFrame:
@@ -36,11 +36,11 @@ def leave_group_out(examples: DataFrame, id_column: str, group: str, text: str)
             *(F.expr(f"coalesce(sum(ln(other_{i} + 1)), 0) AS seen_{i}") for i in places),
         )
     )
-    scores = ", ".join(
+    scores = sql_doubles(
         f"prior_{i} + seen_{i} - if(n_known = 0, 0, n_known * ln(tokens_{i}))" for i in places
     )
     scored = lookup(evidence, _totals_outside(outside.rows, full, group), [group]).select(
-        id_column, group, "label", F.expr(f"CAST(array({scores}) AS array<double>) AS scores")
+        id_column, group, "label", F.expr(f"{scores} AS scores")
     )
     return decide(scored, full.labels)
 
@@ -89,5 +89,6 @@ def _totals_outside(counts: DataFrame, full: NaiveBayesModel, group: str) -> Mea
     for i, size in enumerate(summary.classes):
         tokens = f"{sql_double(size.n_tokens)} - sum(if(term IS NULL, 0, own_{i}))"
         prior = f"if({docs[i]} = 0, NULL, ln(try_divide({docs[i]} + 1, {smoothed_docs})))"
-        totals += [F.expr(f"{prior} AS prior_{i}"), F.expr(f"{tokens} + {vocab_size} AS tokens_{i}")]
+        totals.append(F.expr(f"{prior} AS prior_{i}"))
+        totals.append(F.expr(f"{tokens} + {vocab_size} AS tokens_{i}"))
     return measure(counts.groupBy(group).agg(*totals))

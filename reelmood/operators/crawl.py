@@ -57,20 +57,19 @@ class Crawl:
     def corpus(self) -> DataFrame:
         """The cleaned, labelled reviews of the visited pages, numbered from 0 in crawl order.
 
-        A movie that is listed twice is crawled twice. The ids are worked out on the page index, so
-        the text is never sorted.
+        A movie that is listed twice gives its reviews twice, though each page is parsed only once.
+        The ids are worked out on the page index, so the text is never sorted.
         """
         filled = self.visits.join(self.pages.where("n_blocks > 0"), list(PAGE))
-        readings = materialize(lookup(filled, measure(self.links), ["movie_id"]))
         order = ["search_no", "listing_id", "pos", "visit_no"]
-        first_ids = total_before(readings, order, F.col("n_blocks"), "first_id")
-        pages = lookup(
-            self.fetches.select("fetch_id", "movie_id", "url", "html"),
-            measure(first_ids.select("fetch_id", "first_id")),
-            ["fetch_id"],
+        readings = lookup(filled, measure(self.links), ["movie_id"]).select(
+            *order, "fetch_id", "n_blocks"
         )
-        reviews = clean_blocks(unpack_blocks(pages, self.layout.blocks("html"), self.layout))
-        return reviews.selectExpr(
+        numbered = total_before(readings, order, F.col("n_blocks"), "first_id")
+        first_ids = materialize(numbered.select("fetch_id", "first_id"))
+        blocks = unpack_blocks(self.fetches, self.layout.blocks("html"), self.layout)
+        cleaned = measure(clean_blocks(blocks.drop("html", "fetched_at", "page_offset")))
+        return lookup(first_ids, cleaned, ["fetch_id"]).selectExpr(
             "first_id + pos AS review_id", "movie_id", "url", "rating", "label", "title", "body"
         )
 

@@ -51,7 +51,7 @@ def pager_links(review_pages: DataFrame, layout: SiteLayout = DEFAULT_LAYOUT) ->
     )
 
 
-def unpack_blocks(pages: DataFrame, blocks: Column, layout: SiteLayout = DEFAULT_LAYOUT) -> DataFrame:
+def unpack_blocks(pages: DataFrame, blocks: Column, layout: SiteLayout) -> DataFrame:
     """One row per block, adding ``pos``, ``raw_title``, ``raw_body``, ``rating`` and ``label``."""
     exploded = pages.select("*", F.posexplode(blocks).alias("pos", "block"))
     return exploded.select(

@@ -48,7 +48,8 @@ def daily_totals(mentions: DataFrame) -> DataFrame:
 
 def daily_trend(mentions: DataFrame) -> DataFrame:
     """Each movie's days with a mention, and the seven calendar days that end on each."""
-    week = Window.partitionBy("movie_id").orderBy(F.unix_date("post_day")).rangeBetween(1 - _WEEK, 0)
+    by_day = Window.partitionBy("movie_id").orderBy(F.unix_date("post_day"))
+    week = by_day.rangeBetween(1 - _WEEK, 0)
     posts_in_week = F.sum("n_posts").over(week)
     return daily_totals(mentions).select(
         "movie_id",

@@ -33,8 +33,8 @@ def vocabulary_size_by_class(docs: DataFrame, text: str) -> DataFrame:
         )
     )
     together = by_class.selectExpr("'all'", "sum(n_docs)", "sum(n_tokens)", "hll_union_agg(sketch)")
-    estimates = by_class.union(together).withColumn("vocab_estimate", F.hll_sketch_estimate("sketch"))
-    return estimates.drop("sketch").fillna(0)
+    estimate = F.hll_sketch_estimate("sketch")
+    return by_class.union(together).withColumn("vocab_estimate", estimate).drop("sketch").fillna(0)
 
 
 def frequent_terms(

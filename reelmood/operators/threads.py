@@ -22,9 +22,9 @@ def nearest_anchors(posts: DataFrame, anchors: Measured) -> DataFrame:
     """
     replies = lookup(posts.where("reply_to IS NOT NULL"), anchors, ["post_id"], "anti")
     parents = replies.selectExpr("post_id", "reply_to AS ancestor").distinct()
-    goals = anchors.derive(anchors.rows.selectExpr("post_id AS ancestor", "true AS found").distinct())
+    goals = anchors.rows.selectExpr("post_id AS ancestor", "true AS found").distinct()
     pointers, n_found = _store(
-        lookup(parents, goals, ["ancestor"], "left").selectExpr(
+        lookup(parents, anchors.derive(goals), ["ancestor"], "left").selectExpr(
             "post_id", "ancestor", "1L AS hops", "found IS TRUE AS found"
         )
     )

@@ -6,7 +6,6 @@ shuffled, and the keys that hold a large share of the rows are spread over many
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 

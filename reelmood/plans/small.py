@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+Records = Sequence[Mapping[str, Any]]
+
 
 def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect rows that ought to be few. More than ``limit`` is an error, never a silent cut."""
@@ -19,12 +21,12 @@ def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
     return collected
 
 
-def literal_structs(values: Sequence[Mapping[str, Any]], schema: str) -> Column:
+def literal_structs(values: Records, schema: str) -> Column:
     """A constant array of structs with the fields of the DDL string ``schema``."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<struct<{schema}>>")
 
 
-def literal_rows(spark: SparkSession, values: Sequence[Mapping[str, Any]], schema: str) -> DataFrame:
+def literal_rows(spark: SparkSession, values: Records, schema: str) -> DataFrame:
     """A constant table. Unlike ``createDataFrame``, this starts no Python workers."""
     return spark.range(1, numPartitions=1).select(F.inline(literal_structs(values, schema)))
 

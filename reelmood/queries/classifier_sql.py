@@ -34,7 +34,8 @@ SELECT review_id, label, prediction, probability FROM reviews JOIN predictions O
 
 
 def _with_idf(table: str, key: str) -> str:
-    return f"SELECT * FROM (SELECT {key}, unnest(tokens) AS term FROM {table}) JOIN idf USING (term)"
+    used = f"SELECT {key}, unnest(tokens) AS term FROM {table}"
+    return f"SELECT * FROM ({used}) JOIN idf USING (term)"
 
 
 CLASSIFY_PHRASES_TFIDF = f"""
@@ -116,7 +117,9 @@ SELECT label, term, occurrences::BIGINT AS occurrences, log_likelihood FROM like
 
 TERM_LIKELIHOODS = f"WITH {model(tokenized(TITLES))} {_LIKELIHOODS}"
 
-UPDATE_MODEL_BY_RUN = f"WITH {model(tokenized(SPLIT_EXAMPLES))} {_LIKELIHOODS} WHERE occurrences > 0"
+UPDATE_MODEL_BY_RUN = f"""
+WITH {model(tokenized(SPLIT_EXAMPLES))} {_LIKELIHOODS} WHERE occurrences > 0
+"""
 
 TOP_TERMS_PER_CLASS = f"""
 WITH {model(tokenized(TITLES))},

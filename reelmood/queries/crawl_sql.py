@@ -60,7 +60,8 @@ _VISITS = f"""RECURSIVE
         SELECT movie_id, queue || fresh,
                depths || list_transform(fresh, lambda target: depths[step] + 1), step + 1
         FROM (SELECT walk.*, coalesce(list_filter(links, lambda target, i:
-                  list_position(links, target) = i AND NOT list_contains(queue, target)), []) AS fresh
+                  list_position(links, target) = i AND NOT list_contains(queue, target)
+              ), []) AS fresh
               FROM walk LEFT JOIN stored
                 ON stored.movie_id = walk.movie_id AND page_offset = queue[step]
               WHERE step <= len(queue))),

@@ -42,7 +42,8 @@ WITH titles AS ({_TITLES}),
 used AS (SELECT id, movie_id, label, unnest(tokens) AS term FROM titles),
 counts AS (SELECT movie_id, label, term, count(*) AS n FROM used GROUP BY ALL),
 sizes AS (
-    SELECT movie_id, label, count(*) AS n_docs, sum(len(tokens)) AS n_tokens FROM titles GROUP BY ALL),
+    SELECT movie_id, label, count(*) AS n_docs, sum(len(tokens)) AS n_tokens
+    FROM titles GROUP BY ALL),
 movies AS (
     SELECT movie_id,
            (SELECT count(DISTINCT term) FROM counts WHERE movie_id <> m.movie_id) AS vocab_size
@@ -50,7 +51,8 @@ movies AS (
 classes AS (
     SELECT m.movie_id, label AS candidate, sum(n_tokens) + vocab_size AS denominator,
            ln((sum(n_docs) + 1) / sum(sum(n_docs) + 1) OVER (PARTITION BY m.movie_id)) AS log_prior
-    FROM movies m JOIN sizes ON sizes.movie_id <> m.movie_id GROUP BY m.movie_id, label, vocab_size),
+    FROM movies m JOIN sizes ON sizes.movie_id <> m.movie_id
+    GROUP BY m.movie_id, label, vocab_size),
 elsewhere AS (
     SELECT own.movie_id, term, label AS candidate, sum(n) AS n
     FROM (SELECT DISTINCT movie_id, term FROM counts) own JOIN counts USING (term)
@@ -151,8 +153,9 @@ def _token_rules(drop_empty: bool, negation: bool, stemming: bool) -> str:
         rows = f"SELECT * REPLACE (list_filter(tokens, lambda t: t <> '') AS tokens) FROM ({rows})"
     rows = negated(rows) if negation else rows
     rows = stemmed(rows) if stemming else rows
+    settings = f"{drop_empty} AS drop_empty, {negation} AS negation, {stemming} AS stemming"
     return _outcome(
-        f"{drop_empty} AS drop_empty, {negation} AS negation, {stemming} AS stemming, {_VOCAB_SIZE}",
+        f"{settings}, {_VOCAB_SIZE}",
         f"treated AS ({rows}), {model('SELECT * FROM treated WHERE id % 5 <> 0')}",
         scores("SELECT * FROM treated WHERE id % 5 = 0"),
     )

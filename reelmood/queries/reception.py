@@ -15,14 +15,14 @@ from reelmood.sources.tables import read_table
 
 def reception_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each movie's reception day by day, with a trailing week, written as a table by day."""
-    output_dir = scratch_folder(spark, "trend")
-    return publish_daily_trend(*_feed(spark, data_dir), title_model(spark, data_dir), output_dir)
+    model, output_dir = title_model(spark, data_dir), scratch_folder(spark, "trend")
+    return publish_daily_trend(*_feed(spark, data_dir), model, output_dir)
 
 
 def weekend_premiere_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """By country and weekend, the movies about to open, ranked by the week's posts."""
-    output_dir = scratch_folder(spark, "ranking")
-    return publish_weekend_ranking(*_feed(spark, data_dir), title_model(spark, data_dir), output_dir)
+    model, output_dir = title_model(spark, data_dir), scratch_folder(spark, "ranking")
+    return publish_weekend_ranking(*_feed(spark, data_dir), model, output_dir)
 
 
 def reception_around_premiere(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,14 +49,16 @@ def reception_with_hashtag_edits(spark: SparkSession, data_dir: str) -> DataFram
     """Each movie's reception by the hashtags that it tracked when each post was written."""
     posts, premieres = _feed(spark, data_dir)
     periods = mentions.tracking_periods(premieres, read_table(spark, data_dir, "hashtag_edits"))
-    credited = mentions.mentions_while_tracked(posts.select("post_id", "created_at", "text"), periods)
+    texts = posts.select("post_id", "created_at", "text")
+    credited = mentions.mentions_while_tracked(texts, periods)
     return reception.overall(title_model(spark, data_dir).annotate(credited, "text"))
 
 
 def reply_thread_reception(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each movie's reception in the replies below its mentions that carry no tracked hashtag."""
     posts, premieres = _feed(spark, data_dir)
-    return thread_reception(posts, mentions.tracked_hashtags(premieres), title_model(spark, data_dir))
+    tracked = mentions.tracked_hashtags(premieres)
+    return thread_reception(posts, tracked, title_model(spark, data_dir))
 
 
 def suggest_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:

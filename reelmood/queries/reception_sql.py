@@ -16,7 +16,8 @@ WHERE day BETWEEN post_day - 6 AND post_day GROUP BY movie_id, post_day
 WEEKEND_PREMIERE_RANKING = f"""
 WITH {_DATED},
 openings AS (
-    SELECT DISTINCT country, premiere_date - (isodow(premiere_date) - 5)::INTEGER AS friday, movie_id
+    SELECT DISTINCT country, premiere_date - (isodow(premiere_date) - 5)::INTEGER AS friday,
+           movie_id
     FROM premieres WHERE isodow(premiere_date) >= 5),
 weeks AS (
     SELECT openings.*, count(post_id) AS n_posts, {NET} FILTER (post_id NOT NULL) AS net
@@ -72,7 +73,8 @@ in_force AS (
     FROM {DISTINCT_POSTS} JOIN tags USING (post_id) JOIN states USING (hashtag)
     WHERE created_at NOT NULL AND (edited_at IS NULL OR edited_at <= created_at)
     QUALIFY row_number() OVER (
-        PARTITION BY post_id, movie_id, hashtag ORDER BY edited_at DESC NULLS LAST, edit_id DESC) = 1)
+        PARTITION BY post_id, movie_id, hashtag
+        ORDER BY edited_at DESC NULLS LAST, edit_id DESC) = 1)
 SELECT movie_id, count(*) AS n_posts, {NET} AS net
 FROM (SELECT DISTINCT post_id, movie_id FROM in_force WHERE is_tracked)
 LEFT JOIN predictions ON id = post_id GROUP BY movie_id
@@ -84,7 +86,8 @@ silent AS (SELECT post_id, reply_to FROM {DISTINCT_POSTS} ANTI JOIN mentions USI
 threads(post_id, movie_id, hops) AS (
     SELECT post_id, movie_id, 0 FROM mentions
     UNION ALL
-    SELECT silent.post_id, movie_id, hops + 1 FROM threads JOIN silent ON reply_to = threads.post_id)
+    SELECT silent.post_id, movie_id, hops + 1
+    FROM threads JOIN silent ON reply_to = threads.post_id)
 SELECT movie_id, count(*) FILTER (hops = 0) AS n_direct, count(*) FILTER (hops > 0) AS n_inherited,
        {NET} FILTER (hops > 0) AS inherited_net, nullif(max(hops), 0) AS max_hops
 FROM threads LEFT JOIN predictions ON id = post_id GROUP BY movie_id
@@ -98,7 +101,8 @@ pairs AS (
           FROM tags ANTI JOIN tracked USING (hashtag))
     JOIN mentions USING (post_id) GROUP BY ALL HAVING 2 * n_together > n_total)
 SELECT movie_id,
-       row_number() OVER (PARTITION BY movie_id ORDER BY n_together DESC, hashtag)::INTEGER AS place,
+       row_number() OVER (PARTITION BY movie_id ORDER BY n_together DESC, hashtag)::INTEGER
+           AS place,
        hashtag, n_together, n_total
 FROM pairs QUALIFY place <= 5
 """

@@ -147,7 +147,8 @@ def classified(examples: str, docs: str) -> str:
 def cleaned(html: str) -> str:
     names = ", ".join(f"'&{name};': {code}" for name, code in name2codepoint.items())
     space = r" \t\n\v\f\r"
-    trimmed = f"trim(coalesce({html}, ''), ' ' || chr(9) || chr(10) || chr(13) || chr(0) || chr(11))"
+    padding = "' ' || chr(9) || chr(10) || chr(13) || chr(0) || chr(11)"
+    trimmed = f"trim(coalesce({html}, ''), {padding})"
     pieces = f"regexp_extract_all({trimmed}, '&#?[A-Za-z0-9]+;|[^&]+|&')"
     coded = f"""list_transform({pieces}, lambda p: {{piece: p, code: CASE
         WHEN regexp_full_match(p, '&#[0-9]+;') THEN try_cast(p[3:-2] AS BIGINT)
@@ -203,7 +204,8 @@ SPLIT_EXAMPLES = r"""
            try_cast(f[5] AS DOUBLE) AS label
     FROM (SELECT *, string_split(rtrim(raw_line, ';'), ';') AS f FROM corpus_lines)
     WHERE len(f) >= 6 AND regexp_full_match(f[1], '[+-]?[0-9]+')
-      AND try_cast(f[1] AS INTEGER) IS NOT NULL AND regexp_full_match(f[5], '-?[0-9]+(\.[0-9]+)?')"""
+      AND try_cast(f[1] AS INTEGER) IS NOT NULL
+      AND regexp_full_match(f[5], '-?[0-9]+(\.[0-9]+)?')"""
 
 MENTIONS = rf"""
     tags AS (
@@ -216,4 +218,5 @@ MENTIONS = rf"""
         JOIN {DISTINCT_POSTS} USING (post_id))"""
 
 CLASSIFIED_MENTIONS = f"""{classified(TITLES, POST_TEXTS)}, {MENTIONS},
-    opinions AS (SELECT mentions.*, prediction FROM mentions LEFT JOIN predictions ON id = post_id)"""
+    opinions AS (
+        SELECT mentions.*, prediction FROM mentions LEFT JOIN predictions ON id = post_id)"""

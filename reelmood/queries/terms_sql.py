@@ -21,7 +21,8 @@ STEM_TERMS = f"""
 WITH used AS (
     SELECT term, count(*) AS occurrences
     FROM (SELECT unnest({tokens("title")} || {tokens("body")}) AS term FROM reviews) GROUP BY term)
-SELECT term, stem, occurrences, sum(occurrences) OVER (PARTITION BY stem)::BIGINT AS stem_occurrences
+SELECT term, stem, occurrences,
+       sum(occurrences) OVER (PARTITION BY stem)::BIGINT AS stem_occurrences
 FROM used JOIN ({stems("SELECT term FROM used")}) USING (term)
 """
 
@@ -39,7 +40,8 @@ FROM {_OCCURRENCES}
 """
 
 IDF_TABLE = f"""
-SELECT term, df, log10({_N_DOCS} / df) AS idf FROM ({DOCUMENT_FREQUENCY}) WHERE df > {_N_DOCS} * 0.05
+SELECT term, df, log10({_N_DOCS} / df) AS idf
+FROM ({DOCUMENT_FREQUENCY}) WHERE df > {_N_DOCS} * 0.05
 """
 
 TFIDF_WEIGHTS = f"""

@@ -16,6 +16,8 @@ DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column costs more than planning a small query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A class loader for each session slows code generation, and no job here adds its own jars.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

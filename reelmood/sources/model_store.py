@@ -17,7 +17,10 @@ from reelmood.sources.versioned import TableUnavailable, VersionedTable
 def save_model(model: NaiveBayesModel, path: str, sources: Collection[str] = ()) -> None:
     """Store a new version of the model at ``path``, with the names of the files that it learnt."""
     VersionedTable(model.terms.sparkSession, path).replace(
-        model.terms, summary=asdict(model.summary), rules=asdict(model.rules), sources=sorted(sources)
+        model.terms,
+        summary=asdict(model.summary),
+        rules=asdict(model.rules),
+        sources=sorted(sources),
     )
 
 
@@ -27,7 +30,7 @@ def load_model(spark: SparkSession, path: str) -> NaiveBayesModel:
     version = table.verified()
     if "summary" not in version.properties:
         raise TableUnavailable(f"The table at {path} is not a model")
-    summary = restore_summary(version.properties["summary"])
+    summary = _restore_summary(version.properties["summary"])
     return NaiveBayesModel(table.read(version), summary, TokenRules(**version.properties["rules"]))
 
 
@@ -35,6 +38,6 @@ def has_model(spark: SparkSession, path: str) -> bool:
     return VersionedTable(spark, path).current() is not None
 
 
-def restore_summary(stored: dict[str, Any]) -> Summary:
+def _restore_summary(stored: dict[str, Any]) -> Summary:
     """Undo ``dataclasses.asdict``."""
     return Summary(**{**stored, "classes": tuple(ClassSize(**size) for size in stored["classes"])})

@@ -46,12 +46,18 @@ class VersionedTable:
 
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Folder(spark, path)
+        self._last_seen = 0
 
     def current(self) -> Version | None:
-        names = self._folder.listing("versions")
-        if not names:
+        # Versions are numbered without gaps, so the folder need be listed only the first time.
+        if not self._last_seen:
+            names = self._folder.listing("versions")
+            self._last_seen = max((int(name.removesuffix(".json")) for name in names), default=0)
+        while self._folder.has(_version_file(self._last_seen + 1)):
+            self._last_seen += 1
+        if not self._last_seen:
             return None
-        return Version(**json.loads(self._folder.read_text(f"versions/{max(names)}")))
+        return Version(**json.loads(self._folder.read_text(_version_file(self._last_seen))))
 
     def verified(self) -> Version:
         """The current version, once all of its files are found at their recorded sizes."""
@@ -70,6 +76,18 @@ class VersionedTable:
         version = version or self.verified()
         return self._scan(version, version.file_sizes)
 
+    def superseded_files(self) -> list[str]:
+        """Paths of data files that can be cleared away once earlier readers have finished."""
+        version = self.verified()
+        # A folder numbered past the current version may belong to a write that is under way.
+        files = {
+            file
+            for name in self._folder.listing("data")
+            if int(name.partition("-")[0]) <= version.number
+            for file in self._files_in(f"data/{name}")
+        }
+        return [self._folder.path_of(file) for file in sorted(files - version.file_sizes.keys())]
+
     def replace(self, rows: DataFrame, **properties: Any) -> None:
         """Commit a version that holds just these rows."""
         self._commit(self.current(), {}, rows, properties)
@@ -131,7 +149,7 @@ class VersionedTable:
         rows.write.parquet(self._folder.path_of(folder))
         files = {**kept, **self._files_in(folder)}
         version = Version(number, rows.schema.jsonValue(), files, properties)
-        self._folder.create_text(f"versions/{number:010d}.json", json.dumps(asdict(version)))
+        self._folder.create_text(_version_file(number), json.dumps(asdict(version)))
 
     def _files_in(self, folder: str) -> dict[str, int]:
         return {f"{folder}/{name}": size for name, size in self._folder.listing(folder).items()}
@@ -140,3 +158,7 @@ class VersionedTable:
         spark, schema = self._folder.spark, StructType.fromJson(version.schema)
         paths = [self._folder.path_of(file) for file in sorted(files)]
         return spark.read.schema(schema).parquet(*paths) if paths else no_rows(spark, schema)
+
+
+def _version_file(number: int) -> str:
+    return f"versions/{number:010d}.json"

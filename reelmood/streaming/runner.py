@@ -33,6 +33,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, output_dir: str):
         self.spark = spark
         self.output = Folder(spark, output_dir)
+        self._tables: dict[str, VersionedTable] = {}
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job, such as filters and dropping repeats."""
@@ -65,7 +66,9 @@ class StreamJob(ABC):
         return self.result()
 
     def table(self, name: str) -> VersionedTable:
-        return VersionedTable(self.spark, self.output.path_of(name))
+        if name not in self._tables:
+            self._tables[name] = VersionedTable(self.spark, self.output.path_of(name))
+        return self._tables[name]
 
     def is_behind(self, name: str, batch_id: int) -> bool:
         """Whether the table ``name`` has yet to take in this batch."""

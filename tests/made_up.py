@@ -32,7 +32,7 @@ WORDS = {
 }
 ODD_TEXTS = [
     *(None, "", " ", "!!!", "! !", " padded  twice ", "tab\tand\nbreak", "Café naïve", "映画 🎥"),
-    *("not", "never not  good", 'a "quote"; back\\', "İt Kept", "good " * 400),
+    *("not", "never not  good", 'a "quote"; back\\', "\u0130t \u212aept", "good " * 400),
 ]
 
 
@@ -82,7 +82,8 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
         if chance.random() < 0.2:
             return chance.choice(ODD_TEXTS)
         words = WORDS[chance.randrange(4) if label is None else label]
-        return " ".join([*chance.choices(words, k=chance.randint(1, 5)), f"w{chance.randrange(60)}"])
+        rare_word = f"w{chance.randrange(60)}"
+        return " ".join([*chance.choices(words, k=chance.randint(1, 5)), rare_word])
 
     labels = [chance.randrange(4) for _ in range(120)]
     reviews = [

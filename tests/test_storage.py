@@ -67,6 +67,15 @@ def test_a_merge_rewrites_only_the_files_with_changed_keys(spark, tmp_path):
     assert table.current().properties == {"step": 3}
 
 
+def test_superseded_files_are_listed_but_left_in_place(spark, tmp_path):
+    table = VersionedTable(spark, tmp_path)
+    table.replace(totals(spark, a=1))
+    (first_file,) = tmp_path.glob("data/*/*.parquet")
+    VersionedTable(spark, tmp_path).replace(totals(spark, a=2))
+    assert table.superseded_files() == [str(first_file)]
+    assert first_file.exists()
+
+
 def test_small_files_do_not_pile_up(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(versioned, "MOST_SMALL_FILES", 3)
     table = VersionedTable(spark, tmp_path)
@@ -98,7 +107,7 @@ def test_a_table_with_a_damaged_file_is_refused(spark, tmp_path):
 
 
 def test_reviews_survive_being_written_and_read(spark, tmp_path):
-    titles = [None, "", " padded ", "a;b", "tab\t", "back\\", "映画 🎥", "\x0b\x85 "]
+    titles = [None, "", " padded ", "a;b", "tab\t", "back\\", "映画 🎥", "\x0b\x85\u2028"]
     unwritable = ['quo"te', "line\nfeed", "re\rturn"]
     reviews = frame(
         spark,

@@ -110,7 +110,7 @@ def test_cleaning(apply):
         "&lt;b&gt;Bold&lt;/b&gt; move <br>": "Bold move ",
         "1 &lt; 2 <> 3": "1 < 2 <> 3",
         "&amp;lt; &amp &apos; &AMP;": "&lt; &amp &apos; &AMP;",
-        "&#65;&#x1F600;&#xFEFF;&#10;&#11;&#150;": "A\U0001f600﻿ &#11;&#150;",
+        "&#65;&#x1F600;&#xFEFF;&#10;&#11;&#150;": "A\U0001f600\ufeff &#11;&#150;",
         "\0\fa&nbsp;b <cut off": " a\xa0b ",
     }
     assert_maps(apply, clean_html, cases)
