@@ -1,28 +1,35 @@
 """Following pager links breadth first from each movie's first page, as the crawler does.
 
-The order of visits is inherently sequential, and a pager that links only to its neighbours makes
-the walk as deep as the movie has pages. So movies are sized first. Those within a fixed bound are
-each walked inside a task, all in parallel. Larger ones are walked by joins, a level at a time.
+The order of visits is sequential, and a pager that links only to its neighbours makes the walk as
+deep as the movie has pages. So movies are sized first. Those within a fixed bound are each walked
+inside a task, all in parallel.
+
+A larger movie is walked in passes. Joins advance it by one level, however wide that is. Where the
+level is narrow, a task first runs ahead through a bounded stretch of the pages around it, so a
+long chain takes one pass per stretch and not one per page.
 """
 
 from __future__ import annotations
 
 from functools import reduce
+from itertools import chain
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmood.functions.markup import FIRST_PAGE
 from reelmood.operators.pages import PAGE
 from reelmood.plans.lineage import materialize
-from reelmood.plans.lookup import lookup, measure
+from reelmood.plans.lookup import Measured, lookup, measure
 from reelmood.plans.numbering import number_rows, total_before
 
-# The most pages and links that one movie may have and still be walked inside a task.
+# The most pages and links of one movie that a task may hold.
 LARGEST_WALK_IN_A_TASK = 2_000_000
 
-_MOST_UNMERGED_LEVELS = 16
+_PAGE_SIZE = "size(links) + 1"
+_STRETCHES_IN_A_TASK = 8
+_MOST_UNMERGED_PASSES = 16
 
 
 def walk_pages(
@@ -35,68 +42,114 @@ def walk_pages(
     the first page; and ``is_stored``. A page that is not stored is visited but links nowhere.
     """
     movies, pages = movies.select("movie_id").distinct(), pages.select(*PAGE, "links")
-    sizes = pages.groupBy("movie_id").agg(F.expr("sum(size(links) + 1) AS size"))
+    sizes = pages.groupBy("movie_id").agg(F.expr(f"sum({_PAGE_SIZE}) AS size"))
     large = measure(sizes.where(F.col("size") > largest_in_a_task).select("movie_id"))
     if not large.n_rows:
         return _walk_in_tasks(movies, pages)
     movies = materialize(movies)
     bounded = (lookup(rows, large, ["movie_id"], "anti") for rows in (movies, pages))
     unbounded = (lookup(rows, large, ["movie_id"], "semi") for rows in (movies, pages))
-    return _walk_in_tasks(*bounded).unionByName(_walk_by_joins(*unbounded))
+    stretch_size = max(1, largest_in_a_task // _STRETCHES_IN_A_TASK)
+    return _walk_in_tasks(*bounded).unionByName(_walk_in_passes(*unbounded, stretch_size))
 
 
 def _walk_in_tasks(movies: DataFrame, pages: DataFrame) -> DataFrame:
-    graphs = pages.groupBy("movie_id").agg(F.expr("collect_list((page_offset, links)) AS graph"))
-    visits = F.posexplode(_visit_order(F.col("graph"))).alias("visit_no", "visit")
-    return (
-        movies.join(graphs.hint("merge"), "movie_id", "left")
-        .select("movie_id", visits)
-        .select("movie_id", "visit.page_offset", "visit_no", "visit.depth", "visit.is_stored")
+    graphs = pages.groupBy("movie_id").agg(F.expr("collect_list((page_offset, links)) AS stored"))
+    walks = movies.join(graphs.hint("merge"), "movie_id", "left").selectExpr(
+        "*", f"array({FIRST_PAGE}) AS start", f"array({FIRST_PAGE}) AS queued", "0 AS depth"
     )
+    return _visit(walks)
 
 
-def _visit_order(graph: Column) -> Column:
-    """The visits to one movie's pages, from its array of ``(page_offset, links)``."""
-
-    # Nested, so that it is shipped by value and executors do not need this package.
-    def visit_all(graphs: pa.Array) -> pa.Array:
-        walks = []
-        for stored in graphs:
-            links = {page["page_offset"]: page["links"] for page in stored.as_py() or ()}
-            queue, depth = [FIRST_PAGE], {FIRST_PAGE: 0}
-            for offset in queue:
-                for target in links.get(offset, ()):
-                    if target not in depth:
-                        depth[target] = depth[offset] + 1
-                        queue.append(target)
-            walks.append([(offset, depth[offset], offset in links) for offset in queue])
-        visit = pa.struct({"page_offset": pa.int32(), "depth": pa.int32(), "is_stored": pa.bool_()})
-        return pa.array(walks, pa.list_(visit))
-
-    returns = "array<struct<page_offset:int,depth:int,is_stored:boolean>>"
-    return F.arrow_udf(visit_all, returns)(graph)
-
-
-def _walk_by_joins(movies: DataFrame, pages: DataFrame) -> DataFrame:
-    """Each level is queued by the ``rank`` of the first page that links to it, then by ``pos``."""
-    edges = materialize(pages.select(*PAGE, F.posexplode("links").alias("pos", "target")))
+def _walk_in_passes(movies: DataFrame, pages: DataFrame, stretch_size: int) -> DataFrame:
+    """Levels have the columns of a page, ``depth``, and ``rank`` for the order in the level."""
+    sized = total_before(pages, ["page_offset"], F.expr(_PAGE_SIZE), "before", ["movie_id"])
+    pages = materialize(sized.selectExpr(*PAGE, "links", f"before div {stretch_size} AS stretch"))
     level = measure(
         movies.selectExpr("movie_id", f"{FIRST_PAGE} AS page_offset", "0 AS depth", "0L AS rank")
     )
-    levels = [level.rows]
+    passes = [level.rows.limit(0)]
     while level.n_rows:
-        reached = (
-            lookup(edges, level, PAGE)
-            .groupBy("movie_id", F.col("target").alias("page_offset"))
-            .agg(F.expr("min(depth) + 1 AS depth"), F.expr("min((rank, pos)) AS first_link"))
-        )
-        fresh = reached.join(reduce(DataFrame.union, levels), list(PAGE), "anti")
-        level = number_rows(fresh, ["first_link"], "rank")
-        levels.append(level.rows.drop("first_link"))
-        if len(levels) > _MOST_UNMERGED_LEVELS:
-            levels = [materialize(reduce(DataFrame.union, levels).repartition(*PAGE))]
-    visited = reduce(DataFrame.union, levels)
-    numbered = total_before(visited, ["depth", "rank"], F.lit(1), "visit_no", within=["movie_id"])
+        ahead = _run_ahead(level, pages, reduce(DataFrame.union, passes, level.rows))
+        newest = measure(level.rows.union(ahead))
+        passes.append(newest.rows)
+        if len(passes) > _MOST_UNMERGED_PASSES:
+            passes = [materialize(reduce(DataFrame.union, passes).repartition(*PAGE))]
+        level = _next_level(newest, pages, reduce(DataFrame.union, passes))
+    visited = reduce(DataFrame.union, passes)
+    numbered = total_before(visited, ["depth", "rank"], F.lit(1), "visit_no", ["movie_id"])
     return numbered.join(pages, list(PAGE), "left").selectExpr(
         *PAGE, "int(visit_no) AS visit_no", "depth", "links IS NOT NULL AS is_stored"
     )
+
+
+def _next_level(newest: Measured, pages: DataFrame, visited: DataFrame) -> Measured:
+    """The unvisited pages that the newest link to, ranked by the first link that reaches them."""
+    reached = (
+        lookup(pages, newest, PAGE)
+        .selectExpr("movie_id", "depth", "rank", "posexplode(links) AS (pos, page_offset)")
+        .groupBy(*PAGE)
+        .agg(F.expr("min(depth) + 1 AS depth"), F.expr("min((rank, pos)) AS first_link"))
+    )
+    ranked = number_rows(reached.join(visited, list(PAGE), "anti"), ["first_link"], "rank")
+    return ranked.derive(ranked.rows.drop("first_link"))
+
+
+def _run_ahead(level: Measured, pages: DataFrame, visited: DataFrame) -> DataFrame:
+    """The further levels that follow from just the stretches of a level, where those are few."""
+    stretches = (
+        lookup(pages, level, PAGE, "semi")
+        .select("movie_id", "stretch")
+        .distinct()
+        .withColumn("n", F.count("*").over(Window.partitionBy("movie_id")))
+        .where(F.col("n") <= _STRETCHES_IN_A_TASK)
+    )
+    loaded = lookup(pages, measure(stretches), ["movie_id", "stretch"], "semi").drop("stretch")
+    surroundings = (
+        loaded.selectExpr("movie_id", "explode(array_append(links, page_offset)) AS page_offset")
+        .distinct()
+        .join(loaded, list(PAGE), "left")
+        .join(pages.drop("links"), list(PAGE), "left")
+        .join(visited, list(PAGE), "left")
+    )
+    walks = surroundings.groupBy("movie_id").agg(
+        F.expr("collect_list((page_offset, links)) FILTER (WHERE stretch IS NOT NULL) AS stored"),
+        F.expr("sort_array(collect_list(if(depth >= 0, (rank, depth, page_offset), NULL))) AS old"),
+        F.max("depth").alias("depth"),
+    )
+    start = "filter(old, page -> page.depth = depth).page_offset AS start"
+    visits = _visit(walks.selectExpr("*", start, "old.page_offset AS queued"))
+    return lookup(visits, level, PAGE, "anti").selectExpr(*PAGE, "depth", "bigint(visit_no)")
+
+
+def _visit(walks: DataFrame) -> DataFrame:
+    """Walk each row's movie on from the level ``start`` at ``depth``, never to a ``queued`` page.
+
+    ``stored`` lists ``(page_offset, links)``. Where the links are null they are not at hand, and
+    the walk ends with the level that reaches such a page.
+    """
+
+    # Nested, so that they are shipped by value and executors do not need this package.
+    def walk(stored: list[dict] | None, level: list[int], queued: list[int]) -> list[tuple]:
+        links = {page["page_offset"]: page["links"] for page in stored or ()}
+        visits, seen, hops = [], set(queued), 0
+        while level:
+            visits += [(offset, hops, offset in links) for offset in level]
+            outgoing = [links.get(offset, ()) for offset in level]
+            if None in outgoing:
+                break
+            level = [target for target in dict.fromkeys(chain(*outgoing)) if target not in seen]
+            seen.update(level)
+            hops += 1
+        return visits
+
+    def walk_each(stored: pa.Array, start: pa.Array, queued: pa.Array) -> pa.Array:
+        visit = pa.struct({"page_offset": pa.int32(), "hops": pa.int32(), "is_stored": pa.bool_()})
+        movies = ((value.as_py() for value in row) for row in zip(stored, start, queued))
+        return pa.array([walk(*movie) for movie in movies], pa.list_(visit))
+
+    returns = "array<struct<page_offset:int,hops:int,is_stored:boolean>>"
+    visits = F.arrow_udf(walk_each, returns)("stored", "start", "queued")
+    return walks.select("*", F.posexplode(visits).alias("visit_no", "visit")).selectExpr(
+        "movie_id", "visit.page_offset", "visit_no", "depth + visit.hops depth", "visit.is_stored"
+    )

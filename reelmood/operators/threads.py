@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,9 +11,13 @@ from reelmood.functions.ratings import balance
 from reelmood.model.bayes import NaiveBayesModel
 from reelmood.operators.mentions import find_mentions
 from reelmood.operators.reception import net
-from reelmood.plans.lineage import materialize_with
+from reelmood.plans.lineage import materialize_with, write_out
 from reelmood.plans.lookup import Measured, lookup, measure, size_sql
 
+# Spark's estimate of a checkpoint's size squares with each self-join. Beyond this many passes the
+# number itself would slow planning down, so the pointers are written out as a table first.
+_PASSES_ON_ESTIMATES = 8
+
 
 def nearest_anchors(posts: DataFrame, anchors: Measured) -> DataFrame:
     """For each reply, its nearest ancestor among ``anchors``: ``post_id``, ``ancestor``, ``hops``.
@@ -23,23 +29,23 @@ def nearest_anchors(posts: DataFrame, anchors: Measured) -> DataFrame:
     replies = lookup(posts.where("reply_to IS NOT NULL"), anchors, ["post_id"], "anti")
     parents = replies.selectExpr("post_id", "reply_to AS ancestor").distinct()
     goals = anchors.rows.selectExpr("post_id AS ancestor", "true AS found").distinct()
-    pointers, n_found = _store(
-        lookup(parents, anchors.derive(goals), ["ancestor"], "left").selectExpr(
-            "post_id", "ancestor", "1L AS hops", "found IS TRUE AS found"
-        )
+    pointers = lookup(parents, anchors.derive(goals), ["ancestor"], "left").selectExpr(
+        "post_id", "ancestor", "1L AS hops", "found IS TRUE AS found"
     )
-    # While any open reply can still reach an anchor, every pass settles at least one more.
-    n_found_before = 0
-    while n_found_before < n_found < pointers.n_rows:
-        n_found_before = n_found
-        above = pointers.rows.selectExpr("post_id AS ancestor", "(ancestor, hops, found) AS above")
-        jumped = lookup(pointers.rows.where("NOT found"), pointers.derive(above), ["ancestor"])
-        pointers, n_found = _store(
-            pointers.rows.where("found").union(
-                jumped.selectExpr("post_id", "above.ancestor", "hops + above.hops", "above.found")
-            )
+    settled = []
+    while True:
+        pointers, totals = materialize_with(
+            pointers if len(settled) < _PASSES_ON_ESTIMATES else write_out(pointers),
+            n_rows="count(*)",
+            n_bytes=size_sql(pointers),
+            n_found="count_if(found)",
         )
-    return pointers.rows.where("found").drop("found")
+        settled.append(pointers.where("found"))
+        # While any open reply can still reach an anchor, every pass settles at least one.
+        if totals["n_found"] in (0, totals["n_rows"]):
+            return reduce(DataFrame.union, settled).drop("found")
+        still_open = Measured(pointers.where("NOT found"), totals["n_rows"], totals["n_bytes"])
+        pointers = _jump(still_open, reduce(DataFrame.union, settled, still_open.rows))
 
 
 def thread_reception(posts: DataFrame, tracked: Measured, model: NaiveBayesModel) -> DataFrame:
@@ -66,12 +72,12 @@ def thread_reception(posts: DataFrame, tracked: Measured, model: NaiveBayesModel
     )
 
 
-def _store(pointers: DataFrame) -> tuple[Measured, int]:
-    """Checkpoint the pointers, and count those that have found their anchor."""
-    stored, totals = materialize_with(
-        pointers.hint("rebalance"),
-        n_rows="count(*)",
-        n_bytes=size_sql(pointers),
-        n_found="count_if(found)",
+def _jump(still_open: Measured, pointers: DataFrame) -> DataFrame:
+    """Point each open reply where its ancestor points. One whose ancestor has no pointer goes."""
+    wanted = still_open.rows.selectExpr("ancestor AS post_id").distinct()
+    above = lookup(pointers, still_open.derive(wanted), ["post_id"], "semi").selectExpr(
+        "post_id AS ancestor", "(ancestor, hops, found) AS above"
+    )
+    return lookup(still_open.rows, still_open.derive(above), ["ancestor"]).selectExpr(
+        "post_id", "above.ancestor", "hops + above.hops AS hops", "above.found"
     )
-    return Measured(stored, totals["n_rows"], totals["n_bytes"]), totals["n_found"]

@@ -37,6 +37,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def write_out(rows: DataFrame) -> DataFrame:
+    """Continue from a table in the shared folder. Unlike a checkpoint, its size is then known."""
+    path = scratch_folder(rows.sparkSession, "rows")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize_with(rows: DataFrame, **totals: str) -> tuple[DataFrame, dict[str, Any]]:
     """Like ``materialize``, also returning SQL aggregates over the rows at no extra pass."""
     aggregates = [F.expr(f"{total} AS {name}") for name, total in totals.items()]

@@ -83,7 +83,8 @@ def lookup(facts: DataFrame, table: Measured, on: Sequence[str], how: str = "inn
         return marked.select(*rows.columns, salt.alias("_salt"))
 
     n_salts = F.expr("coalesce(_n_salts, 1L)")
-    dealt = salted(facts, F.pmod(F.xxhash64(*facts.columns), n_salts))
+    # The partition is hashed in as well, so that even identical rows are dealt out.
+    dealt = salted(facts, F.pmod(F.xxhash64(F.spark_partition_id(), *facts.columns), n_salts))
     copies = salted(table.rows, F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return dealt.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
 

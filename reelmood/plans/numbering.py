@@ -116,4 +116,5 @@ def top_places(
 
 
 def _sum_before(amount: Column, window: WindowSpec) -> Column:
-    return F.sum(amount).over(window.rowsBetween(Window.unboundedPreceding, 0)) - amount
+    earlier_rows = window.rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.sum(amount).over(earlier_rows), F.lit(0))

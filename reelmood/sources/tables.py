@@ -46,6 +46,7 @@ SCHEMAS = {
 # Below this many bytes for each core, a table may have too few row groups to occupy them all.
 _BYTES_TO_OCCUPY_A_CORE = 32 * 1024 * 1024
 _BYTES_WORTH_A_TASK = 256 * 1024
+_BATCH_BYTES_PER_CORE = 128 * 1024 * 1024
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -73,7 +74,10 @@ def read_spread(spark: SparkSession, data_dir: str, name: str, key: str) -> Data
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """One of the input tables as a stream: the files that it has now and those added later."""
+    """One of the input tables as a stream: the files that it has now and those added later.
+
+    A backlog is taken in batches sized to the cluster, or of ``files_per_batch`` files.
+    """
     path = table_path(data_dir, name)
     if Folder(spark, path).is_file():
         # A file stream takes a folder or a pattern, so a single file is given as a pattern.
@@ -81,5 +85,6 @@ def stream_table(
         path = f"{parent}/{{{file_name}}}"
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    batch_bytes = spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
+    return reader.option("maxBytesPerTrigger", batch_bytes).parquet(path)

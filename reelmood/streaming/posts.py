@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmood.streaming.runner import StreamJob
@@ -22,7 +23,24 @@ class PostStreamJob(StreamJob):
         self.forget_after = forget_after
 
     def drop_repeats(self, posts: DataFrame, key: Sequence[str] = ("post_id",)) -> DataFrame:
+        posts = _drop_nearby_repeats(posts, list(key))
         if self.forget_after is None:
             return posts.dropDuplicates(list(key))
         watermarked = posts.withWatermark("received_at", self.forget_after)
         return watermarked.dropDuplicatesWithinWatermark(list(key))
+
+
+def _drop_nearby_repeats(rows: DataFrame, key: list[str]) -> DataFrame:
+    """Drop repeats within each block of rows, before any shuffle.
+
+    A stream's ``dropDuplicates`` does not do so itself, and would send a flood of copies of one
+    post to a single task.
+    """
+
+    # Nested, so that it is shipped by value and executors do not need this package.
+    def keep_first(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks:
+            is_repeat = block.select(key).to_pandas().duplicated().to_numpy()
+            yield block.filter(pa.array(~is_repeat))
+
+    return rows.mapInArrow(keep_first, rows.schema)

@@ -17,9 +17,10 @@ from reelmood.streaming.posts import PostStreamJob
 
 
 class MentionStreamJob(PostStreamJob):
-    """A job on the posts that mention a tracked movie. Other posts never reach its state."""
+    """A job on the posts that mention a tracked movie. Other posts never reach its state.
 
-    post_columns = ("created_at",)
+    The model and the hashtags are fixed when the job is made; a restart can bring newer ones.
+    """
 
     def __init__(
         self,
@@ -33,7 +34,7 @@ class MentionStreamJob(PostStreamJob):
         self.tracked = tracked_hashtags(premieres)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        posts = stream.select("post_id", "received_at", "text", *self.post_columns)
+        posts = stream.select("post_id", "created_at", "received_at", "text")
         return self.drop_repeats(with_movies(posts, self.tracked), MENTION)
 
     def classify(self, mentions: DataFrame) -> DataFrame:

@@ -3,11 +3,12 @@
 import random
 import re
 from collections import deque
+from unittest.mock import Mock
 
 import pytest
 
 from reelmood.functions.markup import DEFAULT_LAYOUT, SiteLayout
-from reelmood.operators import pages
+from reelmood.operators import pages, pagination
 from reelmood.operators.crawl import Crawl
 from reelmood.operators.pagination import walk_pages
 from reelmood.queries import crawl_sql
@@ -91,21 +92,32 @@ def visits_by_queue(movie, links):
     return visits
 
 
-@pytest.mark.parametrize("largest_in_a_task", [10_000, 40, 0])
-def test_the_walk_is_the_same_in_a_task_and_by_joins(spark, largest_in_a_task):
+def assert_walks(spark, graphs, largest_in_a_task):
+    rows = [(movie, *page) for movie, links in graphs.items() for page in links.items()]
+    stored = frame(
+        spark, [*rows, ("unlisted", 0, [1])], "movie_id string, page_offset int, links array<int>"
+    )
+    listed_twice = frame(spark, [(movie,) for movie in graphs] * 2, "movie_id string")
+    expected = [visit for graph in graphs.items() for visit in visits_by_queue(*graph)]
+    assert rows_of(walk_pages(listed_twice, stored, largest_in_a_task)) == sorted(expected)
+
+
+@pytest.mark.parametrize("largest_in_a_task", [10_000, 100, 0])
+def test_the_walk_is_the_same_in_a_task_and_in_passes(spark, largest_in_a_task):
     chance = random.Random(1)
     graphs = {
         f"m{size}": {page: chance.choices(range(size + 3), k=4) for page in range(size)}
         for size in (0, 1, 6, 25, 60)
     }
-    rows = [(movie, *page) for movie, links in graphs.items() for page in links.items()]
-    stored = frame(
-        spark,
-        [*rows, ("unlisted", 0, [1])], "movie_id string, page_offset int, links array<int>"
-    )
-    movies = frame(spark, [(movie,) for movie in [*graphs, "m25"]], "movie_id string")
-    expected = [visit for graph in graphs.items() for visit in visits_by_queue(*graph)]
-    assert rows_of(walk_pages(movies, stored, largest_in_a_task)) == sorted(expected)
+    assert_walks(spark, graphs, largest_in_a_task)
+
+
+def test_a_long_chain_beyond_one_task_takes_few_passes(spark, monkeypatch):
+    passes = Mock(wraps=pagination.number_rows)
+    monkeypatch.setattr(pagination, "number_rows", passes)
+    neighbours = {page: [0, page + 1, page - 1, 1999] for page in range(2000)}
+    assert_walks(spark, {"m": neighbours}, largest_in_a_task=9_999)
+    assert 1 < passes.call_count <= 10
 
 
 def test_the_corpus_needs_no_broadcast_and_no_movie_in_one_task(spark, awkward_dir, no_broadcasts):

@@ -48,6 +48,11 @@ def test_a_hot_key_is_spread_over_tasks(skewed, names, no_broadcasts):
     assert largest_share_of_a_task(lookup(skewed, names, ["key"], "left")) < 0.25
 
 
+def test_identical_rows_are_spread_too(spark, names, no_broadcasts):
+    copies = spark.range(40_000, numPartitions=64).selectExpr("7L AS key")
+    assert largest_share_of_a_task(lookup(copies, names, ["key"])) < 0.3
+
+
 def test_only_a_table_within_the_limit_is_broadcast(spark, skewed, names):
     for limit, join in ((names.n_bytes, "BroadcastHashJoin"), (names.n_bytes - 1, "SortMergeJoin")):
         with temporary_settings(spark, {BROADCAST_LIMIT: str(limit)}):

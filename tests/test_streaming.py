@@ -162,6 +162,16 @@ def test_a_bounded_memory_still_drops_repeats_but_also_stale_posts(new_job, post
         assert set(rows_of(result, counted)) == {(2,)}
 
 
+def test_a_flood_of_copies_is_thinned_before_it_reaches_one_task(new_job, posts):
+    job = new_job(reception.RunningReception)
+    posts.deliver([post(1, 1, "great")] * 20_000)
+    query = job.start(posts.stream)
+    query.awaitTermination()
+    (state,) = query.lastProgress.stateOperators
+    assert state.customMetrics["numDroppedDuplicateRows"] < 10
+    assert rows_of(job.result(), "n_posts") == [(1,)]
+
+
 def test_a_running_stream_stores_posts_as_they_arrive(new_job, posts):
     job = new_job(reception.PostSentiment)
     query = job.start(posts.stream, interval="100 milliseconds")

@@ -1,6 +1,7 @@
 """Following replies up to the nearest post that mentions a movie."""
 
 import random
+from unittest.mock import Mock
 
 from reelmood.operators import threads
 from reelmood.plans.lookup import measure
@@ -30,14 +31,9 @@ def test_random_threads_with_cycles_and_absent_parents(spark, no_broadcasts):
 
 
 def test_a_long_thread_takes_few_passes(spark, monkeypatch):
-    passes, store = [], threads.materialize_with
-
-    def counting(rows, **totals):
-        passes.append(rows)
-        return store(rows, **totals)
-
-    monkeypatch.setattr(threads, "materialize_with", counting)
+    passes = Mock(wraps=threads.materialize_with)
+    monkeypatch.setattr(threads, "materialize_with", passes)
     chain = spark.range(1001).selectExpr("id AS post_id", "id - 1 AS reply_to")
     found = threads.nearest_anchors(chain, measure(chain.where("post_id = 0")))
     assert rows_of(found) == [(n, 0, n) for n in range(1, 1001)]
-    assert len(passes) == 11
+    assert passes.call_count == 11
