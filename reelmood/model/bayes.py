@@ -59,6 +59,8 @@ class NaiveBayesModel:
 
     def plus(self, counts: DataFrame, labels: Sequence[float] = ()) -> NaiveBayesModel:
         """The model of this one's raw counts and a further tally, which may bring new labels."""
+        if self.summary.has_factors:
+            raise ValueError("New documents change every IDF, so this model must be trained anew")
         pairs = f"arrays_zip({sql_doubles(map(sql_double, self.labels))}, counts)"
         own = self.terms.selectExpr(f"inline({pairs}) AS (label, n)", "term")
         sizes = [{"label": size.label, "n": size.n_docs} for size in self.summary.classes]

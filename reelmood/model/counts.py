@@ -57,6 +57,7 @@ class Summary:
     vocab_size: int
     vocab_bytes: int
     smoothing: float
+    has_factors: bool
 
     @property
     def labels(self) -> list[float]:
@@ -111,7 +112,7 @@ class Gathered(NamedTuple):
 
 def gather(counts: DataFrame, labels: Sequence[float], recipes: Sequence[Recipe]) -> Gathered:
     """Sum a tally into a column per recipe and class, taking all totals in the same pass."""
-    sums = {"n_rows": "count(*)"}
+    sums = {}
     totals = {"n_terms": "count(term)", "term_bytes": "sum(octet_length(string(term)))"}
     for number, recipe in enumerate(recipes):
         names = [f"n_{number}_{place}" for place in range(len(labels))]
@@ -123,7 +124,8 @@ def gather(counts: DataFrame, labels: Sequence[float], recipes: Sequence[Recipe]
             sums[name] = f"sum({amount}) FILTER (WHERE label = {sql_double(label)})"
             totals[f"docs_{name}"] = f"sum(if(term IS NULL, {name}, NULL))"
             totals[f"tokens_{name}"] = f"sum(if(term IS NULL, NULL, {name}))"
-        known_term = f"if({_is_known(names)}, term, NULL)"
+        sums[f"is_known_{number}"] = f"count({recipe.count}) > 0"
+        known_term = f"if(is_known_{number}, term, NULL)"
         totals[f"vocab_size_{number}"] = f"count({known_term})"
         totals[f"vocab_bytes_{number}"] = f"sum(octet_length(string({known_term})))"
     terms, found = materialize_with(
@@ -148,10 +150,7 @@ def _member(
         vocab_size=totals[f"vocab_size_{number}"],
         vocab_bytes=totals[f"vocab_bytes_{number}"] or 0,
         smoothing=float(recipe.smoothing),
+        has_factors=recipe.factor is not None,
     )
-    counts = [f"if({_is_known(trained)}, coalesce({name}, 0), NULL)" for name in trained]
+    counts = [f"if(is_known_{number}, coalesce({name}, 0), NULL)" for name in trained]
     return Member(recipe, summary, counts, f"factor_{number}" if recipe.factor else "1D")
-
-
-def _is_known(columns: Sequence[str]) -> str:
-    return f"coalesce({', '.join([*columns, 'NULL'])}) IS NOT NULL"

@@ -39,6 +39,8 @@ class TermValues:
         weights identify the document; they should be few and short.
         """
         document = [c for c in features.columns if c != "term" and c not in self.weights.values()]
+        if not document:
+            raise ValueError("Texts need an id column beside them")
         if not self.columns:
             return features.select(*document).distinct()
         if not self.table.fits_broadcast:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StringType
 
 from reelmood.plans.lineage import materialize_with
-from reelmood.session import shuffle_partitions
+from reelmood.session import SHUFFLE_PARTITIONS
 
 BROADCAST_LIMIT = "spark.reelmood.broadcastLimitBytes"
 _DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
@@ -95,7 +95,7 @@ def _hot_keys(facts: DataFrame, on: Sequence[str]) -> DataFrame:
     Each such key holds more than one piece's share of the rows, so there are fewer of them than
     pieces. A sample finds them; it steers only where rows meet, and cannot change the result.
     """
-    n_pieces = _PIECES_PER_TASK * shuffle_partitions(facts.sparkSession)
+    n_pieces = _PIECES_PER_TASK * int(facts.sparkSession.conf.get(SHUFFLE_PARTITIONS))
     sample = facts.sample(_SKEW_SAMPLE_FRACTION, seed=0)
     counts, totals = materialize_with(
         sample.groupBy(F.xxhash64(*on).alias("_key")).count(), n_rows="sum(count)"

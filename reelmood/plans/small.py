@@ -33,7 +33,7 @@ def literal_rows(spark: SparkSession, values: Records, schema: str) -> DataFrame
 
 def sql_double(value: float | None) -> str:
     """SQL text for exactly this double, or for null."""
-    return "double(NULL)" if value is None else f"double('{value!r}')"
+    return "double(NULL)" if value is None else f"double('{float(value)!r}')"
 
 
 def sql_doubles(elements: Iterable[str]) -> str:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reelmood.session import temporary_settings
+from reelmood.session import SHUFFLE_PARTITIONS, is_local, temporary_settings
 from reelmood.sources.folders import Folder
 from reelmood.sources.versioned import VersionedTable
 
@@ -56,8 +56,7 @@ class StreamJob(ABC):
             .option("checkpointLocation", self.output.path_of("_checkpoint"))
             .trigger(**trigger)
         )
-        unset = {k: v for k, v in _STATE_SETTINGS.items() if self.spark.conf.get(k, None) is None}
-        with temporary_settings(self.spark, unset):
+        with temporary_settings(self.spark, self._unset_state_settings()):
             return writer.start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
@@ -99,6 +98,13 @@ class StreamJob(ABC):
             with self.output.replacing(folder) as path:
                 writer.save(path)
 
+    def _unset_state_settings(self) -> dict[str, str]:
+        wanted = dict(_STATE_SETTINGS)
+        if is_local(self.spark):
+            # Each partition opens a state store, and Spark's 200 are too many for one machine.
+            wanted[SHUFFLE_PARTITIONS] = str(self.spark.sparkContext.defaultParallelism)
+        return {key: wanted[key] for key in wanted if self.spark.conf.get(key, None) is None}
+
     def _process_once(self, batch: DataFrame, batch_id: int) -> None:
         # The batch is computed in full first: the stream's state must advance exactly once,
         # whether the outputs then read the rows several times or, on a replay, not at all.

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import io
 import math
-from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -38,9 +36,7 @@ def rows_of(table: DataFrame, *columns: str) -> list[tuple]:
 
 def plan_of(table: DataFrame) -> str:
     """The physical plan as text."""
-    with redirect_stdout(io.StringIO()) as printed:
-        table.explain()
-    return printed.getvalue()
+    return table._jdf.queryExecution().executedPlan().toString()
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:

@@ -10,7 +10,7 @@ from pytest import approx
 
 from reelmood.functions.text import tokenize
 from reelmood.model import inspection
-from reelmood.model.bayes import fit
+from reelmood.model.bayes import fit, fit_with_idf
 from reelmood.model.rules import TokenRules
 from reelmood.model.tally import MOST_CLASSES, class_labels, tally
 from reelmood.operators import terms, vectors
@@ -131,6 +131,13 @@ def test_settings_that_make_no_model_are_refused(spark, textbook):
         fit(spark.range(MOST_CLASSES + 1).selectExpr("id AS label", "'a' AS text"), "text")
 
 
+def test_uses_that_would_give_wrong_scores_are_refused(textbook, model):
+    with pytest.raises(ValueError, match="id column"):
+        model.classify(textbook.select("text"), "text")
+    with pytest.raises(ValueError, match="IDF"):
+        fit_with_idf(textbook, "text").plus(tally(textbook, "text"))
+
+
 def test_adding_a_tally_equals_training_on_everything(textbook, model):
     later = textbook.where("id >= 2")
     grown = fit(textbook.where("id < 2"), "text").plus(tally(later, "text"), class_labels(later))

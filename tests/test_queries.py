@@ -1,11 +1,13 @@
 """Every ready-made query that SQL can state, against that statement run by DuckDB."""
 
+import re
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
 
 from reelmood.queries import all_queries
-from tests.compare import assert_same_rows, run_sql
+from tests.compare import assert_same_rows, plan_of, run_sql
 
 QUERIES = all_queries()
 STATEMENTS = {
@@ -27,15 +29,27 @@ def test_only_estimates_and_regressions_lack_a_statement():
     }
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_the_sample_tables(spark, sample_dir, name):
-    expected = run_sql(STATEMENTS[name], sample_dir)
-    assert expected.num_rows
-    assert_same_rows(QUERIES[name](spark, sample_dir), expected)
+@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir"])
+def comparisons(spark, request):
+    """Start the selected comparisons side by side; on tables this small each uses few cores."""
+    data_dir = request.getfixturevalue(request.param)
+    selected = {
+        test.callspec.params["name"]
+        for test in request.session.items
+        if "comparisons" in test.fixturenames
+    }
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {name: pool.submit(compare, spark, name, data_dir) for name in sorted(selected)}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_awkward_rows(spark, awkward_dir, name):
-    expected = run_sql(STATEMENTS[name], awkward_dir)
+def compare(spark, name, data_dir):
+    result, expected = QUERIES[name](spark, data_dir), run_sql(STATEMENTS[name], data_dir)
     assert expected.num_rows
-    assert_same_rows(QUERIES[name](spark, awkward_dir), expected)
+    assert_same_rows(result, expected)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
+
+
+@pytest.mark.parametrize("name", sorted(STATEMENTS))
+def test_a_query_gives_the_rows_of_its_statement(comparisons, name):
+    comparisons[name].result()
