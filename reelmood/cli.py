@@ -21,7 +21,7 @@ from reelmood.sources.corpus_files import read_lines, read_numbered_lines, write
 from reelmood.sources.folders import Folder
 from reelmood.sources.model_store import load_model
 from reelmood.sources.tables import read_table, stream_table
-from reelmood.sources.versioned import VersionedTable
+from reelmood.sources.versioned import TableUnavailable, VersionedTable
 from reelmood.streaming import reception as live
 from reelmood.streaming.pages import PageUpsert
 from reelmood.streaming.refresh import RefreshedSentiment
@@ -206,7 +206,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         for argument in arguments:
             command.add_argument(argument, **_ARGUMENTS[argument])
     args = parser.parse_args(argv)
-    args.run(build_session(), args)
+    try:
+        args.run(build_session(), args)
+    except TableUnavailable as problem:
+        parser.exit(1, f"{parser.prog}: {problem}\n")
 
 
 def _feed(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFrame]:

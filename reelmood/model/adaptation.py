@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmood.model.bayes import NaiveBayesModel
-from reelmood.plans.lineage import materialize
+from reelmood.plans.lineage import cached
 from reelmood.plans.small import sql_double, sql_doubles
 
 
@@ -24,14 +24,16 @@ def adapt(
     """
     if not model.labels:
         return model
-    tokens = materialize(docs.select(id_column, model.rules.tokens(text).alias("tokens")))
-    features = model.rules.to_terms(tokens.selectExpr(id_column, "explode_outer(tokens) AS term"))
-    # At probability zero the documents add their terms to the vocabulary, and nothing else.
-    no_class = F.array_repeat(F.lit(0.0), len(model.labels))
-    adapted = _retrain(model, tokens.withColumn("probabilities", no_class))
-    for _ in range(iterations):
-        guesses = adapted.predict(features).select(id_column, "probabilities")
-        adapted = _retrain(model, tokens.join(guesses.hint("merge"), id_column))
+    # Partitioned by id once, the documents are scored and rejoined without another shuffle.
+    by_id = docs.repartition(id_column).sortWithinPartitions(id_column)
+    with cached(by_id.select(id_column, model.rules.tokens(text).alias("tokens"))) as tokens:
+        features = model.rules.to_terms(tokens.selectExpr(id_column, "explode_outer(tokens) term"))
+        # At probability zero the documents add their terms to the vocabulary, and nothing else.
+        no_class = F.array_repeat(F.lit(0.0), len(model.labels))
+        adapted = _retrain(model, tokens.withColumn("probabilities", no_class))
+        for _ in range(iterations):
+            guesses = adapted.predict(features).select(id_column, "probabilities")
+            adapted = _retrain(model, tokens.join(guesses.hint("merge"), id_column))
     return adapted
 
 

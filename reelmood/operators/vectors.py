@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelmood.functions.text import tokenize
 from reelmood.operators.terms import term_counts, term_postings
@@ -47,6 +49,14 @@ def vectorize(docs: DataFrame, text: str, vocab: Measured) -> DataFrame:
     )
 
 
+def ml_vector() -> Column:
+    """A row of ``vectorize`` as a sparse vector for Spark ML's learners."""
+    stored_form = F.expr("(0 AS type, vector_size AS size, term_ids AS indices, counts AS values)")
+    # A struct cannot be cast to a vector, but its JSON can be read as one, all inside the JVM.
+    as_json = F.to_json(F.struct(stored_form.alias("features")))
+    return F.from_json(as_json, StructType().add("features", VectorUDT()))["features"]
+
+
 def unknown_terms(docs: DataFrame, text: str, vocab: Measured) -> DataFrame:
     """One row per document and distinct ``term`` of it that is not in ``vocab``."""
     document = [column for column in docs.columns if column != text]

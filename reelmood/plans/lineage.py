@@ -1,9 +1,11 @@
-"""Cutting lineage in the cluster's shared folder, so that results outlive any executor."""
+"""Keeping intermediate results in ways that outlive any executor."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +41,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute the rows in full and keep them on the executors, partitioned as they are.
+
+    Their lineage stays, so Spark computes again what a lost executor held.
+    """
+    try:
+        rows.persist().write.format("noop").mode("append").save()
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def write_out(rows: DataFrame) -> DataFrame:
     """Continue from a table in the shared folder. Unlike a checkpoint, its size is then known."""
     path = scratch_folder(rows.sparkSession, "rows")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from reelmood.plans.lineage import cached
 from reelmood.session import SHUFFLE_PARTITIONS, is_local, temporary_settings
 from reelmood.sources.folders import Folder
 from reelmood.sources.versioned import VersionedTable
@@ -108,10 +109,7 @@ class StreamJob(ABC):
     def _process_once(self, batch: DataFrame, batch_id: int) -> None:
         # The batch is computed in full first: the stream's state must advance exactly once,
         # whether the outputs then read the rows several times or, on a replay, not at all.
-        batch.persist().write.format("noop").mode("append").save()
-        try:
-            # Spark turns adaptive execution off for stateful streams; the batch work wants it.
-            with temporary_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
-                self.process(batch, batch_id)
-        finally:
-            batch.unpersist()
+        # Spark turns adaptive execution off for stateful streams, but the batch work wants it.
+        adaptive = {"spark.sql.adaptive.enabled": "true"}
+        with cached(batch), temporary_settings(batch.sparkSession, adaptive):
+            self.process(batch, batch_id)

@@ -85,6 +85,12 @@ def test_vectors(textbook):
     assert rows_of(packed)[0] == (0, 1, 6, ["beijing", "chinese"], [1.0, 2.0], [0, 1])
 
 
+def test_vectors_train_spark_ml_to_the_same_likelihoods(textbook):
+    packed = vectors.vectorize(textbook, "text", vectors.vocabulary(textbook, "text"))
+    learnt = NaiveBayes().fit(packed.withColumn("features", vectors.ml_vector()))
+    assert math.exp(learnt.theta[0, 1]) == approx(3 / 7)
+
+
 def test_a_term_in_exactly_five_percent_has_no_idf(spark):
     docs = texts(spark, "all once twice", "all twice twice", *["all"] * 18)
     assert rows_of(terms.idf_table(docs, "text")) == [("all", 20, 0.0), ("twice", 2, 1.0)]

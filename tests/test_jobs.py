@@ -130,6 +130,8 @@ def test_a_model_whose_training_was_stopped_is_refused(
         patch.setattr("reelmood.sources.folders.Folder.create_text", stop)
         run("train", **paths)
     with pytest.raises(TableUnavailable):
+        load_model(spark, paths["model"])
+    with pytest.raises(SystemExit, match="1"):
         run("score", **paths, output=tmp_path)
     run("train", **paths)
     run("score", **paths, output=tmp_path)
