@@ -1,7 +1,8 @@
 """Taking each corpus file into a stored table exactly once.
 
 The table records, in the same commit as its rows, the names of the files that it holds. A file
-that is delivered again, or a job that is restarted, therefore adds nothing twice.
+that is delivered again, or a job that is restarted, therefore adds nothing twice. A file must be
+complete by the time that it appears.
 """
 
 from __future__ import annotations

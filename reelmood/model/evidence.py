@@ -8,7 +8,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmood.plans.lineage import materialize
+from reelmood.plans.lineage import materialize_with
 from reelmood.plans.lookup import Measured, broadcast_limit, lookup
 
 _LONGEST_COMMON_TERM = 32
@@ -54,20 +54,29 @@ class TermValues:
         """
         common = self._common_terms().withColumn("is_common", F.lit(True))
         weights = [F.sum(weight).alias(weight) for weight in sorted(set(self.weights.values()))]
-        reduced = materialize(
+        reduced, size = materialize_with(
             features.join(F.broadcast(common), "term", "left")
             .groupBy(*document, F.expr("if(is_common, NULL, term) AS term"))
-            .agg(F.count("*").alias("_repeats"), *weights, *self._sums())
+            .agg(F.count("*").alias("_repeats"), *weights, *self._sums()),
+            n_terms="count(term)",
+            term_bytes="coalesce(sum(octet_length(string(term))), 0)",
         )
         settled = reduced.where("term IS NULL").select(*document, *self.columns)
         rare = reduced.where("term IS NOT NULL").drop(*self.columns)
-        rest = lookup(rare, self.table, ["term"], "left").select(
+        wanted = term_table(rare.select("term").distinct(), **size, n_values=len(self.columns))
+        rest = lookup(rare, self._narrowed_to(wanted), ["term"], "left").select(
             *document,
             *(F.expr(f"{self.weights.get(c, '_repeats')} * {c} AS {c}") for c in self.columns),
         )
         sums = (F.expr(f"sum({column}) AS {column}") for column in self.columns)
         return settled.union(rest).groupBy(*document).agg(*sums)
 
+    def _narrowed_to(self, wanted: Measured) -> Measured:
+        """Just the wanted rows if they are few, as in a stream's batch, and otherwise all."""
+        if not wanted.fits_broadcast:
+            return self.table
+        return wanted.derive(lookup(self.table.rows, wanted, ["term"], "semi"))
+
     def _sums(self) -> list[Column]:
         return [F.expr(f"sum({self.weights.get(c, 1)} * {c}) AS {c}") for c in self.columns]
 

@@ -51,5 +51,8 @@ class ModelFamily:
         )
         table = term_table(rows, n_terms, term_bytes, len(values))
         n_tokens = sum(summary.n_tokens for summary in self.summaries)
-        sums = TermValues(table, list(values), n_tokens, weights).sum_by_document(features)
+        # The weight of a model without classes multiplies nothing, but it is no id either.
+        idle = {member.recipe.weight for member in members} - {None, *weights.values()}
+        term_values = TermValues(table, list(values), n_tokens, weights)
+        sums = term_values.sum_by_document(features.drop(*idle))
         return sums.withColumn("predictions", F.expr(sql_doubles(predictions))).drop(*values)

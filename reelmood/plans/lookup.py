@@ -27,7 +27,7 @@ _PIECES_PER_TASK = 16
 
 @dataclass(frozen=True)
 class Measured:
-    """Stored rows, with an upper bound on their number and their size in memory."""
+    """Stored rows, with how many they are at most and about how much memory they take."""
 
     rows: DataFrame
     n_rows: int
@@ -38,7 +38,7 @@ class Measured:
         return self.n_bytes <= broadcast_limit(self.rows.sparkSession)
 
     def derive(self, rows: DataFrame) -> Measured:
-        """The same bounds for other rows that are no more, and no wider, than these."""
+        """The same size for other rows that are no more than these, and about as wide."""
         return Measured(rows, self.n_rows, self.n_bytes)
 
 

@@ -1,5 +1,6 @@
 """The results of ``queries.classifier`` in DuckDB SQL."""
 
+from reelmood.queries.corpus_sql import WRITE_CORPUS_FILE
 from reelmood.queries.crawl_sql import BUILD_REVIEW_CORPUS
 from reelmood.queries.shared_sql import (
     PHRASES,
@@ -169,7 +170,10 @@ SELECT id AS phrase_id, label, score, if(probability < 1e-300, 0, probability) A
 FROM scores
 """
 
-_CRAWLED_TITLES = f"SELECT label, split_part(title, ';', 1) AS text FROM ({BUILD_REVIEW_CORPUS})"
+_CRAWLED_TITLES = f"""
+WITH reviews AS ({BUILD_REVIEW_CORPUS}),
+corpus_lines AS (SELECT '' AS file_name, review_id AS line_no, raw_line FROM ({WRITE_CORPUS_FILE}))
+{SPLIT_EXAMPLES}"""
 
 PAGES_TO_PREDICTIONS = f"""
 WITH {classified(_CRAWLED_TITLES, PHRASES)}

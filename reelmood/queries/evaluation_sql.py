@@ -118,7 +118,7 @@ TUNE_DF_CUT = " UNION ALL ".join(map(_df_cut, ("0", "0.0001", "0.001", "0.01", "
 LEARNING_CURVE = " UNION ALL ".join(
     _outcome(
         f"{sixteenths} AS sixteenths, {_N_TRAIN}, {_VOCAB_SIZE}",
-        model(f"{_TRAIN} AND (floor(id / 5)::BIGINT % 16 + 16) % 16 < {sixteenths}"),
+        model(f"{_TRAIN} AND (id % 80 + 80) % 80 < 5 * {sixteenths}"),
     )
     for sixteenths in (1, 2, 4, 8, 16)
 )

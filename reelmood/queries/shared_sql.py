@@ -32,7 +32,7 @@ def tokenized(rows: str) -> str:
 
 
 def utc_day(instant: str) -> str:
-    return f"(DATE '1970-01-01' + floor(epoch_ms({instant}) / 86400000)::INTEGER)"
+    return f"(DATE '1970-01-01' + floor(epoch_us({instant}) / 86400e6)::INTEGER)"
 
 
 def rating_class(rating: str) -> str:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmood.plans.numbering import total_before
-from reelmood.sources.corpus_format import format_reviews
+from reelmood.sources.corpus_format import FIELDS, format_reviews
 from reelmood.sources.folders import Folder
 
 QUARANTINE = "_quarantine"
@@ -57,6 +57,12 @@ def write_reviews(reviews: DataFrame, corpus_dir: str, run_time: datetime) -> st
     return folder.write_lines(name, lines)
 
 
+def read_unwritten(spark: SparkSession, corpus_dir: str, run_time: datetime) -> DataFrame:
+    """The reviews that ``write_reviews`` had to set aside in one run."""
+    path = Folder(spark, corpus_dir).path_of(f"{QUARANTINE}/{run_name(run_time)}")
+    return spark.read.schema(", ".join(map(" ".join, FIELDS.items()))).parquet(path)
+
+
 def _scan(spark: SparkSession, path: str) -> DataFrame:
     text = spark.read.option("recursiveFileLookup", True).text(str(path))
     # Part files take their folder's name, which can be in Spark's "file_name=<name>" form.

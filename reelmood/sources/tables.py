@@ -83,7 +83,8 @@ def stream_table(
         # A file stream takes a folder or a pattern, so a single file is given as a pattern.
         parent, file_name = posixpath.split(path)
         path = f"{parent}/{{{file_name}}}"
-    reader = spark.readStream.schema(SCHEMAS[name])
+    # Left to itself, Spark would pass over a file that turns up with a week-old modification time.
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
     if files_per_batch:
         return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
     batch_bytes = spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE

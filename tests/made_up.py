@@ -170,10 +170,17 @@ def _crawl() -> dict[str, list[tuple]]:
         ("a", 50, 27, "<hr><div><h2>restyled</h2></div><p>bare rule</p>"),
         ("a", 70, 27, pager(0) + block("orphan", 10)),
         ("b", 0, 30, block("loved it", 11) + block("awful", 0) + '<hr a="1"><div><h2>cut'),
+        ('quo"te', 0, 30, block("cannot be written", 9)),
+        ("semi;colon", 0, 30, block("shifts the plain split", 9)),
         ("unlisted", 0, 50, block("unlisted", 5)),
         ("failed", 0, 50, None),
     ]
-    listings = [(2, listing("b", "a")), (1, listing("a", "new", "a")), (3, None), (3, "<p>none")]
+    listings = [
+        (2, listing("b", 'quo"te', "semi;colon", "a")),
+        (1, listing("a", "new#offset", "a")),
+        (3, None),
+        (3, "<p>none"),
+    ]
     return {
         "review_pages": [
             (n, movie, offset, f"http://films.example/{movie}/{offset}", at(hours), html)

@@ -175,6 +175,16 @@ def test_scores_equal_spark_ml_however_much_is_broadcast(spark, sample_dir, broa
     assert_same_rows(ours.selectExpr("phrase_id", "prediction", "scores[3] AS good"), scored)
 
 
+def test_a_few_texts_do_not_shuffle_a_large_model(spark, sample_dir):
+    large = fit(read_table(spark, sample_dir, "reviews"), "title")
+    rare_term = large.terms.where("array_max(counts) = 1").first()["term"]
+    docs = texts(spark, f"the {rare_term} {rare_term}", "unheard")
+    with temporary_settings(spark, {BROADCAST_LIMIT: "20000"}):
+        predictions = large.classify(docs, "text").select("id", "score")
+    assert "SortMergeJoin" not in plan_of(predictions)
+    assert_same_rows(predictions, large.classify(docs, "text").select("id", "score"))
+
+
 def test_a_hashed_model_keeps_no_words_and_stays_within_its_slots(spark, sample_dir):
     hashed = fit(read_table(spark, sample_dir, "reviews"), "title", rules=TokenRules(hash_slots=16))
     assert rows_of(hashed.vocabulary().rows) == [(slot,) for slot in range(16)]

@@ -61,7 +61,9 @@ def stop(*args, **kwargs):
 def test_building_twice_leaves_one_corpus_and_its_missing_pages(spark, run, awkward_dir, tmp_path):
     for _ in range(2):
         run("build-corpus", data=awkward_dir, output=tmp_path, run_time=RUN_TIME)
-    n_reviews = run_sql(crawl_sql.BUILD_REVIEW_CORPUS, awkward_dir).num_rows
+    writable = f"""SELECT * FROM ({crawl_sql.BUILD_REVIEW_CORPUS}) WHERE url NOT LIKE '%"%'"""
+    n_reviews = run_sql(writable, awkward_dir).num_rows
+    assert table(spark, tmp_path / "_quarantine" / RUN_NAME).count() == 1
     assert rows_of(read_lines(spark, tmp_path), "file_name") == [(RUN_NAME,)] * n_reviews
     missing = table(spark, tmp_path / "_missing_pages" / RUN_NAME)
     assert_same_rows(missing, run_sql(crawl_sql.CRAWL_BACKLOG, awkward_dir))

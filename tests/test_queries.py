@@ -8,6 +8,7 @@ import pytest
 
 from reelmood.queries import all_queries
 from tests.compare import assert_same_rows, plan_of, run_sql
+from tests.made_up import write_tables
 
 QUERIES = all_queries()
 STATEMENTS = {
@@ -53,3 +54,31 @@ def compare(spark, name, data_dir):
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
 def test_a_query_gives_the_rows_of_its_statement(comparisons, name):
     comparisons[name].result()
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "compare_term_weightings",
+        "explain_predictions",
+        "leave_movie_out_accuracy",
+        "merge_corpus_runs",
+        "reception_with_hashtag_edits",
+        "vectorize_phrases",
+    ],
+)
+def test_results_are_the_same_with_nothing_broadcast(spark, awkward_dir, no_broadcasts, name):
+    compare(spark, name, awkward_dir)
+
+
+@pytest.mark.parametrize(
+    "name", ["corpus_stats", "good_bad_auc", "pages_to_predictions", "tune_smoothing"]
+)
+def test_empty_tables(spark, tmp_path, name):
+    data_dir = write_tables(tmp_path, {})
+    assert_same_rows(QUERIES[name](spark, data_dir), run_sql(STATEMENTS[name], data_dir))
+
+
+def test_an_experiment_with_nothing_to_train_on_tests_each_review_once(spark, tmp_path):
+    data_dir = write_tables(tmp_path, {"reviews": [(5, "m", "u", 9, 3, "held out", "body")]})
+    compare(spark, "compare_training_inputs", data_dir)

@@ -1,5 +1,6 @@
 """Streams that get their input in pieces, out of order and repeated, and are stopped midway."""
 
+import os
 import random
 from datetime import date
 from functools import partial
@@ -172,6 +173,15 @@ def test_a_flood_of_copies_is_thinned_before_it_reaches_one_task(new_job, posts)
     assert rows_of(job.result(), "n_posts") == [(1,)]
 
 
+def test_a_file_that_turns_up_with_an_old_date_is_not_lost(new_job, posts):
+    job = new_job(reception.RunningReception)
+    posts.deliver([post(1, 1, "great")])
+    job.catch_up(posts.stream)
+    posts.deliver([post(2, 1, "great")])
+    os.utime(posts.files / "1.parquet", (1, 1))
+    assert rows_of(job.catch_up(posts.stream), "n_posts") == [(2,)]
+
+
 def test_a_running_stream_stores_posts_as_they_arrive(new_job, posts):
     job = new_job(reception.PostSentiment)
     query = job.start(posts.stream, interval="100 milliseconds")
