@@ -2,6 +2,7 @@
 
 There are as many models as movies, so none of them is built. Each is the full model less one
 movie's own counts, and differs from it only in that movie's terms and in its class totals.
+Smoothing is add-one, and all arrays here have one element per class of the full model.
 """
 
 from __future__ import annotations
@@ -15,34 +16,32 @@ from reelmood.model.evaluation import accuracy, n_correct
 from reelmood.model.rules import PLAIN
 from reelmood.model.tally import class_labels, tally
 from reelmood.plans.lineage import materialize
-from reelmood.plans.lookup import Measured, lookup, measure
+from reelmood.plans.lookup import lookup, measure
 from reelmood.plans.small import sql_double, sql_doubles
 
 
 def leave_group_out(examples: DataFrame, id_column: str, group: str, text: str) -> DataFrame:
     """Predict each example with the model of all examples outside its group."""
-    own = materialize(tally(examples, text, by=[group]))
-    full = NaiveBayesModel.from_tally(own, class_labels(examples))
+    counts = materialize(tally(examples, text, by=[group]))
+    full = NaiveBayesModel.from_tally(counts, class_labels(examples))
     places = range(len(full.labels))
-    outside = _counts_outside(own, full, group)
+    split = measure(_split_counts(counts, full, group))
+    totals = measure(_totals_outside(split.rows, full, group))
 
-    known = outside.derive(outside.rows.where("term IS NOT NULL AND is_known"))
+    known = split.rows.where("term IS NOT NULL AND array_max(outside) > 0").drop("inside")
     features = PLAIN.features(examples.select(id_column, group, "label", text), text)
+    log_counts = sql_doubles(f"sum(ln(outside[{i}] + 1))" for i in places)
     evidence = (
-        lookup(features, known, [group, "term"], "left")
+        lookup(features, split.derive(known), [group, "term"], "left")
         .groupBy(id_column, group, "label")
-        .agg(
-            F.count("is_known").alias("n_known"),
-            *(F.expr(f"coalesce(sum(ln(other_{i} + 1)), 0) AS seen_{i}") for i in places),
-        )
+        .agg(F.count("outside").alias("n_known"), F.expr(f"{log_counts} AS log_counts"))
     )
     scores = sql_doubles(
-        f"prior_{i} + seen_{i} - if(n_known = 0, 0, n_known * ln(tokens_{i}))" for i in places
+        f"log_priors[{i}] + coalesce(log_counts[{i}] - n_known * log_totals[{i}], 0)"
+        for i in places
     )
-    scored = lookup(evidence, _totals_outside(outside.rows, full, group), [group]).select(
-        id_column, group, "label", F.expr(f"{scores} AS scores")
-    )
-    return decide(scored, full.labels)
+    scored = lookup(evidence, totals, [group]).withColumn("scores", F.expr(scores))
+    return decide(scored.select(id_column, group, "label", "scores"), full.labels)
 
 
 def accuracy_by_movie(reviews: DataFrame, text: str = "title") -> DataFrame:
@@ -55,40 +54,41 @@ def accuracy_by_movie(reviews: DataFrame, text: str = "title") -> DataFrame:
     )
 
 
-def _counts_outside(own: DataFrame, full: NaiveBayesModel, group: str) -> Measured:
-    """Per group and term that it uses: the ``own_i`` and ``other_i`` counts of each class."""
-    labels = [sql_double(label) for label in full.labels]
-    by_group = own.groupBy(group, "term").agg(
-        F.count("*"),
-        *(F.expr(f"sum(if(label = {c}, n, 0)) AS own_{i}") for i, c in enumerate(labels)),
-    )
-    # The document rows join nothing, as their term is null; their totals are in the summary.
-    others = [
-        f"if(term IS NULL, {sql_double(size.n_docs)}, counts[{i}]) - own_{i}"
+def _split_counts(counts: DataFrame, full: NaiveBayesModel, group: str) -> DataFrame:
+    """For each group and term that it uses, the counts ``inside`` the group and ``outside`` it.
+
+    As in a tally, the row whose term is null counts documents.
+    """
+    inside = sql_doubles(f"sum(if(label = {sql_double(label)}, n, 0))" for label in full.labels)
+    by_group = counts.groupBy(group, "term").agg(F.expr(f"{inside} AS inside"))
+    outside = sql_doubles(
+        f"if(term IS NULL, {sql_double(size.n_docs)}, counts[{i}]) - inside[{i}]"
         for i, size in enumerate(full.summary.classes)
-    ]
-    joined = lookup(by_group, full.counts_by_term(), ["term"], "left")
-    return measure(
-        joined.selectExpr(
-            group,
-            "term",
-            *(f"own_{i}" for i in range(len(labels))),
-            *(f"{other} AS other_{i}" for i, other in enumerate(others)),
-            f"{' + '.join(['0', *others])} > 0 AS is_known",
-        )
     )
+    joined = lookup(by_group, full.counts_by_term(), ["term"], "left")
+    return joined.select(group, "term", "inside", F.expr(f"{outside} AS outside"))
 
 
-def _totals_outside(counts: DataFrame, full: NaiveBayesModel, group: str) -> Measured:
-    """Per group: each class's log prior, null if no other group has it, and smoothed tokens."""
-    summary = full.summary
-    vocab_size = f"({summary.vocab_size} - count_if(term IS NOT NULL AND NOT is_known))"
-    docs = [f"sum(if(term IS NULL, other_{i}, 0))" for i in range(len(summary.classes))]
-    smoothed_docs = " + ".join(["0", *(f"{n} + sign({n})" for n in docs)])
-    totals = [F.count("*")]
-    for i, size in enumerate(summary.classes):
-        tokens = f"{sql_double(size.n_tokens)} - sum(if(term IS NULL, 0, own_{i}))"
-        prior = f"if({docs[i]} = 0, NULL, ln(try_divide({docs[i]} + 1, {smoothed_docs})))"
-        totals.append(F.expr(f"{prior} AS prior_{i}"))
-        totals.append(F.expr(f"{tokens} + {vocab_size} AS tokens_{i}"))
-    return measure(counts.groupBy(group).agg(*totals))
+def _totals_outside(split: DataFrame, full: NaiveBayesModel, group: str) -> DataFrame:
+    """For each group, its model's ``log_priors`` and the ``log_totals`` that divide the counts.
+
+    The prior of a class that no other group has is null.
+    """
+    classes = list(enumerate(full.summary.classes))
+    docs = sql_doubles(f"nullif(sum(if(term IS NULL, outside[{i}], 0)), 0)" for i, _ in classes)
+    tokens = sql_doubles(
+        f"{sql_double(size.n_tokens)} - sum(if(term IS NULL, 0, inside[{i}]))"
+        for i, size in classes
+    )
+    n_private_terms = "count_if(term IS NOT NULL AND array_max(outside) = 0)"
+    totals = split.groupBy(group).agg(
+        F.expr(f"{docs} AS docs"),
+        F.expr(f"{tokens} AS tokens"),
+        F.expr(f"{full.summary.vocab_size} - {n_private_terms} AS vocab_size"),
+    )
+    smoothed_docs = "aggregate(array_compact(docs), 0D, (total, n) -> total + n + 1)"
+    return totals.select(
+        group,
+        F.expr(f"transform(docs, n -> ln((n + 1) / {smoothed_docs})) AS log_priors"),
+        F.expr("transform(tokens, n -> ln(n + vocab_size)) AS log_totals"),
+    )

@@ -61,6 +61,10 @@ def total_before(
         n_slices="coalesce(max(_slice), 0) + 1",
     )
     piece = ["_slice", *within]
+    in_slice = _sum_before(amount, Window.partitionBy(*piece).orderBy(*order))
+    summed = sliced.repartitionById(totals["n_slices"], "_slice").withColumn(name, in_slice)
+    if totals["n_slices"] == 1:
+        return summed.drop("_slice")
     earlier_slices = Window.partitionBy(*within).orderBy("_slice")
     # Only the first group of a slice can have begun earlier: at most one row for each slice.
     carried = (
@@ -72,13 +76,8 @@ def total_before(
         )
         .where("_carried != 0")
     )
-    in_slice = _sum_before(amount, Window.partitionBy(*piece).orderBy(*order))
-    return (
-        sliced.repartitionById(totals["n_slices"], "_slice")
-        .withColumns({"_piece": F.struct(*piece), "_in_slice": in_slice})
-        .join(F.broadcast(carried), "_piece", "left")
-        .select(*rows.columns, F.expr("_in_slice + coalesce(_carried, 0)").alias(name))
-    )
+    shifted = summed.join(F.broadcast(carried), F.struct(*piece) == F.col("_piece"), "left")
+    return shifted.select(*rows.columns, (F.col(name) + F.zeroifnull("_carried")).alias(name))
 
 
 def number_within(
