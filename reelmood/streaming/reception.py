@@ -128,7 +128,7 @@ class SlidingReception(MentionStreamJob):
     """Keeps each movie's posts, authors and net over overlapping days in the table ``windows``.
 
     Distinct authors do not add up across batches. So the stream also passes on each author's first
-    appearance in a movie's window, and those do.
+    appearance in a movie's window, and those do. An author who has been forgotten counts again.
     """
 
     def prepare(self, stream: DataFrame) -> DataFrame:

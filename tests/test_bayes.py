@@ -1,6 +1,7 @@
 """Training and scoring, against a hand-worked example and against Spark ML."""
 
 import math
+from functools import partial
 
 import pytest
 from pyspark.ml.classification import NaiveBayes
@@ -17,6 +18,7 @@ from reelmood.operators import terms, vectors
 from reelmood.plans.lookup import BROADCAST_LIMIT
 from reelmood.queries import classifier
 from reelmood.session import temporary_settings
+from reelmood.sources.model_store import load_model, save_model
 from reelmood.sources.tables import read_table
 from tests.compare import assert_same_rows, plan_of, rows_of
 from tests.made_up import frame
@@ -151,6 +153,16 @@ def test_adding_a_tally_equals_training_on_everything(textbook, model):
     assert_same_rows(grown.terms, model.terms)
 
 
+@pytest.mark.parametrize(
+    "train", [fit_with_idf, partial(fit, rules=TokenRules(hash_slots=64))], ids=["idf", "hashed"]
+)
+def test_storing_and_loading_changes_no_score(spark, textbook, tmp_path, train):
+    trained = train(textbook, "text")
+    save_model(trained, tmp_path)
+    loaded = load_model(spark, tmp_path)
+    assert_same_rows(loaded.classify(textbook, "text"), trained.classify(textbook, "text"))
+
+
 def test_scoring_follows_the_rules_of_training(spark):
     rules = TokenRules(drop_empty=True, negation=True, stemming=True)
     trained = fit(examples(spark, (1, "wasn't  liked"), (3, "likes")), "text", rules=rules)

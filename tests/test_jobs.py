@@ -124,6 +124,14 @@ def test_a_stored_model_keeps_its_settings(spark, run, awkward_dir, tmp_path):
     assert (model.rules, model.summary.smoothing) == (TokenRules(negation=True, stemming=True), 0.5)
 
 
+def test_retraining_supersedes_the_earlier_files(run, awkward_dir, tmp_path, capsys):
+    run("train", data=awkward_dir, model=tmp_path)
+    earlier = sorted(map(str, tmp_path.glob("data/*/*.parquet")))
+    run("train", "--text", "title", "body", data=awkward_dir, model=tmp_path, hash_slots=64)
+    run("superseded", table=tmp_path)
+    assert earlier and capsys.readouterr().out.split() == earlier
+
+
 def test_a_model_whose_training_was_stopped_is_refused(
     spark, run, awkward_dir, tmp_path, monkeypatch
 ):
