@@ -25,6 +25,11 @@ class Folder:
         self._to_hadoop = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._to_hadoop(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The full address, with its scheme, which means the same place on every machine."""
+        return self._files.makeQualified(self._entry("")).toUri().toASCIIString()
+
     def path_of(self, name: str) -> str:
         return f"{self.path}/{name}" if name else self.path
 
