@@ -1,26 +1,23 @@
-"""Logistic regression on term counts: a rival to naive Bayes for telling good from bad."""
+"""Logistic regression on term counts: a rival to naive Bayes for telling good from bad.
 
-from __future__ import annotations
+Every term is kept, and the weights are a table. Margins and gradients are joins and grouped sums.
+"""
 
-import math
+from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmood.functions.ratings import BAD, GOOD
-from reelmood.functions.text import tokenize
-from reelmood.plans.lineage import materialize, materialize_with
-
-# Spark ML keeps a weight per term in memory, so the vocabulary needs a bound. The penalty holds a
-# term's weight under its share of the documents over twice the penalty. Terms that cannot reach
-# this weight are left out, which first happens beyond a million documents.
-_NEGLIGIBLE_WEIGHT = 0.001
+from reelmood.model.evidence import TermValues, term_table
+from reelmood.model.lbfgs import minimize
+from reelmood.operators.terms import with_bag
+from reelmood.plans.lineage import cached, materialize_with
 
-_TOLERANCE = 1e-5
-_MOST_ITERATIONS = 500
+# The intercept is the weight of a term that every document has once. No token holds a space.
+_INTERCEPT = " "
+# Training ends when no term's own Newton step would move any document's margin by more than this.
+_TOLERANCE = 2e-3
 
 
 def probability_of_good(
@@ -29,51 +26,81 @@ def probability_of_good(
     """Replace the text of ``docs`` by ``p_good``, learnt from the good and bad rows of ``train``.
 
     The model minimizes the mean log loss plus ``penalty`` times the sum of squared weights, on
-    unscaled counts and with a free intercept. Without both classes, ``p_good`` is null.
+    unscaled counts and with a free intercept. Without both classes, ``p_good`` is null. The other
+    columns of ``docs`` must identify each row.
     """
+    clear = train.where(F.col("label").isin(BAD, GOOD))
+    distinct = clear.groupBy(text).agg(
+        F.count("*").alias("n"), F.count_if(F.col("label") == GOOD).alias("n_good")
+    )
     examples, size = materialize_with(
-        train.where(F.col("label").isin(BAD, GOOD)).select(
-            (F.col("label") == GOOD).cast("double").alias("is_good"), tokenize(text).alias("tokens")
-        ),
-        n_docs="count(*)",
-        n_good="count_if(is_good = 1)",
-        n_tokens="sum(size(tokens))",
+        _with_terms(distinct, text).withColumn("doc", F.monotonically_increasing_id()),
+        n_docs="coalesce(sum(n), 0)",
+        n_good="coalesce(sum(n_good), 0)",
     )
     if size["n_good"] in (0, size["n_docs"]):
         return docs.withColumn("p_good", F.lit(None).cast("double")).drop(text)
-    if not size["n_tokens"]:
-        return docs.withColumn("p_good", F.lit(size["n_good"] / size["n_docs"])).drop(text)
-
-    counter = CountVectorizer(
-        inputCol="tokens",
-        outputCol="features",
-        minDF=2 * penalty * _NEGLIGIBLE_WEIGHT,
-        vocabSize=2**31 - 1,
-    ).fit(examples)
-    vectors = counter.transform(examples).selectExpr("is_good", "features", "1D AS weight")
-    model = LogisticRegression(
-        labelCol="is_good",
-        weightCol="weight",
-        regParam=2 * penalty,
-        standardization=False,
-        tol=_TOLERANCE,
-        maxIter=_MOST_ITERATIONS,
-    ).fit(materialize(_with_variance_floor(vectors, size["n_docs"], floor=20 * penalty)))
-
-    scored = model.transform(counter.transform(docs.withColumn("tokens", tokenize(text))))
-    p_good = vector_to_array("probability")[1].alias("p_good")
-    return scored.select(*(column for column in docs.columns if column != text), p_good)
-
-
-def _with_variance_floor(vectors: DataFrame, n_docs: int, floor: float) -> DataFrame:
-    """Precondition Spark ML's solver, so that it needs as few iterations at any size.
-
-    The solver divides each feature by its standard deviation. That blows up rare terms, the more
-    the larger the corpus. A row of huge values and all but no weight adds ``floor`` to every
-    variance, and leaves the optimum where it is.
-    """
-    share = 1e-20
-    n_features = vectors.schema["features"].metadata["ml_attr"]["num_attrs"]
-    values = array_to_vector(F.array_repeat(F.lit(math.sqrt(floor / share)), n_features))
-    row = vectors.sparkSession.range(1).select(F.lit(0.0), values, F.lit(share * n_docs))
-    return vectors.union(row).hint("rebalance")
+
+    # Partitioned by document once, the examples are scored and rejoined without another shuffle.
+    with cached(examples.repartition("doc").sortWithinPartitions("doc")) as bags:
+        weights = _train(bags, size["n_docs"], penalty)
+    features = _with_terms(docs, text).selectExpr("*", "inline(bag)").drop("bag")
+    margins = weights.sum_by_document(features)
+    return margins.withColumn("p_good", _sigmoid(F.round("weight", 10))).drop("weight")
+
+
+def _with_terms(docs: DataFrame, text: str) -> DataFrame:
+    intercept = F.struct(F.lit(_INTERCEPT).alias("term"), F.lit(1).cast("bigint").alias("tf"))
+    return with_bag(docs, text).withColumn("bag", F.array_append("bag", intercept)).drop("max_tf")
+
+
+def _sigmoid(margin: Column) -> Column:
+    return (1 + F.tanh(margin / 2)) / 2
+
+
+def _train(bags: DataFrame, n_docs: int, penalty: float) -> TermValues:
+    features = bags.selectExpr("doc", "inline(bag)")
+    start, size = materialize_with(
+        features.groupBy("term").agg(
+            F.count("*").alias("occurrences"), F.max("tf").alias("scale"), F.expr("0D AS weight")
+        ),
+        n_terms="count(*)",
+        term_bytes="sum(octet_length(term))",
+        n_occurrences="sum(occurrences)",
+    )
+
+    def values_of(weights: DataFrame) -> TermValues:
+        rows = weights.select("term", "occurrences", "weight")
+        table = term_table(rows, size["n_terms"], size["term_bytes"], n_values=2)
+        return TermValues(table, ["weight"], size["n_occurrences"], {"weight": "tf"})
+
+    def differentiate(weights: DataFrame) -> DataFrame:
+        margins = values_of(weights).sum_by_document(features)
+        margin, n, n_good = F.col("weight"), F.col("n") / n_docs, F.col("n_good") / n_docs
+        p_good = _sigmoid(margin)
+        softplus = F.greatest(margin, F.lit(0.0)) + F.log1p(F.exp(-F.abs(margin)))
+        by_document = bags.join(margins.hint("merge"), "doc").select(
+            "bag",
+            (n * softplus - n_good * margin).alias("loss"),
+            (n * p_good - n_good).alias("slope"),
+            (n * p_good * (1 - p_good)).alias("bend"),
+        )
+        by_term = (
+            by_document.selectExpr("*", "inline(bag)")
+            .groupBy("term")
+            .agg(
+                F.sum(F.when(F.col("term") == _INTERCEPT, F.col("loss"))).alias("loss"),
+                F.expr("sum(tf * slope) AS gradient"),
+                F.expr("sum(tf * tf * bend) AS curvature"),
+            )
+        )
+        own_penalty = F.when(F.col("term") == _INTERCEPT, 0.0).otherwise(penalty)
+        return weights.join(by_term.hint("merge"), "term").withColumns(
+            {
+                "loss": F.zeroifnull("loss") + own_penalty * F.col("weight") ** 2,
+                "gradient": F.col("gradient") + 2 * own_penalty * F.col("weight"),
+                "curvature": F.col("curvature") + 2 * own_penalty,
+            }
+        )
+
+    return values_of(minimize(start, differentiate, _TOLERANCE))

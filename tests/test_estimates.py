@@ -129,6 +129,13 @@ def test_logistic_regression_reaches_the_optimum(spark, data_dir, reviews):
     ]
 
 
+def test_a_rare_repeated_token_keeps_its_weight_among_a_million_titles(spark, no_broadcasts):
+    common = spark.range(1_010_000).selectExpr("int(1 + id % 2 * 2) AS label", "'film' AS title")
+    rare = frame(spark, [(3, "wow " * 50)], "label int, title string")
+    # At the optimum the margin m solves m = 50^2 * (1 - sigmoid(m)) / (0.001 * 1,010,001).
+    assert rows_of(probability_of_good(common.union(rare), rare)) == [(3, approx(0.685, abs=0.002))]
+
+
 @pytest.mark.parametrize(
     "rows, p_good",
     [([], None), ([(3, "a"), (2, "b")], None), ([(3, " "), (1, " ")], 0.5)],
