@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -20,6 +21,10 @@ def _up_to(tag: str) -> str:
     return f"[^<]*+(?:(?!{tag})<[^<]*+)*+"
 
 
+def _after(tag: str, text: Column) -> Column:
+    return F.substr(text, F.instr(text, tag) + len(tag))
+
+
 @dataclass(frozen=True)
 class SiteLayout:
     """The case-sensitive patterns and the address scheme of a review site."""
@@ -27,14 +32,22 @@ class SiteLayout:
     movie_link: str = r'<a href="/title/([^/]+)/">[^<]+</a>'
     pager_link: str = r'<a title="\d+" href="reviews\?start=(\d+)">\[\d+\]</a>'
     # After a rule with attributes, the first <div> is a review's header and the next <p> its body.
-    review_block: str = (
-        f"<hr[^>]+>{_up_to('<div>')}<div>({_up_to('</div>')})</div>"
-        f"{_up_to('<p>')}<p>({_up_to('</p>')})</p>"
-    )
+    review_start: str = r"<hr[^>]+>"
+    header_tags: tuple[str, str] = ("<div>", "</div>")
+    body_tags: tuple[str, str] = ("<p>", "</p>")
     heading: str = r"<h2>([^<]+)</h2>"
     stars: str = r'<img[^\n]*?alt="(\d+)/10"'
     page_url: str = "http://films.example/title/#id/reviews?start=#offset"
 
+    @property
+    def review_block(self) -> str:
+        """A pattern for one review. It captures from inside the header to the end of the body."""
+        to_header, header, to_body, _ = (
+            _up_to(tag) + tag for tag in map(re.escape, self.header_tags + self.body_tags)
+        )
+        body_end = re.escape(self.body_tags[1])
+        return f"{self.review_start}{to_header}({header}{to_body}{_up_to(body_end)}){body_end}"
+
     def movie_ids(self, html: Column | str) -> Column:
         """The movies that a listing page links to, in page order, repeats included."""
         return F.regexp_extract_all(html, F.lit(self.movie_link), 1)
@@ -46,12 +59,16 @@ class SiteLayout:
 
     def headers(self, html: Column | str) -> Column:
         """The headers of a page's reviews, which hold the title and the stars."""
-        return F.regexp_extract_all(html, F.lit(self.review_block), 1)
+        return F.transform(self._reviews(html), self._header)
 
     def blocks(self, html: Column | str) -> Column:
-        """A page's reviews as an array of ``(header, raw_body)``."""
-        bodies = F.regexp_extract_all(html, F.lit(self.review_block), 2)
-        return F.arrays_zip(self.headers(html).alias("header"), bodies.alias("raw_body"))
+        """A page's reviews as an array of ``(header, raw_body)``, from one pass of the pattern."""
+
+        def cut(review: Column) -> Column:
+            body = _after(self.body_tags[0], _after(self.header_tags[1], review))
+            return F.struct(self._header(review).alias("header"), body.alias("raw_body"))
+
+        return F.transform(self._reviews(html), cut)
 
     def block_count(self, html: Column | str) -> Column:
         """How many reviews a page holds."""
@@ -70,5 +87,11 @@ class SiteLayout:
         with_movie = F.replace(F.lit(self.page_url), F.lit("#id"), movie_id)
         return F.replace(with_movie, F.lit("#offset"), F.format_string("%d", page_offset))
 
+    def _reviews(self, html: Column | str) -> Column:
+        return F.regexp_extract_all(html, F.lit(self.review_block), 1)
+
+    def _header(self, review: Column) -> Column:
+        return F.substring_index(review, self.header_tags[1], 1)
+
 
 DEFAULT_LAYOUT = SiteLayout()

@@ -17,7 +17,7 @@ from reelmood.operators.pages import (
 )
 from reelmood.operators.pagination import LARGEST_WALK_IN_A_TASK, walk_pages
 from reelmood.plans.lineage import materialize
-from reelmood.plans.lookup import lookup, measure
+from reelmood.plans.lookup import Measured, lookup, measure
 from reelmood.plans.numbering import total_before
 
 
@@ -30,7 +30,7 @@ class Crawl:
     """
 
     fetches: DataFrame
-    links: DataFrame
+    links: Measured
     pages: DataFrame
     visits: DataFrame
     layout: SiteLayout
@@ -43,7 +43,7 @@ class Crawl:
         layout: SiteLayout = DEFAULT_LAYOUT,
         largest_in_a_task: int = LARGEST_WALK_IN_A_TASK,
     ) -> Crawl:
-        links = movie_links(listing_pages, layout)
+        links = measure(movie_links(listing_pages, layout))
         pages = materialize(
             current_pages(
                 review_pages,
@@ -51,25 +51,26 @@ class Crawl:
                 n_blocks=layout.block_count("html"),
             )
         )
-        visits = materialize(walk_pages(links, pages, largest_in_a_task))
+        visits = materialize(walk_pages(links.rows, pages, largest_in_a_task))
         return cls(review_pages, links, pages.select(*PAGE, "fetch_id", "n_blocks"), visits, layout)
 
     def corpus(self) -> DataFrame:
         """The cleaned, labelled reviews of the visited pages, numbered from 0 in crawl order.
 
         A movie that is listed twice gives its reviews twice, though each page is parsed only once.
-        The ids are worked out on the page index, so the text is never sorted.
+        The ids are worked out on the page index, so the text is never sorted, and fetches that are
+        superseded or out of reach are not cleaned at all.
         """
         filled = self.visits.join(self.pages.where("n_blocks > 0"), list(PAGE))
         order = ["search_no", "listing_id", "pos", "visit_no"]
-        readings = lookup(filled, measure(self.links), ["movie_id"]).select(
-            *order, "fetch_id", "n_blocks"
-        )
+        readings = lookup(filled, self.links, ["movie_id"]).select(*order, "fetch_id", "n_blocks")
         numbered = total_before(readings, order, F.col("n_blocks"), "first_id")
-        first_ids = materialize(numbered.select("fetch_id", "first_id"))
-        blocks = unpack_blocks(self.fetches, self.layout.blocks("html"), self.layout)
-        cleaned = measure(clean_blocks(blocks.drop("html", "fetched_at", "page_offset")))
-        return lookup(first_ids, cleaned, ["fetch_id"]).selectExpr(
+        first_ids = measure(numbered.select("fetch_id", "first_id"))
+        fetches = self.fetches.select("fetch_id", "movie_id", "url", "html")
+        used = lookup(fetches, first_ids, ["fetch_id"], "semi")
+        blocks = unpack_blocks(used, self.layout.blocks("html"), self.layout)
+        cleaned = measure(clean_blocks(blocks.drop("html")))
+        return lookup(first_ids.rows, cleaned, ["fetch_id"]).selectExpr(
             "first_id + pos AS review_id", "movie_id", "url", "rating", "label", "title", "body"
         )
 
@@ -94,7 +95,7 @@ class Crawl:
             "ELSE 'orphaned' END AS kind",
             "n_blocks",
         )
-        links = self.links.selectExpr("movie_id", "'link' AS kind", "0 AS n_blocks")
+        links = self.links.rows.selectExpr("movie_id", "'link' AS kind", "0 AS n_blocks")
         fetches = self.fetches.selectExpr("movie_id", "'fetch' AS kind", "0 AS n_blocks")
         return (
             pages.union(links)

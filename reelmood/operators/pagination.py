@@ -4,31 +4,35 @@ The order of visits is sequential, and a pager that links only to its neighbours
 deep as the movie has pages. So movies are sized first. Those within a fixed bound are each walked
 inside a task, all in parallel.
 
-A larger movie is walked in passes. Joins advance it by one level, however wide that is. Where the
-level is narrow, a task first runs ahead through a bounded stretch of the pages around it, so a
-long chain takes one pass per stretch and not one per page.
+A larger movie is walked in passes. Joins advance it by one level, however wide that is. First,
+though, a task runs ahead through the pages around the level, as many as the bound allows, so long
+chains take one pass per stretch and not one per page. A pass reads only the *zones* of offsets that
+its level touches, of the pages and of the earlier visits alike.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import reduce
-from itertools import chain
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmood.functions.markup import FIRST_PAGE
 from reelmood.operators.pages import PAGE
-from reelmood.plans.lineage import materialize
-from reelmood.plans.lookup import Measured, lookup, measure
+from reelmood.plans.lineage import materialize, materialize_with, write_out
+from reelmood.plans.lookup import Measured, lookup, measure, size_sql
 from reelmood.plans.numbering import number_rows, total_before
 
-# The most pages and links of one movie that a task may hold.
-LARGEST_WALK_IN_A_TASK = 2_000_000
+# The most pages and links of one movie that a task may hold: some 50 MB.
+LARGEST_WALK_IN_A_TASK = 500_000
 
 _PAGE_SIZE = "size(links) + 1"
-_STRETCHES_IN_A_TASK = 8
+# Offsets have 32 bits, so there are at most 4,096 zones.
+_ZONE = "shiftright(page_offset, 20)"
+_STRETCHES_IN_A_TASK = 16_384
 _MOST_UNMERGED_PASSES = 16
 
 
@@ -49,8 +53,7 @@ def walk_pages(
     movies = materialize(movies)
     bounded = (lookup(rows, large, ["movie_id"], "anti") for rows in (movies, pages))
     unbounded = (lookup(rows, large, ["movie_id"], "semi") for rows in (movies, pages))
-    stretch_size = max(1, largest_in_a_task // _STRETCHES_IN_A_TASK)
-    return _walk_in_tasks(*bounded).unionByName(_walk_in_passes(*unbounded, stretch_size))
+    return _walk_in_tasks(*bounded).unionByName(_walk_in_passes(*unbounded, largest_in_a_task))
 
 
 def _walk_in_tasks(movies: DataFrame, pages: DataFrame) -> DataFrame:
@@ -61,56 +64,98 @@ def _walk_in_tasks(movies: DataFrame, pages: DataFrame) -> DataFrame:
     return _visit(walks)
 
 
-def _walk_in_passes(movies: DataFrame, pages: DataFrame, stretch_size: int) -> DataFrame:
+@dataclass(frozen=True)
+class _Located:
+    """Stored rows that each name a page, and the zones that those pages lie in."""
+
+    table: Measured
+    zones: frozenset[int]
+
+    @classmethod
+    def store(cls, rows: DataFrame) -> _Located:
+        zones = f"concat_ws(' ', collect_set(string({_ZONE})))"
+        totals = {"zones": zones, "n_rows": "count(*)", "n_bytes": size_sql(rows)}
+        stored, size = materialize_with(rows, **totals)
+        found = frozenset(map(int, size.pop("zones").split()))
+        return cls(Measured(stored, **size), found)
+
+    def zones_of(self, pages: DataFrame) -> DataFrame:
+        return pages.where(F.col("zone").isin(*self.zones)).drop("zone")
+
+    def among(self, rows: DataFrame) -> DataFrame:
+        return lookup(rows, self.table, PAGE, "semi")
+
+    def visits(self, passes: list[_Located]) -> DataFrame:
+        """What the passes have recorded of these pages."""
+        near = (earlier.table.rows for earlier in passes if earlier.zones & self.zones)
+        return self.among(reduce(DataFrame.union, near, passes[0].table.rows.limit(0)))
+
+
+def _walk_in_passes(movies: DataFrame, pages: DataFrame, largest_in_a_task: int) -> DataFrame:
     """Levels have the columns of a page, ``depth``, and ``rank`` for the order in the level."""
+    stretch_size = max(1, largest_in_a_task // _STRETCHES_IN_A_TASK)
     sized = total_before(pages, ["page_offset"], F.expr(_PAGE_SIZE), "before", ["movie_id"])
-    pages = materialize(sized.selectExpr(*PAGE, "links", f"before div {stretch_size} AS stretch"))
-    level = measure(
+    places = (f"before div {stretch_size} AS stretch", f"{_ZONE} AS zone")
+    pages = write_out(sized.selectExpr(*PAGE, "links", *places), partition_by="zone")
+    level = _Located.store(
         movies.selectExpr("movie_id", f"{FIRST_PAGE} AS page_offset", "0 AS depth", "0L AS rank")
     )
-    passes = [level.rows.limit(0)]
-    while level.n_rows:
-        ahead = _run_ahead(level, pages, reduce(DataFrame.union, passes, level.rows))
-        newest = measure(level.rows.union(ahead))
-        passes.append(newest.rows)
-        if len(passes) > _MOST_UNMERGED_PASSES:
-            passes = [materialize(reduce(DataFrame.union, passes).repartition(*PAGE))]
-        level = _next_level(newest, pages, reduce(DataFrame.union, passes))
-    visited = reduce(DataFrame.union, passes)
+    passes, n_merged = [_Located(level.table.derive(level.table.rows.limit(0)), frozenset())], 0
+    while level.table.n_rows:
+        loaded = _pages_around(level, pages, largest_in_a_task // stretch_size)
+        newest = _run_ahead(level, loaded.rows, pages, passes) if loaded.n_rows else level
+        passes.append(newest)
+        if len(passes) - n_merged > _MOST_UNMERGED_PASSES:
+            recent = reduce(DataFrame.union, (each.table.rows for each in passes[n_merged:]))
+            passes[n_merged:] = [_Located.store(recent.repartition(*PAGE))]
+            n_merged += 1
+        level = _next_level(newest, pages, passes)
+    visited = reduce(DataFrame.union, (each.table.rows for each in passes))
     numbered = total_before(visited, ["depth", "rank"], F.lit(1), "visit_no", ["movie_id"])
     return numbered.join(pages, list(PAGE), "left").selectExpr(
-        *PAGE, "int(visit_no) AS visit_no", "depth", "links IS NOT NULL AS is_stored"
+        *PAGE, "int(visit_no) AS visit_no", "depth", "stretch IS NOT NULL AS is_stored"
     )
 
 
-def _next_level(newest: Measured, pages: DataFrame, visited: DataFrame) -> Measured:
+def _next_level(newest: _Located, pages: DataFrame, passes: list[_Located]) -> _Located:
     """The unvisited pages that the newest link to, ranked by the first link that reaches them."""
-    reached = (
-        lookup(pages, newest, PAGE)
+    reached = _Located.store(
+        lookup(newest.zones_of(pages), newest.table, PAGE)
         .selectExpr("movie_id", "depth", "rank", "posexplode(links) AS (pos, page_offset)")
         .groupBy(*PAGE)
         .agg(F.expr("min(depth) + 1 AS depth"), F.expr("min((rank, pos)) AS first_link"))
     )
-    ranked = number_rows(reached.join(visited, list(PAGE), "anti"), ["first_link"], "rank")
-    return ranked.derive(ranked.rows.drop("first_link"))
-
-
-def _run_ahead(level: Measured, pages: DataFrame, visited: DataFrame) -> DataFrame:
-    """The further levels that follow from just the stretches of a level, where those are few."""
-    stretches = (
-        lookup(pages, level, PAGE, "semi")
-        .select("movie_id", "stretch")
-        .distinct()
-        .withColumn("n", F.count("*").over(Window.partitionBy("movie_id")))
-        .where(F.col("n") <= _STRETCHES_IN_A_TASK)
+    unvisited = reached.table.rows.join(reached.visits(passes), list(PAGE), "anti")
+    ranked = number_rows(unvisited, ["first_link"], "rank")
+    return _Located(ranked.derive(ranked.rows.drop("first_link")), reached.zones)
+
+
+def _pages_around(level: _Located, pages: DataFrame, n_stretches: int) -> Measured:
+    """Up to ``n_stretches`` of each movie's pages, shared evenly among those of the level.
+
+    Pagers mostly lead onwards, so seven eighths of a share lie ahead of its page.
+    """
+    nearby, stretch = level.zones_of(pages), ["movie_id", "stretch"]
+    occupied = level.among(nearby).select(stretch).distinct()
+    shares = occupied.groupBy("movie_id").agg(F.expr(f"{n_stretches} div count(*) AS share"))
+    wanted = (
+        occupied.join(shares.where("share > 0"), "movie_id")
+        .selectExpr("movie_id", "stretch - share div 8 AS first", "share")
+        .selectExpr("movie_id", "explode(sequence(first, first + share - 1)) AS stretch")
     )
-    loaded = lookup(pages, measure(stretches), ["movie_id", "stretch"], "semi").drop("stretch")
+    return measure(lookup(nearby, measure(wanted), stretch, "semi").drop("stretch"))
+
+
+def _run_ahead(
+    level: _Located, loaded: DataFrame, pages: DataFrame, passes: list[_Located]
+) -> _Located:
+    """The level, and the further levels that follow from just the ``loaded`` pages."""
+    ends = "explode(array_append(links, page_offset)) AS page_offset"
+    around = _Located.store(loaded.selectExpr("movie_id", ends).distinct())
     surroundings = (
-        loaded.selectExpr("movie_id", "explode(array_append(links, page_offset)) AS page_offset")
-        .distinct()
-        .join(loaded, list(PAGE), "left")
-        .join(pages.drop("links"), list(PAGE), "left")
-        .join(visited, list(PAGE), "left")
+        around.table.rows.join(loaded, list(PAGE), "left")
+        .join(around.among(around.zones_of(pages).drop("links")), list(PAGE), "left")
+        .join(around.visits([*passes, level]), list(PAGE), "left")
     )
     walks = surroundings.groupBy("movie_id").agg(
         F.expr("collect_list((page_offset, links)) FILTER (WHERE stretch IS NOT NULL) AS stored"),
@@ -119,7 +164,8 @@ def _run_ahead(level: Measured, pages: DataFrame, visited: DataFrame) -> DataFra
     )
     start = "filter(old, page -> page.depth = depth).page_offset AS start"
     visits = _visit(walks.selectExpr("*", start, "old.page_offset AS queued"))
-    return lookup(visits, level, PAGE, "anti").selectExpr(*PAGE, "depth", "bigint(visit_no)")
+    ahead = lookup(visits, level.table, PAGE, "anti").selectExpr(*PAGE, "depth", "bigint(visit_no)")
+    return _Located.store(level.table.rows.union(ahead))
 
 
 def _visit(walks: DataFrame) -> DataFrame:
@@ -130,23 +176,46 @@ def _visit(walks: DataFrame) -> DataFrame:
     """
 
     # Nested, so that they are shipped by value and executors do not need this package.
-    def walk(stored: list[dict] | None, level: list[int], queued: list[int]) -> list[tuple]:
-        links = {page["page_offset"]: page["links"] for page in stored or ()}
-        visits, seen, hops = [], set(queued), 0
-        while level:
-            visits += [(offset, hops, offset in links) for offset in level]
-            outgoing = [links.get(offset, ()) for offset in level]
-            if None in outgoing:
-                break
-            level = [target for target in dict.fromkeys(chain(*outgoing)) if target not in seen]
-            seen.update(level)
-            hops += 1
-        return visits
+    def keys_of(lists: pa.Array, offsets: pa.Array) -> np.ndarray:
+        """One number for each pair of row and page offset."""
+        rows = np.repeat(np.arange(len(lists)), lists.value_lengths().fill_null(0))
+        return rows << 32 | offsets.to_numpy().view(np.uint32)
+
+    def walk(queue: list[int], firsts, ends, targets, hops) -> list[int]:
+        for done, page in enumerate(queue):
+            if firsts[page] < 0:
+                return queue[:done] + [last for last in queue[done:] if hops[last] == hops[page]]
+            for target in targets[firsts[page] : ends[page]]:
+                if hops[target] < 0:
+                    hops[target] = hops[page] + 1
+                    queue.append(target)
+        return queue
 
     def walk_each(stored: pa.Array, start: pa.Array, queued: pa.Array) -> pa.Array:
-        visit = pa.struct({"page_offset": pa.int32(), "hops": pa.int32(), "is_stored": pa.bool_()})
-        movies = ((value.as_py() for value in row) for row in zip(stored, start, queued))
-        return pa.array([walk(*movie) for movie in movies], pa.list_(visit))
+        # All pages of all rows are numbered densely, and their links become slices of one array.
+        offsets, links = stored.flatten().flatten()
+        n_links, page_keys = links.value_lengths().fill_null(0).to_numpy(), keys_of(stored, offsets)
+        link_rows = np.repeat(page_keys >> 32, n_links)
+        link_keys = link_rows << 32 | links.flatten().to_numpy().view(np.uint32)
+        keys = [page_keys, link_keys, *(keys_of(some, some.flatten()) for some in (start, queued))]
+        known, numbers = np.unique(np.concatenate(keys), return_inverse=True)
+        pages, targets, starts, seen = np.split(numbers, np.cumsum([*map(len, keys[:-1])]))
+
+        firsts, ends, is_stored = np.zeros((3, len(known)), np.int64)
+        ends[pages], is_stored[pages] = np.cumsum(n_links), True
+        firsts[pages] = np.where(links.is_null(), -1, ends[pages] - n_links)
+        hops = np.full(len(known), -1, np.int32)
+        hops[seen] = 0
+        graph = [memoryview(array) for array in (firsts, ends, targets, hops)]
+        levels = np.split(starts, np.cumsum(start.value_lengths())[:-1])
+        orders = [np.array(walk(level.tolist(), *graph), np.int64) for level in levels]
+
+        order = np.concatenate(orders)
+        visits = pa.StructArray.from_arrays(
+            [known[order].astype(np.int32), hops[order], is_stored[order] > 0],
+            ["page_offset", "hops", "is_stored"],
+        )
+        return pa.ListArray.from_arrays(np.cumsum([0, *map(len, orders)], dtype=np.int32), visits)
 
     returns = "array<struct<page_offset:int,hops:int,is_stored:boolean>>"
     visits = F.arrow_udf(walk_each, returns)("stored", "start", "queued")

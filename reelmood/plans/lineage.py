@@ -54,10 +54,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def write_out(rows: DataFrame) -> DataFrame:
-    """Continue from a table in the shared folder. Unlike a checkpoint, its size is then known."""
+def write_out(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """Continue from a table in the shared folder.
+
+    Unlike a checkpoint it has a known size, and a scan can skip its columns and partitions.
+    """
     path = scratch_folder(rows.sparkSession, "rows")
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

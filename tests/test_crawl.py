@@ -120,6 +120,15 @@ def test_a_long_chain_beyond_one_task_takes_few_passes(spark, monkeypatch):
     assert 1 < passes.call_count <= 10
 
 
+def test_many_long_chains_side_by_side_take_few_passes(spark, monkeypatch):
+    passes = Mock(wraps=pagination.number_rows)
+    monkeypatch.setattr(pagination, "number_rows", passes)
+    heads = [(2 * chain - 3) * 2**20 - 300 for chain in range(16)]
+    chains = {head + n: [head + n + 1] for head in heads for n in range(500)}
+    assert_walks(spark, {"m": {0: heads[::-1], **chains}}, largest_in_a_task=8000)
+    assert 1 < passes.call_count <= 8
+
+
 def test_the_corpus_needs_no_broadcast_and_no_movie_in_one_task(spark, awkward_dir, no_broadcasts):
     crawl = Crawl.retrace(*stored_pages(spark, awkward_dir), largest_in_a_task=0)
     assert_same_rows(crawl.corpus(), run_sql(crawl_sql.BUILD_REVIEW_CORPUS, awkward_dir))
