@@ -12,17 +12,20 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmood.jobs import corpus, reception, training
-from reelmood.jobs.deliveries import files_taken
+from reelmood.jobs.backfill import backfill_predictions
 from reelmood.model.rules import TokenRules
+from reelmood.model.weighting import IDF_KINDS, TF_KINDS, Weighting
 from reelmood.queries import all_queries
 from reelmood.queries.inputs import stored_pages
 from reelmood.session import build_session
-from reelmood.sources.corpus_files import read_lines, read_numbered_lines, write_reviews
+from reelmood.sources.corpus_files import Corpus, write_reviews
 from reelmood.sources.folders import Folder
 from reelmood.sources.model_store import load_model
 from reelmood.sources.tables import read_table, stream_table
 from reelmood.sources.versioned import TableUnavailable, VersionedTable
 from reelmood.streaming import reception as live
+from reelmood.streaming.board import WeekendBoard
+from reelmood.streaming.edits import EditedMentions
 from reelmood.streaming.pages import PageUpsert
 from reelmood.streaming.refresh import RefreshedSentiment
 from reelmood.streaming.runner import StreamJob
@@ -39,6 +42,7 @@ _RECEPTION_STREAMS = {
 _ARGUMENTS = {
     "name": {"choices": sorted(all_queries()), "metavar": "name", "help": "one of: %(choices)s"},
     "report": {"choices": list(_RECEPTION_STREAMS), "help": "what to keep current"},
+    "texts": {"nargs": "+", "metavar": "text", "help": "a text to classify"},
     "--data": {"required": True, "help": "folder of the input tables"},
     "--corpus": {"required": True, "help": "folder of corpus files"},
     "--model": {"required": True, "help": "folder of the stored model"},
@@ -52,15 +56,17 @@ _ARGUMENTS = {
     "--deliveries": {"type": int, "default": 1, "help": "commit the new files in this many steps"},
     "--text": {"nargs": "+", "choices": ["title", "body"], "default": ["title"]},
     "--smoothing": {"type": float, "default": 1.0},
+    "--tf": {"choices": TF_KINDS, "default": "raw", "help": "how a term's repeats count"},
+    "--idf": {"choices": IDF_KINDS, "default": "none", "help": "which terms to weight by rarity"},
     "--drop-empty": {"action": "store_true", "help": "ignore empty tokens"},
     "--negation": {"action": "store_true", "help": "read 'not good' as one term"},
     "--stemming": {"action": "store_true", "help": "read 'likes' and 'liked' as 'like'"},
     "--hash-slots": {"type": int, "help": "bound the model by hashing terms to this many slots"},
     "--interval": {"help": "keep running, with a batch every '1 minute', say; else just catch up"},
     "--files-per-batch": {"type": int, "help": "the most input files in one batch"},
-    "--forget-after": {"help": "how long to remember posts, such as '14 days'; default: for good"},
+    "--keep-versions": {"type": int, "help": "delete this run's files of older versions"},
 }
-_STREAM = ("--data", "--output", "--interval", "--files-per-batch")
+_STREAM = ("--data", "--output", "--interval", "--files-per-batch", "--keep-versions")
 
 Command = Callable[[SparkSession, Namespace], None]
 _COMMANDS: dict[Command, Sequence[str]] = {}
@@ -98,28 +104,37 @@ def load_corpus(spark: SparkSession, args: Namespace) -> None:
     corpus.load_corpus(spark, args.corpus, args.output)
 
 
-@_command("--corpus", "--output", "--deliveries")
+@_command("--corpus", "--output", "--deliveries", "--keep-versions")
 def merge_runs(spark: SparkSession, args: Namespace) -> None:
     """Upsert new corpus files into the table of each page's newest reviews."""
-    lines = read_numbered_lines(spark, args.corpus, skip=files_taken(spark, args.output))
-    corpus.merge_runs(lines, args.output, args.deliveries)
+    files = Corpus.in_folder(spark, args.corpus, numbered=True)
+    corpus.merge_runs(files, args.output, args.deliveries, args.keep_versions)
 
 
 @_command(
-    *("--data", "--model", "--text", "--smoothing"),
+    *("--data", "--model", "--text", "--smoothing", "--tf", "--idf"),
     *("--drop-empty", "--negation", "--stemming", "--hash-slots"),
 )
 def train(spark: SparkSession, args: Namespace) -> None:
     """Train on the review table and store the model."""
     rules = TokenRules(args.drop_empty, args.negation, args.stemming, args.hash_slots)
-    reviews = read_table(spark, args.data, "reviews")
-    training.train_model(reviews, args.model, args.text, rules, args.smoothing)
+    reviews, weighting = read_table(spark, args.data, "reviews"), Weighting(args.tf, args.idf)
+    training.train_model(reviews, args.model, args.text, rules, args.smoothing, weighting)
 
 
 @_command("--corpus", "--model", "--deliveries")
 def update_model(spark: SparkSession, args: Namespace) -> None:
     """Add new corpus files to a stored model."""
-    training.update_model(read_lines(spark, args.corpus), args.model, args.deliveries)
+    training.update_model(Corpus.in_folder(spark, args.corpus), args.model, args.deliveries)
+
+
+@_command("texts", "--model")
+def ask(spark: SparkSession, args: Namespace) -> None:
+    """Print the class of each given text, and its terms that the stored model does not know."""
+    for answer in training.answer_texts(spark, args.texts, args.model).orderBy("pos").collect():
+        print(answer.report_line)
+        for term in answer.unknown_terms:
+            print(f"  unknown term: '{term}'")
 
 
 @_command("--data", "--model", "--output")
@@ -155,26 +170,49 @@ def weekend_ranking(spark: SparkSession, args: Namespace) -> None:
     reception.publish_weekend_ranking(*_feed(spark, args), model, args.output)
 
 
-@_command("report", "--model", *_STREAM, "--forget-after")
+@_command("report", "--model", *_STREAM)
 def stream_reception(spark: SparkSession, args: Namespace) -> None:
     """Follow the posts that mention tracked movies."""
     model, premieres = load_model(spark, args.model), read_table(spark, args.data, "premieres")
-    job = _RECEPTION_STREAMS[args.report](model, premieres, args.output, args.forget_after)
+    job = _RECEPTION_STREAMS[args.report](model, premieres, args.output)
     _follow(job, "posts", args)
 
 
-@_command("--model", *_STREAM, "--forget-after")
+@_command("--model", *_STREAM)
 def stream_wording(spark: SparkSession, args: Namespace) -> None:
     """Follow the share of posts' tokens that the model does not know."""
     model = load_model(spark, args.model)
-    _follow(UnknownTokenRate(model, args.output, args.forget_after), "posts", args)
+    _follow(UnknownTokenRate(model, args.output), "posts", args)
 
 
-@_command("--corpus", *_STREAM, "--forget-after")
+@_command("--corpus", *_STREAM)
 def stream_refreshed(spark: SparkSession, args: Namespace) -> None:
     """Classify posts with a model that is refreshed from the corpus files."""
-    lines = partial(read_lines, spark, args.corpus)
-    _follow(RefreshedSentiment(spark, lines, args.output, args.forget_after), "posts", args)
+    files = partial(Corpus.in_folder, spark, args.corpus)
+    _follow(RefreshedSentiment(spark, files, args.output), "posts", args)
+
+
+@_command("--data", "--model", "--table")
+def backfill(spark: SparkSession, args: Namespace) -> None:
+    """Restate the predictions that stream-refreshed has stored with another stored model."""
+    restated = backfill_predictions(args.table, read_table(spark, args.data, "posts"), args.model)
+    print(f"{restated.where('is_changed').count()} posts differ from their first class")
+
+
+@_command("--model", *_STREAM)
+def stream_edits(spark: SparkSession, args: Namespace) -> None:
+    """Follow posts and hashtag edits together, crediting posts to the movies that tracked them."""
+    model, premieres = load_model(spark, args.model), read_table(spark, args.data, "premieres")
+    edits = stream_table(spark, args.data, "hashtag_edits", args.files_per_batch)
+    _follow(EditedMentions(model, premieres, edits, args.output), "posts", args)
+
+
+@_command("--run-time", *_STREAM)
+def weekend_board(spark: SparkSession, args: Namespace) -> None:
+    """Build the corpus, train on it and keep the board of each weekend's premieres current."""
+    movies = (read_table(spark, args.data, name) for name in ("premieres", "title_catalog"))
+    inputs = (*stored_pages(spark, args.data), *movies)
+    _follow(WeekendBoard.from_pages(*inputs, args.output, args.run_time), "posts", args)
 
 
 @_command(*_STREAM)
@@ -218,4 +256,5 @@ def _feed(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFrame]:
 
 def _follow(job: StreamJob, table: str, args: Namespace) -> None:
     stream = stream_table(job.spark, args.data, table, args.files_per_batch)
+    job.keep_versions = args.keep_versions
     job.start(stream, args.interval).awaitTermination()

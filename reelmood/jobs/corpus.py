@@ -10,8 +10,8 @@ from reelmood.functions.markup import DEFAULT_LAYOUT, SiteLayout
 from reelmood.jobs.deliveries import pending_deliveries
 from reelmood.operators.corpus import newest_page_versions, page_versions, place_in_page
 from reelmood.operators.crawl import Crawl
-from reelmood.sources.corpus_files import read_lines, run_name, write_reviews
-from reelmood.sources.corpus_format import parse_examples, parse_reviews
+from reelmood.sources.corpus_files import Corpus, read_lines, run_name, write_reviews
+from reelmood.sources.corpus_format import Sorted, parse_examples, parse_reviews
 from reelmood.sources.folders import Folder
 from reelmood.sources.versioned import VersionedTable
 
@@ -52,28 +52,34 @@ def write_backlog(
 
 def load_corpus(spark: SparkSession, corpus_dir: str, output_dir: str) -> DataFrame:
     """Load corpus files into the typed table ``reviews``; invalid lines go to ``quarantine``."""
-    output = Folder(spark, output_dir)
-    reviews, invalid = parse_reviews(read_lines(spark, corpus_dir))
-    output.write_table("quarantine", invalid)
-    return output.write_table("reviews", reviews.drop("raw_line"))
+    return _store_parsed(parse_reviews(read_lines(spark, corpus_dir)), output_dir, "reviews")
 
 
 def take_examples(lines: DataFrame, output_dir: str) -> DataFrame:
-    """The training examples among corpus lines; the others go to the table ``quarantine``."""
-    examples, unusable = parse_examples(lines)
-    Folder(lines.sparkSession, output_dir).write_table("quarantine", unusable)
-    return examples.drop("raw_line")
+    """Store the training ``examples`` among corpus lines; the others go to ``quarantine``."""
+    return _store_parsed(parse_examples(lines), output_dir, "examples")
 
 
-def merge_runs(lines: DataFrame, table_dir: str, n_deliveries: int = 1) -> None:
+def merge_runs(
+    corpus: Corpus | DataFrame,
+    table_dir: str,
+    n_deliveries: int = 1,
+    keep_versions: int | None = None,
+) -> None:
     """Upsert the corpus files not merged so far into the table of each page's newest reviews."""
-    table = VersionedTable(lines.sparkSession, table_dir)
-    for delivery in pending_deliveries(lines, table_dir, n_deliveries):
-        reviews, invalid = parse_reviews(delivery.lines)
-        delivery.quarantine(invalid)
-        table.merge(page_versions(reviews), ["url"], newest_page_versions, sources=delivery.sources)
+    table = VersionedTable(Corpus.of(corpus).files.sparkSession, table_dir, keep_versions)
+    for delivery in pending_deliveries(corpus, table_dir, n_deliveries):
+        reviews = delivery.accept(parse_reviews(delivery.lines))
+        table.merge(page_versions(reviews), newest_page_versions, delivery=delivery.number)
 
 
 def read_merged_reviews(spark: SparkSession, table_dir: str) -> DataFrame:
     """The reviews that ``merge_runs`` has stored."""
-    return place_in_page(VersionedTable(spark, table_dir).read())
+    return place_in_page(VersionedTable(spark, table_dir).read(newest_page_versions))
+
+
+def _store_parsed(parsed: Sorted, output_dir: str, name: str) -> DataFrame:
+    typed = parsed.accepted.drop("raw_line")
+    output = Folder(typed.sparkSession, output_dir)
+    parsed.keeping(*typed.columns).write(output, name, "quarantine", "parquet")
+    return output.spark.read.schema(typed.schema).parquet(output.path_of(name))

@@ -1,8 +1,8 @@
 """Taking each corpus file into a stored table exactly once.
 
-The table records, in the same commit as its rows, the names of the files that it holds. A file
-that is delivered again, or a job that is restarted, therefore adds nothing twice. A file must be
-complete by the time that it appears.
+The names of each delivery's files are a small table of their own, and the commit that holds their
+rows also makes that record count. A file that is delivered again, or a job that is restarted,
+therefore adds nothing twice. A file must be complete by the time that it appears.
 """
 
 from __future__ import annotations
@@ -14,48 +14,58 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmood.plans.small import collect_at_most
+from reelmood.plans.lineage import materialize_with
+from reelmood.sources.corpus_files import Corpus
+from reelmood.sources.corpus_format import Sorted
 from reelmood.sources.folders import Folder
 from reelmood.sources.versioned import VersionedTable
 
-MOST_FILES = 1_000_000
+# A longer backlog only takes more deliveries.
+FILES_PER_DELIVERY = 1000
 
 
 @dataclass(frozen=True)
 class Delivery:
-    """The lines of some new files. Commit them with the property ``sources`` given here."""
+    """The lines of some new files. Commit them with the property ``delivery=number``."""
 
     number: int
     lines: DataFrame
-    sources: list[str]
-    table_dir: str
+    folder: Folder
 
-    def quarantine(self, rejected: DataFrame) -> None:
-        """Store this delivery's bad lines, in place of those of an attempt that was stopped."""
-        folder = Folder(rejected.sparkSession, self.table_dir)
-        folder.write_table(f"quarantine/delivery={self.number}", rejected)
+    def accept(self, parsed: Sorted) -> DataFrame:
+        """The good rows. The bad ones are stored, in place of those of an attempt that stopped."""
+        accepted, rejected = parsed.computed_once()
+        self.folder.write_table(f"quarantine/delivery={self.number}", rejected)
+        return accepted
 
 
-def files_taken(spark: SparkSession, table_dir: str) -> list[str]:
-    """The names of the corpus files that the table holds."""
-    version = VersionedTable(spark, table_dir).current()
-    return version.properties["sources"] if version else []
-
-
-def pending_deliveries(lines: DataFrame, table_dir: str, n_deliveries: int) -> Iterator[Delivery]:
-    """Split the files that the table lacks, oldest first, into at most ``n_deliveries``.
+def pending_deliveries(
+    corpus: Corpus | DataFrame, table_dir: str, n_deliveries: int
+) -> Iterator[Delivery]:
+    """Split the files that the table lacks, oldest first, into ``n_deliveries`` if they suffice.
 
     More deliveries mean less work lost to a stop. A table that does not exist yet always gets one,
     even without files, so that it can be read afterwards.
     """
-    version = VersionedTable(lines.sparkSession, table_dir).current()
-    taken = files_taken(lines.sparkSession, table_dir)
-    names = lines.select("file_name").where(~F.col("file_name").isin(taken)).distinct()
-    new = sorted(name for (name,) in collect_at_most(names, MOST_FILES, "new corpus files"))
-    if version and not new:
-        return
-    size = max(1, math.ceil(len(new) / n_deliveries))
-    first_number = version.number + 1 if version else 1
-    for number, start in enumerate(range(0, max(1, len(new)), size), first_number):
-        chosen = lines.where(F.col("file_name").isin(new[start : start + size]))
-        yield Delivery(number, chosen, taken + new[: start + size], table_dir)
+    corpus = Corpus.of(corpus)
+    spark = corpus.files.sparkSession
+    folder, version = Folder(spark, table_dir), VersionedTable(spark, table_dir).current()
+    n_taken = version.properties.get("delivery", 0) if version else 0
+    names = corpus.files.select("file_name").distinct()
+    if n_taken:
+        names = names.join(_files_taken(spark, folder, n_taken), "file_name", "anti")
+    new, totals = materialize_with(names, n_files="count(*)")
+
+    size = min(max(1, math.ceil(totals["n_files"] / n_deliveries)), FILES_PER_DELIVERY)
+    n_needed = max(math.ceil(totals["n_files"] / size), 0 if version else 1)
+    rest = new
+    for number in range(n_taken + 1, n_taken + n_needed + 1):
+        record = folder.write_table(f"files/delivery={number}", rest.sort("file_name").limit(size))
+        chosen = [name for (name,) in record.collect()]
+        yield Delivery(number, corpus.lines_of(chosen), folder)
+        rest = new.where(F.col("file_name") > max(chosen, default=""))
+
+
+def _files_taken(spark: SparkSession, folder: Folder, n_deliveries: int) -> DataFrame:
+    records = spark.read.schema("file_name string, delivery int").parquet(folder.path_of("files"))
+    return records.where(F.col("delivery") <= n_deliveries)

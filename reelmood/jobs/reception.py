@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from reelmood.model.bayes import NaiveBayesModel
+from reelmood.model.classifier import Classifier
 from reelmood.operators import reception
 from reelmood.operators.mentions import classified_mentions
 from reelmood.sources.folders import Folder
 
 
 def publish_daily_trend(
-    posts: DataFrame, premieres: DataFrame, model: NaiveBayesModel, output_dir: str
+    posts: DataFrame, premieres: DataFrame, model: Classifier, output_dir: str
 ) -> DataFrame:
     """Write the table ``daily_trend``, partitioned by day. A rerun replaces the days it covers."""
     trend = reception.daily_trend(classified_mentions(posts, premieres, model, "created_at"))
@@ -19,7 +19,7 @@ def publish_daily_trend(
 
 
 def publish_weekend_ranking(
-    posts: DataFrame, premieres: DataFrame, model: NaiveBayesModel, output_dir: str
+    posts: DataFrame, premieres: DataFrame, model: Classifier, output_dir: str
 ) -> DataFrame:
     """Write the table ``weekend_ranking`` of the movies that open in each country."""
     mentions = classified_mentions(posts, premieres, model, "created_at")

@@ -4,19 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelmood.functions.markup import DEFAULT_LAYOUT, SiteLayout
-from reelmood.jobs.corpus import build_corpus, take_examples
+from reelmood.jobs.corpus import build_corpus
 from reelmood.jobs.deliveries import pending_deliveries
-from reelmood.model.bayes import NaiveBayesModel, fit
+from reelmood.model.bayes import fit, fit_weighted, refit
+from reelmood.model.classifier import Classifier
 from reelmood.model.inspection import class_scores, prediction_report
 from reelmood.model.rules import PLAIN, TokenRules
-from reelmood.model.tally import class_labels, tally
-from reelmood.operators.vectors import unknown_terms
+from reelmood.model.weighting import RAW_COUNTS, Weighting
 from reelmood.plans.lineage import materialize
-from reelmood.sources.corpus_files import read_lines, run_name
+from reelmood.plans.small import literal_rows
+from reelmood.sources.corpus_files import Corpus, read_lines, run_name
 from reelmood.sources.corpus_format import parse_examples
 from reelmood.sources.folders import Folder
 from reelmood.sources.model_store import has_model, load_model, save_model
@@ -28,32 +31,68 @@ def train_model(
     texts: Sequence[str] = ("title",),
     rules: TokenRules = PLAIN,
     smoothing: float = 1.0,
-) -> NaiveBayesModel:
+    weighting: Weighting = RAW_COUNTS,
+) -> Classifier:
     """Train on labelled rows, store the model for other jobs and return the stored copy."""
-    save_model(fit(examples, *texts, rules=rules, smoothing=smoothing), model_dir)
+    settings = {"rules": rules, "smoothing": smoothing}
+    if weighting == RAW_COUNTS:
+        model = fit(examples, *texts, **settings)
+    else:
+        (model,) = fit_weighted(examples, *texts, weightings=[weighting], **settings)
+    save_model(model, model_dir)
     return load_model(examples.sparkSession, model_dir)
 
 
-def update_model(lines: DataFrame, model_dir: str, n_deliveries: int = 1) -> NaiveBayesModel:
+def train_weighted_models(
+    reviews: DataFrame, models_dir: str, weightings: Sequence[Weighting]
+) -> list[str]:
+    """Store a title model for each weighting, from one pass over the text; return their folders."""
+    folders = [f"{models_dir}/{each.tf_kind}-{each.idf_kind}" for each in weightings]
+    for model, folder in zip(fit_weighted(reviews, "title", weightings=weightings), folders):
+        save_model(model, folder)
+    return folders
+
+
+def update_model(corpus: Corpus | DataFrame, model_dir: str, n_deliveries: int = 1) -> Classifier:
     """Add the examples of the corpus files that the stored model has not learnt yet.
 
     Their counts are added to the stored ones, so earlier files are not needed again. The model is
     stored after each delivery, and the result equals training on all files at once.
     """
-    spark = lines.sparkSession
-    for delivery in pending_deliveries(lines, model_dir, n_deliveries):
-        examples, unusable = parse_examples(delivery.lines)
-        delivery.quarantine(unusable)
-        examples = _titles_only(examples)
+    spark = Corpus.of(corpus).files.sparkSession
+    for delivery in pending_deliveries(corpus, model_dir, n_deliveries):
+        examples = delivery.accept(parse_examples(delivery.lines).keeping("label", "text"))
         if has_model(spark, model_dir):
-            stored = load_model(spark, model_dir)
-            model = stored.plus(tally(examples, "text", rules=stored.rules), class_labels(examples))
+            model = refit(load_model(spark, model_dir), examples, "text")
         else:
             model = fit(examples, "text")
-        save_model(model, model_dir, delivery.sources)
+        save_model(model, model_dir, delivery=delivery.number)
     return load_model(spark, model_dir)
 
 
+def answer_texts(spark: SparkSession, texts: Sequence[str], model_dir: str) -> DataFrame:
+    """The stored model's ``prediction_report`` on texts given directly, each with its ``pos``."""
+    given = [{"pos": pos, "text": text} for pos, text in enumerate(texts)]
+    docs = literal_rows(spark, given, "pos int, text string")
+    return prediction_report(load_model(spark, model_dir), docs, "text")
+
+
+def classify_with_models(
+    phrases: DataFrame, model_dirs: Sequence[str], output_dir: str
+) -> DataFrame:
+    """Write the table ``predictions``: each phrase's class by each stored model."""
+    spark, phrases = phrases.sparkSession, phrases.select("phrase_id", "text")
+
+    def predictions_of(model: Classifier) -> DataFrame:
+        kinds = (F.lit(kind).alias(name) for name, kind in vars(model.weighting).items())
+        # Computed now, so that only one model is broadcast at a time.
+        predictions = model.classify(phrases, "text")
+        return materialize(predictions.select(*kinds, "phrase_id", "prediction", "score"))
+
+    parts = [predictions_of(load_model(spark, model_dir)) for model_dir in model_dirs]
+    return Folder(spark, output_dir).write_table("predictions", reduce(DataFrame.union, parts))
+
+
 def score_phrases(phrases: DataFrame, model_dir: str, output_dir: str) -> DataFrame:
     """Write the table ``scores``: each phrase's score and probability in every class."""
     spark = phrases.sparkSession
@@ -70,17 +109,13 @@ def classify_from_files(corpus_dir: str, phrases: DataFrame, output_dir: str) ->
     spark, phrases = phrases.sparkSession, phrases.select("phrase_id", "text")
     output = Folder(spark, output_dir)
     model = _fit_on_files(spark, corpus_dir, output_dir)
-    unknown = output.write_table(
-        "unknown_terms", unknown_terms(phrases, "text", model.vocabulary())
-    )
-    results = (
-        prediction_report(model, phrases, "text")
-        .join(unknown.groupBy("phrase_id").count(), "phrase_id", "left")
-        .selectExpr("phrase_id", "prediction", "report_line", "coalesce(count, 0) AS n_unknown")
-    )
-    predictions = output.write_table("predictions", results)
-    output.write_lines("report", predictions.select("report_line"))
-    return predictions
+    report = prediction_report(model, phrases, "text")
+    results = output.write_table("predictions", report.drop("text"))
+    unknown = results.selectExpr("phrase_id", "explode(unknown_terms) AS term")
+    output.write_table("unknown_terms", unknown)
+    output.write_lines("report", results.select("report_line"))
+    n_unknown = "bigint(size(unknown_terms)) AS n_unknown"
+    return results.selectExpr("phrase_id", "prediction", "report_line", n_unknown)
 
 
 def pages_to_predictions(
@@ -103,15 +138,13 @@ def pages_to_predictions(
         build_corpus(listing_pages, review_pages, output.path_of("corpus"), run_time, layout)
     model = _fit_on_files(spark, output.path_of(corpus), output_dir)
     predictions = model.classify(phrases.select("phrase_id", "text"), "text").selectExpr(
-        "phrase_id", "prediction", "score", f"{round(model.summary.n_docs)}L AS n_examples"
+        "phrase_id", "prediction", "score", f"{round(model.n_docs)}L AS n_examples"
     )
     return output.write_table("predictions", predictions)
 
 
-def _fit_on_files(spark: SparkSession, corpus_path: str, output_dir: str) -> NaiveBayesModel:
-    return fit(_titles_only(take_examples(read_lines(spark, corpus_path), output_dir)), "text")
-
-
-def _titles_only(examples: DataFrame) -> DataFrame:
-    """Training reads the labels and then the texts; this spares it parsing whole lines twice."""
-    return materialize(examples.select("label", "text"))
+def _fit_on_files(spark: SparkSession, corpus_path: str, output_dir: str) -> Classifier:
+    parsed = parse_examples(read_lines(spark, corpus_path)).keeping("label", "text")
+    examples, unusable = parsed.computed_once()
+    Folder(spark, output_dir).write_table("quarantine", unusable)
+    return fit(examples, "text")

@@ -9,19 +9,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmood.model.bayes import NaiveBayesModel
+from reelmood.model.bayes import NaiveBayesModel, side_by_side
+from reelmood.model.classifier import Classifier
+from reelmood.model.counts import Recipe
 from reelmood.plans.lineage import cached
 from reelmood.plans.small import sql_double, sql_doubles
 
 
 def adapt(
-    model: NaiveBayesModel, docs: DataFrame, id_column: str, text: str, iterations: int = 3
+    model: Classifier, docs: DataFrame, id_column: str, text: str, iterations: int = 3
 ) -> NaiveBayesModel:
     """Let the model learn the wording of ``docs`` from its own guesses about them.
 
     Each iteration trains anew on the original examples plus every document, entered in each class
     with its probability under the previous model. The vocabulary is that of both throughout.
     """
+    model = side_by_side(model)
     if not model.labels:
         return model
     # Partitioned by id once, the documents are scored and rejoined without another shuffle.
@@ -47,4 +50,5 @@ def _retrain(base: NaiveBayesModel, docs: DataFrame) -> NaiveBayesModel:
         .agg(F.expr(f"{sums} AS sums"))
         .selectExpr("term", f"inline(arrays_zip({labels}, sums)) AS (label, n)")
     )
-    return base.plus(base.rules.to_terms(expected))
+    counts = base.tally().unionByName(base.rules.to_terms(expected))
+    return base.from_tally(counts, base.labels, base.rules, Recipe(smoothing=base.smoothing))

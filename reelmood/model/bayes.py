@@ -3,24 +3,32 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelmood.model.classifier import Classifier
 from reelmood.model.counts import Member, Recipe, Summary, gather
 from reelmood.model.decision import decide
 from reelmood.model.evidence import TermValues, term_table
-from reelmood.model.rules import PLAIN, TokenRules
+from reelmood.model.rules import PLAIN, TokenRules, on_first_row
+from reelmood.model.sparse import SparseBayesModel
 from reelmood.model.tally import class_labels, tally, weighted_tally
-from reelmood.operators.terms import idf_sql
+from reelmood.model.weighting import RAW_COUNTS, Weighting
+from reelmood.operators.terms import bag_of, tf_kinds
 from reelmood.plans.lookup import Measured
 from reelmood.plans.small import literal_rows, sql_double, sql_doubles
 
+# Up to this many classes score fastest as columns. More stay rows; the results are the same.
+CLASSES_AS_COLUMNS = 32
+
+_WEIGHT = "_weight"
+
 
 @dataclass(frozen=True)
-class NaiveBayesModel:
-    """A trained classifier.
+class NaiveBayesModel(Classifier):
+    """A trained classifier that holds its classes side by side.
 
     ``terms`` has a row per ``term``, with the array ``counts`` in the order of ``labels``, and a
     ``factor`` on the term's evidence that is 1 unless the model was trained with IDF.
@@ -29,6 +37,7 @@ class NaiveBayesModel:
     terms: DataFrame
     summary: Summary
     rules: TokenRules = PLAIN
+    weighting: Weighting = RAW_COUNTS
 
     @classmethod
     def from_tally(
@@ -57,40 +66,38 @@ class NaiveBayesModel:
         """The class labels, ascending."""
         return self.summary.labels
 
-    def plus(self, counts: DataFrame, labels: Sequence[float] = ()) -> NaiveBayesModel:
-        """The model of this one's raw counts and a further tally, which may bring new labels."""
-        if self.summary.has_factors:
-            raise ValueError("New documents change every IDF, so this model must be trained anew")
+    @property
+    def n_docs(self) -> float:
+        return self.summary.n_docs
+
+    @property
+    def smoothing(self) -> float:
+        return self.summary.smoothing
+
+    def tally(self) -> DataFrame:
+        if self.summary.has_factors or self.weighting != RAW_COUNTS:
+            raise ValueError("A model with TF or IDF weights keeps no raw counts; train it anew")
         pairs = f"arrays_zip({sql_doubles(map(sql_double, self.labels))}, counts)"
-        own = self.terms.selectExpr(f"inline({pairs}) AS (label, n)", "term")
+        own = self.terms.selectExpr(f"inline({pairs}) AS (label, n)", "term").where("n > 0")
         sizes = [{"label": size.label, "n": size.n_docs} for size in self.summary.classes]
         documents = literal_rows(self.terms.sparkSession, sizes, "label double, n double")
-        return self.from_tally(
-            own.unionByName(documents, allowMissingColumns=True).unionByName(counts),
-            sorted({*self.labels, *labels}),
-            self.rules,
-            Recipe(smoothing=self.summary.smoothing),
-        )
-
-    def classify(self, docs: DataFrame, *texts: str) -> DataFrame:
-        """``predict`` for text columns. The other columns of ``docs`` must identify each row.
+        return own.unionByName(documents, allowMissingColumns=True)
 
-        An untrained model predicts nothing, and gives no rows.
-        """
-        predictions = self.predict(self.rules.features(docs, *texts))
-        return predictions if self.labels else predictions.where("false")
-
-    def annotate(self, docs: DataFrame, *texts: str) -> DataFrame:
-        """Replace text columns by ``prediction``, which is null if the model is untrained."""
+    def features(self, docs: DataFrame, *texts: str, carry_text: bool = False) -> DataFrame:
+        if not self._weighs_terms:
+            return super().features(docs, *texts, carry_text=carry_text)
         others = [column for column in docs.columns if column not in texts]
-        return self.predict(self.rules.features(docs, *texts)).select(*others, "prediction")
+        counted = (
+            bag_of(docs, self.rules.terms(*texts))
+            .selectExpr("*", "posexplode_outer(bag) AS (_pos, _counted)")
+            .select("*", "_counted.*")
+        )
+        weight = tf_kinds()[self.weighting.tf_kind].alias(_WEIGHT)
+        carried = [on_first_row(texts[0], "_pos")] if carry_text else []
+        return counted.select(*others, "term", weight, *carried)
 
     def predict(self, features: DataFrame) -> DataFrame:
-        """Score documents that are given as one row per ``term``.
-
-        Adds ``prediction`` with its ``score`` and ``probability``, and the arrays ``scores`` and
-        ``probabilities`` in the order of ``labels``.
-        """
+        """Also adds the arrays ``scores`` and ``probabilities`` in the order of ``labels``."""
         values = self.log_likelihoods()
         scores = F.expr(sql_doubles(self.summary.scores(values.columns)))
         scored = values.sum_by_document(features).withColumn("scores", scores)
@@ -114,32 +121,78 @@ class NaiveBayesModel:
             f"{' + '.join(['0D', *counts])} AS occurrences",
             *(f"{sql} AS {name}" for name, sql in values.items()),
         )
-        return TermValues(self._sized(rows, len(values)), list(values), self.summary.n_tokens)
+        weights = dict.fromkeys(values, _WEIGHT) if self._weighs_terms else {}
+        table = self._sized(rows, len(values))
+        return TermValues(table, list(values), self.summary.n_tokens, weights)
 
     def vocabulary(self) -> Measured:
-        """The column ``term`` of all terms that the model knows."""
         return self._sized(self.terms.select("term"), n_values=0)
 
     def counts_by_term(self) -> Measured:
         """Each known ``term`` with its ``counts``."""
         return self._sized(self.terms.select("term", "counts"), n_values=len(self.labels) + 2)
 
+    @property
+    def _weighs_terms(self) -> bool:
+        return bool(self.labels) and self.weighting.tf_kind != RAW_COUNTS.tf_kind
+
     def _sized(self, rows: DataFrame, n_values: int) -> Measured:
         return term_table(rows, self.summary.vocab_size, self.summary.vocab_bytes, n_values)
 
 
 def fit(
     examples: DataFrame, *texts: str, rules: TokenRules = PLAIN, smoothing: float = 1.0
-) -> NaiveBayesModel:
+) -> Classifier:
     """Train on the raw term counts of text columns. Every value of ``label`` is a class."""
-    recipe = Recipe(smoothing=smoothing)
-    counts = tally(examples, *texts, rules=rules)
-    return NaiveBayesModel.from_tally(counts, class_labels(examples), rules, recipe)
-
-
-def fit_with_idf(examples: DataFrame, text: str, smoothing: float = 1.0) -> NaiveBayesModel:
-    """Train a model that weights every count by the term's IDF, in training and in scoring."""
-    n_docs = examples.where("label IS NOT NULL").count()
-    recipe = Recipe(factor=idf_sql("df", n_docs), smoothing=smoothing)
-    counts = weighted_tally(examples, text, n=F.col("tf"))
-    return NaiveBayesModel.from_tally(counts, class_labels(examples), recipe=recipe)
+    return model_of(tally(examples, *texts, rules=rules), examples, rules, smoothing)
+
+
+def refit(model: Classifier, examples: DataFrame, *texts: str) -> Classifier:
+    """The model of this one's training set and further examples, which may bring new labels."""
+    earlier = model.tally()
+    counts = earlier.unionByName(tally(examples, *texts, rules=model.rules))
+    labelled = earlier.where("term IS NULL").select("label").union(examples.select("label"))
+    return model_of(counts, labelled, model.rules, model.smoothing)
+
+
+def model_of(
+    counts: DataFrame, labelled: DataFrame, rules: TokenRules = PLAIN, smoothing: float = 1.0
+) -> Classifier:
+    """The model of a tally. ``labelled`` is a table with the same labels that is quick to read."""
+    recipe, labels = Recipe(smoothing=smoothing), class_labels(labelled, most=CLASSES_AS_COLUMNS)
+    if labels is None:
+        return SparseBayesModel.from_tally(counts, rules, smoothing)
+    return NaiveBayesModel.from_tally(counts, labels, rules, recipe)
+
+
+def side_by_side(model: Classifier) -> NaiveBayesModel:
+    """The same model with a column for each class, for reports that compare all classes."""
+    if isinstance(model, NaiveBayesModel):
+        return model
+    counts, recipe = model.tally(), Recipe(smoothing=model.smoothing)
+    return NaiveBayesModel.from_tally(counts, class_labels(counts), model.rules, recipe)
+
+
+def fit_weighted(
+    examples: DataFrame,
+    *texts: str,
+    weightings: Sequence[Weighting],
+    rules: TokenRules = PLAIN,
+    smoothing: float = 1.0,
+) -> list[NaiveBayesModel]:
+    """One model for each weighting, which holds in training and in scoring, from one tally."""
+    labelled = examples.where("label IS NOT NULL")
+    n_docs = labelled.count()
+    kinds = {weighting.tf_kind: tf_kinds()[weighting.tf_kind] for weighting in weightings}
+    recipes = [weighting.recipe(n_docs, smoothing) for weighting in weightings]
+    counts = weighted_tally(labelled, *texts, rules=rules, **kinds)
+    gathered = gather(counts, class_labels(labelled), recipes)
+    return [
+        replace(NaiveBayesModel.from_member(gathered.terms, member, rules), weighting=weighting)
+        for member, weighting in zip(gathered.members, weightings)
+    ]
+
+
+def fit_with_idf(examples: DataFrame, text: str) -> NaiveBayesModel:
+    """Train a model that weights every count by the term's IDF."""
+    return fit_weighted(examples, text, weightings=[Weighting(idf_kind="all")])[0]

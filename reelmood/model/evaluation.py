@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmood.functions.ratings import BAD, GOOD, count_class
-from reelmood.model.bayes import NaiveBayesModel
+from reelmood.model.bayes import side_by_side
+from reelmood.model.classifier import Classifier
 from reelmood.model.counts import Recipe
 from reelmood.model.family import ModelFamily
 from reelmood.model.rules import PLAIN
@@ -85,12 +86,13 @@ def calibration(predictions: DataFrame) -> DataFrame:
     )
 
 
-def good_bad_auc(model: NaiveBayesModel, test: DataFrame, text: str = "title") -> DataFrame:
+def good_bad_auc(model: Classifier, test: DataFrame, text: str = "title") -> DataFrame:
     """One row on how well the margin of good over bad separates those two classes.
 
     The AUC is exact, with equal margins counting half. It comes from a running count of bad
     reviews along the margins, so no pairs are formed.
     """
+    model = side_by_side(model)
     docs = test.where(F.col("label").isin(BAD, GOOD)).select("review_id", "label", text)
     by_margin = (
         model.predict(model.rules.features(docs, text))

@@ -8,6 +8,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelmood.model.rules import CARRIED_TEXT
 from reelmood.plans.lineage import materialize_with
 from reelmood.plans.lookup import Measured, broadcast_limit, lookup
 
@@ -19,6 +20,14 @@ def term_table(rows: DataFrame, n_terms: int, term_bytes: int, n_values: int) ->
     return Measured(rows, n_terms, n_terms * _fixed_row_bytes(n_values) + term_bytes)
 
 
+def text_details(features: DataFrame, known: str) -> list[Column]:
+    """If the features carry their text, the aggregates for it and for its ``unknown_terms``."""
+    if CARRIED_TEXT not in features.columns:
+        return []
+    unknown = f"sort_array(collect_set(if({known} IS NULL, term, NULL))) AS unknown_terms"
+    return [F.max(CARRIED_TEXT).alias(CARRIED_TEXT), F.expr(unknown)]
+
+
 @dataclass(frozen=True)
 class TermValues:
     """A table with one row per ``term`` and numbers in ``columns``.
@@ -35,17 +44,20 @@ class TermValues:
     def sum_by_document(self, features: DataFrame) -> DataFrame:
         """One row per document, with each column summed over its known terms, or null.
 
-        ``features`` has a row per ``term`` of a document. Its columns other than the term and the
-        weights identify the document; they should be few and short.
+        ``features`` has a row per ``term`` of a document. Its columns other than the term, the
+        weights and a carried text identify the document; they should be few and short.
         """
-        document = [c for c in features.columns if c != "term" and c not in self.weights.values()]
+        not_ids = {"term", CARRIED_TEXT, *self.weights.values()}
+        document = [column for column in features.columns if column not in not_ids]
         if not document:
             raise ValueError("Texts need an id column beside them")
         if not self.columns:
-            return features.select(*document).distinct()
+            details = text_details(features, known="NULL")
+            return features.groupBy(*document).agg(F.count("*").alias("_n"), *details).drop("_n")
         if not self.table.fits_broadcast:
             return self._sum_common_terms_first(features, document)
-        return lookup(features, self.table, ["term"], "left").groupBy(*document).agg(*self._sums())
+        by_document = lookup(features, self.table, ["term"], "left").groupBy(*document)
+        return by_document.agg(*self._sums(), *text_details(features, self.columns[0]))
 
     def _sum_common_terms_first(self, features: DataFrame, document: list[str]) -> DataFrame:
         """For a table too large to broadcast: broadcast its common terms and shuffle the rest.
@@ -54,22 +66,24 @@ class TermValues:
         """
         common = self._common_terms().withColumn("is_common", F.lit(True))
         weights = [F.sum(weight).alias(weight) for weight in sorted(set(self.weights.values()))]
+        details = text_details(features, self.columns[0])
+        kept = [*document, "term", *([CARRIED_TEXT] if details else [])]
         reduced, size = materialize_with(
             features.join(F.broadcast(common), "term", "left")
             .groupBy(*document, F.expr("if(is_common, NULL, term) AS term"))
-            .agg(F.count("*").alias("_repeats"), *weights, *self._sums()),
+            .agg(F.count("*").alias("_repeats"), *weights, *self._sums(), *details[:1]),
             n_terms="count(term)",
             term_bytes="coalesce(sum(octet_length(string(term))), 0)",
         )
-        settled = reduced.where("term IS NULL").select(*document, *self.columns)
+        settled = reduced.where("term IS NULL").select(*kept, *self.columns)
         rare = reduced.where("term IS NOT NULL").drop(*self.columns)
         wanted = term_table(rare.select("term").distinct(), **size, n_values=len(self.columns))
         rest = lookup(rare, self._narrowed_to(wanted), ["term"], "left").select(
-            *document,
+            *kept,
             *(F.expr(f"{self.weights.get(c, '_repeats')} * {c} AS {c}") for c in self.columns),
         )
         sums = (F.expr(f"sum({column}) AS {column}") for column in self.columns)
-        return settled.union(rest).groupBy(*document).agg(*sums)
+        return settled.union(rest).groupBy(*document).agg(*sums, *details)
 
     def _narrowed_to(self, wanted: Measured) -> Measured:
         """Just the wanted rows if they are few, as in a stream's batch, and otherwise all."""

@@ -7,6 +7,7 @@ all variants in one pass over the test text. Each result has one row per variant
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import astuple
 from itertools import product
 
 from pyspark.sql import DataFrame, Window
@@ -19,7 +20,8 @@ from reelmood.model.evaluation import N_FOLDS, Split, accuracy
 from reelmood.model.family import ModelFamily
 from reelmood.model.rules import PLAIN, TokenRules
 from reelmood.model.tally import class_labels, tally, weighted_tally
-from reelmood.operators.terms import FREQUENT_SHARE, frequent_sql, idf_sql, term_counts, tf_kinds
+from reelmood.model.weighting import ALL_WEIGHTINGS
+from reelmood.operators.terms import FREQUENT_SHARE, frequent_sql, term_counts, tf_kinds
 from reelmood.plans.small import literal_structs
 
 SMOOTHINGS = (0.01, 0.1, 0.5, 1.0, 2.0, 5.0)
@@ -101,12 +103,7 @@ def learning_curve(reviews: Split, sixteenths: Sequence[int] = SIXTEENTHS) -> Da
 def compare_term_weightings(reviews: Split) -> DataFrame:
     """Accuracy for each kind of TF, with no IDF, IDF on all terms, or on frequent terms only."""
     n_docs = reviews.train.count()
-    idf = idf_sql("df", n_docs)
-    factors = {"none": None, "all": idf, "frequent": f"if({frequent_sql('df', n_docs)}, {idf}, 0)"}
-    variants = {
-        (tf_kind, idf_kind): Recipe(count=tf_kind, weight=tf_kind, factor=factors[idf_kind])
-        for tf_kind, idf_kind in product(tf_kinds(), factors)
-    }
+    variants = {astuple(weighting): weighting.recipe(n_docs) for weighting in ALL_WEIGHTINGS}
     bags = term_counts(reviews.test.select("review_id", "label", "title"), "title")
     return compare(
         variants,

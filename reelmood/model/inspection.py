@@ -6,15 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmood.functions.text import or_empty
-from reelmood.model.bayes import NaiveBayesModel
+from reelmood.model.bayes import NaiveBayesModel, side_by_side
+from reelmood.model.classifier import Classifier
 from reelmood.model.decision import best_place, label_at
-from reelmood.plans.lookup import lookup
+from reelmood.model.rules import CARRIED_TEXT
+from reelmood.model.sparse import SparseBayesModel
+from reelmood.plans.lookup import lookup, measure
 from reelmood.plans.numbering import in_millionths, top_places
 from reelmood.plans.small import literal_rows, sql_double, sql_doubles
 
 
-def class_table(model: NaiveBayesModel) -> DataFrame:
+def class_table(model: Classifier) -> DataFrame:
     """One row per class: its documents and tokens, the vocabulary size and the log prior."""
+    model = side_by_side(model)
     classes = [
         {
             "label": size.label,
@@ -29,15 +33,25 @@ def class_table(model: NaiveBayesModel) -> DataFrame:
     return literal_rows(model.terms.sparkSession, classes, schema)
 
 
-def term_likelihoods(model: NaiveBayesModel) -> DataFrame:
+def term_likelihoods(model: Classifier) -> DataFrame:
     """The ``occurrences`` and ``log_likelihood`` of every term in every class, unseen pairs too."""
-    return _by_class(model).selectExpr(
+    return _by_class(side_by_side(model)).selectExpr(
         "label", "term", "occurrences", "likelihoods[own] AS log_likelihood"
     )
 
 
-def top_terms(model: NaiveBayesModel, places: int = 25) -> DataFrame:
+def seen_term_likelihoods(model: Classifier) -> DataFrame:
+    """``term_likelihoods`` of just the pairs that occur, however many classes there are."""
+    if not isinstance(model, SparseBayesModel):
+        return term_likelihoods(model).where("occurrences > 0")
+    return lookup(model.gains(), measure(model.classes()), ["label"]).selectExpr(
+        "label", "term", "bigint(n) AS occurrences", "unseen + gain AS log_likelihood"
+    )
+
+
+def top_terms(model: Classifier, places: int = 25) -> DataFrame:
     """Each class's own terms, ranked by their likelihood over the highest in any other class."""
+    model = side_by_side(model)
     rivals = sql_doubles(_without("likelihoods", "own", len(model.labels)))
     ratios = (
         _by_class(model)
@@ -48,25 +62,29 @@ def top_terms(model: NaiveBayesModel, places: int = 25) -> DataFrame:
     return ranked.select("label", "place", "term", "occurrences", "log_ratio")
 
 
-def prediction_report(model: NaiveBayesModel, docs: DataFrame, text: str) -> DataFrame:
-    """Replace the text by its ``prediction`` and a ``report_line``: ``Result for '...': 3.0``."""
-    document = [column for column in docs.columns if column != text]
-    line = F.format_string("Result for '%s': %s", or_empty(text), "prediction")
-    predictions = model.classify(docs, text).select(*document, "prediction")
-    return docs.join(predictions, document).withColumn("report_line", line).drop(text)
+def prediction_report(model: Classifier, docs: DataFrame, text: str) -> DataFrame:
+    """Add ``prediction``, ``score``, a ``report_line`` and the text's sorted ``unknown_terms``.
+
+    The line reads ``Result for '...': 3.0``. Each text is read, tokenized and shuffled once.
+    """
+    scored = model.classify(docs, text, carry_text=True).withColumnRenamed(CARRIED_TEXT, text)
+    line = F.format_string("Result for '%s': %s", or_empty(text), "prediction").alias("report_line")
+    return scored.select(*docs.columns, "prediction", "score", line, "unknown_terms")
 
 
-def class_scores(model: NaiveBayesModel, docs: DataFrame, text: str) -> DataFrame:
+def class_scores(model: Classifier, docs: DataFrame, text: str) -> DataFrame:
     """One row per document and class, with that class's ``score`` and ``probability``."""
     document = [column for column in docs.columns if column != text]
+    model = side_by_side(model)
     labels = sql_doubles(map(sql_double, model.labels))
     by_class = f"inline(arrays_zip({labels}, scores, probabilities)) AS (label, score, probability)"
     return model.classify(docs, text).select(*document, F.expr(by_class))
 
 
-def explain(model: NaiveBayesModel, docs: DataFrame, text: str, places: int = 3) -> DataFrame:
+def explain(model: Classifier, docs: DataFrame, text: str, places: int = 3) -> DataFrame:
     """For each document, the terms that did most to put its class ahead of the ``runner_up``."""
     document = [column for column in docs.columns if column != text]
+    model = side_by_side(model)
     n_classes = len(model.labels)
     first = best_place([f"scores[{place}]" for place in range(n_classes)])
     second = best_place(_without("scores", "first", n_classes))
@@ -78,11 +96,13 @@ def explain(model: NaiveBayesModel, docs: DataFrame, text: str, places: int = 3)
     values = model.log_likelihoods()
     likelihoods = sql_doubles(values.columns)
     # The join leaves the rows partitioned by document, which the sums and the ranking reuse.
-    tokens = model.rules.features(docs.join(finalists.hint("merge"), document), text)
+    tokens = model.features(docs.join(finalists.hint("merge"), document), text)
+    weight = max(values.weights.values(), default=1)
+    lead = f"get({likelihoods}, first) - get({likelihoods}, second)"
     contributions = (
         lookup(tokens, values.table, ["term"])
         .groupBy(*tokens.columns)
-        .agg(F.expr(f"sum(get({likelihoods}, first) - get({likelihoods}, second)) AS contribution"))
+        .agg(F.expr(f"sum({weight} * ({lead})) AS contribution"))
     )
     rounded = in_millionths("contribution")
     helpful = contributions.where(rounded > 0)

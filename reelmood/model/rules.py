@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from reelmood.functions.morphology import mark_negation, stem
 from reelmood.functions.text import tokenize
 
+CARRIED_TEXT = "_text"
+
 
 @dataclass(frozen=True)
 class TokenRules:
@@ -33,23 +35,39 @@ class TokenRules:
             lists = [mark_negation(tokens) for tokens in lists]
         return lists[0] if len(lists) == 1 else F.concat(*lists)
 
-    def to_terms(self, tokens: DataFrame) -> DataFrame:
-        """Replace each token in the column ``term`` by the term it counts as. Null stays null."""
+    def term(self, token: Column) -> Column:
+        """The term that a token counts as. Null stays null."""
         if self.stemming:
-            tokens = tokens.withColumn("term", stem("term"))
+            token = stem(token)
         if self.hash_slots:
-            slot = f"if(term IS NULL, NULL, pmod(xxhash64(term), {self.hash_slots}))"
-            tokens = tokens.withColumn("term", F.expr(slot))
-        return tokens
+            token = F.when(token.isNotNull(), F.pmod(F.xxhash64(token), self.hash_slots))
+        return token
 
-    def features(self, docs: DataFrame, *texts: str) -> DataFrame:
+    def terms(self, *texts: str) -> Column:
+        """``tokens`` with each replaced by its ``term``."""
+        tokens = self.tokens(*texts)
+        return F.transform(tokens, self.term) if self.stemming or self.hash_slots else tokens
+
+    def to_terms(self, tokens: DataFrame) -> DataFrame:
+        """Replace each token in the column ``term`` by the term it counts as."""
+        return tokens.withColumn("term", self.term(F.col("term")))
+
+    def features(self, docs: DataFrame, *texts: str, carry_text: bool = False) -> DataFrame:
         """One row per token: the other columns of ``docs``, and ``term``.
 
-        A document without tokens keeps one row, whose term is null.
+        A document without tokens keeps one row, whose term is null. With ``carry_text`` the first
+        text rides on the document's first row, so that a report need not read it again.
         """
         others = [column for column in docs.columns if column not in texts]
-        tokens = docs.select(*others, F.explode_outer(self.tokens(*texts)).alias("term"))
-        return self.to_terms(tokens)
+        if not carry_text:
+            tokens = F.explode_outer(self.tokens(*texts)).alias("term")
+            return self.to_terms(docs.select(*others, tokens))
+        placed = docs.select("*", F.posexplode_outer(self.tokens(*texts)).alias("_pos", "term"))
+        return self.to_terms(placed.select(*others, "term", on_first_row(texts[0], "_pos")))
+
+
+def on_first_row(text: str, place: str) -> Column:
+    return F.when(F.zeroifnull(place) == 0, F.col(text)).alias(CARRIED_TEXT)
 
 
 PLAIN = TokenRules()

@@ -15,16 +15,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmood.model.rules import PLAIN, TokenRules
-from reelmood.operators.terms import with_bag
-from reelmood.plans.small import collect_at_most
+from reelmood.operators.terms import bag_of
 
-MOST_CLASSES = 256
 
-
-def class_labels(examples: DataFrame) -> list[float]:
-    """The distinct values of the column ``label``, ascending."""
+def class_labels(examples: DataFrame, most: int | None = None) -> list[float] | None:
+    """The distinct values of ``label``, ascending, or None if there are over ``most``."""
     labels = _labelled(examples).select("label").distinct()
-    return sorted(label for (label,) in collect_at_most(labels, MOST_CLASSES, "classes"))
+    found = sorted(label for (label,) in (labels.take(most + 1) if most else labels.collect()))
+    return None if most and len(found) > most else found
 
 
 def tally(
@@ -44,14 +42,16 @@ def tally(
     return rules.to_terms(counts)
 
 
-def weighted_tally(examples: DataFrame, text: str, **weights: Column) -> DataFrame:
+def weighted_tally(
+    examples: DataFrame, *texts: str, rules: TokenRules = PLAIN, **weights: Column
+) -> DataFrame:
     """A tally with one column of sums for each named weight, and ``df``, the term's documents.
 
     A weight is an expression over ``tf`` and ``max_tf``: a term's count in one document, and the
     highest count there. It must be 1 where both are 1, which keeps the document rows right.
     """
-    bags = with_bag(_labelled(examples).select("label", text), text)
-    document = "array(named_struct('term', string(NULL), 'tf', 1L))"
+    bags = bag_of(_labelled(examples), rules.terms(*texts))
+    document = "array(named_struct('term', NULL, 'tf', 1L))"
     return (
         bags.selectExpr("label", "max_tf", f"inline(concat({document}, bag))")
         .withColumn("max_tf", F.expr("if(term IS NULL, 1L, max_tf)"))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmood.functions.text import hashtags
-from reelmood.model.bayes import NaiveBayesModel
+from reelmood.model.classifier import Classifier
 from reelmood.plans.lookup import Measured, lookup, measure
 from reelmood.plans.numbering import top_places
 
@@ -39,15 +39,15 @@ def find_mentions(posts: DataFrame, tracked: Measured) -> DataFrame:
 
 
 def classified_mentions(
-    posts: DataFrame, premieres: DataFrame, model: NaiveBayesModel, *keep: str
+    posts: DataFrame, premieres: DataFrame, model: Classifier, *keep: str
 ) -> DataFrame:
     """Mentions with the ``prediction`` for the post's whole text and the columns to ``keep``."""
     mentions = find_mentions(posts.select("post_id", "text", *keep), tracked_hashtags(premieres))
     return model.annotate(mentions, "text")
 
 
-def tracking_periods(premieres: DataFrame, edits: DataFrame) -> DataFrame:
-    """When each movie tracked each hashtag: from ``since`` up to ``until``, null being open.
+def tracking_states(premieres: DataFrame, edits: DataFrame) -> DataFrame:
+    """Whether a movie's hashtag ``is_tracked`` from ``since`` up to ``until``, null being open.
 
     The premieres give the state before any edit. Among edits of one instant the last entered wins.
     """
@@ -55,25 +55,33 @@ def tracking_periods(premieres: DataFrame, edits: DataFrame) -> DataFrame:
     log = edits.withColumn("hashtag", F.lower("hashtag")).unionByName(initial, True)
     history = Window.partitionBy("movie_id", "hashtag").orderBy("edited_at", "edit_id")
     return (
-        log.withColumn("was_tracked", F.lag("is_tracked", default=False).over(history))
-        .where("is_tracked != was_tracked")
+        log.withColumn("was_tracked", F.lag("is_tracked").over(history))
+        .where("is_tracked IS DISTINCT FROM was_tracked")
         .withColumn("until", F.lead("edited_at").over(history))
-        .where("is_tracked")
-        .selectExpr("movie_id", "hashtag", "edited_at AS since", "until")
+        .selectExpr("movie_id", "hashtag", "is_tracked", "edited_at AS since", "until")
     )
 
 
-def mentions_while_tracked(posts: DataFrame, periods: DataFrame) -> DataFrame:
-    """``find_mentions`` by the hashtags that were tracked when each post was written."""
-    dated = with_hashtags(posts.where("created_at IS NOT NULL"))
+def tracking_periods(premieres: DataFrame, edits: DataFrame) -> DataFrame:
+    """The ``tracking_states`` in which the hashtag is tracked."""
+    return tracking_states(premieres, edits).where("is_tracked").drop("is_tracked")
+
+
+def when_written(tagged: DataFrame, periods: DataFrame) -> DataFrame:
+    """Join rows of a post and ``hashtag`` to that hashtag's periods which hold ``created_at``."""
     return (
-        lookup(dated, measure(periods), ["hashtag"])
+        lookup(tagged, measure(periods), ["hashtag"])
         .where("(since IS NULL OR since <= created_at) AND (until IS NULL OR created_at < until)")
-        .select("movie_id", *posts.columns)
-        .dropDuplicates(list(MENTION))
+        .drop("since", "until")
     )
 
 
+def mentions_while_tracked(posts: DataFrame, periods: DataFrame) -> DataFrame:
+    """``find_mentions`` by the hashtags that were tracked when each post was written."""
+    mentions = when_written(with_hashtags(posts.where("created_at IS NOT NULL")), periods)
+    return mentions.select("movie_id", *posts.columns).dropDuplicates(list(MENTION))
+
+
 def suggest_hashtags(posts: DataFrame, tracked: Measured, places: int = 5) -> DataFrame:
     """For each movie, the untracked hashtags most of whose posts mention it, commonest first."""
     by_post = (

@@ -89,6 +89,12 @@ def swings(days: DataFrame, min_posts: int = 5, min_change: Fraction = Fraction(
 
 def weekend_ranking(mentions: DataFrame, premieres: DataFrame) -> DataFrame:
     """Rank the movies that open in a country on one weekend by the week before its Friday."""
+    return rank_openings(daily_totals(mentions), premieres)
+
+
+def rank_openings(days: DataFrame, premieres: DataFrame, *counts: str) -> DataFrame:
+    """``weekend_ranking`` from ``daily_totals``, also adding up their further ``counts``."""
+    sums = (F.zeroifnull(F.sum(name)).alias(name) for name in counts)
     openings = (
         premieres.where(f"weekday(premiere_date) >= {_FRIDAY}")
         .selectExpr(
@@ -99,9 +105,9 @@ def weekend_ranking(mentions: DataFrame, premieres: DataFrame) -> DataFrame:
         .distinct()
     )
     weeks = (
-        _days_around(openings, "friday", -_WEEK, -1, mentions)
+        _days_around(openings, "friday", -_WEEK, -1, days)
         .groupBy(*openings.columns)
-        .agg(*_pooled(F.lit(True), "n_posts", "net"))
+        .agg(*_pooled(F.lit(True), "n_posts", "net"), *sums)
     )
     order = [F.desc_nulls_last("net"), F.desc("n_posts"), "movie_id"]
     place = F.row_number().over(Window.partitionBy("country", "friday").orderBy(*order))
@@ -117,7 +123,7 @@ def around_premiere(mentions: DataFrame, premieres: DataFrame) -> DataFrame:
     )
     is_before = F.expr("post_day < first_premiere")
     return (
-        _days_around(firsts, "first_premiere", -_WEEK, _WEEK - 1, mentions)
+        _days_around(firsts, "first_premiere", -_WEEK, _WEEK - 1, daily_totals(mentions))
         .groupBy(*firsts.columns)
         .agg(
             *_pooled(is_before, "n_before", "net_before"),
@@ -159,14 +165,10 @@ def by_author(mentions: DataFrame) -> DataFrame:
     )
 
 
-def _days_around(
-    events: DataFrame, date: str, first: int, last: int, mentions: DataFrame
-) -> DataFrame:
-    """Each event's movie with its totals on the days ``first`` to ``last`` from ``date``."""
-    days = F.explode(F.array(*(F.date_add(date, shift) for shift in range(first, last + 1))))
-    return events.withColumn("post_day", days).join(
-        daily_totals(mentions), ["movie_id", "post_day"], "left"
-    )
+def _days_around(events: DataFrame, date: str, first: int, last: int, days: DataFrame) -> DataFrame:
+    """Each event's movie with its totals on the ``days`` ``first`` to ``last`` from ``date``."""
+    day = F.explode(F.array(*(F.date_add(date, shift) for shift in range(first, last + 1))))
+    return events.withColumn("post_day", day).join(days, ["movie_id", "post_day"], "left")
 
 
 def _pooled(days: Column, count_name: str, net_name: str) -> tuple[Column, Column]:

@@ -52,7 +52,12 @@ def negated_tokens(docs: DataFrame, text: str) -> DataFrame:
 
 
 def with_bag(docs: DataFrame, text: str) -> DataFrame:
-    """Replace the text by ``bag``, an array of ``(term, tf)`` by term, and its highest ``max_tf``.
+    """Replace the text by the ``bag_of`` its tokens."""
+    return bag_of(docs, tokenize(text)).drop(text)
+
+
+def bag_of(docs: DataFrame, tokens: Column) -> DataFrame:
+    """Add ``bag``, an array of ``(term, tf)`` by term, and its highest ``max_tf``.
 
     The counts are the run lengths of the sorted tokens, so nothing is shuffled.
     """
@@ -64,10 +69,10 @@ def with_bag(docs: DataFrame, text: str) -> DataFrame:
                 'term', sorted[last], 'tf', last - coalesce(get(ends, run - 1), -1L)))
         )[0])[0]"""
     return (
-        docs.withColumn("_tokens", tokenize(text))
+        docs.withColumn("_tokens", tokens)
         .selectExpr("*", f"{bag} AS bag")
         .selectExpr("*", "array_max(bag.tf) AS max_tf")
-        .drop(text, "_tokens")
+        .drop("_tokens")
     )
 
 

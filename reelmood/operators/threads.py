@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmood.functions.ratings import balance
-from reelmood.model.bayes import NaiveBayesModel
+from reelmood.model.classifier import Classifier
 from reelmood.operators.mentions import find_mentions
 from reelmood.operators.reception import net
 from reelmood.plans.lineage import materialize_with, write_out
@@ -48,7 +48,7 @@ def nearest_anchors(posts: DataFrame, anchors: Measured) -> DataFrame:
         pointers = _jump(still_open, reduce(DataFrame.union, settled, still_open.rows))
 
 
-def thread_reception(posts: DataFrame, tracked: Measured, model: NaiveBayesModel) -> DataFrame:
+def thread_reception(posts: DataFrame, tracked: Measured, model: Classifier) -> DataFrame:
     """Each mentioned movie's direct mentions, and the replies that inherit it.
 
     A post that mentions no movie inherits all movies of its nearest ancestor that mentions any.

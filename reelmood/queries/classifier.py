@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,12 +14,19 @@ from reelmood.model import inspection
 from reelmood.model.adaptation import adapt
 from reelmood.model.bayes import fit, fit_with_idf
 from reelmood.model.rules import TokenRules
+from reelmood.model.weighting import ALL_WEIGHTINGS
 from reelmood.operators.corpus import movie_summary
 from reelmood.plans.lineage import scratch_folder
 from reelmood.queries.inputs import delivered_posts, reviews_with_bodies, stored_pages, title_model
 from reelmood.sources.tables import read_spread, read_table
 
 HASH_SLOTS = 2**22
+# One opinion that is bad, one that is mixed and one that is good.
+EXAMPLE_TEXTS = (
+    "the worst movie ever",
+    "terrible boring but great on the other hand",
+    "pure awesome",
+)
 
 
 def classify_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +38,17 @@ def classify_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
 def prediction_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """A readable line for each phrase, with its unchanged text and the title model's class."""
     model = title_model(spark, data_dir)
-    return inspection.prediction_report(model, _phrases(spark, data_dir), "text")
+    report = inspection.prediction_report(model, _phrases(spark, data_dir), "text")
+    return report.select("phrase_id", "prediction", "report_line")
+
+
+def classify_given_texts(
+    spark: SparkSession, data_dir: str, texts: Sequence[str] = EXAMPLE_TEXTS
+) -> DataFrame:
+    """Store the title model, and have the stored copy report on texts that are given directly."""
+    model_dir = scratch_folder(spark, "model")
+    training.train_model(read_table(spark, data_dir, "reviews"), model_dir)
+    return training.answer_texts(spark, texts, model_dir)
 
 
 def classify_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,11 +141,18 @@ def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.score_phrases(_phrases(spark, data_dir), f"{folder}/model", folder)
 
 
+def score_with_weighted_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a model for every kind of TF and IDF, and classify the phrases with each."""
+    folder, reviews = scratch_folder(spark, "weighted"), read_table(spark, data_dir, "reviews")
+    models = training.train_weighted_models(reviews, f"{folder}/models", ALL_WEIGHTINGS)
+    return training.classify_with_models(_phrases(spark, data_dir), models, folder)
+
+
 def update_model_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the corpus files to a stored model in two deliveries, and return its term counts."""
     lines = read_table(spark, data_dir, "corpus_lines")
     model = training.update_model(lines, scratch_folder(spark, "model"), n_deliveries=2)
-    return inspection.term_likelihoods(model).where("occurrences > 0")
+    return inspection.seen_term_likelihoods(model)
 
 
 def pages_to_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """The results of ``queries.classifier`` in DuckDB SQL."""
 
+from reelmood.queries.classifier import EXAMPLE_TEXTS
 from reelmood.queries.corpus_sql import WRITE_CORPUS_FILE
 from reelmood.queries.crawl_sql import BUILD_REVIEW_CORPUS
 from reelmood.queries.shared_sql import (
@@ -17,6 +18,8 @@ from reelmood.queries.shared_sql import (
 )
 from reelmood.queries.terms_sql import DOCUMENT_FREQUENCY
 
+_NUMBERED_TITLES = "SELECT review_id AS id, label, title AS text FROM reviews"
+
 CLASSIFY_PHRASES = f"""
 WITH {classified(TITLES, PHRASES)} SELECT id AS phrase_id, prediction, score FROM predictions
 """
@@ -26,7 +29,41 @@ SELECT phrase_id, prediction, concat('Result for ''', text, ''': ', prediction)
 FROM ({CLASSIFY_PHRASES}) JOIN phrases USING (phrase_id)
 """
 
-_NUMBERED_TITLES = "SELECT review_id AS id, label, title AS text FROM reviews"
+_GIVEN = f"""
+SELECT unnest(range({len(EXAMPLE_TEXTS)}))::INTEGER AS id, unnest({list(EXAMPLE_TEXTS)}) AS text"""
+
+CLASSIFY_GIVEN_TEXTS = f"""
+WITH {classified(TITLES, _GIVEN)},
+unseen AS (
+    SELECT id, list(DISTINCT term ORDER BY term) AS terms
+    FROM (SELECT id, unnest(tokens) AS term FROM texts) ANTI JOIN vocab USING (term) GROUP BY id)
+SELECT id AS pos, text, prediction, score,
+       concat('Result for ''', text, ''': ', prediction) AS report_line,
+       coalesce(terms, []) AS unknown_terms
+FROM ({_GIVEN}) JOIN predictions USING (id) LEFT JOIN unseen USING (id)
+"""
+
+
+def _weighted(table: str, key: str, tf: str) -> str:
+    bags = f"""SELECT *, count(*) AS tf, max(count(*)) OVER (PARTITION BY id) AS max_tf
+        FROM (SELECT {key}, unnest(tokens) AS term FROM {table}) GROUP BY {key}, term"""
+    return f"SELECT {key}, term, ({tf}) * factor AS weight FROM ({bags}) JOIN idf USING (term)"
+
+
+_TFS = {"raw": "tf", "binary": "1", "augmented": "0.5 + 0.5 * tf / max_tf"}
+_IDFS = {"none": "1", "all": "log10(n / df)", "frequent": "if(df > n * 5e-2, log10(n / df), 0)"}
+
+SCORE_WITH_WEIGHTED_MODELS = " UNION ALL ".join(
+    f"""(WITH idf AS (
+        SELECT term, ({idf})::DOUBLE AS factor
+        FROM ({DOCUMENT_FREQUENCY}), (SELECT count(*) AS n FROM reviews)),
+    {model(tokenized(_NUMBERED_TITLES), counts=_weighted("examples", "id, label", tf))},
+    {scores(tokenized(PHRASES), features=_weighted("texts", "id", tf))}
+    SELECT '{tf_kind}' AS tf_kind, '{idf_kind}' AS idf_kind, id AS phrase_id, prediction, score
+    FROM predictions)"""
+    for tf_kind, tf in _TFS.items()
+    for idf_kind, idf in _IDFS.items()
+)
 
 CLASSIFY_REVIEWS = f"""
 WITH {classified(TITLES, _NUMBERED_TITLES)}

@@ -12,8 +12,7 @@ from reelmood.operators import catalog, pages
 from reelmood.operators.crawl import Crawl
 from reelmood.plans.lineage import scratch_folder
 from reelmood.queries.inputs import stored_pages
-from reelmood.sources.corpus_files import read_lines, read_unwritten
-from reelmood.sources.corpus_format import FIELDS, parse_reviews
+from reelmood.sources.corpus_files import read_run
 from reelmood.sources.tables import read_spread, read_table
 
 
@@ -74,6 +73,5 @@ def build_review_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     Reviews whose address the file format cannot hold come from its quarantine, so no id is missing.
     """
     output_dir, now = scratch_folder(spark, "corpus"), datetime.now(timezone.utc)
-    path = build_corpus(*stored_pages(spark, data_dir), output_dir, now)
-    written = parse_reviews(read_lines(spark, path)).accepted.select(*FIELDS)
-    return written.union(read_unwritten(spark, output_dir, now))
+    build_corpus(*stored_pages(spark, data_dir), output_dir, now)
+    return read_run(spark, output_dir, now)

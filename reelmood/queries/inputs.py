@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmood.model.bayes import NaiveBayesModel, fit
+from reelmood.model.bayes import fit
+from reelmood.model.classifier import Classifier
 from reelmood.sources.tables import read_spread, read_table
 
 
-def title_model(spark: SparkSession, data_dir: str) -> NaiveBayesModel:
+def title_model(spark: SparkSession, data_dir: str) -> Classifier:
     """The standard model: raw counts of all review titles, with unrated reviews as a class."""
     return fit(read_table(spark, data_dir, "reviews"), "title")
 

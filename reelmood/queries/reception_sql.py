@@ -1,6 +1,13 @@
 """The results of ``queries.reception`` in DuckDB SQL."""
 
-from reelmood.queries.shared_sql import CLASSIFIED_MENTIONS, DISTINCT_POSTS, MENTIONS, NET, utc_day
+from reelmood.queries.shared_sql import (
+    CLASSIFIED_MENTIONS,
+    DISTINCT_POSTS,
+    HASHTAGS_IN_FORCE,
+    MENTIONS,
+    NET,
+    utc_day,
+)
 
 _DATED = f"""{CLASSIFIED_MENTIONS},
     dated AS (SELECT *, {utc_day("created_at")} AS day FROM opinions WHERE created_at NOT NULL)"""
@@ -65,16 +72,7 @@ GROUP BY movie_id
 
 RECEPTION_WITH_HASHTAG_EDITS = f"""
 WITH {CLASSIFIED_MENTIONS},
-states AS (
-    SELECT movie_id, lower(hashtag) AS hashtag, is_tracked, edited_at, edit_id FROM hashtag_edits
-    UNION ALL SELECT movie_id, hashtag, true, NULL, NULL FROM tracked),
-in_force AS (
-    SELECT post_id, movie_id, is_tracked
-    FROM {DISTINCT_POSTS} JOIN tags USING (post_id) JOIN states USING (hashtag)
-    WHERE created_at NOT NULL AND (edited_at IS NULL OR edited_at <= created_at)
-    QUALIFY row_number() OVER (
-        PARTITION BY post_id, movie_id, hashtag
-        ORDER BY edited_at DESC NULLS LAST, edit_id DESC) = 1)
+{HASHTAGS_IN_FORCE}
 SELECT movie_id, count(*) AS n_posts, {NET} AS net
 FROM (SELECT DISTINCT post_id, movie_id FROM in_force WHERE is_tracked)
 LEFT JOIN predictions ON id = post_id GROUP BY movie_id

@@ -220,3 +220,15 @@ MENTIONS = rf"""
 CLASSIFIED_MENTIONS = f"""{classified(TITLES, POST_TEXTS)}, {MENTIONS},
     opinions AS (
         SELECT mentions.*, prediction FROM mentions LEFT JOIN predictions ON id = post_id)"""
+
+HASHTAGS_IN_FORCE = f"""
+    states AS (
+        SELECT movie_id, lower(hashtag) AS hashtag, is_tracked, edited_at, edit_id
+        FROM hashtag_edits UNION ALL SELECT movie_id, hashtag, true, NULL, NULL FROM tracked),
+    in_force AS (
+        SELECT post_id, movie_id, created_at, hashtag, is_tracked
+        FROM {DISTINCT_POSTS} JOIN tags USING (post_id) JOIN states USING (hashtag)
+        WHERE created_at NOT NULL AND (edited_at IS NULL OR edited_at <= created_at)
+        QUALIFY row_number() OVER (
+            PARTITION BY post_id, movie_id, hashtag
+            ORDER BY edited_at DESC NULLS LAST, edit_id DESC) = 1)"""

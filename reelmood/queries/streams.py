@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmood.plans.lineage import scratch_folder
-from reelmood.queries.inputs import title_model
+from reelmood.queries.inputs import stored_pages, title_model
 from reelmood.sources.tables import read_table, stream_table
 from reelmood.streaming import reception
+from reelmood.streaming.board import WeekendBoard
 from reelmood.streaming.pages import PageUpsert
 from reelmood.streaming.refresh import RefreshedSentiment
 from reelmood.streaming.wording import UnknownTokenRate
@@ -59,6 +61,18 @@ def stream_pages_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.catch_up(stream_table(spark, data_dir, "review_pages"))
 
 
+def pages_to_weekend_board(spark: SparkSession, data_dir: str) -> DataFrame:
+    """End to end: stored pages to a model, and with it the posts to a board of premieres."""
+    job = WeekendBoard.from_pages(
+        *stored_pages(spark, data_dir),
+        read_table(spark, data_dir, "premieres"),
+        read_table(spark, data_dir, "title_catalog"),
+        scratch_folder(spark, "board"),
+        datetime.now(timezone.utc),
+    )
+    return job.catch_up(stream_table(spark, data_dir, "posts"))
+
+
 def _follow_mentions(
     job_type: type[reception.MentionStreamJob], spark: SparkSession, data_dir: str
 ) -> DataFrame:

@@ -1,13 +1,21 @@
 """The final results of ``queries.streams`` in DuckDB SQL."""
 
+from reelmood.queries.crawl_sql import BUILD_REVIEW_CORPUS
 from reelmood.queries.shared_sql import (
     CLASSIFIED_MENTIONS,
     CURRENT_FETCHES,
     DISTINCT_POSTS,
+    MENTIONS,
     NET,
+    POST_TEXTS,
     SPLIT_EXAMPLES,
     blocks,
     cleaned,
+    model,
+    negated,
+    scores,
+    stemmed,
+    tokenized,
     tokens,
     utc_day,
 )
@@ -98,3 +106,24 @@ SELECT movie_id, page_offset, pos, fetch_id, rating, label, {cleaned("raw_title"
        {cleaned("raw_body")} AS body
 FROM ({blocks(CURRENT_FETCHES)})
 """
+
+_CRAWLED_TITLES = f"SELECT review_id AS id, label, title AS text FROM ({BUILD_REVIEW_CORPUS})"
+
+PAGES_TO_WEEKEND_BOARD = f"""
+WITH {model(stemmed(negated(tokenized(_CRAWLED_TITLES))))},
+{scores(stemmed(negated(tokenized(POST_TEXTS))))}, {MENTIONS},
+openings AS (
+    SELECT DISTINCT country, premiere_date - (isodow(premiere_date) - 5)::INTEGER AS friday,
+           movie_id, movie_name
+    FROM premieres LEFT JOIN title_catalog USING (movie_id) WHERE isodow(premiere_date) >= 5),
+weeks AS (
+    SELECT openings.*, count(post_id) AS n_posts, count(*) FILTER (prediction = 1) AS n_bad,
+           count(*) FILTER (prediction = 2) AS n_moderate, count(*) FILTER (prediction = 3) n_good
+    FROM openings LEFT JOIN mentions ON mentions.movie_id = openings.movie_id
+        AND {utc_day("created_at")} BETWEEN friday - 7 AND friday - 1
+    LEFT JOIN predictions ON id = post_id GROUP BY ALL)
+SELECT *, (n_good - n_bad) / nullif(n_posts, 0) AS net, row_number() OVER (
+    PARTITION BY country, friday ORDER BY net DESC NULLS LAST, n_posts DESC, movie_id
+)::INTEGER AS place
+FROM weeks
+"""

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmood.plans.numbering import total_before
-from reelmood.sources.corpus_format import FIELDS, format_reviews
+from reelmood.sources.corpus_format import FIELDS, format_reviews, parse_reviews
 from reelmood.sources.folders import Folder
 
 QUARANTINE = "_quarantine"
@@ -37,45 +38,79 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return _scan(spark, path).select("file_name", "raw_line")
 
 
-def read_numbered_lines(spark: SparkSession, path: str, skip: Collection[str] = ()) -> DataFrame:
+def read_numbered_lines(
+    spark: SparkSession, path: str, only: Sequence[str] | None = None
+) -> DataFrame:
     """``read_lines`` with each line's ``line_no`` in its file, from 1. This costs a sort."""
-    lines = _scan(spark, path).where(~F.col("file_name").isin(list(skip)))
+    lines = _scan(spark, path).where("true" if only is None else F.col("file_name").isin(only))
     lines = lines.withColumn("in_block", F.monotonically_increasing_id())
     order = ["part", "block_start", "in_block"]
     numbered = total_before(lines, order, F.lit(1), "n_before", within=["file_name"])
     return numbered.selectExpr("file_name", "n_before + 1 AS line_no", "raw_line")
 
 
+@dataclass(frozen=True)
+class Corpus:
+    """Corpus files: a table with their ``file_name``, and a way to read the lines of some."""
+
+    files: DataFrame
+    lines_of: Callable[[list[str]], DataFrame]
+
+    @classmethod
+    def of(cls, source: Corpus | DataFrame) -> Corpus:
+        """The corpus itself, or that of a table of lines."""
+        if isinstance(source, Corpus):
+            return source
+        return cls(source, lambda names: source.where(F.col("file_name").isin(names)))
+
+    @classmethod
+    def in_folder(cls, spark: SparkSession, path: str, numbered: bool = False) -> Corpus:
+        """The files that the folder holds now. Only those whose lines are asked for are opened."""
+
+        def lines_of(names: list[str]) -> DataFrame:
+            if numbered:
+                return read_numbered_lines(spark, path, names)
+            return read_lines(spark, path).where(F.col("file_name").isin(names))
+
+        listing = spark.read.load(str(path), "binaryFile", recursiveFileLookup=True)
+        files = listing.select(_file_name()).coalesce(spark.sparkContext.defaultParallelism)
+        return cls(files, lines_of)
+
+
 def write_reviews(reviews: DataFrame, corpus_dir: str, run_time: datetime) -> str:
     """Write reviews as the corpus of one run, replacing an earlier one, and return its path.
 
     Reviews that the format cannot hold go to the table ``_quarantine/<run name>`` instead.
     """
     folder, name = Folder(reviews.sparkSession, corpus_dir), run_name(run_time)
-    lines, rejected = format_reviews(reviews)
-    folder.write_table(f"{QUARANTINE}/{name}", rejected)
-    return folder.write_lines(name, lines)
+    format_reviews(reviews).write(folder, name, f"{QUARANTINE}/{name}", "text")
+    return folder.path_of(name)
 
 
-def read_unwritten(spark: SparkSession, corpus_dir: str, run_time: datetime) -> DataFrame:
-    """The reviews that ``write_reviews`` had to set aside in one run."""
-    path = Folder(spark, corpus_dir).path_of(f"{QUARANTINE}/{run_name(run_time)}")
-    return spark.read.schema(", ".join(map(" ".join, FIELDS.items()))).parquet(path)
+def read_run(spark: SparkSession, corpus_dir: str, run_time: datetime) -> DataFrame:
+    """All the reviews that ``write_reviews`` was given in one run, those set aside included."""
+    folder, name = Folder(spark, corpus_dir), run_name(run_time)
+    written = parse_reviews(read_lines(spark, folder.path_of(name))).accepted.select(*FIELDS)
+    set_aside = spark.read.schema(written.schema).parquet(folder.path_of(f"{QUARANTINE}/{name}"))
+    return written.union(set_aside)
 
 
 def _scan(spark: SparkSession, path: str) -> DataFrame:
     text = spark.read.option("recursiveFileLookup", True).text(str(path))
-    # Part files take their folder's name, which can be in Spark's "file_name=<name>" form.
-    entry = _unescape(F.regexp_extract("_metadata.file_path", r"/([^/]++)(/part-[^/]++)?\z", 1))
-    partition = _unescape(F.substring_index(entry, "=", -1))
-    name = F.when(entry.startswith("file_name="), partition).otherwise(entry)
     return text.select(
-        name.alias("file_name"),
+        _file_name(),
         F.col("value").alias("raw_line"),
         F.col("_metadata.file_path").alias("part"),
         F.col("_metadata.file_block_start").alias("block_start"),
     )
 
 
+def _file_name() -> Column:
+    # Part files take their folder's name, which can be in Spark's "file_name=<name>" form.
+    entry = _unescape(F.regexp_extract("_metadata.file_path", r"/([^/]++)(/part-[^/]++)?\z", 1))
+    partition = _unescape(F.substring_index(entry, "=", -1))
+    return F.when(entry.startswith("file_name="), partition).otherwise(entry).alias("file_name")
+
+
 def _unescape(name: Column) -> Column:
     return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))

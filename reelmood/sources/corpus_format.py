@@ -9,11 +9,15 @@ shortens a title that holds one, and it looks at three fields only.
 
 from __future__ import annotations
 
-from typing import NamedTuple
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelmood.plans.lineage import materialize
+from reelmood.sources.folders import Folder
+
 FIELDS = {
     "review_id": "bigint",
     "movie_id": "string",
@@ -28,11 +32,50 @@ FIELDS = {
 _NEXT_FIELD = r'\G("[^"]*+"|[^;"]*+);'
 
 
-class Sorted(NamedTuple):
-    """Every input row is in exactly one of the two. Rejected rows carry a ``problem``."""
+@dataclass(frozen=True)
+class Sorted:
+    """Rows with a ``problem``, which is null for a good row, and what each kind keeps of them."""
+
+    checked: DataFrame
+    accepted_columns: list[str]
+    original_columns: list[str]
+
+    @property
+    def accepted(self) -> DataFrame:
+        return self.checked.where("problem IS NULL").select(self.accepted_columns)
+
+    @property
+    def rejected(self) -> DataFrame:
+        return self.checked.where("problem IS NOT NULL").select(*self.original_columns, "problem")
+
+    def __iter__(self) -> Iterator[DataFrame]:
+        return iter((self.accepted, self.rejected))
 
-    accepted: DataFrame
-    rejected: DataFrame
+    def keeping(self, *accepted_columns: str) -> Sorted:
+        return replace(self, accepted_columns=list(accepted_columns))
+
+    def computed_once(self) -> Sorted:
+        """The same, from one checkpoint that holds just the columns which each row keeps."""
+        is_good, good, bad = F.isnull("problem"), self.accepted_columns, self.original_columns
+        needed = (
+            F.when(F.when(is_good, name in good).otherwise(name in bad), F.col(name)).alias(name)
+            for name in dict.fromkeys(good + bad)
+        )
+        return replace(self, checked=materialize(self.checked.select(*needed, "problem")))
+
+    def write(self, folder: Folder, name: str, quarantine: str, file_format: str) -> None:
+        """In one pass, store the accepted rows as ``name`` and the others as a Parquet table.
+
+        Until they are divided, a rejected row travels as JSON in a text column of the accepted.
+        """
+        is_good, rejected = F.isnull("problem"), self.rejected.schema
+        carrier = next(column for column, kind in self.accepted.dtypes if kind == "string")
+        values = {column: F.when(is_good, F.col(column)) for column in self.accepted_columns}
+        values[carrier] = values[carrier].otherwise(F.to_json(F.struct(*rejected.names)))
+        rows = self.checked.select(*(v.alias(c) for c, v in values.items()), is_good.alias("good"))
+        with folder.dividing(name, rows, "good", file_format) as others:
+            unpacked = F.from_json(carrier, rejected, {"mode": "FAILFAST"}).alias("row")
+            folder.write_table(quarantine, others.select(unpacked).select("row.*"))
 
 
 def check_lines(lines: DataFrame) -> DataFrame:
@@ -97,8 +140,9 @@ def format_reviews(reviews: DataFrame) -> Sorted:
         f"""concat('"', coalesce({name}, ''), '"')""" if name in strings else f"string({name})"
         for name in FIELDS
     ]
-    writable, rejected = _sort_out(reviews.withColumn("problem", problem), reviews.columns)
-    return Sorted(writable.selectExpr(f"concat_ws(';', {', '.join(values)}) AS raw_line"), rejected)
+    line = F.expr(f"concat_ws(';', {', '.join(values)})")
+    checked = reviews.withColumns({"problem": problem, "raw_line": line})
+    return Sorted(checked, ["raw_line"], reviews.columns)
 
 
 def _with_fields(lines: DataFrame, fields: Column) -> DataFrame:
@@ -112,7 +156,4 @@ def _number(place: int, pattern: str, kind: str) -> str:
 
 
 def _sort_out(checked: DataFrame, original_columns: list[str]) -> Sorted:
-    return Sorted(
-        accepted=checked.where("problem IS NULL").drop("problem"),
-        rejected=checked.where("problem IS NOT NULL").select(*original_columns, "problem"),
-    )
+    return Sorted(checked, checked.drop("problem").columns, original_columns)

@@ -1,7 +1,7 @@
 """Output folders that appear whole or not at all, on any file system that Spark can reach.
 
 Output is written under ``_staging`` and renamed into place. What it replaces is moved to
-``_replaced``; nothing is ever deleted. Spark's readers skip both folders.
+``_replaced``, never deleted. Spark's readers skip both folders.
 """
 
 from __future__ import annotations
@@ -43,10 +43,12 @@ class Folder:
     def is_file(self, name: str = "") -> bool:
         return self._files.isFile(self._entry(name))
 
-    def usage(self) -> tuple[int, int]:
-        """How many files lie at or below this path, and their bytes."""
-        summary = self._files.getContentSummary(self._entry(""))
-        return summary.getFileCount(), summary.getLength()
+    def file_sizes(self, most: int) -> list[int]:
+        """The sizes of the files at or below this path. Listing stops after ``most`` of them."""
+        files, sizes = self._files.listFiles(self._entry(""), True), []
+        while len(sizes) < most and files.hasNext():
+            sizes.append(files.next().getLen())
+        return sizes
 
     def listing(self, name: str = "") -> dict[str, int]:
         """The entries that Spark's readers would see, with their sizes. Folders have size 0."""
@@ -76,6 +78,10 @@ class Folder:
             stream.close()
         self._move(staged, name)
 
+    def remove(self, name: str) -> None:
+        """Delete an entry. Only for one that the caller itself named and wrote in this run."""
+        self._files.delete(self._entry(name), True)
+
     @contextmanager
     def replacing(self, name: str) -> Iterator[str]:
         """Yield a path to write to. If the block succeeds, what it wrote becomes ``name``."""
@@ -95,6 +101,22 @@ class Folder:
             lines.write.text(path)
         return self.path_of(name)
 
+    @contextmanager
+    def dividing(
+        self, name: str, rows: DataFrame, flag: str, file_format: str
+    ) -> Iterator[DataFrame]:
+        """Write all rows in one pass, and yield those whose ``flag`` is false.
+
+        If the block succeeds, the others become ``name``.
+        """
+        staged = self._unused(_STAGING)
+        rows.write.format(file_format).partitionBy(flag).save(self.path_of(staged))
+        wanted, others = (f"{staged}/{flag}={value}" for value in ("true", "false"))
+        self._files.mkdirs(self._entry(others))
+        yield self.spark.read.schema(rows.drop(flag).schema).load(self.path_of(others), file_format)
+        self._move(f"{staged}/_SUCCESS", f"{wanted}/_SUCCESS")
+        self._swap_in(wanted, name, self._unused(_REPLACED))
+
     def write_partitions(self, name: str, rows: DataFrame, column: str) -> DataFrame:
         """Replace the partitions of the table ``name`` that the rows cover; return the table."""
         staged, replaced = self._unused(_STAGING), self._unused(_REPLACED)

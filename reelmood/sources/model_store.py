@@ -2,36 +2,38 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
 from dataclasses import asdict
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 from reelmood.model.bayes import NaiveBayesModel
+from reelmood.model.classifier import Classifier
 from reelmood.model.counts import ClassSize, Summary
 from reelmood.model.rules import TokenRules
+from reelmood.model.sparse import SparseBayesModel, SparseTotals
+from reelmood.model.weighting import Weighting
 from reelmood.sources.versioned import TableUnavailable, VersionedTable
 
 
-def save_model(model: NaiveBayesModel, path: str, sources: Collection[str] = ()) -> None:
-    """Store a new version of the model at ``path``, with the names of the files that it learnt."""
-    VersionedTable(model.terms.sparkSession, path).replace(
-        model.terms,
-        summary=asdict(model.summary),
-        rules=asdict(model.rules),
-        sources=sorted(sources),
-    )
+def save_model(model: Classifier, path: str, **properties: Any) -> None:
+    """Store a new version of the model at ``path``, committing ``properties`` with it."""
+    settings = {name: asdict(value) for name, value in vars(model).items() if name != "terms"}
+    VersionedTable(model.terms.sparkSession, path).replace(model.terms, **settings, **properties)
 
 
-def load_model(spark: SparkSession, path: str) -> NaiveBayesModel:
+def load_model(spark: SparkSession, path: str) -> Classifier:
     """The newest model at ``path``. Raises ``TableUnavailable`` if it is missing or incomplete."""
     table = VersionedTable(spark, path)
     version = table.verified()
-    if "summary" not in version.properties:
+    stored = version.properties
+    if "rules" not in stored:
         raise TableUnavailable(f"The table at {path} is not a model")
-    summary = _restore_summary(version.properties["summary"])
-    return NaiveBayesModel(table.read(version), summary, TokenRules(**version.properties["rules"]))
+    terms, rules = table.read(version=version), TokenRules(**stored["rules"])
+    if "totals" in stored:
+        return SparseBayesModel(terms, SparseTotals(**stored["totals"]), rules)
+    weighting = Weighting(**stored.get("weighting", {}))
+    return NaiveBayesModel(terms, _restore_summary(stored["summary"]), rules, weighting)
 
 
 def has_model(spark: SparkSession, path: str) -> bool:

@@ -65,9 +65,9 @@ def read_spread(spark: SparkSession, data_dir: str, name: str, key: str) -> Data
     """
     rows = read_table(spark, data_dir, name)
     cores = spark.sparkContext.defaultParallelism
-    n_files, n_bytes = Folder(spark, table_path(data_dir, name)).usage()
-    if n_files < cores and n_bytes < cores * _BYTES_TO_OCCUPY_A_CORE:
-        return rows.repartition(min(cores, 1 + n_bytes // _BYTES_WORTH_A_TASK), key)
+    sizes = Folder(spark, table_path(data_dir, name)).file_sizes(most=cores)
+    if len(sizes) < cores and sum(sizes) < cores * _BYTES_TO_OCCUPY_A_CORE:
+        return rows.repartition(min(cores, 1 + sum(sizes) // _BYTES_WORTH_A_TASK), key)
     return rows
 
 

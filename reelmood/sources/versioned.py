@@ -1,32 +1,35 @@
 """A Parquet table that jobs update while others read it.
 
 A version is a small JSON file that names the table's data files. It is written last, so a job
-that stops midway leaves the previous version in force. Data files are never changed or deleted.
-One job at a time may write a table.
+that stops midway leaves the previous version in force. Data files are never changed. One job at a
+time may write a table.
+
+An upsert writes only its changes, as a new *segment*, and readers combine the segments. Segments of
+like size are folded into one, so there are few of them and a row is rewritten only logarithmically
+often.
 """
 
 from __future__ import annotations
 
 import json
-import math
 import posixpath
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelmood.plans.lineage import materialize_with
-from reelmood.plans.lookup import Measured, lookup, size_sql
-from reelmood.plans.small import collect_at_most, no_rows
+from reelmood.plans.small import no_rows
 from reelmood.sources.folders import Folder
 
-_TARGET_FILE_BYTES = 128 * 1024 * 1024
-_SMALL_FILE_BYTES = _TARGET_FILE_BYTES // 8
-MOST_SMALL_FILES = 32
+# Reduces rows to those that count. Applying it to parts first must not change its result.
+Combine = Callable[[DataFrame], DataFrame]
+
+# A segment is left alone while it is over this many times as large as all newer ones together.
+_SIZE_RATIO = 2
 
 
 class TableUnavailable(Exception):
@@ -40,13 +43,29 @@ class Version:
     file_sizes: dict[str, int]
     properties: dict[str, Any]
 
+    @property
+    def segments(self) -> dict[str, int]:
+        """The bytes in each data folder, newest first."""
+        sizes = Counter()
+        for file in sorted(self.file_sizes, reverse=True):
+            sizes[posixpath.dirname(file)] += self.file_sizes[file]
+        return sizes
+
 
 class VersionedTable:
-    """Readers see the newest committed version. Writers can commit ``properties`` with the rows."""
+    """Readers see the newest committed version. Writers can commit ``properties`` with the rows.
 
-    def __init__(self, spark: SparkSession, path: str):
+    Nothing is deleted unless ``keep_versions`` is set. This object then removes the data folders
+    that it wrote itself, once none of that many newest versions uses them.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keep_versions: int | None = None):
+        if keep_versions is not None and keep_versions < 1:
+            raise ValueError("At least the current version must be kept")
         self._folder = Folder(spark, path)
+        self._keep_versions = keep_versions
         self._last_seen = 0
+        self._last_use_of_own: dict[str, int] = {}
 
     def current(self) -> Version | None:
         # Versions are numbered without gaps, so the folder need be listed only the first time.
@@ -72,9 +91,11 @@ class VersionedTable:
                 raise TableUnavailable(f"{self._folder.path_of(file)} is missing or incomplete")
         return version
 
-    def read(self, version: Version | None = None) -> DataFrame:
+    def read(self, combine: Combine | None = None, version: Version | None = None) -> DataFrame:
+        """The table's rows. One that ``merge`` keeps must be read with the same ``combine``."""
         version = version or self.verified()
-        return self._scan(version, version.file_sizes)
+        rows = self._scan(version, version.file_sizes)
+        return combine(rows) if combine and len(version.segments) > 1 else rows
 
     def superseded_files(self) -> list[str]:
         """Paths of data files that can be cleared away once earlier readers have finished."""
@@ -94,48 +115,17 @@ class VersionedTable:
 
     def append(self, rows: DataFrame, **properties: Any) -> None:
         """Commit a version that holds the present rows and these."""
-        version = self.current()
-        self._commit(version, version.file_sizes if version else {}, rows, properties)
-
-    def merge(
-        self,
-        changes: DataFrame,
-        key: Sequence[str],
-        combine: Callable[[DataFrame], DataFrame],
-        **properties: Any,
-    ) -> None:
-        """Upsert: for each key in ``changes``, store ``combine`` of its old and its new rows.
+        self.merge(rows, lambda together: together.hint("rebalance"), **properties)
 
-        Key columns are never null. Only files that hold a changed key are written again, and their
-        other rows go to files of their own, so rows that no longer change stop being rewritten.
-        """
+    def merge(self, changes: DataFrame, combine: Combine, **properties: Any) -> None:
+        """Upsert: commit a version that reads as ``combine`` of the present rows and these."""
         version = self.current()
-        if version is None:
-            self._commit(None, {}, combine(changes), properties)
-            return
-        changes, size = materialize_with(
-            changes, n_rows="count(*)", n_bytes=size_sql(changes.select(*key))
-        )
-        keys = Measured(changes.select(*key).distinct(), **size)
-        stale = self._files_to_rewrite(version, keys, key)
-        old = self._scan(version, stale)
-        n_files = math.ceil(sum(version.file_sizes[file] for file in stale) / _TARGET_FILE_BYTES)
-        unchanged = lookup(old, keys, key, "anti").coalesce(max(1, n_files))
-        changed = combine(changes.unionByName(lookup(old, keys, key, "semi")))
-        kept = {file: size for file, size in version.file_sizes.items() if file not in stale}
-        self._commit(version, kept, changed.unionByName(unchanged), properties)
-
-    def _files_to_rewrite(self, version: Version, keys: Measured, key: Sequence[str]) -> set[str]:
-        """The files that hold one of the keys, and the small files once there are many."""
-        located = self.read(version).select(*key, F.input_file_name().alias("_file"))
-        hits = lookup(located, keys, key, "semi").select("_file").distinct()
-        names = {
-            posixpath.basename(row["_file"])
-            for row in collect_at_most(hits, len(version.file_sizes), "data files")
-        }
-        touched = {file for file in version.file_sizes if posixpath.basename(file) in names}
-        small = {file for file, size in version.file_sizes.items() if size < _SMALL_FILE_BYTES}
-        return touched | small if len(small) > MOST_SMALL_FILES else touched
+        folded = _files_to_fold(version) if version else set()
+        if folded:
+            changes = changes.unionByName(self._scan(version, folded))
+        files = version.file_sizes if version else {}
+        kept = {file: size for file, size in files.items() if file not in folded}
+        self._commit(version, kept, combine(changes), properties)
 
     def _commit(
         self,
@@ -150,6 +140,17 @@ class VersionedTable:
         files = {**kept, **self._files_in(folder)}
         version = Version(number, rows.schema.jsonValue(), files, properties)
         self._folder.create_text(_version_file(number), json.dumps(asdict(version)))
+        if self._keep_versions:
+            self._last_use_of_own[folder] = number
+            self._remove_own_superseded(version)
+
+    def _remove_own_superseded(self, version: Version) -> None:
+        for folder, last_use in list(self._last_use_of_own.items()):
+            if folder in version.segments:
+                self._last_use_of_own[folder] = version.number
+            elif last_use <= version.number - self._keep_versions:
+                self._folder.remove(folder)
+                del self._last_use_of_own[folder]
 
     def _files_in(self, folder: str) -> dict[str, int]:
         return {f"{folder}/{name}": size for name, size in self._folder.listing(folder).items()}
@@ -160,5 +161,16 @@ class VersionedTable:
         return spark.read.schema(schema).parquet(*paths) if paths else no_rows(spark, schema)
 
 
+def _files_to_fold(version: Version) -> set[str]:
+    """The files of the newest segments, back to the oldest one that they have caught up with."""
+    segments, newer_bytes, n_folded = version.segments, 0, 0
+    for n_segments, n_bytes in enumerate(segments.values(), 1):
+        if n_bytes <= _SIZE_RATIO * newer_bytes:
+            n_folded = n_segments
+        newer_bytes += n_bytes
+    folded = set(list(segments)[:n_folded])
+    return {file for file in version.file_sizes if posixpath.dirname(file) in folded}
+
+
 def _version_file(number: int) -> str:
     return f"versions/{number:010d}.json"

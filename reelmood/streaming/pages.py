@@ -24,10 +24,11 @@ class PageUpsert(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         failed = batch.where(~has_html()).drop("html")
         self.append_files("failed_fetches", failed.write.format("parquet"), batch_id)
-        self.upsert("pages", reviews_by_page(batch, self.layout), PAGE, newest_per_page, batch_id)
+        self.upsert("pages", reviews_by_page(batch, self.layout), newest_per_page, batch_id)
 
     def result(self) -> DataFrame:
-        reviews = self.table("pages").read().select(*PAGE, "fetch_id", F.inline("reviews"))
+        pages = self.table("pages").read(newest_per_page)
+        reviews = pages.select(*PAGE, "fetch_id", F.inline("reviews"))
         return reviews.select(*PAGE, "pos", "fetch_id", "rating", "label", "title", "body")
 
     def failed_fetches(self) -> DataFrame:

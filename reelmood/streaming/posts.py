@@ -1,46 +1,32 @@
-"""What all jobs on the stream of social posts share: counting each post once."""
+"""Counting each post once, on a feed that can deliver it again in any order and at any time."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from reelmood.streaming.runner import StreamJob
 
+def drop_repeats(posts: DataFrame, key: Sequence[str] = ("post_id",)) -> DataFrame:
+    """The first row of each key. Every key is remembered, on disk, so no lateness is too much."""
+    return posts.where(_is_first_nearby(key)).dropDuplicates(list(key))
 
-class PostStreamJob(StreamJob):
-    """A job on a feed that can deliver a post again, in any order and at any later time.
 
-    By default every post is remembered, on disk, and the results are exact however the feed
-    behaves. ``forget_after``, such as ``"14 days"``, bounds that memory instead. Posts whose
-    ``received_at`` lags the newest by more than that are then dropped.
-    """
-
-    def __init__(self, spark: SparkSession, output_dir: str, forget_after: str | None = None):
-        super().__init__(spark, output_dir)
-        self.forget_after = forget_after
-
-    def drop_repeats(self, posts: DataFrame, key: Sequence[str] = ("post_id",)) -> DataFrame:
-        posts = _drop_nearby_repeats(posts, list(key))
-        if self.forget_after is None:
-            return posts.dropDuplicates(list(key))
-        watermarked = posts.withWatermark("received_at", self.forget_after)
-        return watermarked.dropDuplicatesWithinWatermark(list(key))
-
-
-def _drop_nearby_repeats(rows: DataFrame, key: list[str]) -> DataFrame:
-    """Drop repeats within each block of rows, before any shuffle.
+def _is_first_nearby(key: Sequence[str]) -> Column:
+    """False for the repeats within a block of rows. Only the key columns go to Python.
 
-    A stream's ``dropDuplicates`` does not do so itself, and would send a flood of copies of one
-    post to a single task.
+    A stream's ``dropDuplicates`` does nothing before its shuffle, and would send a flood of copies
+    of one post to a single task.
     """
+    names = list(key)
 
     # Nested, so that it is shipped by value and executors do not need this package.
-    def keep_first(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks:
-            is_repeat = block.select(key).to_pandas().duplicated().to_numpy()
-            yield block.filter(pa.array(~is_repeat))
+    def is_first(keys: pa.Array) -> pa.Array:
+        rows = pa.Table.from_struct_array(keys).append_column("row", [np.arange(len(keys))])
+        firsts = rows.group_by(names, use_threads=False).aggregate([("row", "min")])["row_min"]
+        return pa.array(np.bincount(firsts, minlength=len(keys)) > 0)
 
-    return rows.mapInArrow(keep_first, rows.schema)
+    return F.arrow_udf(is_first, "boolean").asNondeterministic()(F.struct(*key))

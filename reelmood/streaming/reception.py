@@ -10,32 +10,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmood.functions.calendar import utc_hour
-from reelmood.model.bayes import NaiveBayesModel
+from reelmood.model.classifier import Classifier
 from reelmood.operators import reception
 from reelmood.operators.mentions import MENTION, tracked_hashtags, with_movies
-from reelmood.streaming.posts import PostStreamJob
+from reelmood.streaming.posts import drop_repeats
+from reelmood.streaming.runner import StreamJob, summed_by
 
+_BY_WINDOW = summed_by("movie_id", "window_start")
+_BY_DAY = summed_by("movie_id", "post_day")
 
-class MentionStreamJob(PostStreamJob):
+
+class MentionStreamJob(StreamJob):
     """A job on the posts that mention a tracked movie. Other posts never reach its state.
 
     The model and the hashtags are fixed when the job is made; a restart can bring newer ones.
     """
 
-    def __init__(
-        self,
-        model: NaiveBayesModel,
-        premieres: DataFrame,
-        output_dir: str,
-        forget_after: str | None = None,
-    ):
-        super().__init__(premieres.sparkSession, output_dir, forget_after)
+    def __init__(self, model: Classifier, premieres: DataFrame, output_dir: str):
+        super().__init__(premieres.sparkSession, output_dir)
         self.model = model
         self.tracked = tracked_hashtags(premieres)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        posts = stream.select("post_id", "created_at", "received_at", "text")
-        return self.drop_repeats(with_movies(posts, self.tracked), MENTION)
+        posts = stream.select("post_id", "created_at", "text")
+        return drop_repeats(with_movies(posts, self.tracked), MENTION)
 
     def classify(self, mentions: DataFrame) -> DataFrame:
         return self.model.annotate(mentions.select(*MENTION, "created_at", "text"), "text")
@@ -52,8 +50,13 @@ class PostSentiment(MentionStreamJob):
         self.append_files("sentiment", writer, batch_id)
 
     def result(self) -> DataFrame:
+        return self.stored_mentions()
+
+    def stored_mentions(self, batch_id: int | None = None) -> DataFrame:
+        """The mentions of one batch, or of all so far."""
+        folder = "sentiment" if batch_id is None else f"sentiment/batch={batch_id}"
         reader = self.spark.read.schema(self._SCHEMA).options(mode="FAILFAST", **self._FORMAT)
-        return reader.json(self.output.path_of("sentiment")).drop("batch")
+        return reader.json(self.output.path_of(folder)).drop("batch")
 
 
 class RunningReception(MentionStreamJob):
@@ -71,11 +74,12 @@ class RunningReception(MentionStreamJob):
                 F.max("created_at").alias("last_post_at"),
             )
         )
-        self.upsert("totals", totals, ["movie_id"], self._combine, batch_id)
+        self.upsert("totals", totals, self._combine, batch_id)
 
     def result(self) -> DataFrame:
         net = reception.net(F.expr("n_good - n_bad")).alias("net")
-        return self.table("totals").read().select("movie_id", *self._COUNTS, net, "last_post_at")
+        totals = self.table("totals").read(self._combine)
+        return totals.select("movie_id", *self._COUNTS, net, "last_post_at")
 
     def _combine(self, totals: DataFrame) -> DataFrame:
         return totals.groupBy("movie_id").agg(
@@ -97,7 +101,7 @@ class HourlyReception(MentionStreamJob):
         posts = stream.select("post_id", "created_at", "received_at", "text")
         mentions = with_movies(posts.where(self._IS_TIMELY), self.tracked)
         set_aside = posts.where(f"NOT ({self._IS_TIMELY})")
-        return self.drop_repeats(mentions.unionByName(set_aside, allowMissingColumns=True), MENTION)
+        return drop_repeats(mentions.unionByName(set_aside, allowMissingColumns=True), MENTION)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         set_aside = batch.where("movie_id IS NULL").drop("movie_id")
@@ -108,11 +112,10 @@ class HourlyReception(MentionStreamJob):
             "prediction",
             F.lit(1).alias("n_posts"),
         )
-        hours = self._combine(counted)
-        self.upsert("hours", hours, ["movie_id", "hour_start"], self._combine, batch_id)
+        self.upsert("hours", counted, self._combine, batch_id)
 
     def result(self) -> DataFrame:
-        return self.table("hours").read()
+        return self.table("hours").read(self._combine)
 
     def set_aside(self) -> DataFrame:
         """The late and undated posts so far, each once."""
@@ -128,15 +131,15 @@ class SlidingReception(MentionStreamJob):
     """Keeps each movie's posts, authors and net over overlapping days in the table ``windows``.
 
     Distinct authors do not add up across batches. So the stream also passes on each author's first
-    appearance in a movie's window, and those do. An author who has been forgotten counts again.
+    appearance in a movie's window, and those do.
     """
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         dated = stream.where("created_at IS NOT NULL")
         voices = with_movies(dated.where("author_id IS NOT NULL"), self.tracked).select(
-            "movie_id", "author_id", "received_at", self._window_start()
+            "movie_id", "author_id", self._window_start()
         )
-        new_voices = self.drop_repeats(voices, ["movie_id", "window_start", "author_id"])
+        new_voices = drop_repeats(voices, ["movie_id", "window_start", "author_id"])
         return super().prepare(dated).unionByName(new_voices, allowMissingColumns=True)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -148,10 +151,10 @@ class SlidingReception(MentionStreamJob):
             .agg(F.count("*").alias("n_authors"))
         )
         changes = posts.unionByName(voices, allowMissingColumns=True).fillna(0)
-        self.add_totals("windows", changes, ["movie_id", "window_start"], batch_id)
+        self.upsert("windows", changes, _BY_WINDOW, batch_id)
 
     def result(self) -> DataFrame:
-        windows = self.table("windows").read().withColumn("net", reception.net())
+        windows = self.table("windows").read(_BY_WINDOW).withColumn("net", reception.net())
         return windows.select("movie_id", "window_start", "n_posts", "n_authors", "net")
 
     @staticmethod
@@ -168,9 +171,9 @@ class ReceptionSwings(MentionStreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         days = reception.daily_totals(self.classify(batch))
-        self.add_totals("days", days, ["movie_id", "post_day"], batch_id)
+        self.upsert("days", days, _BY_DAY, batch_id)
         if self.is_behind("alerts", batch_id):
-            alerts = reception.swings(self.table("days").read())
+            alerts = reception.swings(self.table("days").read(_BY_DAY))
             self.table("alerts").replace(alerts, batch_id=batch_id)
 
     def result(self) -> DataFrame:

@@ -4,99 +4,101 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Callable, Collection
+from collections.abc import Callable
 from datetime import date
 from functools import reduce
+from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmood.functions.calendar import utc_day
 from reelmood.jobs.deliveries import pending_deliveries
-from reelmood.model.counts import Recipe
-from reelmood.model.family import ModelFamily
-from reelmood.model.tally import class_labels, tally
-from reelmood.plans.small import collect_at_most
-from reelmood.sources.corpus_files import run_date
+from reelmood.model.bayes import model_of
+from reelmood.model.tally import tally
+from reelmood.plans.lineage import materialize
+from reelmood.sources.corpus_files import Corpus, run_date
 from reelmood.sources.corpus_format import parse_examples
 from reelmood.sources.model_store import has_model, load_model, save_model
-from reelmood.streaming.posts import PostStreamJob
+from reelmood.streaming.posts import drop_repeats
+from reelmood.streaming.runner import StreamJob
 
-_MOST_DAYS = 100_000
-_MODELS_PER_PASS = 16
 
+class ModelVersion(NamedTuple):
+    """The model of the files up to a date. A file that comes late changes the count."""
 
-class RefreshedSentiment(PostStreamJob):
+    newest_file: date
+    n_examples: int
+
+
+_UNTRAINED = ModelVersion(date.min, 0)
+
+
+class RefreshedSentiment(StreamJob):
     """Classifies each post by the model of all corpus files dated before its day of receipt.
 
-    ``corpus_lines`` is called for every batch and returns the lines crawled so far. Each file is
+    ``corpus`` is called for every batch and returns what has been crawled so far. Each file is
     counted once, into the table ``tallies``. A model is summed from those when a post first needs
-    it, and is kept unchanged as ``models/<date of its newest file>``. The classes go to
-    ``predictions``.
+    it, and is kept unchanged as ``models/<date of its newest file>-<its examples>``, so a file that
+    comes late gives later posts a new model. The classes go to the table ``predictions``.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        corpus_lines: Callable[[], DataFrame],
-        output_dir: str,
-        forget_after: str | None = None,
+        self, spark: SparkSession, corpus: Callable[[], Corpus | DataFrame], output_dir: str
     ):
-        super().__init__(spark, output_dir, forget_after)
-        self.corpus_lines = corpus_lines
+        super().__init__(spark, output_dir)
+        self.corpus = corpus
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        posts = self.drop_repeats(stream.select("post_id", "received_at", "text"))
-        return posts.select("post_id", utc_day("received_at").alias("day"), "text")
+        posts = drop_repeats(stream.select("post_id", "received_at", "text"))
+        return posts.select("post_id", utc_day("received_at").alias("received_day"), "text")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        tallies = self._tally_new_files()
-        versions = _distinct_days(tallies.where("term IS NULL"))
-        days_by_version = defaultdict(list)
-        for day in _distinct_days(batch):
-            n_earlier = bisect_left(versions, day)
-            days_by_version[versions[n_earlier - 1] if n_earlier else None].append(day)
-        too_early = batch.where(F.col("day").isin(days_by_version.pop(None, []))).selectExpr(
-            "post_id", "0L AS n_examples", "double(NULL) AS prediction"
-        )
-        self._store_missing_models(tallies, days_by_version)
-        classified = (
-            self._classify(batch.where(F.col("day").isin(days)), version)
-            for version, days in days_by_version.items()
-        )
-        predictions = reduce(DataFrame.union, classified, too_early)
-        self.append_files("predictions", predictions.write.format("parquet"), batch_id)
+        if not self.is_behind("predictions", batch_id):
+            return
+        versions, days_by_version = self._versions(), defaultdict(list)
+        for (day,) in batch.select("received_day").distinct().collect():
+            n_earlier = bisect_left(versions, day, key=lambda version: version.newest_file)
+            days_by_version[versions[n_earlier - 1] if n_earlier else _UNTRAINED].append(day)
+        parts = [
+            self._classify(batch.where(F.col("received_day").isin(days)), version)
+            for version, days in (days_by_version or {_UNTRAINED: []}).items()
+        ]
+        self.table("predictions").append(reduce(DataFrame.union, parts), batch_id=batch_id)
 
     def result(self) -> DataFrame:
-        return self.spark.read.parquet(self.output.path_of("predictions")).drop("batch")
+        return self.table("predictions").read().select("post_id", "n_examples", "prediction")
 
-    def model_path(self, version: date) -> str:
-        return self.output.path_of(f"models/{version}")
+    def newest_model(self) -> str:
+        """The folder of the stored model of all dated files so far."""
+        return self._stored_model(max(self._versions(), default=_UNTRAINED))
 
-    def _tally_new_files(self) -> DataFrame:
-        table, path = self.table("tallies"), self.output.path_of("tallies")
-        for delivery in pending_deliveries(self.corpus_lines(), path, n_deliveries=1):
+    def _versions(self) -> list[ModelVersion]:
+        """Count the new files, and return a version for each date that has examples."""
+        table = self.table("tallies")
+        for delivery in pending_deliveries(self.corpus(), self.output.path_of("tallies"), 1):
             lines = delivery.lines.withColumn("day", run_date("file_name"))
             examples = parse_examples(lines.where("day IS NOT NULL")).accepted
-            table.append(tally(examples, "text", by=["day"]), sources=delivery.sources)
-        return table.read()
-
-    def _store_missing_models(self, tallies: DataFrame, versions: Collection[date]) -> None:
-        missing = [day for day in versions if not has_model(self.spark, self.model_path(day))]
-        for start in range(0, len(missing), _MODELS_PER_PASS):
-            days = missing[start : start + _MODELS_PER_PASS]
-            recipes = [Recipe(count=f"if(day <= DATE '{day}', n, NULL)") for day in days]
-            family = ModelFamily(tallies, class_labels(tallies), recipes)
-            for day, model in zip(days, family.models()):
-                save_model(model, self.model_path(day))
-
-    def _classify(self, posts: DataFrame, version: date) -> DataFrame:
-        model = load_model(self.spark, self.model_path(version))
-        return model.annotate(posts.select("post_id", "text"), "text").selectExpr(
-            "post_id", f"{round(model.summary.n_docs)}L AS n_examples", "prediction"
-        )
-
-
-def _distinct_days(rows: DataFrame) -> list[date]:
-    days = collect_at_most(rows.select("day").distinct(), _MOST_DAYS, "days")
-    return sorted(day for (day,) in days)
+            table.append(tally(examples, "text", by=["day"]), delivery=delivery.number)
+        sizes = sorted(table.read().where("term IS NULL").groupBy("day").sum("n").collect())
+        totals = accumulate(round(n_examples) for _, n_examples in sizes)
+        return [ModelVersion(day, total) for (day, _), total in zip(sizes, totals)]
+
+    def _stored_model(self, version: ModelVersion) -> str:
+        path = self.output.path_of(f"models/{version.newest_file}-{version.n_examples}")
+        if not has_model(self.spark, path):
+            counts = self.table("tallies").read()
+            counts = counts.where(f"{version.n_examples} > 0 AND day <= '{version.newest_file}'")
+            save_model(model_of(counts, counts.where("term IS NULL")), path)
+        return path
+
+    def _classify(self, posts: DataFrame, version: ModelVersion) -> DataFrame:
+        if version == _UNTRAINED:
+            classified = posts.drop("text").selectExpr("*", "double(NULL) AS prediction")
+        else:
+            # Computed now, so that a backlog of many days broadcasts only one model at a time.
+            model = load_model(self.spark, self._stored_model(version))
+            classified = materialize(model.annotate(posts, "text"))
+        n_examples = f"{version.n_examples}L AS n_examples"
+        return classified.selectExpr("*", n_examples, "prediction AS first_prediction")

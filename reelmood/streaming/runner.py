@@ -7,7 +7,6 @@ commits that id together with its rows, and passes over a batch that it already
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from reelmood.plans.lineage import cached
 from reelmood.session import SHUFFLE_PARTITIONS, is_local, temporary_settings
 from reelmood.sources.folders import Folder
-from reelmood.sources.versioned import VersionedTable
+from reelmood.sources.versioned import Combine, VersionedTable
 
 # Used where the session says nothing: the ids seen so far outgrow memory, so they go on disk.
 _STATE_SETTINGS = {
@@ -28,8 +27,23 @@ _STATE_SETTINGS = {
 }
 
 
+def summed_by(*key: str) -> Combine:
+    """Combines totals by adding up all other columns for each key."""
+
+    def add_up(totals: DataFrame) -> DataFrame:
+        sums = (F.sum(column).alias(column) for column in totals.columns if column not in key)
+        return totals.groupBy(*key).agg(*sums)
+
+    return add_up
+
+
 class StreamJob(ABC):
-    """A streaming job that keeps its checkpoint and all of its outputs in ``output_dir``."""
+    """A streaming job that keeps its checkpoint and all of its outputs in ``output_dir``.
+
+    Set ``keep_versions`` before starting it to have its tables clear away what they supersede.
+    """
+
+    keep_versions: int | None = None
 
     def __init__(self, spark: SparkSession, output_dir: str):
         self.spark = spark
@@ -67,7 +81,8 @@ class StreamJob(ABC):
 
     def table(self, name: str) -> VersionedTable:
         if name not in self._tables:
-            self._tables[name] = VersionedTable(self.spark, self.output.path_of(name))
+            path = self.output.path_of(name)
+            self._tables[name] = VersionedTable(self.spark, path, self.keep_versions)
         return self._tables[name]
 
     def is_behind(self, name: str, batch_id: int) -> bool:
@@ -75,22 +90,10 @@ class StreamJob(ABC):
         version = self.table(name).current()
         return version is None or version.properties["batch_id"] < batch_id
 
-    def upsert(
-        self,
-        name: str,
-        changes: DataFrame,
-        key: Sequence[str],
-        combine: Callable[[DataFrame], DataFrame],
-        batch_id: int,
-    ) -> None:
+    def upsert(self, name: str, changes: DataFrame, combine: Combine, batch_id: int) -> None:
         """Merge a batch's changes into the table ``name``; see ``VersionedTable.merge``."""
         if self.is_behind(name, batch_id):
-            self.table(name).merge(changes, key, combine, batch_id=batch_id)
-
-    def add_totals(self, name: str, totals: DataFrame, key: Sequence[str], batch_id: int) -> None:
-        """Add a batch's totals to those that the table ``name`` holds for the same key."""
-        sums = [F.sum(column).alias(column) for column in totals.columns if column not in key]
-        self.upsert(name, totals, key, lambda rows: rows.groupBy(*key).agg(*sums), batch_id)
+            self.table(name).merge(changes, combine, batch_id=batch_id)
 
     def append_files(self, name: str, writer: DataFrameWriter, batch_id: int) -> None:
         """Save a batch's rows as the folder ``<name>/batch=<id>``, unless it is there already."""

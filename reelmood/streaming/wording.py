@@ -6,22 +6,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmood.functions.calendar import utc_day
-from reelmood.model.bayes import NaiveBayesModel
+from reelmood.model.classifier import Classifier
 from reelmood.plans.lookup import lookup
-from reelmood.streaming.posts import PostStreamJob
+from reelmood.streaming.posts import drop_repeats
+from reelmood.streaming.runner import StreamJob, summed_by
 
 UNDETERMINED_LANGUAGE = "und"
 
+_BY_DAY_AND_LANGUAGE = summed_by("received_day", "lang")
 
-class UnknownTokenRate(PostStreamJob):
+
+class UnknownTokenRate(StreamJob):
     """Keeps the share of unknown tokens by day of receipt and language in the table ``rates``."""
 
-    def __init__(self, model: NaiveBayesModel, output_dir: str, forget_after: str | None = None):
-        super().__init__(model.terms.sparkSession, output_dir, forget_after)
+    def __init__(self, model: Classifier, output_dir: str):
+        super().__init__(model.terms.sparkSession, output_dir)
         self.model = model
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return self.drop_repeats(stream.select("post_id", "received_at", "lang", "text"))
+        return drop_repeats(stream.select("post_id", "received_at", "lang", "text"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         rules, vocabulary = self.model.rules, self.model.vocabulary()
@@ -40,8 +43,8 @@ class UnknownTokenRate(PostStreamJob):
                 F.expr("count(term) - count(is_known) AS n_unknown"),
             )
         )
-        self.add_totals("rates", totals, ["received_day", "lang"], batch_id)
+        self.upsert("rates", totals, _BY_DAY_AND_LANGUAGE, batch_id)
 
     def result(self) -> DataFrame:
         rate = F.try_divide("n_unknown", "n_tokens")
-        return self.table("rates").read().withColumn("unknown_rate", rate)
+        return self.table("rates").read(_BY_DAY_AND_LANGUAGE).withColumn("unknown_rate", rate)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 import re
+from collections import Counter, defaultdict
 from html.entities import name2codepoint
 
 from reelmood.functions.morphology import NEGATORS
@@ -59,6 +61,49 @@ def _shape(word: str) -> str:
     return shape
 
 
+def bag(text: str | None) -> Counter:
+    return Counter(tokenize(text))
+
+
+class Bayes:
+    """Multinomial naive Bayes on ``(label, text)`` pairs, or triples that end in a weight."""
+
+    def __init__(self, examples, features=bag, smoothing=1.0):
+        self.features, self.smoothing = features, smoothing
+        self.docs, self.counts = Counter(), defaultdict(Counter)
+        for label, text, *weight in examples:
+            self.docs[label] += math.prod(weight)
+            for term, amount in features(text).items():
+                self.counts[label][term] += amount * math.prod(weight)
+        self.vocabulary = set().union(*self.counts.values())
+
+    def scores(self, text) -> dict:
+        s, scores = self.smoothing, {}
+        known = {term: n for term, n in self.features(text).items() if term in self.vocabulary}
+        all_docs = self.docs.total() + s * len(self.docs)
+        for label, n_docs in self.docs.items():
+            counts = self.counts[label]
+            total = counts.total() + s * len(self.vocabulary)
+            evidence = sum(n * math.log((counts[term] + s) / total) for term, n in known.items())
+            scores[label] = math.log((n_docs + s) / all_docs) + evidence
+        return scores
+
+    def probabilities(self, text) -> dict:
+        scores = self.scores(text)
+        odds = {label: math.exp(score - max(scores.values())) for label, score in scores.items()}
+        return {label: value / sum(odds.values()) for label, value in odds.items()}
+
+    def predict(self, text):
+        scores = self.scores(text)
+        top = max(scores.values(), default=0)
+        return min((label for label in scores if scores[label] >= top - 1e-9), default=None)
+
+    def tested(self, examples) -> tuple:
+        """How many examples there are, how many are predicted right, and their share."""
+        n_correct = sum(self.predict(text) == label for label, text in examples)
+        return len(examples), n_correct, n_correct / len(examples)
+
+
 def clean_html(html: str | None) -> str:
     text = re.sub("&(#?[A-Za-z0-9]+);", _decode, (html or "").strip(" \t\n\r\0\v"))
     text = re.sub(r"<[^\s>][^>]*(>|\Z)", "", text, flags=re.ASCII)

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import json
 import math
+from collections.abc import Iterator
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
@@ -39,6 +41,16 @@ def plan_of(table: DataFrame) -> str:
     return table._jdf.queryExecution().executedPlan().toString()
 
 
+def executed_plans(spark: SparkSession, tag: str) -> Iterator[str]:
+    """The plan of every execution so far under a job tag, checkpoints and writes included."""
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty(60_000)
+    for log in Path(spark.conf.get("spark.eventLog.dir")).glob("local-*"):
+        with log.open() as events:
+            for event in events:
+                if "SQLExecutionStart" in event[:99] and tag in event and event.endswith("\n"):
+                    yield json.loads(event)["physicalPlanDescription"]
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     def name(kind: pa.DataType) -> str:
         if pa.types.is_list(kind):

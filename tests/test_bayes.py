@@ -1,6 +1,7 @@
 """Training and scoring, against a hand-worked example and against Spark ML."""
 
 import math
+import random
 from functools import partial
 
 import pytest
@@ -10,10 +11,11 @@ from pyspark.ml.functions import vector_to_array
 from pytest import approx
 
 from reelmood.functions.text import tokenize
-from reelmood.model import inspection
-from reelmood.model.bayes import fit, fit_with_idf
+from reelmood.model import bayes, inspection
+from reelmood.model.bayes import fit, fit_weighted, fit_with_idf, refit
 from reelmood.model.rules import TokenRules
-from reelmood.model.tally import MOST_CLASSES, class_labels, tally
+from reelmood.model.sparse import SparseBayesModel
+from reelmood.model.weighting import Weighting
 from reelmood.operators import terms, vectors
 from reelmood.plans.lookup import BROADCAST_LIMIT
 from reelmood.queries import classifier
@@ -132,23 +134,54 @@ def test_one_class_has_no_rival_to_explain(spark):
     assert rows_of(inspection.explain(lone, texts(spark, "a"), "text")) == []
 
 
-def test_settings_that_make_no_model_are_refused(spark, textbook):
+def test_settings_that_make_no_model_are_refused(textbook):
     with pytest.raises(ValueError, match="Smoothing"):
         fit(textbook, "text", smoothing=0)
-    with pytest.raises(ValueError, match="classes"):
-        fit(spark.range(MOST_CLASSES + 1).selectExpr("id AS label", "'a' AS text"), "text")
+    with pytest.raises(ValueError, match="TF"):
+        Weighting("squared")
+
+
+@pytest.mark.parametrize("broadcast_limit", [10**8, 0])
+def test_classes_as_rows_score_as_classes_as_columns_do(spark, monkeypatch, broadcast_limit):
+    chance = random.Random(0)
+    titles = [" ".join(chance.choices("abcdefgh", k=chance.randint(1, 4))) for _ in range(40)]
+    train = examples(spark, (9, " "), *((n % 7, title) for n, title in enumerate(titles[:20])))
+    docs = texts(spark, None, " ", "z y z", *(f"{title} new" for title in titles))
+    with temporary_settings(spark, {BROADCAST_LIMIT: str(broadcast_limit)}):
+        in_columns = fit(train, "text", smoothing=0.5)
+        monkeypatch.setattr(bayes, "CLASSES_AS_COLUMNS", 2)
+        in_rows = fit(train, "text", smoothing=0.5)
+        found = in_rows.classify(docs, "text", carry_text=True)
+        expected = in_columns.classify(docs, "text", carry_text=True)
+    assert isinstance(in_rows, SparseBayesModel)
+    assert_same_rows(found, expected.select(found.columns))
+    assert rows_of(found.where("id = 2"), "unknown_terms") == [(["y", "z"],)]
+    assert_same_rows(inspection.class_table(in_rows), inspection.class_table(in_columns))
+
+
+def test_a_weighted_model_by_hand(spark, textbook, tmp_path):
+    rules, weightings = TokenRules(stemming=True), [Weighting("binary"), Weighting("augmented")]
+    binary, augmented = fit_weighted(textbook, "text", weightings=weightings, rules=rules)
+    save_model(augmented, tmp_path)
+    docs = texts(spark, "Tokyos tokyo new new new new")
+    # Binary: class 2 holds "tokyo" once among 3 terms, with 6 terms in all.
+    (row,) = inspection.prediction_report(binary, docs, "text").collect()
+    assert (row.score, row.unknown_terms) == (approx(math.log(1 / 3 * 2 / 9)), ["new"])
+    # Augmented: twice against the unknown word's four times weighs 0.75.
+    (row,) = load_model(spark, tmp_path).classify(docs, "text").collect()
+    assert row.scores[1] == approx(math.log(1 / 3) + 0.75 * math.log(2 / 9))
 
 
 def test_uses_that_would_give_wrong_scores_are_refused(textbook, model):
     with pytest.raises(ValueError, match="id column"):
         model.classify(textbook.select("text"), "text")
     with pytest.raises(ValueError, match="IDF"):
-        fit_with_idf(textbook, "text").plus(tally(textbook, "text"))
+        refit(fit_with_idf(textbook, "text"), textbook, "text")
 
 
 def test_adding_a_tally_equals_training_on_everything(textbook, model):
     later = textbook.where("id >= 2")
-    grown = fit(textbook.where("id < 2"), "text").plus(tally(later, "text"), class_labels(later))
+    grown = refit(fit(textbook.where("id < 2"), "text"), later, "text")
     assert grown.summary == model.summary
     assert_same_rows(grown.terms, model.terms)
 

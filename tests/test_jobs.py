@@ -1,21 +1,31 @@
 """The batch jobs, run through the command line: their outputs, reruns and restarts."""
 
 import gzip
+import random
 
 import pytest
 
 from reelmood import cli
-from reelmood.jobs import training
+from reelmood.jobs import deliveries, training
 from reelmood.jobs.corpus import merge_runs, read_merged_reviews
 from reelmood.model.inspection import term_likelihoods
 from reelmood.model.rules import TokenRules
-from reelmood.queries import classifier_sql, corpus_sql, crawl_sql, reception_sql
+from reelmood.queries import (
+    classifier,
+    classifier_sql,
+    corpus_sql,
+    crawl_sql,
+    reception_sql,
+    streams,
+    streams_sql,
+)
 from reelmood.sources.corpus_files import read_lines
 from reelmood.sources.model_store import load_model
 from reelmood.sources.tables import read_table
 from reelmood.sources.versioned import TableUnavailable, VersionedTable
+from tests.brute_force import Bayes
 from tests.compare import assert_same_rows, rows_of, run_sql
-from tests.made_up import line, write_tables
+from tests.made_up import at, line, write_tables
 
 RUN_TIME = "2024-03-05T07:40"
 RUN_NAME = "comments-20240305-0740.csv"
@@ -100,7 +110,7 @@ def test_classifying_writes_the_report_and_the_unknown_terms(spark, run, corpus,
         "Result for 'awesome': 3.0",
     ]
     predictions = table(spark, tmp_path / "predictions")
-    assert rows_of(predictions, "phrase_id", "n_unknown") == [(1, 1), (2, 0)]
+    assert rows_of(predictions, "phrase_id", "unknown_terms") == [(1, ["film"]), (2, [])]
     assert rows_of(table(spark, tmp_path / "unknown_terms")) == [(1, "film")]
     assert rows_of(table(spark, tmp_path / "quarantine"), "raw_line") == [("2;cut",)]
 
@@ -124,6 +134,50 @@ def test_a_stored_model_keeps_its_settings(spark, run, awkward_dir, tmp_path):
     assert (model.rules, model.summary.smoothing) == (TokenRules(negation=True, stemming=True), 0.5)
 
 
+def test_given_texts_are_answered_in_order_by_a_weighted_model(run, tmp_path, capsys):
+    titles = {1: "the worst movie ever", 3: "pure awesome"}
+    reviews = [(label, "m", "u", 5, label, title, "") for label, title in titles.items()]
+    data = write_tables(tmp_path, {"reviews": reviews})
+    run("train", data=data, model=tmp_path / "model", tf="binary", idf="all")
+    texts = ["Awesome, awesome, awesome? Worst movie ever", "So awesome!"]
+    run("ask", *texts, model=tmp_path / "model")
+    assert capsys.readouterr().out.splitlines() == [
+        "Result for 'Awesome, awesome, awesome? Worst movie ever': 1.0",
+        "Result for 'So awesome!': 3.0",
+        "  unknown term: 'so'",
+    ]
+
+
+def test_a_corpus_with_a_thousand_labels(spark, run, tmp_path):
+    chance, names = random.Random(0), ("comments-20240301-0900.csv", "comments-20240304-0900.csv")
+    texts = [" ".join(f"w{chance.randrange(60)}" for _ in range(3)) for _ in range(1510)]
+    lines = [(names[n >= 20], n, line(n, text, n % 1000)) for n, text in enumerate(texts[10:])]
+    posts = [(n, n, None, at(5 * n), None, "en", text) for n, text in enumerate(texts[:10])]
+    phrases = list(enumerate([*texts[:10], "unheard"]))
+    data = write_tables(tmp_path, {"corpus_lines": lines, "posts": posts, "phrases": phrases})
+    for query, sql in [
+        (classifier.update_model_by_run, classifier_sql.UPDATE_MODEL_BY_RUN),
+        (streams.stream_with_model_refresh, streams_sql.STREAM_WITH_MODEL_REFRESH),
+    ]:
+        assert_same_rows(query(spark, data), run_sql(sql, data))
+
+    (tmp_path / "all.csv").write_text("\n".join(raw_line for _, _, raw_line in lines))
+    run("classify", corpus=tmp_path / "all.csv", data=data, output=tmp_path / "out")
+    examples = [(n % 1000, text) for n, text in enumerate(texts[10:])]
+    assert rows_of(table(spark, tmp_path / "out/predictions"), "phrase_id", "prediction") == [
+        (n, Bayes(examples).predict(text)) for n, text in phrases
+    ]
+
+
+def test_any_backlog_is_taken_and_history_stays_in_a_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(deliveries, "FILES_PER_DELIVERY", 2)
+    files = spark.range(100_005).selectExpr("format_string('%06d.csv', id) AS file_name")
+    files.where("file_name < '100000'").write.parquet(f"{tmp_path}/files/delivery=1")
+    VersionedTable(spark, tmp_path).replace(files.limit(0), delivery=1)
+    pending = deliveries.pending_deliveries(files, tmp_path, n_deliveries=1)
+    assert [(each.number, each.lines.count()) for each in pending] == [(2, 2), (3, 2), (4, 1)]
+
+
 def test_retraining_supersedes_the_earlier_files(run, awkward_dir, tmp_path, capsys):
     run("train", data=awkward_dir, model=tmp_path)
     earlier = sorted(map(str, tmp_path.glob("data/*/*.parquet")))
@@ -219,6 +273,7 @@ def test_streams_start_from_the_command_line(spark, run, awkward_dir, corpus, tm
     run("stream-wording", data=awkward_dir, model=model, output=tmp_path / "b")
     run("stream-pages", data=awkward_dir, output=tmp_path / "c")
     run("stream-refreshed", data=awkward_dir, corpus=corpus, output=tmp_path / "d")
-    for stored in ("a/totals", "b/rates", "c/pages"):
+    run("stream-edits", data=awkward_dir, model=model, output=tmp_path / "e", keep_versions=1)
+    run("backfill", data=awkward_dir, model=model, table=tmp_path / "d/predictions")
+    for stored in ("a/totals", "b/rates", "c/pages", "d/predictions", "e/mentions"):
         assert VersionedTable(spark, tmp_path / stored).read().count()
-    assert table(spark, tmp_path / "d" / "predictions").count()

@@ -7,9 +7,11 @@ from importlib import import_module
 import pytest
 
 from reelmood.queries import all_queries
-from tests.compare import assert_same_rows, plan_of, run_sql
+from reelmood.session import temporary_settings
+from tests.compare import assert_same_rows, executed_plans, run_sql
 from tests.made_up import write_tables
 
+TAG = "ready-made-query"
 QUERIES = all_queries()
 STATEMENTS = {
     name: sql
@@ -30,25 +32,31 @@ def test_only_estimates_and_regressions_lack_a_statement():
     }
 
 
-@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir"])
+@pytest.fixture(scope="module", params=["sample_dir", "odd_dir", "awkward_dir"])
 def comparisons(spark, request):
-    """Start the selected comparisons side by side; on tables this small each uses few cores."""
+    """Start the selected comparisons side by side; on tables this small each uses few cores.
+
+    The odd tables run with code generation on, as in production.
+    """
     data_dir = request.getfixturevalue(request.param)
     selected = {
         test.callspec.params["name"]
         for test in request.session.items
         if "comparisons" in test.fixturenames
     }
-    pool = ThreadPoolExecutor(max_workers=4)
-    yield {name: pool.submit(compare, spark, name, data_dir) for name in sorted(selected)}
-    pool.shutdown(cancel_futures=True)
+    compiles = str(request.param == "odd_dir")
+    with temporary_settings(spark, {"spark.sql.codegen.wholeStage": compiles}):
+        pool = ThreadPoolExecutor(max_workers=4)
+        yield {name: pool.submit(compare, spark, name, data_dir) for name in sorted(selected)}
+        pool.shutdown(cancel_futures=True)
 
 
 def compare(spark, name, data_dir):
+    spark.sparkContext.addJobTag(TAG)
     result, expected = QUERIES[name](spark, data_dir), run_sql(STATEMENTS[name], data_dir)
     assert expected.num_rows
     assert_same_rows(result, expected)
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
+    spark.sparkContext.removeJobTag(TAG)
 
 
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
@@ -56,6 +64,14 @@ def test_a_query_gives_the_rows_of_its_statement(comparisons, name):
     comparisons[name].result()
 
 
+def test_no_step_of_any_query_pairs_all_rows_or_calls_python_for_each(spark, awkward_dir):
+    compare(spark, "build_review_corpus", awkward_dir)
+    plans = list(executed_plans(spark, TAG))
+    assert any("ArrowEvalPython" in plan for plan in plans)
+    for plan in plans:
+        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
+
+
 @pytest.mark.parametrize(
     "name",
     [

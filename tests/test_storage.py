@@ -9,7 +9,6 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from reelmood.session import temporary_settings
-from reelmood.sources import versioned
 from reelmood.sources.corpus_files import read_lines, read_numbered_lines, write_reviews
 from reelmood.sources.corpus_format import FIELDS, parse_examples, parse_reviews
 from reelmood.sources.folders import Folder
@@ -56,17 +55,38 @@ def test_only_the_written_partitions_are_replaced(spark, tmp_path):
     assert rows_of(table) == [("a", 1), ("b", 2), ("c", 2)]
 
 
-def test_a_merge_rewrites_only_the_files_with_changed_keys(spark, tmp_path):
+def test_merges_combine_with_what_is_stored(spark, tmp_path):
     table = VersionedTable(spark, tmp_path)
-    table.merge(totals(spark, a=1, b=1), ["key"], add_up)
-    first_files = table.current().file_sizes.keys()
-    table.merge(totals(spark, c=1, d=1), ["key"], add_up)
-    table.merge(totals(spark, c=5, e=1), ["key"], add_up, step=3)
-    assert rows_of(table.read()) == [("a", 1), ("b", 1), ("c", 6), ("d", 1), ("e", 1)]
-    assert first_files <= table.current().file_sizes.keys()
+    table.merge(totals(spark, a=1, b=1), add_up)
+    table.merge(totals(spark, c=1, d=1), add_up)
+    table.merge(totals(spark, c=5, e=1), add_up, step=3)
+    assert rows_of(table.read(add_up)) == [("a", 1), ("b", 1), ("c", 6), ("d", 1), ("e", 1)]
     assert table.current().properties == {"step": 3}
 
 
+def test_an_upsert_costs_what_it_changes(spark, tmp_path):
+    rows = spark.range(100_000, numPartitions=16).selectExpr("sha1(string(id)) AS key", "1L AS n")
+    table = VersionedTable(spark, tmp_path)
+    table.replace(rows)
+    first = table.current().file_sizes
+    changes = rows.where("crc32(key) % 100 < 3")
+    for _ in range(2):
+        table.merge(changes, add_up)
+    written = sum(file.stat().st_size for file in tmp_path.glob("data/*/*.parquet"))
+    assert len(first) == 16 and written < 1.1 * sum(first.values())
+    counts = table.read(add_up).groupBy("n").count()
+    assert rows_of(counts) == [(1, 100_000 - changes.count()), (3, changes.count())]
+
+
+def test_retention_removes_only_what_this_run_wrote_and_superseded(spark, tmp_path):
+    VersionedTable(spark, tmp_path).replace(totals(spark, a=1))
+    table = VersionedTable(spark, tmp_path, keep_versions=2)
+    for amount in (2, 3, 4, 5):
+        table.replace(totals(spark, a=amount))
+    assert sorted(int(folder.name[:10]) for folder in tmp_path.glob("data/*")) == [1, 4, 5]
+    assert rows_of(table.read()) == [("a", 5)]
+
+
 def test_superseded_files_are_listed_but_left_in_place(spark, tmp_path):
     table = VersionedTable(spark, tmp_path)
     table.replace(totals(spark, a=1))
@@ -76,13 +96,12 @@ def test_superseded_files_are_listed_but_left_in_place(spark, tmp_path):
     assert first_file.exists()
 
 
-def test_small_files_do_not_pile_up(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(versioned, "MOST_SMALL_FILES", 3)
-    table = VersionedTable(spark, tmp_path)
+def test_small_files_do_not_pile_up(spark, tmp_path):
+    table = VersionedTable(spark, tmp_path, keep_versions=1)
     for key in "abcdefgh":
-        table.merge(totals(spark, **{key: 1}), ["key"], add_up)
-    assert len(table.current().file_sizes) <= 5
-    assert rows_of(table.read()) == [(key, 1) for key in "abcdefgh"]
+        table.merge(totals(spark, **{key: 1}), add_up)
+    assert len(list(tmp_path.glob("data/*/*.parquet"))) <= 3
+    assert rows_of(table.read(add_up)) == [(key, 1) for key in "abcdefgh"]
 
 
 def test_readers_are_untouched_by_later_and_by_failed_merges(spark, tmp_path):
@@ -90,10 +109,10 @@ def test_readers_are_untouched_by_later_and_by_failed_merges(spark, tmp_path):
     table.replace(totals(spark, a=1))
     opened = table.read()
     with pytest.raises(PySparkException):
-        table.merge(totals(spark, a=1), ["key"], failing)
+        table.merge(totals(spark, a=1), failing)
     assert rows_of(table.read()) == [("a", 1)]
-    table.merge(totals(spark, a=1), ["key"], add_up)
-    assert (rows_of(opened), rows_of(table.read())) == ([("a", 1)], [("a", 2)])
+    table.merge(totals(spark, a=1), add_up)
+    assert (rows_of(opened), rows_of(table.read(add_up))) == ([("a", 1)], [("a", 2)])
 
 
 def test_a_table_with_a_damaged_file_is_refused(spark, tmp_path):

@@ -8,18 +8,23 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from reelmood.jobs.backfill import backfill_predictions
 from reelmood.model.bayes import fit
 from reelmood.queries import streams_sql
+from reelmood.queries.inputs import stored_pages
+from reelmood.queries.reception_sql import RECEPTION_WITH_HASHTAG_EDITS
 from reelmood.session import temporary_settings
-from reelmood.sources.corpus_files import read_lines
+from reelmood.sources.corpus_files import Corpus
 from reelmood.sources.model_store import load_model
-from reelmood.sources.tables import read_table, stream_table
+from reelmood.sources.tables import SCHEMAS, read_table, stream_table
 from reelmood.streaming import reception
+from reelmood.streaming.board import WeekendBoard
+from reelmood.streaming.edits import EditedMentions
 from reelmood.streaming.pages import PageUpsert
 from reelmood.streaming.refresh import RefreshedSentiment
 from reelmood.streaming.wording import UnknownTokenRate
 from tests.compare import assert_same_rows, rows_of, run_sql
-from tests.made_up import at, awkward_tables, line, write_rows
+from tests.made_up import at, awkward_tables, frame, line, write_rows
 
 
 class Feed:
@@ -54,7 +59,7 @@ def posts(spark, tmp_path):
 @pytest.fixture
 def new_job(spark, awkward_dir, model, tmp_path):
     premieres = read_table(spark, awkward_dir, "premieres")
-    return lambda kind, **options: kind(model, premieres, tmp_path / "out", **options)
+    return lambda kind: kind(model, premieres, tmp_path / "out")
 
 
 def post(post_id, hours, text, received=None):
@@ -125,16 +130,16 @@ def test_every_model_version_that_is_used_is_stored(spark, posts, awkward_dir, t
     lines = partial(read_table, spark, awkward_dir, "corpus_lines")
     job = run_with_a_stop(partial(RefreshedSentiment, spark, lines, tmp_path / "out"), posts)
     assert_same_rows(job.result(), run_sql(streams_sql.STREAM_WITH_MODEL_REFRESH, awkward_dir))
-    stored = [load_model(spark, job.model_path(date(2024, 3, day))) for day in (4, 6)]
+    stored = [load_model(spark, path) for path in tmp_path.glob("out/models/*")]
     used = {n for (n,) in rows_of(job.result(), "n_examples")}
-    assert used == {0, *(version.summary.n_docs for version in stored)}
+    assert used == {0, *(version.n_docs for version in stored)}
 
 
 def test_a_file_crawled_during_the_stream_counts_from_the_next_day(spark, posts, tmp_path):
     corpus = tmp_path / "corpus"
     corpus.mkdir()
     (corpus / "comments-20240303-0900.csv").write_text(line(0, "dull", 1))
-    job = RefreshedSentiment(spark, partial(read_lines, spark, corpus), tmp_path / "out")
+    job = RefreshedSentiment(spark, partial(Corpus.in_folder, spark, corpus), tmp_path / "out")
     posts.deliver([post(1, 1, "fire")])
     job.catch_up(posts.stream)
     (corpus / "comments-20240304-0900.csv").write_text(line(0, "fire", 3))
@@ -142,6 +147,29 @@ def test_a_file_crawled_during_the_stream_counts_from_the_next_day(spark, posts,
     assert rows_of(job.catch_up(posts.stream)) == [(1, 1, 1.0), (2, 1, 1.0), (3, 2, 3.0)]
 
 
+def test_late_files_give_later_posts_a_new_model_and_a_backfill_restates(spark, posts, tmp_path):
+    corpus = tmp_path / "corpus"
+    corpus.mkdir()
+    job = RefreshedSentiment(spark, partial(Corpus.in_folder, spark, corpus), tmp_path / "out")
+    arrivals = [("0303-0900", "dull", 1), ("0303-2300", "fire", 3), ("0301-0900", "fire fire", 2)]
+    for post_id, (started, title, label) in enumerate(arrivals):
+        (corpus / f"comments-2024{started}.csv").write_text(line(0, title, label))
+        posts.deliver([post(post_id, 100, "fire")])
+        result = job.catch_up(posts.stream)
+    assert rows_of(result) == [(0, 1, 1.0), (1, 2, 3.0), (2, 3, 2.0)]
+
+    but_one = read_table(spark, tmp_path, "posts").where("post_id != 1")
+    for _ in range(2):
+        restated = backfill_predictions(tmp_path / "out/predictions", but_one, job.newest_model())
+        assert rows_of(restated.drop("received_day")) == [
+            (0, 1.0, 2.0, True),
+            (1, 3.0, 3.0, False),
+            (2, 2.0, 2.0, False),
+        ]
+    posts.deliver([post(3, 100, "dull")])
+    assert rows_of(job.catch_up(posts.stream), "prediction") == [(1.0,), (2.0,), (2.0,), (3.0,)]
+
+
 def test_late_posts_withdraw_an_alert(new_job, posts):
     job = new_job(reception.ReceptionSwings)
     monday = [post(n, 1, "great superb") for n in range(8)]
@@ -152,15 +180,45 @@ def test_late_posts_withdraw_an_alert(new_job, posts):
     assert rows_of(job.catch_up(posts.stream)) == []
 
 
-@pytest.mark.parametrize("kind", [reception.RunningReception, reception.SlidingReception])
-def test_a_bounded_memory_still_drops_repeats_but_also_stale_posts(new_job, posts, kind):
-    job = new_job(kind, forget_after="2 days")
-    posts.deliver([post(1, 1, "great", received=100)])
-    posts.deliver([post(1, 1, "great", received=100), post(2, 1, "great", received=99)])
-    posts.deliver([post(3, 1, "great", received=2)])
-    result = job.catch_up(posts.stream)
-    for counted in {"n_posts", "n_authors"}.intersection(result.columns):
-        assert set(rows_of(result, counted)) == {(2,)}
+def test_a_back_dated_edit_adds_and_withdraws_mentions(spark, model, posts, tmp_path):
+    edits = Feed(spark, tmp_path, "hashtag_edits")
+    premieres = frame(spark, [(1, "a", "PL", None, ["Alpha"])], SCHEMAS["premieres"])
+    job = EditedMentions(model, premieres, edits.stream, tmp_path / "out")
+    query = job.start(posts.stream, interval="100 milliseconds")
+
+    def credited():
+        query.processAllAvailable()
+        return rows_of(job.result(), "post_id", "movie_id", "matched_hashtags")
+
+    try:
+        posts.deliver([post(1, 1, "great #NEW #new"), post(2, 5, "awful #new")])
+        assert credited() == [(1, "a", ["alpha"]), (2, "a", ["alpha"])]
+        edits.deliver([(1, "a", "New", True, at(0)), (3, "a", "ALPHA", False, at(5))])
+        assert credited() == [(1, "a", ["alpha", "new"]), (2, "a", ["new"])]
+        edits.deliver([(2, "a", "alpha", True, at(5)), (4, "a", "new", False, at(2))])
+        assert credited() == [(1, "a", ["alpha", "new"])]
+    finally:
+        query.stop()
+
+
+def test_edited_mentions_add_up_to_the_batch_report(spark, awkward_dir, model, posts, tmp_path):
+    edits, rows = Feed(spark, tmp_path, "hashtag_edits"), awkward_tables()["hashtag_edits"]
+    edits.deliver(rows[1::2])
+    edits.deliver(rows[0::2])
+    premieres = read_table(spark, awkward_dir, "premieres")
+    make_job = partial(EditedMentions, model, premieres, edits.stream, tmp_path / "out")
+    counts = run_with_a_stop(make_job, posts).result().groupBy("movie_id").count()
+    report = f"SELECT movie_id, n_posts AS count FROM ({RECEPTION_WITH_HASHTAG_EDITS})"
+    assert_same_rows(counts, run_sql(report, awkward_dir))
+
+
+def test_the_board_resumes_with_its_corpus_and_model(spark, awkward_dir, posts, tmp_path):
+    movies = [read_table(spark, awkward_dir, name) for name in ("premieres", "title_catalog")]
+    inputs = (*stored_pages(spark, awkward_dir), *movies, tmp_path / "out", at(0))
+    job = run_with_a_stop(partial(WeekendBoard.from_pages, *inputs), posts)
+    assert_same_rows(job.result(), run_sql(streams_sql.PAGES_TO_WEEKEND_BOARD, awkward_dir))
+    assert len(list(tmp_path.glob("out/models/*/versions/*.json"))) == 1
+    assert not (tmp_path / "out/corpus/_replaced").exists()
 
 
 def test_a_flood_of_copies_is_thinned_before_it_reaches_one_task(new_job, posts):
