@@ -71,7 +71,10 @@ def whole_row() -> Column:
 
 def unfold_row(rows: DataFrame, **added: Column) -> DataFrame:
     """The columns of ``whole_row`` again, and the added ones, which replace any of their names."""
-    row = F.col("row")
-    for name, value in added.items():
-        row = row.withField(name, value)
-    return rows.select(F.inline(F.array(row)))
+    names = [*rows.schema["row"].dataType.names, *added]
+    first_added = len(names) - len(added)
+    replacing = {name.lower(): place for place, name in enumerate(added, first_added)}
+    places = list(dict.fromkeys(replacing.get(name.lower(), at) for at, name in enumerate(names)))
+    # Chosen by place, since the input's names may repeat or hold dots.
+    by_place = rows.select("row.*", *added.values()).toDF(*map(str, range(len(names))))
+    return by_place.select(*(F.col(str(place)).alias(names[place]) for place in places))
