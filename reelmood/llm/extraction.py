@@ -39,7 +39,7 @@ INITIAL_WEIGHTS = (
     _ARTICLE_EDGE_WEIGHT,
 )
 
-_FACTORS = (0.125, 0.5, 2.0, 8.0)
+_FACTORS = (1 / 2, 2, 1 / 8, 8, 1 / 64, 64)
 _FITTING_PASSES = 4
 
 

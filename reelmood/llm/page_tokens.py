@@ -10,6 +10,7 @@ import html
 import re
 from collections import Counter
 from dataclasses import dataclass, field
+from itertools import accumulate
 
 WORD, LINK_WORD, HEADLINE_WORD = range(3)
 INLINE, LINK, PARAGRAPH, ITEM, CELL, CONTAINER, FURNITURE, LANDMARK = range(3, 11)
@@ -67,9 +68,10 @@ class Tokens:
         self.counts.append(count)
         self.texts.append(text)
 
-    def n_words(self, first: int, end: int) -> int:
-        tokens = zip(self.kinds[first:end], self.counts[first:end])
-        return sum(count for kind, count in tokens if kind <= HEADLINE_WORD)
+    def words_before(self) -> list[int]:
+        """The number of words before each token, and at last of all."""
+        words = (count * (kind <= HEADLINE_WORD) for kind, count in zip(self.kinds, self.counts))
+        return list(accumulate(words, initial=0))
 
     def blocks(self, first: int, end: int) -> list[str]:
         """The text of the whole blocks that these tokens touch."""
@@ -205,7 +207,8 @@ class _Reader:
 
     def _declared_article(self) -> range:
         """The wordiest ``<article>``, headline first, unless it is a small part of ``<main>``."""
-        sizes = [(e, self._tokens.n_words(e.first, e.end)) for e in self._landmarks]
+        before = self._tokens.words_before()
+        sizes = [(e, before[e.end] - before[e.first]) for e in self._landmarks]
         most = max((n_words for _, n_words in sizes), default=0)
         ranked = [
             (e.name == "article", e.n_headlines > 0, n_words, -e.first, e.end)
