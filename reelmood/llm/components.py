@@ -7,9 +7,10 @@ from itertools import cycle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmood.llm.staging import shuffled, store
+from reelmood.llm.staging import shuffled, store, tidy
 
 
+@tidy
 def connected_components(links: DataFrame) -> DataFrame:
     """Each ``node`` of the links ``(a, b)`` with its ``root``, the smallest node that it reaches.
 

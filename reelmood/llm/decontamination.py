@@ -33,6 +33,7 @@ from reelmood.llm.staging import (
     shuffled,
     store,
     text_or_empty,
+    tidy,
     unfold_row,
     whole_row,
 )
@@ -66,6 +67,7 @@ class Containment:
         return F.ceil(self.n_shingles(n_words) * F.lit(self.share).cast("decimal(7, 6)"))
 
 
+@tidy
 def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -108,10 +110,17 @@ def drop_contaminated(
     text_column: str = "text",
 ) -> DataFrame:
     """The rows, with all their columns, in which ``find_contamination`` finds nothing."""
-    windows = _windows(benchmark, containment)
-    _, hits = _occurrences(keyed_texts(docs, id_column, text_column), windows, containment)
+    keys = _contaminated_keys(keyed_texts(docs, id_column, text_column), benchmark, containment)
     rows = docs.select(whole_row(), row_key(id_column, text_column).alias("key"))
-    return unfold_row(lookup(rows, measure(hits.select("key").distinct()), ["key"], "anti"))
+    return unfold_row(lookup(rows, measure(keys), ["key"], "anti"))
+
+
+@tidy
+def _contaminated_keys(
+    texts: DataFrame, benchmark: DataFrame, containment: Containment
+) -> DataFrame:
+    _, hits = _occurrences(texts, _windows(benchmark, containment), containment)
+    return hits.select("key").distinct()
 
 
 def _windows(benchmark: DataFrame, containment: Containment) -> DataFrame:

@@ -31,6 +31,7 @@ from reelmood.llm.staging import (
     shuffled,
     store,
     store_numbered,
+    tidy,
     unfold_row,
     whole_row,
 )
@@ -81,6 +82,7 @@ def drop_near_duplicates(
     return unfold_row(rows.dropDuplicates(["key"]).join(shuffled(surplus), "key", "anti"))
 
 
+@tidy
 def _grouped(texts: DataFrame, similarity: Similarity, block_shingles: int) -> DataFrame:
     """Each row's ``key`` and ``n_shingles``, and the ``first_key`` of its group."""
     signed = store(

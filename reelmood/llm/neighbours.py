@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from reelmood.llm.arrays import flat_values, lists, offsets_of, ranges, run_heads, scramble
 from reelmood.llm.codebooks import Codebooks, distances
-from reelmood.llm.staging import shuffled, store
+from reelmood.llm.staging import shuffled, store, tidy
 from reelmood.plans.numbering import top_places
 
 _ENTRIES_PER_CELL = 8
@@ -92,6 +92,7 @@ class MultiIndex:
         placed = store(entries.withColumn("block", block_of("id", "cell")))
         return cls(placed, codebooks, offsets, block_rows)
 
+    @tidy
     def search(self, queries: DataFrame, k: int, n_candidates: int) -> DataFrame:
         """Each query's ``k`` nearest among at least ``n_candidates`` entries, or among all.
 

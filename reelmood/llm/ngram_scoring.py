@@ -33,7 +33,7 @@ from reelmood.llm.arrays import (
     to_varints,
 )
 from reelmood.llm.backoff_automaton import END, BackoffAutomaton, NGrams
-from reelmood.llm.staging import store, store_numbered, text_or_empty
+from reelmood.llm.staging import store, store_numbered, text_or_empty, tidy
 from reelmood.llm.words import WHITE_SPACE, Words, shingle_hashes
 
 _BLOCK = (
@@ -48,6 +48,7 @@ _SCORES = (
 )
 
 
+@tidy
 def score_documents(
     docs: DataFrame,
     is_training: Column,

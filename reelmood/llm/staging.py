@@ -7,27 +7,61 @@ on both sides, which lets adaptive execution split any hot key over many tasks.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from contextvars import ContextVar
+from functools import wraps
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmood.plans.lineage import write_out
+from reelmood.plans.lineage import scratch_folder
 from reelmood.session import temporary_settings
+from reelmood.sources.folders import Folder
 
 ROW_KEY_TYPE = "struct<no_id: boolean, id: bigint, content: bigint>"
 
 _WHILE_STORING = {
-    "spark.sql.parquet.compression.codec": "zstd",
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+_stored_by_step: ContextVar[list[tuple[DataFrame, Folder]]] = ContextVar("stored_by_step")
+
 
 def store(rows: DataFrame) -> DataFrame:
     """Compute the rows now and continue from their copy in the shared folder."""
-    with temporary_settings(rows.sparkSession, _WHILE_STORING):
-        return write_out(rows)
+    spark = rows.sparkSession
+    folder = Folder(spark, scratch_folder(spark, "rows"))
+    with temporary_settings(spark, _WHILE_STORING):
+        rows.write.parquet(folder.path, compression="zstd")
+    stored = spark.read.schema(rows.schema).parquet(folder.path)
+    _stored_by_step.get([]).append((stored, folder))
+    return stored
+
+
+def tidy(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Store a step's result, and then remove the other tables that the step has stored."""
+
+    @wraps(step)
+    def tidied(*args, **kwargs) -> DataFrame:
+        own: list[tuple[DataFrame, Folder]] = []
+        outside = _stored_by_step.set(own)
+        try:
+            result = step(*args, **kwargs)
+            if not any(table is result for table, _ in own):
+                result = store(result)
+        finally:
+            _stored_by_step.reset(outside)
+        for table, folder in own:
+            if table is result:
+                _stored_by_step.get([]).append((table, folder))
+            else:
+                folder.remove("")
+        return result
+
+    return tidied
 
 
 def store_numbered(rows: DataFrame, name: str) -> DataFrame:
