@@ -23,6 +23,7 @@ from reelmood.llm.staging import text_or_empty, unfold_row, whole_row
 _STARTING_POINT = {
     kinds.WORD: (1.0, 2.0),
     kinds.LINK_WORD: (0.2, 1.0),
+    kinds.SIGNED_WORD: (0.01, 0.005),
     kinds.HEADLINE_WORD: (3.0, 6.0),
     kinds.INLINE: (-0.05, -0.01),
     kinds.LINK: (-0.5, -0.1),
@@ -31,6 +32,7 @@ _STARTING_POINT = {
     kinds.CELL: (-0.2, -0.05),
     kinds.CONTAINER: (-8.0, -0.25),
     kinds.FURNITURE: (-0.5, -0.05),
+    kinds.NAVIGATION: (-24.0, -0.1),
     kinds.LANDMARK: (-16.0, -16.0),
 }
 _ARTICLE_EDGE_WEIGHT = -256.0

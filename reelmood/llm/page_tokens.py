@@ -2,6 +2,8 @@
 
 Page furniture that names itself (``<nav>``, ``class="ad"``, a list of nothing but links) is one tag
 and no words: the best region is contiguous, and could not leave out an advert in its middle.
+Reader comments that do not name themselves show by their shape: like elements in a row, each of a
+short byline and then blocks of text. Their words are *signed*.
 """
 
 from __future__ import annotations
@@ -10,12 +12,12 @@ import html
 import re
 from collections import Counter
 from dataclasses import dataclass, field
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
-WORD, LINK_WORD, HEADLINE_WORD = range(3)
-INLINE, LINK, PARAGRAPH, ITEM, CELL, CONTAINER, FURNITURE, LANDMARK = range(3, 11)
+WORD, LINK_WORD, SIGNED_WORD, HEADLINE_WORD = range(4)
+INLINE, LINK, PARAGRAPH, ITEM, CELL, CONTAINER, FURNITURE, NAVIGATION, LANDMARK = range(4, 13)
 # Inside the page's declared article each kind has a second weight, at this distance.
-IN_ARTICLE = 11
+IN_ARTICLE = 13
 ARTICLE_EDGE = 2 * IN_ARTICLE
 
 # HTML element names by the part that they play in a page. All others are inline.
@@ -28,6 +30,7 @@ _ELEMENTS = {
     LANDMARK: "article main",
 }
 _KINDS = {name: kind for kind, names in _ELEMENTS.items() for name in names.split()}
+_LONGEST_BYLINE = 8
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _CLOSED_BY_SIBLING = set("a dd dt li option td th tr".split())
 _FURNITURE = set(
@@ -113,6 +116,18 @@ class _Element:
     n_headlines: int
     end: int = 0
     has_blocks: bool = False
+    children: list[_Element] = field(default_factory=list)
+
+    @property
+    def byline(self) -> str | None:
+        """The name of a short first child that is no heading or prose, if blocks follow it."""
+        if not self.has_blocks or len(self.children) < 2:
+            return None
+        first = self.children[0]
+        is_prose = _KINDS.get(first.name) in (PARAGRAPH, ITEM, CELL)
+        is_marked_up = first.name == "p" and any(c.n_words < first.n_words for c in first.children)
+        is_short = first.n_words <= _LONGEST_BYLINE < self.n_words
+        return first.name if is_short and (is_marked_up or not is_prose) else None
 
 
 class _Reader:
@@ -122,6 +137,7 @@ class _Reader:
         self._open: Counter[str] = Counter()
         self._furniture: list[_Element] = []
         self._landmarks: list[_Element] = []
+        self._signed: list[_Element] = []
         self._n_words = self._n_link_words = self._n_links = self._n_headlines = 0
 
     def text(self, text: str) -> None:
@@ -160,6 +176,7 @@ class _Reader:
     def finish(self) -> tuple[Tokens, range]:
         while self._stack:
             self._pop()
+        self._mark_signed_words()
         tokens, blanked_to = self._tokens, 0
         for element in sorted(self._furniture, key=lambda element: element.first):
             # Such as <div class="with-sidebar"> or a <form> around the whole page.
@@ -168,7 +185,7 @@ class _Reader:
                 inside, blanked_to = slice(element.first + 1, element.end), element.end
                 tokens.counts[inside] = [0] * (inside.stop - inside.start)
                 tokens.texts[inside] = [""] * (inside.stop - inside.start)
-                tokens.kinds[element.first] = FURNITURE
+                tokens.kinds[element.first] = NAVIGATION if element.n_links > 2 else FURNITURE
         return tokens, self._declared_article()
 
     def _is_furniture(self, name: str, kind: int, attributes: str) -> bool:
@@ -203,8 +220,21 @@ class _Reader:
             self._furniture.append(element)
         if kind == LANDMARK:
             self._landmarks.append(element)
+        if self._stack and element.n_words:
+            self._stack[-1].children.append(element)
+        for one, other in pairwise(element.children):
+            if one.byline and (one.name, one.byline) == (other.name, other.byline):
+                self._signed += [one, other]
         return element.name
 
+    def _mark_signed_words(self) -> None:
+        kinds, marked_to = self._tokens.kinds, 0
+        for element in sorted(self._signed, key=lambda element: element.first):
+            if not element.n_headlines:
+                for place in range(max(element.first, marked_to), element.end):
+                    kinds[place] = SIGNED_WORD if kinds[place] <= LINK_WORD else kinds[place]
+                marked_to = max(marked_to, element.end)
+
     def _declared_article(self) -> range:
         """The wordiest ``<article>``, headline first, unless it is a small part of ``<main>``."""
         before = self._tokens.words_before()
