@@ -17,10 +17,10 @@ from reelmood.llm.near_duplicates import drop_near_duplicates
 from reelmood.llm.packing import pack_pieces
 from reelmood.llm.queries import SEQUENCE_TOKENS, checksummed_pieces, read_input
 from reelmood.llm.repeats import RepeatSettings, remove_repeats
-from reelmood.llm.staging import store
+from reelmood.llm.staging import store, tidy
 
-# Fifty words of prose take about 300 bytes, so a repeat of that many words is well above this.
-_REPEAT_BYTES = 200
+# Fifty words of prose take about 300 bytes, and a stock sentence far fewer.
+_REPEAT_BYTES = 256
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,6 +62,7 @@ STAGES = [
 ]
 
 
+@tidy
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet and read again."""
     docs = read_input(spark, sf_dir, "documents")
