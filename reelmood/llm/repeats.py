@@ -7,7 +7,7 @@ starts anywhere else is removed.
    which show the windows that repeat inside the shard.
 2. Merging every shard with every other would be quadratic. Instead each suffix array is split into
    short sorted *runs* by anchor (see ``anchors``). Equal windows have equal anchors, so only runs
-   whose anchor occurs twice leave their shard.
+   whose anchor occurs twice leave their shard, and of a shard's equal windows one is enough.
 3. Spark brings the runs of an anchor together, and they are merged by binary search. Copies of one
    run take part once, and an anchor with many different runs is split by finer anchors first.
 """
@@ -134,10 +134,10 @@ def _segments(texts: DataFrame, settings: RepeatSettings) -> DataFrame:
     step = settings.shard_bytes - settings.min_bytes + 1
     last_window = F.octet_length("text").cast("bigint") - settings.min_bytes
     bases = F.sequence(F.lit(0).cast("bigint"), last_window, F.lit(step))
-    data = F.substring(F.col("text").cast("binary"), F.col("base") + 1, settings.shard_bytes)
+    data = F.substring("text", F.col("base") + 1, settings.shard_bytes)
     return (
         texts.where(last_window >= 0)
-        .select("key", "text", F.explode(bases).alias("base"))
+        .select("key", F.col("text").cast("binary"), F.explode(bases).alias("base"))
         .select("key", "base", data.alias("data"))
     )
 
@@ -173,20 +173,32 @@ def _index_shards(
         data, offsets = flat_bytes(shard["data"])
         order = suffixes.suffix_array(data)
         shared = suffixes.common_prefixes(data, order) >= length
-        repeated = suffixes.repeated_windows(order, shared, window_starts(offsets, length))
+        earlier, later = suffixes.equal_windows(order, shared, window_starts(offsets, length))
         texts = _Texts(shard["key"], shard["base"].to_numpy(), data, offsets)
 
         wanted = shard["runs"].flatten()
         segment_starts = np.repeat(offsets[:-1], shard["runs"].value_lengths().fill_null(0))
         skips, sizes, anchors = (field.to_numpy() for field in wanted.flatten())
-        sent = texts.sorted_runs(order, segment_starts + skips, sizes, anchors, length)
+        trimmed = _without(later, len(data), segment_starts + skips, sizes, anchors)
+        sent = texts.sorted_runs(order, *trimmed, length)
         yield sent
 
-        found = texts.windows(*_stretches(np.flatnonzero(repeated), offsets))
+        found = texts.windows(*_stretches(np.union1d(earlier, later), offsets))
         blanks = {field.name: pa.nulls(len(found["key"]), field.type) for field in sent.schema}
         yield pa.record_batch(blanks | found)
 
 
+def _without(
+    copies: np.ndarray, n_bytes: int, firsts: np.ndarray, sizes: np.ndarray, anchors: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Trim off the runs' ends those windows for which an equal one of the shard can stand."""
+    needed = np.delete(np.arange(n_bytes), copies)
+    low, high = np.searchsorted(needed, [firsts, firsts + sizes])
+    left = low < high
+    firsts, lasts = needed[low[left]], needed[high[left] - 1]
+    return firsts, lasts - firsts + 1, anchors[left]
+
+
 def _merge_shards(sent: DataFrame, settings: RepeatSettings) -> DataFrame:
     """The windows, as ``key, first, size``, that are in more than one of the runs sent."""
     sent = _split_crowded(sent, settings)

@@ -95,18 +95,19 @@ def _equal_low_bytes(differences: np.ndarray) -> np.ndarray:
     return (np.bitwise_count(below_lowest_bit) >> 3).astype(np.int64)
 
 
-def repeated_windows(order: np.ndarray, shared: np.ndarray, is_window: np.ndarray) -> np.ndarray:
-    """Which window starts have an equal window elsewhere in the shard.
+def equal_windows(
+    order: np.ndarray, shared: np.ndarray, is_window: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The starts of each two equal windows that follow one another in the suffix array.
 
     ``shared`` tells for each slot whether it has a whole window in common with the slot before.
     Suffixes that run out of their document sooner are not ``is_window`` and match nothing.
     """
     slots = np.flatnonzero(shared | np.append(shared[1:], False))
-    groups, positions = np.cumsum(~shared[slots]), order[slots]
-    n_windows = np.bincount(groups, is_window[positions])
-    repeated = np.zeros(len(order), bool)
-    repeated[positions] = is_window[positions] & (n_windows[groups] > 1)
-    return repeated
+    inside = is_window[order[slots]]
+    groups, starts = np.cumsum(~shared[slots])[inside], order[slots][inside]
+    equal = groups[:-1] == groups[1:]
+    return starts[:-1][equal], starts[1:][equal]
 
 
 def merge_runs(
