@@ -86,11 +86,11 @@ def identify_languages(
 
     Whole texts are parsed where they are read, without a shuffle. A null text, a text without a
     letter and any text under a model without languages are ``und`` with a score of 0. Ties go to
-    the language that sorts first. Rows are judged one by one, so repeats and ids do not matter.
+    the language that sorts first. Rows are handled one by one, so repeats and ids do not matter.
     Input columns named like the two are replaced.
     """
-    judged = docs.select(whole_row(), _verdict(docs, model, text_column).alias("verdict"))
-    return unfold_row(judged, lang_pred=F.col("verdict.language"), score=F.col("verdict.score"))
+    guessed = docs.select(whole_row(), _best_guess(docs, model, text_column).alias("guess"))
+    return unfold_row(guessed, lang_pred=F.col("guess.language"), score=F.col("guess.score"))
 
 
 def keep_identified(
@@ -106,9 +106,9 @@ def keep_identified(
     """
     if not model.languages:
         return docs.where(_has_letter(text_column))
-    verdict = _verdict(docs, model, text_column)
+    guess = _best_guess(docs, model, text_column)
     wanted = list(model.languages if languages is None else languages)
-    return docs.where(verdict["language"].isin(wanted) & (verdict["score"] >= min_score))
+    return docs.where(guess["language"].isin(wanted) & (guess["score"] >= min_score))
 
 
 def _has_letter(text_column: str) -> Column:
@@ -132,12 +132,12 @@ def _build(sample: pa.Table) -> pa.Table:
     )
 
 
-def _verdict(docs: DataFrame, model: LanguageModel, text_column: str) -> Column:
+def _best_guess(docs: DataFrame, model: LanguageModel, text_column: str) -> Column:
     automata = docs.sparkSession.sparkContext.broadcast(list(model.automata))
     names, phrase_bits = [*model.languages, UNDETERMINED], np.array(model.phrase_bits)
 
     @F.arrow_udf("language string, score double")
-    def judge(texts: pa.Array) -> pa.Array:
+    def identify(texts: pa.Array) -> pa.Array:
         winners, scores = np.full(len(texts), len(names) - 1), np.zeros(len(texts))
         for first, end in cuts(flat_bytes(texts)[1], _BATCH_BYTES) if len(phrase_bits) else ():
             rows = first + np.flatnonzero(pc.match_substring_regex(texts[first:end], r"\pL"))
@@ -149,4 +149,4 @@ def _verdict(docs: DataFrame, model: LanguageModel, text_column: str) -> Column:
         fields = {"language": pa.array(names).take(winners), "score": scores}
         return pa.record_batch(fields).to_struct_array()
 
-    return judge(F.make_valid_utf8(text_or_empty(text_column)))
+    return identify(F.make_valid_utf8(text_or_empty(text_column)))
