@@ -43,6 +43,7 @@ INITIAL_WEIGHTS = (
 
 _FACTORS = (1 / 2, 2, 1 / 8, 8, 1 / 64, 64)
 _FITTING_PASSES = 4
+_OVERDRAW = 16
 
 
 def fit_weights(
@@ -65,9 +66,12 @@ def fit_weights(
     page = F.make_valid_utf8(text_or_empty(html_column))
     label = F.col(label_column) if label_column else F.lit(None).cast("string")
     is_labelled = label.isNotNull() if label_column else page.rlike(r"(?i)<(article|main)[\s>]")
+    # Thinned first, so that the tasks together send only a few times the sample.
+    lot, one_in = F.xxhash64(html_column), max(1, pages.count() // (_OVERDRAW * sample_pages))
     sample = (
-        pages.where(is_labelled & (F.octet_length(page) <= largest_page))
-        .select(page.alias("page"), label.alias("label"), F.xxhash64(page).alias("lot"))
+        pages.where((lot % one_in == 0) & (F.octet_length(page) <= largest_page) & is_labelled)
+        .select(page.alias("page"), label.alias("label"), lot.alias("lot"))
+        .distinct()
         .orderBy("lot")
         .limit(sample_pages)
     )
