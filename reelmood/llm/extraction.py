@@ -42,7 +42,7 @@ INITIAL_WEIGHTS = (
 )
 
 _FACTORS = (1 / 2, 2, 1 / 8, 8, 1 / 64, 64)
-_FITTING_PASSES = 4
+_FITTING_STEPS = 16
 _OVERDRAW = 16
 
 
@@ -60,8 +60,8 @@ def fit_weights(
     the publishers' own: a page that declares an ``<article>`` or ``<main>`` is labelled by it. It
     is learned from with and without that declaration, so the weights also serve pages with none.
 
-    Each weight in turn is scaled up or down, which keeps its sign, while that lowers the share of
-    misplaced words. Without labelled pages the result is ``initial``.
+    Step by step, the weight whose scaling most lowers the share of misplaced words is scaled, which
+    keeps its sign. Without labelled pages the result is ``initial``.
     """
     page = F.make_valid_utf8(text_or_empty(html_column))
     label = F.col(label_column) if label_column else F.lit(None).cast("string")
@@ -76,17 +76,7 @@ def fit_weights(
         .limit(sample_pages)
     )
     examples = [view for row in sample.collect() for view in _examples(row.page, row.label)]
-    weights = np.array(initial, float)
-    error = _error(examples, weights)
-    for _ in range(_FITTING_PASSES):
-        error_before = error
-        for kind, factor in product(range(len(weights)), _FACTORS) if error else ():
-            tried = np.where(np.arange(len(weights)) == kind, weights * factor, weights)
-            if (tried_error := _error(examples, tried)) < error:
-                weights, error = tried, tried_error
-        if error == error_before:
-            break
-    return tuple(weights.tolist())
+    return tuple(_descend(examples, np.array(initial, float)).tolist())
 
 
 def extract_main_text(
@@ -164,6 +154,22 @@ def _labelled_tokens(tokens: Tokens, label: str) -> Iterator[int]:
             yield from range(before + 1, end)
 
 
+def _descend(examples: Sequence[_Example], weights: np.ndarray) -> np.ndarray:
+    in_use = sorted({kind for example in examples for kind in example.kinds.tolist()})
+    for _ in range(_FITTING_STEPS):
+        if not _error(examples, weights):
+            break
+        scaled = (
+            np.where(np.arange(len(weights)) == kind, weights * factor, weights)
+            for factor, kind in product(_FACTORS, in_use)
+        )
+        best = min([weights, *scaled], key=lambda tried: _error(examples, tried))
+        if best is weights:
+            break
+        weights = best
+    return weights
+
+
 def _error(examples: Iterable[_Example], weights: np.ndarray) -> float:
     """The sum over pages of their misplaced words, as a share of those and the content."""
     total = 0.0
