@@ -13,7 +13,7 @@ _PADDING = " \t\n\r\x00\x0b"
 _TAG = r"<[^\s>][^>]*+>?"
 
 _ENTITY_NAME = r"^&(#[0-9]++|#[xX][0-9a-fA-F]++|[A-Za-z0-9]++);"
-_HTML4_CODE_POINTS = ", ".join(f"'{name}', {code}" for name, code in name2codepoint.items())
+_HTML4_CODE_POINTS = ",".join(f"{name}:{code}" for name, code in name2codepoint.items())
 
 # Code points that an entity may stand for: no surrogates, no controls but tab, LF and CR.
 _DECODABLE_RANGES = ((0x09, 0x0A), (0x0D, 0x0D), (0x20, 0x7E), (0xA0, 0xD7FF), (0xE000, 0x10FFFF))
@@ -47,7 +47,7 @@ def _leading_code_point(piece: Column) -> Column:
     decimal = F.regexp_extract(name, "^#([0-9]+)$", 1)
     hexadecimal = F.conv(F.regexp_extract(name, "^#[xX]0*([0-9a-fA-F]{1,6})$", 1), 16, 10)
     return F.coalesce(
-        F.try_element_at(F.expr(f"map({_HTML4_CODE_POINTS})"), name),
+        F.try_element_at(F.str_to_map(F.lit(_HTML4_CODE_POINTS)).cast("map<string, int>"), name),
         decimal.try_cast("int"),
         hexadecimal.try_cast("int"),
     )

@@ -12,6 +12,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelmood.session import temporary_settings
+
 _STAGING = "_staging"
 _REPLACED = "_replaced"
 
@@ -110,7 +112,9 @@ class Folder:
         If the block succeeds, the others become ``name``.
         """
         staged = self._unused(_STAGING)
-        rows.write.format(file_format).partitionBy(flag).save(self.path_of(staged))
+        # With a file open for each value, a task need not sort its rows by the flag.
+        with temporary_settings(self.spark, {"spark.sql.maxConcurrentOutputFileWriters": "3"}):
+            rows.write.format(file_format).partitionBy(flag).save(self.path_of(staged))
         wanted, others = (f"{staged}/{flag}={value}" for value in ("true", "false"))
         self._files.mkdirs(self._entry(others))
         yield self.spark.read.schema(rows.drop(flag).schema).load(self.path_of(others), file_format)
