@@ -102,6 +102,8 @@ def small_batches(
     for batch in batches:
         for first, end in cuts(flat_bytes(batch[column])[1], n_bytes):
             yield batch.slice(first, end - first)
+    # The Python worker outlives the task, and the next one may need the memory outside Arrow.
+    pa.default_memory_pool().release_unused()
 
 
 def to_varints(values: np.ndarray, offsets: np.ndarray) -> pa.Array:

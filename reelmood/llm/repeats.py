@@ -44,6 +44,7 @@ from reelmood.llm.staging import (
     shuffled,
     store,
     text_or_empty,
+    tidy,
     unfold_row,
     whole_row,
 )
@@ -90,23 +91,9 @@ def find_repeats(
     with a null or repeated id, so a repeated row is a copy. Input columns named like the two are
     replaced.
     """
-    segments = _segments(keyed_texts(docs, id_column, text_column), settings)
-    indexed = store(
-        segments.join(shuffled(_runs_to_send(segments, settings)), ["key", "base"], "left")
-        .mapInArrow(partial(_index_shards, settings), _RUN)
-        .withColumn("digest", _digest())
-    )
-    within_shards = indexed.where("anchor IS NULL").select("key", "first", "size")
-    across_shards = _merge_shards(indexed.where("anchor IS NOT NULL"), settings)
-    end = F.col("first") + F.col("size") + settings.min_bytes - 1
-    spans = F.collect_set(F.struct(F.col("first").alias("start"), end.alias("end"))).alias("spans")
-    covered = store(within_shards.unionByName(across_shards).groupBy("key").agg(spans))
-    rows = docs.select(whole_row(), row_key(id_column, text_column).alias("key"))
     cut_out = F.arrow_udf(_cut_out, f"removed {_SPANS}, kept array<binary>")
-    data = text_or_empty(f"row.{text_column}").cast("binary")
-    cut = rows.join(shuffled(covered), "key", "left").select(
-        "row", cut_out(data, F.sort_array("spans")).alias("cut")
-    )
+    rows = _with_spans(docs, settings, id_column, text_column)
+    cut = rows.select("row", cut_out("data", "spans").alias("cut"))
     return unfold_row(cut, removed=F.col("cut.removed"), kept=F.col("cut.kept"))
 
 
@@ -121,14 +108,41 @@ def remove_repeats(
     A character that a span covers only in part goes with it, and so does a row of which nothing but
     white space is left. Texts without repeats, null and empty ones included, stay as they are.
     """
-    rows = docs.select(whole_row(), F.col(id_column).alias("id"))
-    found = find_repeats(rows, settings, "id", f"row.{text_column}")
-    decode = F.arrow_udf(_whole_characters, "string")
-    cut = found.select("row", decode(F.when(F.size("removed") > 0, F.col("kept"))).alias("rest"))
+    # Marked so that Spark does not run it twice, in two Python workers, for filter and result.
+    remaining = F.arrow_udf(_remaining_texts, "string").asNondeterministic()
+    rest = remaining(F.nvl2("spans", "data", F.lit(None)), "spans")
+    cut = _with_spans(docs, settings, id_column, text_column).select("row", rest.alias("rest"))
     left = cut.where(F.col("rest").isNull() | F.col("rest").rlike(r"\S"))
     return unfold_row(left, **{text_column: F.coalesce("rest", f"row.{text_column}")})
 
 
+def _with_spans(
+    docs: DataFrame, settings: RepeatSettings, id_column: str, text_column: str
+) -> DataFrame:
+    """Each ``row`` with the ``data`` of its text, and its repeated ``spans`` or null."""
+    spans = _repeated_spans(keyed_texts(docs, id_column, text_column), settings)
+    rows = docs.select(whole_row(), row_key(id_column, text_column).alias("key"))
+    data = text_or_empty(f"row.{text_column}").cast("binary")
+    return rows.join(shuffled(spans), "key", "left").select("row", data.alias("data"), "spans")
+
+
+@tidy
+def _repeated_spans(texts: DataFrame, settings: RepeatSettings) -> DataFrame:
+    """Each ``key`` that has repeats, with their sorted ``spans``, which may overlap."""
+    segments = _segments(texts, settings)
+    indexed = store(
+        segments.join(shuffled(_runs_to_send(segments, settings)), ["key", "base"], "left")
+        .mapInArrow(partial(_index_shards, settings), _RUN)
+        .withColumn("digest", _digest())
+    )
+    within_shards = indexed.where("anchor IS NULL").select("key", "first", "size")
+    across_shards = _merge_shards(indexed.where("anchor IS NOT NULL"), settings)
+    end = F.col("first") + F.col("size") + settings.min_bytes - 1
+    span = F.struct(F.col("first").alias("start"), end.alias("end"))
+    spans = F.sort_array(F.collect_set(span)).alias("spans")
+    return within_shards.unionByName(across_shards).groupBy("key").agg(spans)
+
+
 def _segments(texts: DataFrame, settings: RepeatSettings) -> DataFrame:
     """Texts in pieces that fit a shard. They overlap so that each window is in exactly one."""
     step = settings.shard_bytes - settings.min_bytes + 1
@@ -335,26 +349,29 @@ def _digest() -> Column:
     return F.unhex(F.substring(F.sha2("data", 256), 1, 32))
 
 
-def _cut_out(texts: pa.Array, sorted_spans: pa.Array) -> pa.Array:
-    results = []
-    for text, spans in zip(texts, sorted_spans):
-        data, removed = text.as_py(), []
-        for span in spans.as_py() or ():
-            if removed and span["start"] <= removed[-1]["end"]:
-                removed[-1]["end"] = max(removed[-1]["end"], span["end"])
-            else:
-                removed.append(span)
-        bounds = [0, *(bound for span in removed for bound in span.values()), len(data)]
-        kept = [data[start:end] for start, end in zip(bounds[::2], bounds[1::2]) if start < end]
-        results.append((removed, kept))
-    span_type = pa.struct([("start", pa.int64()), ("end", pa.int64())])
-    fields = [("removed", pa.list_(span_type)), ("kept", pa.list_(pa.binary()))]
-    return pa.array(results, pa.struct(fields))
-
-
-def _whole_characters(kept: pa.Array) -> pa.Array:
-    texts = [
-        None if parts is None else "".join(part.decode(errors="ignore") for part in parts)
-        for parts in kept.to_pylist()
-    ]
-    return pa.array(texts, pa.string())
+def _divide(data: bytes, sorted_spans: list[dict]) -> tuple[list[dict], list[bytes]]:
+    """The spans merged into maximal ones, and the bytes between those."""
+    removed = []
+    for span in sorted_spans:
+        if removed and span["start"] <= removed[-1]["end"]:
+            removed[-1]["end"] = max(removed[-1]["end"], span["end"])
+        else:
+            removed.append(span)
+    bounds = [0, *(bound for span in removed for bound in span.values()), len(data)]
+    return removed, [data[a:b] for a, b in zip(bounds[::2], bounds[1::2]) if a < b]
+
+
+def _cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    divided = [_divide(text.as_py(), own.as_py() or []) for text, own in zip(texts, spans)]
+    span_type = pa.struct({"start": pa.int64(), "end": pa.int64()})
+    fields = {"removed": pa.list_(span_type), "kept": pa.list_(pa.binary())}
+    return pa.array(divided, pa.struct(fields))
+
+
+def _remaining_texts(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    def remaining(text: pa.Scalar, own: pa.Scalar) -> str:
+        _, kept = _divide(text.as_py(), own.as_py())
+        return "".join(part.decode(errors="ignore") for part in kept)
+
+    rests = [remaining(text, own) if own.is_valid else None for text, own in zip(texts, spans)]
+    return pa.array(rests, pa.string())

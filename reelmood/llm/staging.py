@@ -21,6 +21,7 @@ from reelmood.sources.folders import Folder
 ROW_KEY_TYPE = "struct<no_id: boolean, id: bigint, content: bigint>"
 
 _WHILE_STORING = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

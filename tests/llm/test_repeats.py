@@ -14,7 +14,7 @@ from reelmood.llm import repeats
 from reelmood.llm.anchors import anchored_runs
 from reelmood.llm.repeats import RepeatSettings, find_repeats, remove_repeats
 from reelmood.llm.suffix_array import common_prefixes, merge_runs, suffix_array
-from tests.compare import rows_of
+from tests.compare import plan_of, rows_of
 from tests.llm.corpus import documents, in_order, odd_rows, prose
 
 few_symbols = st.lists(st.sampled_from([b"\0", b"a", b"\xff", b"ab" * 30])).map(b"".join)
@@ -107,7 +107,7 @@ def test_removal_keeps_whole_characters_other_columns_and_clean_texts(spark):
     rows = [(1, f"one é{shared}é end"), (2, f"two ©{shared}è end"), (3, shared), (4, None), (5, "")]
     docs = documents(spark, rows)
     cut = remove_repeats(docs, RepeatSettings(20))
-    assert cut.columns == docs.columns
+    assert cut.columns == docs.columns and plan_of(cut).count("ArrowEvalPython") == 1
     assert rows_of(cut, "doc_id", "text", "kept") == [
         (1, "one  end", "mine"),
         (2, "two  end", "mine"),
