@@ -85,11 +85,12 @@ def row_key(id_column: str, text_column: str) -> Column:
     It is never null, and sorts by id with missing ids last.
     """
     doc_id = F.col(id_column).cast("bigint")
+    # With the very type of a stored key, a join can reuse a shuffle by this one.
     return F.struct(
         doc_id.isNull().alias("no_id"),
         doc_id.alias("id"),
         F.xxhash64(text_or_empty(text_column)).alias("content"),
-    )
+    ).cast(ROW_KEY_TYPE)
 
 
 def keyed_texts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
