@@ -1,7 +1,9 @@
 """A web page as a sequence of words and tags, each of a kind that has its own weight.
 
-Page furniture that names itself (``<nav>``, ``class="ad"``, a list of nothing but links) is one tag
-and no words: the best region is contiguous, and could not leave out an advert in its middle.
+Page furniture that names itself (``<nav>``, ``class="ad"``, the heading "Comments", a list of only
+links) is one tag and no words: the best region is contiguous, and could not leave out an advert in
+its middle.
+
 Reader comments that do not name themselves show by their shape: like elements in a row, each of a
 short byline and then blocks of text. Their words are *signed*.
 """
@@ -39,13 +41,28 @@ _FURNITURE = set(
 )
 # Words in a class, id or role that name page furniture.
 _FURNITURE_NAME = re.compile(
-    r"(?<![a-z])(?:ads?|advert[a-z]*|banner|breadcrumbs?|comments?|commentlist|complementary"
-    r"|consent|contentinfo|cookies?|footer|(?<!article.)(?<!entry.)(?<!post.)header|masthead|menu"
+    r"(?<![a-z])(?:ads?|advert[a-z]*|alertdialog|banner|breadcrumbs?|comments?|commentlist"
+    r"|complementary|consent|contentinfo|cookies?|dialog|footer|gdpr"
+    r"|(?<!article.)(?<!entry.)(?<!post.)header|masthead|menu"
     r"|modal|nav|navbar|navigation|newsletter|notice|pager|pagination|popup|promo|related|replies"
     r"|share|sharing|sidebar|social|sponsor[a-z]*|subscribe|toolbar|topbar|widget)(?![a-z])"
 )
+# Names that tell what content is about or stands beside, such as "tag-social" or "has-sidebar".
+_MENTION = re.compile(r"(?:(?<![a-z])(?:has|no|with|without)|(?<![\w-])(?:category|tag))[-_][\w-]*")
+# Whole headings under which furniture stands.
+_FURNITURE_HEADING = re.compile(
+    r"[\d\W]*(?:advertisements?|(?:reader |user )?comments?|leave a (?:comment|reply)|most read"
+    r"|related(?: articles| posts| stories)?|replies|share this(?: \w+)?|sponsored(?: \w+)?"
+    r"|you (?:may|might) also like)[\d\W]*",
+    re.I,
+)
+_SUBHEADINGS = {"h2", "h3", "h4", "h5", "h6"}
+_HEADING_TOKENS = 12
+_LANDMARK_ROLE = re.compile(r"""(?<![\w-])role\s*=\s*["']?(?:main|article)\b""", re.I)
 _NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.I)
-_HIDDEN = re.compile(r"""\shidden(?:\s*=|(?=(?:\s[^"']*)?$))|display\s*:\s*none""", re.I)
+_HIDDEN = re.compile(
+    r"""\shidden(?:\s*=|(?=(?:\s[^"']*)?$))|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I
+)
 _CAMEL_HUMP = re.compile(r"(?<=[a-z])(?=[A-Z])")
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 # Each alternative runs to the end of a cut page rather than fail, so the scan stays linear.
@@ -151,6 +168,8 @@ class _Reader:
 
     def open(self, name: str, attributes: str) -> None:
         kind = _KINDS.get(name, INLINE)
+        if kind == CONTAINER and _LANDMARK_ROLE.search(attributes):
+            kind = LANDMARK
         if kind >= PARAGRAPH and name != "br" and self._open["p"]:
             self.close("p")
         if name in _CLOSED_BY_SIBLING and self._stack and self._stack[-1].name == name:
@@ -190,7 +209,7 @@ class _Reader:
 
     def _is_furniture(self, name: str, kind: int, attributes: str) -> bool:
         if name in _FURNITURE:
-            return not (name == "header" and self._open["article"])
+            return not (name == "header" and (self._open["article"] or self._open["main"]))
         if not attributes or name in ("html", "body", "main"):
             return False
         if _HIDDEN.search(attributes):
@@ -198,7 +217,16 @@ class _Reader:
         if kind <= LINK or kind == PARAGRAPH and name != "p":
             return False
         names = _CAMEL_HUMP.sub("-", " ".join(_NAMES.findall(attributes)))
-        return bool(_FURNITURE_NAME.search(names.lower()))
+        return bool(_FURNITURE_NAME.search(_MENTION.sub("", names.lower())))
+
+    def _is_headed_as_furniture(self, element: _Element) -> bool:
+        if not element.children or element.n_headlines:
+            return False
+        heading = element.children[0]
+        if heading.name not in _SUBHEADINGS or heading.end > element.first + _HEADING_TOKENS:
+            return False
+        opening = "".join(filter(None, self._tokens.texts[element.first : heading.end]))
+        return bool(_FURNITURE_HEADING.fullmatch(opening))
 
     def _tag(self, kind: int) -> None:
         self._tokens.add(kind, 1, None if kind >= PARAGRAPH else "")
@@ -215,6 +243,7 @@ class _Reader:
         element.n_link_words = self._n_link_words - element.n_link_words
         element.n_links = self._n_links - element.n_links
         element.n_headlines = self._n_headlines - element.n_headlines
+        element.is_furniture |= kind == CONTAINER and self._is_headed_as_furniture(element)
         is_menu = element.n_links > 1 and element.n_link_words > 0.8 * element.n_words
         if element.is_furniture or is_menu and (kind == CONTAINER or element.name in ("ul", "ol")):
             self._furniture.append(element)

@@ -44,6 +44,24 @@ LAYOUTS = {
         f"<div><p>{prose(4, 30)}</p></div><div>{MENU}</div><div>{BODY.format('')}</div><div>"
         + f"<div><span>A reader, yesterday</span><p>{COMMENT}</p></div>" * 3
     ),
+    "names that only mention furniture": (
+        f"<nav>{MENU}</nav><div class=content-with-sidebar>"
+        f"<article class='post category-social tag-cookies has-comments'>{BODY.format('')}"
+        f"</article></div><div id=comments><p>{COMMENT}</p></div>"
+    ),
+    "headline in a header of main": (
+        f"<header>Site</header><main><header><h1>Headline</h1></header><p>{FIRST}</p>"
+        f"<h2>More</h2><p>{SECOND}<p>End.</main>"
+    ),
+    "roles": (
+        f"<div role=alertdialog><p>{prose(4, 60)}</p></div><div role=main>"
+        f"{BODY.format('<div aria-hidden=true>Buy now</div>')}</div><div><p>{COMMENT}</p></div>"
+    ),
+    "furniture named by its heading": (
+        f"<article>{BODY.format('<div><h5>Advertisement</h5><p>Buy now</p></div>')}"
+        f"<section><h3>Related stories</h3><p>{prose(5, 30)}</p></section>"
+        f"<section><h2>1 Comment</h2><p>{COMMENT}</p></section></article>"
+    ),
     "table in a form": (
         f"<form><table><tr><td>{MENU}</td><td>{BODY.format('')}</td>"
         "<td><p>Weather: sunny</p></td></tr></table></form>"
@@ -72,6 +90,7 @@ def test_the_article_and_nothing_else(layout):
         ("<P>un<B>bro</B>ken <a title='>'>link</a><!-- <p>no --><br>next", "unbroken link\nnext"),
         ("<article><ul><li>a<li>b</ul><table><tr><td>c<td>d</table></article>", "a\nb\nc\nd"),
         ("<article><header><h1>Mine</h1></header><p hidden>no<p>yes</article>", "Mine\nyes"),
+        ("<main><div><h2>Related work</h2><p>stays</div></main>", "Related work\nstays"),
         ("<p>cut short <a href='", "cut short"),
         ("plain text", "plain text"),
         (f"<nav>{MENU}</nav><footer>Only furniture</footer>", ""),
@@ -87,7 +106,9 @@ def test_no_markup_is_an_error(parts):
     assert "\n\n" not in main_text("".join(parts), WEIGHTS)
 
 
-@pytest.mark.parametrize("part", ["<a ", "<div>x", "<article>x", "<nav>", "<!--", "&#1", "<b x='"])
+@pytest.mark.parametrize(
+    "part", ["<a ", "<div>x", "<article>x", "<nav>", "<!--", "&#1", "<b x='", "<div><h2>"]
+)
 def test_hostile_pages_take_linear_time(part):
     start = time.process_time()
     main_text(part * 30_000 + "1" * 5000, WEIGHTS)
