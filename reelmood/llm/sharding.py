@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from reelmood.llm.staging import store_numbered, unfold_row, whole_row
 from reelmood.plans.numbering import total_before
+from reelmood.sources.folders import Folder
 
 # The multiplier of the linear congruential generator that defines the hash.
 _MULTIPLIER = np.uint64(2862933555777941757)
@@ -58,6 +59,30 @@ def assign_shards(rows: DataFrame, key: str, n_shards: int) -> DataFrame:
     return unfold_row(slotted, shard=F.col("shard"), slot=F.col("slot"))
 
 
+def write_shards(
+    rows: DataFrame, key: str, n_shards: int, folder: str, rows_per_file: int = 100_000
+) -> DataFrame:
+    """Write the rows of ``assign_shards`` as Parquet under ``shards/shard=<n>``; return a manifest.
+
+    The table ``manifest`` has each file's ``shard``, ``file``, ``first_slot``, ``n_rows`` and
+    ``n_bytes``. A file holds consecutive slots in order, so a loader can resume at any slot. Each
+    range slice writes its own files: many tasks share a shard, and nothing is shuffled again.
+    Writing to the folder again replaces both. A shard without rows has no files.
+    """
+    spark = rows.sparkSession
+    output, placed = Folder(spark, folder), assign_shards(rows, key, n_shards)
+    with output.replacing("shards") as path:
+        writer = placed.sortWithinPartitions("shard", "slot").write.partitionBy("shard")
+        writer.option("maxRecordsPerFile", rows_per_file).parquet(path)
+    written = spark.read.schema("slot bigint, shard int").parquet(output.path_of("shards"))
+    manifest = written.groupBy("shard", F.col("_metadata.file_name").alias("file")).agg(
+        F.min("slot").alias("first_slot"),
+        F.count("*").alias("n_rows"),
+        F.max("_metadata.file_size").alias("n_bytes"),
+    )
+    return output.write_table("manifest", manifest)
+
+
 def shard_moves(rows: DataFrame, key: str, n_shards: int, new_n_shards: int) -> DataFrame:
     """Only the rows that another number of shards moves, with ``shard`` and ``new_shard``."""
     both = rows.select(

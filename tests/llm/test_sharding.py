@@ -3,12 +3,13 @@
 from collections import defaultdict
 
 import numpy as np
+import pyarrow.parquet as pq
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from reelmood.llm.sharding import assign_shards, jump_hash, shard_moves
+from reelmood.llm.sharding import assign_shards, jump_hash, shard_moves, write_shards
 from tests.compare import rows_of
-from tests.llm.corpus import documents, odd_rows
+from tests.llm.corpus import documents, in_order, odd_rows
 
 
 def one_key(key, n_shards):
@@ -42,3 +43,17 @@ def test_slots_are_gapless_and_in_key_order_even_with_a_hot_key(spark):
     assert all(ids == sorted(ids) for ids in shards.values())
     assert sum(map(len, shards.values())) == len(rows)
     assert sum(len(set(ids)) for ids in shards.values()) == len(dict(rows))
+
+
+def test_the_manifest_leads_to_every_row_in_slot_order(spark, tmp_path):
+    rows = [(n, f"text {n}") for n in range(200)] + [(7, "a repeated row")] * 100 + odd_rows()
+    assert write_shards(documents(spark, []), "doc_id", 3, tmp_path).collect() == []
+    manifest = write_shards(documents(spark, rows), "doc_id", 3, tmp_path, rows_per_file=40)
+    read_back = []
+    for shard, name, first_slot, n_rows, n_bytes in rows_of(manifest):
+        path = tmp_path / "shards" / f"shard={shard}" / name
+        columns = pq.read_table(path).to_pydict()
+        assert columns["slot"] == list(range(first_slot, first_slot + n_rows))
+        assert n_rows <= 40 and n_bytes == path.stat().st_size
+        read_back += zip(columns["doc_id"], columns["text"])
+    assert in_order(read_back) == in_order(rows)
