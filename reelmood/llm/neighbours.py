@@ -15,13 +15,14 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmood.llm.arrays import flat_values, lists, offsets_of, ranges, run_heads, scramble
 from reelmood.llm.codebooks import Codebooks, distances
 from reelmood.llm.staging import shuffled, store, tidy
 from reelmood.plans.numbering import top_places
+from reelmood.sources.folders import Folder
 
 _ENTRIES_PER_CELL = 8
 # With two halves this allows a million cells, whose bounds take 8 MiB.
@@ -92,6 +93,34 @@ class MultiIndex:
         placed = store(entries.withColumn("block", block_of("id", "cell")))
         return cls(placed, codebooks, offsets, block_rows)
 
+    def save(self, folder: str) -> None:
+        """Store the index for later jobs. It replaces an earlier one there, whole or not at all."""
+        spark, offsets = self.entries.sparkSession, self.cell_offsets.value
+        centroids = np.hstack([self.codebooks.first, self.codebooks.second]).ravel()
+        layout = {
+            "centroids": lists(centroids, [0, len(centroids)]),
+            "cell_offsets": lists(offsets, [0, len(offsets)]),
+            "block_rows": [self.block_rows],
+        }
+        with Folder(spark, folder).replacing("index") as path:
+            self.entries.write.parquet(f"{path}/entries")
+            spark.createDataFrame(pa.table(layout)).write.parquet(f"{path}/layout")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> MultiIndex:
+        """The index that ``save`` stored. Only its codebooks and cell bounds are read now."""
+        path = Folder(spark, folder).path_of("index")
+        layout = spark.read.parquet(f"{path}/layout").toArrow()
+        offsets = np.array(layout["cell_offsets"][0].values)
+        n_centroids = math.isqrt(len(offsets) - 1)
+        centroids = np.array(layout["centroids"][0].values).reshape(n_centroids, -1)
+        return cls(
+            spark.read.parquet(f"{path}/entries"),
+            Codebooks(*np.hsplit(centroids, [centroids.shape[1] // 2])),
+            spark.sparkContext.broadcast(offsets),
+            layout["block_rows"][0].as_py(),
+        )
+
     @tidy
     def search(self, queries: DataFrame, k: int, n_candidates: int) -> DataFrame:
         """Each query's ``k`` nearest among at least ``n_candidates`` entries, or among all.

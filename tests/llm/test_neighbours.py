@@ -59,3 +59,12 @@ def test_unusable_vectors_take_no_part(spark):
     vectors = usable(spark, rows)
     found = MultiIndex.build(vectors).search(vectors, 10, n_candidates=1)
     assert rows_of(found) == [(0, 1, 1, 3.0), (1, 1, 0, 3.0)]
+
+
+def test_a_stored_index_answers_like_the_one_that_was_built(spark, tmp_path):
+    points = np.random.default_rng(2).normal(size=(400, 5))
+    vectors = usable(spark, list(enumerate(points.tolist())))
+    built, queries = MultiIndex.build(vectors, block_rows=50), vectors.where("id < 5")
+    built.save(tmp_path)
+    found = rows_of(MultiIndex.load(spark, tmp_path).search(queries, 3, n_candidates=20))
+    assert len(found) == 15 and found == rows_of(built.search(queries, 3, n_candidates=20))
