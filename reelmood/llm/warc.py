@@ -10,6 +10,7 @@ neighbours are fetched together in one byte-range read.
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterable, Iterator, Mapping
 from datetime import datetime, timezone
@@ -152,12 +153,17 @@ def coalesce_ranges(
         yield group
 
 
+def arrow_uri(hadoop_uri: str) -> str:
+    """The same place as PyArrow names it. Hadoop has schemes of its own for S3."""
+    return re.sub(r"^s3[an]:", "s3:", hadoop_uri)
+
+
 def _end(place: Mapping) -> int:
     return place["offset"] + place["length"]
 
 
 def _files_of(uri: str) -> fs.FileSystem:
-    system, path = fs.FileSystem.from_uri(uri)
+    system, path = fs.FileSystem.from_uri(arrow_uri(uri))
     return fs.SubTreeFileSystem(path, system)
 
 

@@ -6,7 +6,14 @@ import re
 import pytest
 from pyspark.errors import PythonException
 
-from reelmood.llm.warc import coalesce_ranges, read_index, read_pages, read_records, write_archive
+from reelmood.llm.warc import (
+    arrow_uri,
+    coalesce_ranges,
+    read_index,
+    read_pages,
+    read_records,
+    write_archive,
+)
 from tests.compare import rows_of
 from tests.llm.corpus import in_order, prose, with_clashes
 from tests.made_up import frame
@@ -76,3 +83,8 @@ def test_neighbouring_ranges_are_read_together():
     reads = coalesce_ranges(places, largest_gap=5, largest_read=35)
     offsets = [[place["offset"] for place in read] for read in reads]
     assert offsets == [[0, 10, 25], [41], [51, 61, 71], [81]]
+
+
+def test_folders_are_named_so_that_tasks_can_open_them():
+    assert arrow_uri("s3a://example/s3a:/archive") == "s3://example/s3a:/archive"
+    assert arrow_uri("hdfs://example/archive") == "hdfs://example/archive"
