@@ -17,7 +17,9 @@ from reelmood.llm.near_duplicates import drop_near_duplicates
 from reelmood.llm.packing import pack_pieces
 from reelmood.llm.queries import SEQUENCE_TOKENS, checksummed_pieces, read_input
 from reelmood.llm.repeats import RepeatSettings, remove_repeats
-from reelmood.llm.staging import store, tidy
+from reelmood.llm.staging import publish, store, tidy
+from reelmood.plans.small import literal_rows
+from reelmood.sources.folders import Folder
 
 # Fifty words of prose take about 300 bytes, and a stock sentence far fewer.
 _REPEAT_BYTES = 256
@@ -69,3 +71,22 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir))
     return docs
+
+
+def run_into(spark: SparkSession, sf_dir: str, output_dir: str) -> DataFrame:
+    """Like ``run``, but keep each stage's result in ``output_dir``, under the stage's name.
+
+    A run that was stopped goes on at the first stage that has no table there, so new input needs a
+    new folder. Writes and returns the table ``report``: each stage's ``rows_in`` and ``rows_out``.
+    """
+    output, docs = Folder(spark, output_dir), read_input(spark, sf_dir, "documents")
+    report, is_done = [], True
+    for step, (name, stage) in enumerate(STAGES, 1):
+        rows_in, is_done = docs.count(), is_done and output.is_complete(name)
+        if is_done:
+            docs = spark.read.parquet(output.path_of(name))
+        else:
+            docs = publish(stage(spark, docs, sf_dir), output, name)
+        report.append({"step": step, "stage": name, "rows_in": rows_in, "rows_out": docs.count()})
+    schema = "step int, stage string, rows_in bigint, rows_out bigint"
+    return output.write_table("report", literal_rows(spark, report, schema))

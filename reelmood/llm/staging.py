@@ -42,6 +42,12 @@ def store(rows: DataFrame) -> DataFrame:
     return stored
 
 
+def publish(rows: DataFrame, folder: Folder, name: str) -> DataFrame:
+    """Like ``store``, but as a lasting table of the folder, which appears whole or not at all."""
+    with temporary_settings(rows.sparkSession, _WHILE_STORING):
+        return folder.write_table(name, rows)
+
+
 def tidy(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Store a step's result, and then remove the other tables that the step has stored."""
 

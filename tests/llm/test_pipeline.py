@@ -51,3 +51,19 @@ def test_each_stage_acts_on_its_case_and_leaves_the_rest(spark, data_dir):
 def test_an_empty_corpus(spark, data_dir):
     frame(spark, [], SCHEMA).write.parquet(f"{data_dir}/documents.parquet")
     assert corpus_pipeline.run(spark, data_dir).collect() == []
+
+
+def test_a_stopped_run_goes_on_at_the_stage_that_failed(spark, data_dir, monkeypatch):
+    def halve(spark, docs, data_dir):
+        return docs.where("id < 4")
+
+    def fail(spark, docs, data_dir):
+        return docs.selectExpr("if(id < 3, id, raise_error('stopped')) AS id")
+
+    spark.range(8).write.parquet(f"{data_dir}/documents.parquet")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", halve), ("second", fail)])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run_into(spark, data_dir, f"{data_dir}/output")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", fail), ("second", halve)])
+    report = corpus_pipeline.run_into(spark, data_dir, f"{data_dir}/output")
+    assert rows_of(report) == [(1, "first", 8, 4), (2, "second", 4, 4)]
