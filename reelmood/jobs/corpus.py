@@ -10,6 +10,7 @@ from reelmood.functions.markup import DEFAULT_LAYOUT, SiteLayout
 from reelmood.jobs.deliveries import pending_deliveries
 from reelmood.operators.corpus import newest_page_versions, page_versions, place_in_page
 from reelmood.operators.crawl import Crawl
+from reelmood.plans.overlap import together
 from reelmood.sources.corpus_files import Corpus, read_lines, run_name, write_reviews
 from reelmood.sources.corpus_format import Sorted, parse_examples, parse_reviews
 from reelmood.sources.folders import Folder
@@ -32,8 +33,12 @@ def build_corpus(
     """
     crawl = Crawl.retrace(listing_pages, review_pages, layout)
     output = Folder(review_pages.sparkSession, output_dir)
-    output.write_table(f"{MISSING_PAGES}/{run_name(run_time)}", crawl.backlog())
-    return write_reviews(crawl.corpus(), output_dir, run_time)
+    reviews, _ = together(
+        output.spark,
+        crawl.corpus,
+        lambda: output.write_table(f"{MISSING_PAGES}/{run_name(run_time)}", crawl.backlog()),
+    )
+    return write_reviews(reviews, output_dir, run_time)
 
 
 def write_backlog(

@@ -18,6 +18,7 @@ from reelmood.model.inspection import class_scores, prediction_report
 from reelmood.model.rules import PLAIN, TokenRules
 from reelmood.model.weighting import RAW_COUNTS, Weighting
 from reelmood.plans.lineage import materialize
+from reelmood.plans.overlap import together
 from reelmood.plans.small import literal_rows
 from reelmood.sources.corpus_files import Corpus, read_lines, run_name
 from reelmood.sources.corpus_format import parse_examples
@@ -112,8 +113,11 @@ def classify_from_files(corpus_dir: str, phrases: DataFrame, output_dir: str) ->
     report = prediction_report(model, phrases, "text")
     results = output.write_table("predictions", report.drop("text"))
     unknown = results.selectExpr("phrase_id", "explode(unknown_terms) AS term")
-    output.write_table("unknown_terms", unknown)
-    output.write_lines("report", results.select("report_line"))
+    together(
+        spark,
+        lambda: output.write_table("unknown_terms", unknown),
+        lambda: output.write_lines("report", results.select("report_line")),
+    )
     n_unknown = "bigint(size(unknown_terms)) AS n_unknown"
     return results.selectExpr("phrase_id", "prediction", "report_line", n_unknown)
 
@@ -146,5 +150,9 @@ def pages_to_predictions(
 def _fit_on_files(spark: SparkSession, corpus_path: str, output_dir: str) -> Classifier:
     parsed = parse_examples(read_lines(spark, corpus_path)).keeping("label", "text")
     examples, unusable = parsed.computed_once()
-    Folder(spark, output_dir).write_table("quarantine", unusable)
-    return fit(examples, "text")
+    model, _ = together(
+        spark,
+        lambda: fit(examples, "text"),
+        lambda: Folder(spark, output_dir).write_table("quarantine", unusable),
+    )
+    return model

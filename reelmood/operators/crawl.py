@@ -19,6 +19,7 @@ from reelmood.operators.pagination import LARGEST_WALK_IN_A_TASK, walk_pages
 from reelmood.plans.lineage import materialize
 from reelmood.plans.lookup import Measured, lookup, measure
 from reelmood.plans.numbering import total_before
+from reelmood.plans.overlap import together
 
 
 @dataclass(frozen=True)
@@ -43,13 +44,15 @@ class Crawl:
         layout: SiteLayout = DEFAULT_LAYOUT,
         largest_in_a_task: int = LARGEST_WALK_IN_A_TASK,
     ) -> Crawl:
-        links = measure(movie_links(listing_pages, layout))
-        pages = materialize(
-            current_pages(
-                review_pages,
-                links=F.array_distinct(layout.page_offsets("html")),
-                n_blocks=layout.block_count("html"),
-            )
+        index = current_pages(
+            review_pages,
+            links=F.array_distinct(layout.page_offsets("html")),
+            n_blocks=layout.block_count("html"),
+        )
+        links, pages = together(
+            review_pages.sparkSession,
+            lambda: measure(movie_links(listing_pages, layout)),
+            lambda: materialize(index),
         )
         visits = materialize(walk_pages(links.rows, pages, largest_in_a_task))
         return cls(review_pages, links, pages.select(*PAGE, "fetch_id", "n_blocks"), visits, layout)

@@ -1,5 +1,6 @@
 """The building blocks that keep large and skewed tables spread over many tasks."""
 
+from threading import Barrier
 from types import SimpleNamespace
 
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from reelmood.plans.lineage import materialize, materialize_with, scratch_folder, shared_folder
 from reelmood.plans.lookup import BROADCAST_LIMIT, lookup, measure
 from reelmood.plans.numbering import number_rows, number_within, top_places, total_before
+from reelmood.plans.overlap import together
 from reelmood.plans.small import collect_at_most
 from reelmood.session import temporary_settings
 from tests.compare import assert_same_rows, plan_of
@@ -115,3 +117,17 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_steps_run_at_once_under_the_callers_tags_and_a_failure_is_raised(spark):
+    context, meeting = spark.sparkContext, Barrier(2, timeout=30)
+
+    def is_tagged():
+        meeting.wait()
+        return "overlap" in context.getJobTags()
+
+    context.addJobTag("overlap")
+    assert together(spark, is_tagged, is_tagged) == [True, True]
+    context.removeJobTag("overlap")
+    with pytest.raises(ZeroDivisionError):
+        together(spark, lambda: 1, lambda: 1 / 0)
