@@ -54,8 +54,8 @@ def cross_validate(reviews: DataFrame, text: str = "title", n_folds: int = N_FOL
     folded = reviews.select("review_id", "label", text, fold_of("review_id", n_folds).alias("fold"))
     recipes = [Recipe(count=f"if(fold = {fold}, NULL, n)") for fold in range(n_folds)]
     models = ModelFamily(tally(folded, text, by=["fold"]), class_labels(reviews), recipes)
-    predictions = models.predict(PLAIN.features(folded, text))
-    return predictions.selectExpr("review_id", "label", "predictions[fold] AS prediction")
+    predictions = models.predict_with_one(PLAIN.features(folded, text), "fold")
+    return predictions.select("review_id", "label", "prediction")
 
 
 def confusion(predictions: DataFrame) -> DataFrame:

@@ -34,12 +34,14 @@ class TermValues:
 
     Its column ``occurrences`` says how common each term is, and sums to ``n_occurrences``.
     ``weights`` can name, for any of the columns, a column of the features that multiplies it.
+    A column in ``derived`` is not in the table: it is SQL over the table's and a document's own.
     """
 
     table: Measured
     columns: Sequence[str]
     n_occurrences: float
     weights: Mapping[str, str] = field(default_factory=dict)
+    derived: Mapping[str, str] = field(default_factory=dict)
 
     def sum_by_document(self, features: DataFrame) -> DataFrame:
         """One row per document, with each column summed over its known terms, or null.
@@ -77,10 +79,9 @@ class TermValues:
         )
         settled = reduced.where("term IS NULL").select(*kept, *self.columns)
         rare = reduced.where("term IS NOT NULL").drop(*self.columns)
-        wanted = term_table(rare.select("term").distinct(), **size, n_values=len(self.columns))
+        wanted = term_table(rare.select("term").distinct(), **size, n_values=self._n_values)
         rest = lookup(rare, self._narrowed_to(wanted), ["term"], "left").select(
-            *kept,
-            *(F.expr(f"{self.weights.get(c, '_repeats')} * {c} AS {c}") for c in self.columns),
+            *kept, *(F.expr(self._weighted(c, "_repeats")).alias(c) for c in self.columns)
         )
         sums = (F.expr(f"sum({column}) AS {column}") for column in self.columns)
         return settled.union(rest).groupBy(*document).agg(*sums, *details)
@@ -92,13 +93,20 @@ class TermValues:
         return wanted.derive(lookup(self.table.rows, wanted, ["term"], "semi"))
 
     def _sums(self) -> list[Column]:
-        return [F.expr(f"sum({self.weights.get(c, 1)} * {c}) AS {c}") for c in self.columns]
+        return [F.expr(f"sum({self._weighted(c, '1')}) AS {c}") for c in self.columns]
+
+    def _weighted(self, column: str, default_weight: str) -> str:
+        return f"{self.weights.get(column, default_weight)} * {self.derived.get(column, column)}"
+
+    @property
+    def _n_values(self) -> int:
+        return len({*self.table.rows.columns} - {"term", "occurrences"})
 
     def _common_terms(self) -> DataFrame:
         """Rows sure to fit a broadcast: under k terms can each hold over 1/k of all occurrences."""
         rows = self.table.rows
         most_rows = broadcast_limit(rows.sparkSession) // (
-            _fixed_row_bytes(len(self.columns)) + _LONGEST_COMMON_TERM
+            _fixed_row_bytes(self._n_values) + _LONGEST_COMMON_TERM
         )
         return rows.where(
             (F.col("occurrences") * most_rows > self.n_occurrences)

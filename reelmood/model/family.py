@@ -5,7 +5,9 @@ They share one table with a row per term, so each token is looked up once for al
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +16,7 @@ from reelmood.model.bayes import NaiveBayesModel
 from reelmood.model.counts import Recipe, Summary, gather
 from reelmood.model.decision import best_place, label_at
 from reelmood.model.evidence import TermValues, term_table
-from reelmood.plans.small import sql_doubles
+from reelmood.plans.small import sql_double, sql_doubles
 
 
 class ModelFamily:
@@ -33,15 +35,55 @@ class ModelFamily:
 
     def predict(self, features: DataFrame) -> DataFrame:
         """One row per document, with the array ``predictions``; an untrained model's is null."""
+        values = self._log_likelihoods()
+        predictions = (
+            label_at(summary.labels, best_place(summary.scores(names)))
+            for summary, names in zip(self.summaries, self._class_columns())
+        )
+        # The weight of a model without classes multiplies nothing, but it is no id either.
+        idle = {m.recipe.weight for m in self._gathered.members} - {None, *values.weights.values()}
+        sums = values.sum_by_document(features.drop(*idle))
+        predicted = sums.withColumn("predictions", F.expr(sql_doubles(predictions)))
+        return predicted.drop(*values.columns)
+
+    def predict_with_one(self, features: DataFrame, number: str) -> DataFrame:
+        """One row per document, with the ``prediction`` of the model that its column numbers.
+
+        Only that model's evidence is summed and shuffled, however many models there are.
+        """
+        values = self._log_likelihoods()
+        if values.weights:
+            raise ValueError("Models that weigh their features can only predict all together")
+        evidence, priors = defaultdict(str), defaultdict(str)
+        for place, (summary, names) in enumerate(zip(self.summaries, self._class_columns())):
+            for label, log_prior, name in zip(summary.labels, summary.log_priors, names):
+                evidence[label] += f" WHEN {place} THEN {name}"
+                priors[label] += f" WHEN {place} THEN {sql_double(log_prior)}"
+        own = {f"_own_{place}": label for place, label in enumerate(sorted(evidence))}
+        derived = {name: f"CASE {number}{evidence[label]} END" for name, label in own.items()}
+        scores = {
+            name: F.expr(f"CASE {number}{priors[label]} END + coalesce({name}, 0)")
+            for name, label in own.items()
+        }
+        sums = replace(values, columns=list(own), derived=derived).sum_by_document(features)
+        prediction = F.expr(label_at(list(own.values()), best_place(list(own))))
+        return sums.withColumns(scores).withColumn("prediction", prediction).drop(*own)
+
+    def _class_columns(self) -> list[list[str]]:
+        return [
+            [f"_class_{number}_{place}" for place in range(len(summary.classes))]
+            for number, summary in enumerate(self.summaries)
+        ]
+
+    def _log_likelihoods(self) -> TermValues:
+        """What each term adds to the score of each class of each model."""
         terms, n_terms, term_bytes, members = self._gathered
-        values, weights, predictions = {}, {}, []
-        for number, (recipe, summary, counts, factor) in enumerate(members):
-            names = [f"_class_{number}_{place}" for place in range(len(counts))]
+        values, weights = {}, {}
+        for (recipe, summary, counts, factor), names in zip(members, self._class_columns()):
             for name, sql in zip(names, summary.log_likelihoods(counts)):
                 values[name] = f"{factor} * {sql}"
                 if recipe.weight:
                     weights[name] = recipe.weight
-            predictions.append(label_at(summary.labels, best_place(summary.scores(names))))
 
         all_counts = [f"coalesce({count}, 0)" for member in members for count in member.counts]
         rows = terms.selectExpr(
@@ -51,8 +93,4 @@ class ModelFamily:
         )
         table = term_table(rows, n_terms, term_bytes, len(values))
         n_tokens = sum(summary.n_tokens for summary in self.summaries)
-        # The weight of a model without classes multiplies nothing, but it is no id either.
-        idle = {member.recipe.weight for member in members} - {None, *weights.values()}
-        term_values = TermValues(table, list(values), n_tokens, weights)
-        sums = term_values.sum_by_document(features.drop(*idle))
-        return sums.withColumn("predictions", F.expr(sql_doubles(predictions))).drop(*values)
+        return TermValues(table, list(values), n_tokens, weights)

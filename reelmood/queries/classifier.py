@@ -12,8 +12,9 @@ from reelmood.functions.ratings import UNRATED
 from reelmood.jobs import training
 from reelmood.model import inspection
 from reelmood.model.adaptation import adapt
-from reelmood.model.bayes import fit, fit_with_idf
+from reelmood.model.bayes import fit, fit_with_idf, model_of
 from reelmood.model.rules import TokenRules
+from reelmood.model.tally import tally
 from reelmood.model.weighting import ALL_WEIGHTINGS
 from reelmood.operators.corpus import movie_summary
 from reelmood.plans.lineage import scratch_folder
@@ -93,7 +94,7 @@ def classify_long_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the classifier to another table of id, text and class: long documents by quality."""
     documents = read_spread(spark, data_dir, "documents", "doc_id")
     labels = read_table(spark, data_dir, "labels").withColumnRenamed("quality", "label")
-    model = fit(documents.join(labels, "doc_id"), "text")
+    model = model_of(tally(documents.join(labels, "doc_id"), "text"), labels)
     return model.classify(documents, "text").select("doc_id", "prediction", "score")
 
 

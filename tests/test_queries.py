@@ -76,6 +76,7 @@ def test_no_step_of_any_query_pairs_all_rows_or_calls_python_for_each(spark, awk
     "name",
     [
         "compare_term_weightings",
+        "cross_validated_confusion",
         "explain_predictions",
         "leave_movie_out_accuracy",
         "merge_corpus_runs",
@@ -88,7 +89,14 @@ def test_results_are_the_same_with_nothing_broadcast(spark, awkward_dir, no_broa
 
 
 @pytest.mark.parametrize(
-    "name", ["corpus_stats", "good_bad_auc", "pages_to_predictions", "tune_smoothing"]
+    "name",
+    [
+        "corpus_stats",
+        "cross_validated_confusion",
+        "good_bad_auc",
+        "pages_to_predictions",
+        "tune_smoothing",
+    ],
 )
 def test_empty_tables(spark, tmp_path, name):
     data_dir = write_tables(tmp_path, {})
