@@ -14,11 +14,15 @@ from reelmood.functions.text import distinct_terms, normalize, tokenize
 from reelmood.plans.lineage import materialize
 from reelmood.plans.lookup import lookup, measure
 from reelmood.plans.numbering import in_millionths, top_places
+from reelmood.plans.pieces import Pieces, cut_into_pieces
 from reelmood.plans.small import sql_double
 
 # A term is frequent if it is in strictly more than this share of the documents.
 FREQUENT_SHARE = 0.05
 
+# Prose brings a new word about this often. The figure only sizes tasks.
+_TEXT_BYTES_PER_COUNT = 16
+
 
 def idf_sql(df: str, n_docs: int) -> str:
     """Inverse document frequency: base 10 and unsmoothed, so a term in every document has 0."""
@@ -155,17 +159,33 @@ def stem_table(docs: DataFrame, *texts: str) -> DataFrame:
 
 
 def key_terms(docs: DataFrame, group: str, text: str, places: int = 10) -> DataFrame:
-    """The words that best set each group's texts apart, by TF-IDF with groups as documents."""
+    """The words that best set each group's texts apart, by TF-IDF with groups as documents.
+
+    A large group is counted and ranked in pieces first, so no task holds all of its words.
+    """
     n_groups = docs.select(group).distinct().count()
-    counts = materialize(
-        docs.select(group, F.explode(tokenize(text)).alias("term"))
-        .where("term != ''")
-        .groupBy(group, "term")
-        .agg(F.count("*").alias("tf"))
-    )
+    pieces = cut_into_pieces(docs, [group], F.octet_length(text) / _TEXT_BYTES_PER_COUNT)
+    counts = _word_counts(docs, group, text, pieces)
     spread = counts.groupBy("term").agg(F.count("*").alias("df")).where(F.col("df") < n_groups)
     weighted = lookup(counts, measure(spread), ["term"]).withColumn(
         "weight", F.expr(f"tf * {idf_sql('df', n_groups)}")
     )
-    ranked = top_places(weighted, [group], [in_millionths("weight").desc(), "term"], places)
+    order = [in_millionths("weight").desc(), "term"]
+    leading = top_places(pieces.dealt(weighted), [group, "_salt"], order, places)
+    ranked = top_places(leading, [group], order, places)
     return ranked.select(group, "place", "term", "tf", "weight")
+
+
+def _word_counts(docs: DataFrame, group: str, text: str, pieces: Pieces) -> DataFrame:
+    """Stored rows of each group and non-empty ``term``, with its count ``tf`` in all the texts."""
+    by_piece = materialize(
+        pieces.dealt(docs.select(group, F.col(text).alias("_text")))
+        .select(group, "_salt", "_n_salts", F.explode(tokenize("_text")).alias("term"))
+        .where("term != ''")
+        .groupBy(group, "_salt", "_n_salts", "term")
+        .agg(F.count("*").alias("tf"))
+        .drop("_salt")
+    )
+    cut = pieces.in_tasks(by_piece.where("_n_salts > 1"), group, "term")
+    summed = materialize(cut.groupBy(group, "term").agg(F.sum("tf").alias("tf")))
+    return by_piece.where("_n_salts = 1").drop("_n_salts").unionByName(summed)

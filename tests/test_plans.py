@@ -11,8 +11,9 @@ from reelmood.plans.lineage import materialize, materialize_with, scratch_folder
 from reelmood.plans.lookup import BROADCAST_LIMIT, lookup, measure
 from reelmood.plans.numbering import number_rows, number_within, top_places, total_before
 from reelmood.plans.overlap import together
+from reelmood.plans.pieces import ROWS_PER_TASK
 from reelmood.plans.small import collect_at_most
-from reelmood.session import temporary_settings
+from reelmood.session import SHUFFLE_PARTITIONS, temporary_settings
 from tests.compare import assert_same_rows, plan_of
 
 
@@ -55,6 +56,14 @@ def test_identical_rows_are_spread_too(spark, names, no_broadcasts):
     assert largest_share_of_a_task(lookup(copies, names, ["key"])) < 0.3
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_a_large_lookup_gets_more_tasks_not_larger_ones(spark, skewed, names, no_broadcasts, how):
+    with temporary_settings(spark, {ROWS_PER_TASK: "2000", SHUFFLE_PARTITIONS: "2"}):
+        joined = lookup(skewed, names, ["key"], how)
+        assert largest_share_of_a_task(joined) < 0.2
+        assert_same_rows(joined, skewed.join(names.rows, "key", how))
+
+
 def test_only_a_table_within_the_limit_is_broadcast(spark, skewed, names):
     for limit, join in ((names.n_bytes, "BroadcastHashJoin"), (names.n_bytes - 1, "SortMergeJoin")):
         with temporary_settings(spark, {BROADCAST_LIMIT: str(limit)}):
