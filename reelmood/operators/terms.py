Rank common words before the shuffle in movie_key_terms

Symptom: movie_key_terms shuffled five times the size of the reviews to return ten words a movie.
Evidence: On 300,000 reviews, 82 of 151 shuffled MB were all 3,452,235 word counts, repartitioned before the cut to ten; a vocabulary too large to broadcast moved them once more for the join.
Fix: Keep a movie's counts together, weight them from a broadcast of common words that is limited in size, and shuffle only each task's leaders. Rare words that don't fit take the salted lookup; words of one movie need no entry.
Effect: at 1 GB of input CPU 659 -> 526 s, shuffle 2.03 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 2422 -> 1918 s, shuffle 12.37 -> 4.82 GB, spill 0.00 -> 0.00 GB, read 3.09 -> 3.09 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 219 -> 218 MB; with hot keys, at 1 GB of input CPU 686 -> 714 s, shuffle 1.93 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from reelmood.functions.morphology import is_negated, mark_negation, stem
 from reelmood.functions.text import distinct_terms, normalize, tokenize
 from reelmood.plans.lineage import materialize
-from reelmood.plans.lookup import lookup, measure
+from reelmood.plans.lookup import Measured, broadcast_limit, lookup, measure, size_sql
 from reelmood.plans.numbering import in_millionths, top_places
 from reelmood.plans.pieces import Pieces, cut_into_pieces
 from reelmood.plans.small import sql_double
@@ -23,6 +23,10 @@ FREQUENT_SHARE = 0.05
 # Prose brings a new word about this often. The figure only sizes tasks.
 _TEXT_BYTES_PER_COUNT = 16
 
+# A task holds the common words while it sorts its counts. With only this share of the broadcast
+# limit, that takes less memory than counting them did.
+_COMMON_WORDS_SHARE = 0.25
+
 
 def idf_sql(df: str, n_docs: int) -> str:
     """Inverse document frequency: base 10 and unsmoothed, so a term in every document has 0."""
@@ -161,26 +165,56 @@ def stem_table(docs: DataFrame, *texts: str) -> DataFrame:
 def key_terms(docs: DataFrame, group: str, text: str, places: int = 10) -> DataFrame:
     """The words that best set each group's texts apart, by TF-IDF with groups as documents.
 
-    A large group is counted and ranked in pieces first, so no task holds all of its words.
+    A large group is counted and ranked in pieces first, so no task holds all of its words. Common
+    words are ranked in the task that counted them, and only the leading ones are shuffled.
     """
     n_groups = docs.select(group).distinct().count()
     pieces = cut_into_pieces(docs, [group], F.octet_length(text) / _TEXT_BYTES_PER_COUNT)
     counts = _word_counts(docs, group, text, pieces)
-    spread = counts.groupBy("term").agg(F.count("*").alias("df")).where(F.col("df") < n_groups)
-    weighted = lookup(counts, measure(spread), ["term"]).withColumn(
-        "weight", F.expr(f"tf * {idf_sql('df', n_groups)}")
-    )
+    spread = measure(counts.groupBy("term").agg(F.count("*").alias("df")))
+    common_df = _least_common_df(spread)
+    common = F.broadcast(spread.rows.where(f"df >= {common_df}"))
     order = [in_millionths("weight").desc(), "term"]
-    leading = top_places(pieces.dealt(weighted), [group, "_salt"], order, places)
-    ranked = top_places(leading, [group], order, places)
+
+    def weighted(rows: DataFrame) -> DataFrame:
+        # The words of a single group are many, so they are left out of what is joined.
+        telling = rows.fillna({"df": 1}).where(F.col("df") < n_groups)
+        return telling.withColumn("weight", F.expr(f"tf * {idf_sql('df', n_groups)}"))
+
+    if common_df == 2:
+        candidates = weighted(counts.join(common, "term", "left"))
+    else:
+        rare = materialize(counts.join(common, "term", "anti"))
+        rare_spread = spread.derive(spread.rows.where(f"df > 1 AND df < {common_df}"))
+        dealt = pieces.dealt(lookup(rare, rare_spread, ["term"], "left"))
+        leading = top_places(weighted(dealt), [group, "_salt"], order, places)
+        settled = weighted(counts.join(common, "term"))
+        candidates = settled.union(leading.select(settled.columns))
+    ranked = top_places(candidates, [group], order, places)
     return ranked.select(group, "place", "term", "tf", "weight")
 
 
+def _least_common_df(spread: Measured) -> int:
+    """The ``df`` from which the terms make a small broadcast: a power of two, and at least 2."""
+    room = broadcast_limit(spread.rows.sparkSession) * _COMMON_WORDS_SHARE
+    sizes = spread.rows.groupBy(F.length(F.bin("df"))).agg(F.expr(size_sql(spread.rows)))
+    for n_binary_digits, n_bytes in sorted(sizes.collect(), reverse=True):
+        room -= n_bytes
+        if room < 0:
+            return 2**n_binary_digits
+    return 2
+
+
 def _word_counts(docs: DataFrame, group: str, text: str, pieces: Pieces) -> DataFrame:
     """Stored rows of each group and non-empty ``term``, with its count ``tf`` in all the texts."""
+    texts = pieces.dealt(docs.select(group, F.col(text).alias("_text")))
+    if not pieces.n_tasks:
+        # Texts are smaller than their counts, and a piece's counts must lie together to be ranked.
+        # A task then holds its partial and its final counts, so it takes half of a core's share.
+        cores = docs.sparkSession.sparkContext.defaultParallelism
+        texts = texts.repartition(2 * cores, group, "_salt")
     by_piece = materialize(
-        pieces.dealt(docs.select(group, F.col(text).alias("_text")))
-        .select(group, "_salt", "_n_salts", F.explode(tokenize("_text")).alias("term"))
+        texts.select(group, "_salt", "_n_salts", F.explode(tokenize("_text")).alias("term"))
         .where("term != ''")
         .groupBy(group, "_salt", "_n_salts", "term")
         .agg(F.count("*").alias("tf"))

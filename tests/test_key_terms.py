@@ -1,5 +1,7 @@
 """Key terms of more text than the session's own tasks should hold."""
 
+from math import log10
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -53,3 +55,54 @@ def test_copies_in_a_null_group_are_summed_across_its_pieces(spark):
     with temporary_settings(spark, SMALL_TASKS):
         found = rows_of(terms.key_terms(docs, "shelf", "text"), "shelf", "place", "term", "tf")
     assert found == [(None, 1, "two", 7980), (None, 2, "one", 3990)]
+
+
+def rows_shuffled(plan):
+    """How many rows an executed plan has written to all of its shuffles."""
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return rows_shuffled(plan.executedPlan())
+    if plan.nodeName().endswith("QueryStage"):
+        return rows_shuffled(plan.plan())
+    written, children = plan.metrics().get("shuffleRecordsWritten"), plan.children()
+    below = sum(rows_shuffled(children.apply(i)) for i in range(children.size()))
+    return below + (written.get().value() if written.isDefined() else 0)
+
+
+@pytest.mark.parametrize("broadcast_limit", ["120000", "10000000"])
+def test_only_the_leading_common_words_are_shuffled(spark, tmp_path, broadcast_limit):
+    # Reviews made up for the test. Each of 100 movies has 400 common words and about 60 rare ones.
+    spark.range(40_000).selectExpr(
+        "id AS review_id",
+        "concat('m', id % 100) AS movie_id",
+        "concat('the c', id % 499, if(id < 6000, concat(' r', id % 3499), '')) AS body",
+    ).write.parquet(f"{tmp_path}/reviews.parquet")
+    settings = {**SMALL_TASKS, ROWS_PER_TASK: "6000", BROADCAST_LIMIT: broadcast_limit}
+    with temporary_settings(spark, settings):
+        found = movie_key_terms(spark, tmp_path)
+        assert_same_rows(found, run_sql(MOVIE_KEY_TERMS, tmp_path))
+    assert 0 < rows_shuffled(found._jdf.queryExecution().executedPlan()) < 20_000
+
+
+@pytest.mark.parametrize("broadcast_limit", ["0", "200", "10000000"])
+def test_null_repeated_and_empty_texts_at_any_broadcast_limit(spark, broadcast_limit):
+    # Texts made up for the test. The last shelf has no words, but counts as one of five.
+    rows = [
+        *[("a", "Most pair own")] * 2,
+        ("b", "most  PAIR"),
+        ("c", "most"),
+        (None, "most alone"),
+        *[("d", text) for text in (None, "", " ?! ")],
+    ]
+    docs = spark.createDataFrame(rows, "shelf string, text string")
+    with temporary_settings(spark, {BROADCAST_LIMIT: broadcast_limit}):
+        assert rows_of(terms.key_terms(docs, "shelf", "text", places=2)) == [
+            (None, 1, "alone", 1, pytest.approx(log10(5))),
+            (None, 2, "most", 1, pytest.approx(log10(5 / 4))),
+            ("a", 1, "own", 2, pytest.approx(2 * log10(5))),
+            ("a", 2, "pair", 2, pytest.approx(2 * log10(5 / 2))),
+            ("b", 1, "pair", 1, pytest.approx(log10(5 / 2))),
+            ("b", 2, "most", 1, pytest.approx(log10(5 / 4))),
+            ("c", 1, "most", 1, pytest.approx(log10(5 / 4))),
+        ]
+        for nothing_sets_apart in ("shelf = 'a'", "false"):
+            assert rows_of(terms.key_terms(docs.where(nothing_sets_apart), "shelf", "text")) == []
