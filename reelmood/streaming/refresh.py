@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from reelmood.functions.calendar import utc_day
 from reelmood.jobs.deliveries import pending_deliveries
-from reelmood.model.bayes import model_of
+from reelmood.model.bayes import CLASSES_AS_COLUMNS, model_of
 from reelmood.model.tally import tally
 from reelmood.plans.lineage import materialize
+from reelmood.plans.small import literal_rows
 from reelmood.sources.corpus_files import Corpus, run_date
 from reelmood.sources.corpus_format import parse_examples
 from reelmood.sources.model_store import has_model, load_model, save_model
@@ -26,10 +27,14 @@ from reelmood.streaming.runner import StreamJob
 
 
 class ModelVersion(NamedTuple):
-    """The model of the files up to a date. A file that comes late changes the count."""
+    """The model of the files up to a date. A file that comes late changes the count.
+
+    ``labels`` are all of its labels, or enough of them to show that they are too many for columns.
+    """
 
     newest_file: date
     n_examples: int
+    labels: frozenset[float] = frozenset()
 
 
 _UNTRAINED = ModelVersion(date.min, 0)
@@ -49,6 +54,8 @@ class RefreshedSentiment(StreamJob):
     ):
         super().__init__(spark, output_dir)
         self.corpus = corpus
+        self._known_versions: list[ModelVersion] = []
+        self._known_at_commit = 0
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         posts = drop_repeats(stream.select("post_id", "received_at", "text"))
@@ -80,17 +87,20 @@ class RefreshedSentiment(StreamJob):
         for delivery in pending_deliveries(self.corpus(), self.output.path_of("tallies"), 1):
             lines = delivery.lines.withColumn("day", run_date("file_name"))
             examples = parse_examples(lines.where("day IS NOT NULL")).accepted
-            table.append(tally(examples, "text", by=["day"]), delivery=delivery.number)
-        sizes = sorted(table.read().where("term IS NULL").groupBy("day").sum("n").collect())
-        totals = accumulate(round(n_examples) for _, n_examples in sizes)
-        return [ModelVersion(day, total) for (day, _), total in zip(sizes, totals)]
+            table.merge(tally(examples, "text", by=["day"]), _by_day, delivery=delivery.number)
+        commit = table.verified()
+        if commit.number != self._known_at_commit:
+            self._known_versions = _versions_in(table.read(version=commit))
+            self._known_at_commit = commit.number
+        return self._known_versions
 
     def _stored_model(self, version: ModelVersion) -> str:
         path = self.output.path_of(f"models/{version.newest_file}-{version.n_examples}")
         if not has_model(self.spark, path):
             counts = self.table("tallies").read()
             counts = counts.where(f"{version.n_examples} > 0 AND day <= '{version.newest_file}'")
-            save_model(model_of(counts, counts.where("term IS NULL")), path)
+            labels = [{"label": label} for label in version.labels]
+            save_model(model_of(counts, literal_rows(self.spark, labels, "label double")), path)
         return path
 
     def _classify(self, posts: DataFrame, version: ModelVersion) -> DataFrame:
@@ -102,3 +112,18 @@ class RefreshedSentiment(StreamJob):
             classified = materialize(model.annotate(posts, "text"))
         n_examples = f"{version.n_examples}L AS n_examples"
         return classified.selectExpr("*", n_examples, "prediction AS first_prediction")
+
+
+def _by_day(tallies: DataFrame) -> DataFrame:
+    """Store each day's rows together, so that an earlier model's scan can skip the later days."""
+    return tallies.hint("rebalance", "day")
+
+
+def _versions_in(tallies: DataFrame) -> list[ModelVersion]:
+    """A version for each day, oldest first, from one pass over the sizes of the classes."""
+    by_day = tallies.where("term IS NULL").groupBy("day")
+    some_labels = F.slice(F.collect_set("label"), 1, CLASSES_AS_COLUMNS + 1)
+    days = sorted(by_day.agg(F.sum("n").alias("n"), some_labels.alias("labels")).collect())
+    totals = accumulate(round(row.n) for row in days)
+    labels = accumulate((frozenset(row.labels) for row in days), frozenset.union)
+    return [ModelVersion(row.day, total, known) for row, total, known in zip(days, totals, labels)]

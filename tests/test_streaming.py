@@ -2,6 +2,8 @@
 
 import os
 import random
+import uuid
+from contextlib import contextmanager
 from datetime import date
 from functools import partial
 
@@ -9,7 +11,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from reelmood.jobs.backfill import backfill_predictions
-from reelmood.model.bayes import fit
+from reelmood.model.bayes import CLASSES_AS_COLUMNS, fit
 from reelmood.queries import streams_sql
 from reelmood.queries.inputs import stored_pages
 from reelmood.queries.reception_sql import RECEPTION_WITH_HASHTAG_EDITS
@@ -23,7 +25,7 @@ from reelmood.streaming.edits import EditedMentions
 from reelmood.streaming.pages import PageUpsert
 from reelmood.streaming.refresh import RefreshedSentiment
 from reelmood.streaming.wording import UnknownTokenRate
-from tests.compare import assert_same_rows, rows_of, run_sql
+from tests.compare import assert_same_rows, executed_plans, rows_of, run_sql
 from tests.made_up import at, awkward_tables, frame, line, write_rows
 
 
@@ -66,6 +68,18 @@ def post(post_id, hours, text, received=None):
     return (post_id, post_id, at(hours), at(received or hours), None, "en", f"{text} #alpha")
 
 
+@contextmanager
+def recorded_plans(spark):
+    """Yield a list that afterwards holds the plans of all that the block has executed."""
+    plans, tag = [], uuid.uuid4().hex
+    spark.sparkContext.addJobTag(tag)
+    try:
+        yield plans
+    finally:
+        spark.sparkContext.removeJobTag(tag)
+    plans.extend(executed_plans(spark, tag))
+
+
 def run_with_a_stop(make_job, feed):
     """Deliver a table in three shuffled pieces, failing just after the second one is stored."""
     rows = awkward_tables()[feed.table]
@@ -170,6 +184,45 @@ def test_late_files_give_later_posts_a_new_model_and_a_backfill_restates(spark,
     assert rows_of(job.catch_up(posts.stream), "prediction") == [(1.0,), (2.0,), (2.0,), (3.0,)]
 
 
+def test_the_tallies_are_read_once_for_all_versions_and_once_for_each_model(spark, posts, tmp_path):
+    # Corpus lines and posts made up for the test.
+    rows = [(f"comments-2024030{day}-0900.csv", 1, line(0, "fire", day)) for day in (3, 4, 5)]
+    lines = partial(frame, spark, rows, SCHEMAS["corpus_lines"])
+    job = RefreshedSentiment(spark, lines, tmp_path / "out")
+    posts.deliver([post(1, 1, "fire"), post(2, 25, "fire")])
+    posts.deliver([post(3, 26, "fire")])
+    with recorded_plans(spark) as plans:
+        job.catch_up(posts.stream)
+        texts = read_table(spark, tmp_path, "posts")
+        backfill_predictions(tmp_path / "out/predictions", texts, job.newest_model())
+    assert len(list(tmp_path.glob("out/models/*"))) == 3
+    assert sum("ReadSchema: struct<day:date" in plan for plan in plans) == 1 + 3
+
+
+@pytest.mark.parametrize("n_labels", [2, CLASSES_AS_COLUMNS, 2 * CLASSES_AS_COLUMNS])
+def test_a_backfill_of_odd_posts_keeps_the_labels_of_every_day(spark, posts, tmp_path, n_labels):
+    # Corpus lines and posts made up for the test, some of them broken or repeated.
+    first = [line(0, "dull", "-0.5"), line(0, "dull", "-0.5"), None, "", "cut;short"]
+    files = {
+        "comments-20240303-0900.csv": first,
+        "comments-20240304-0900.csv": [line(0, f"word{n}", n) for n in range(n_labels)],
+        "undated.csv": [line(0, "dull", 999)],
+    }
+    rows = [(name, *numbered) for name in files for numbered in enumerate(files[name], 1)]
+    lines = partial(frame, spark, rows, SCHEMAS["corpus_lines"])
+    job = RefreshedSentiment(spark, lines, tmp_path / "out")
+    wordy = [post(n, 1, f"word{n} " * 3) for n in range(n_labels)]
+    posts.deliver([*wordy, *wordy, (-1, 1, None, at(1), None, None, None), post(-2, -1, "")])
+    job.catch_up(posts.stream)
+    texts = read_table(spark, tmp_path, "posts")
+    restated = backfill_predictions(tmp_path / "out/predictions", texts, job.newest_model())
+    assert rows_of(restated.drop("received_day")) == [
+        (-2, None, -0.5, True),
+        (-1, -0.5, -0.5, False),
+        *((n, -0.5, n, True) for n in range(n_labels)),
+    ]
+
+
 def test_late_posts_withdraw_an_alert(new_job, posts):
     job = new_job(reception.ReceptionSwings)
     monday = [post(n, 1, "great superb") for n in range(8)]
