Work out hashtag states once a batch in stream_with_hashtag_edits

Symptom: stream_with_hashtag_edits went through each batch up to five times for its edits, and rebuilt the tracking states from all premieres and stored edits a second time to restate earlier posts.
Evidence: Two batches of 300,000 posts took 14 scans of the cached batches, 15 Parquet scans and 56 stages.
Fix: Take a batch's edits and their earliest time in one pass, mark the edited hashtags while the states are built, and use those states for both new and earlier posts.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 809 -> 750 s, shuffle 1.91 -> 1.91 GB, spill 0.00 -> 0.00 GB, read 3.67 -> 2.19 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 3214 -> 2763 s, shuffle 17.35 -> 17.35 GB, spill 0.00 -> 0.00 GB, read 21.98 -> 13.22 GB, longest task 34 -> 27 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 743 -> 706 s, shuffle 1.91 -> 1.91 GB, spill 0.00 -> 0.00 GB, read 3.66 -> 2.20 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -6,7 +6,7 @@ compare in lower case.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmood.functions.text import hashtags
@@ -46,19 +46,22 @@ def classified_mentions(
     return model.annotate(mentions, "text")
 
 
-def tracking_states(premieres: DataFrame, edits: DataFrame) -> DataFrame:
+def tracking_states(premieres: DataFrame, edits: DataFrame, **totals: Column) -> DataFrame:
     """Whether a movie's hashtag ``is_tracked`` from ``since`` up to ``until``, null being open.
 
     The premieres give the state before any edit. Among edits of one instant the last entered wins.
+    Each aggregate in ``totals`` adds a column, taken over all edits of the movie and hashtag.
     """
     initial = _listed_hashtags(premieres).withColumn("is_tracked", F.lit(True))
     log = edits.withColumn("hashtag", F.lower("hashtag")).unionByName(initial, True)
     history = Window.partitionBy("movie_id", "hashtag").orderBy("edited_at", "edit_id")
+    all_time = history.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
-        log.withColumn("was_tracked", F.lag("is_tracked").over(history))
+        log.withColumns({name: total.over(all_time) for name, total in totals.items()})
+        .withColumn("was_tracked", F.lag("is_tracked").over(history))
         .where("is_tracked IS DISTINCT FROM was_tracked")
         .withColumn("until", F.lead("edited_at").over(history))
-        .selectExpr("movie_id", "hashtag", "is_tracked", "edited_at AS since", "until")
+        .selectExpr("movie_id", "hashtag", "is_tracked", "edited_at AS since", "until", *totals)
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelmood.model.classifier import Classifier
 from reelmood.operators.mentions import MENTION, tracking_states, when_written, with_hashtags
-from reelmood.plans.lineage import materialize
+from reelmood.plans.lineage import materialize, materialize_with
 from reelmood.streaming.posts import drop_repeats
 from reelmood.streaming.runner import StreamJob
 
@@ -40,11 +40,15 @@ class EditedMentions(StreamJob):
         posts = batch.where("post_id IS NOT NULL").select("post_id", "created_at", "text")
         classes = self.model.annotate(posts.select("post_id", "text"), "text")
         tagged = materialize(with_hashtags(posts).drop("text").distinct().join(classes, "post_id"))
-        edits = batch.where("edit_id IS NOT NULL").select(*_EDIT)
+        edits, totals = materialize_with(
+            batch.where("edit_id IS NOT NULL").select(*_EDIT),
+            earliest="unix_micros(min(edited_at))",
+        )
         # The mentions commit first: working them out needs the other tables as they were before.
         if self.is_behind("mentions", batch_id):
-            changes = self._changes(tagged, edits).withColumn("as_of", F.lit(batch_id).cast("long"))
-            self.upsert("mentions", changes, _latest, batch_id)
+            changes = self._changes(tagged, edits, totals["earliest"])
+            stamped = changes.withColumn("as_of", F.lit(batch_id).cast("long"))
+            self.upsert("mentions", stamped, _latest, batch_id)
         for name, rows in (("tagged", tagged), ("edits", edits)):
             if self.is_behind(name, batch_id):
                 self.table(name).append(rows, batch_id=batch_id)
@@ -59,17 +63,18 @@ class EditedMentions(StreamJob):
             .select(*MENTION, "created_at", "matched_hashtags", "prediction")
         )
 
-    def _changes(self, tagged: DataFrame, edits: DataFrame) -> DataFrame:
+    def _changes(self, tagged: DataFrame, edits: DataFrame, earliest: int | None) -> DataFrame:
         has_history = self.table("edits").current() is not None
-        all_edits = edits.unionByName(self.table("edits").read()) if has_history else edits
-        states = tracking_states(self.premieres, all_edits)
-        changes = when_written(tagged, states.where("is_tracked"))
-        (earliest,) = edits.agg(F.unix_micros(F.min("edited_at"))).first()
+        new = edits.withColumn("is_new", F.lit(True))
+        all_edits = new.unionByName(self.table("edits").read(), True) if has_history else new
+        is_edited = F.expr("bool_or(is_new AND movie_id IS NOT NULL)")
+        states = tracking_states(self.premieres, all_edits, is_edited=is_edited)
         if earliest is None or not has_history:
-            return changes
-        edited = edits.select("movie_id", F.lower("hashtag").alias("hashtag"))
+            return when_written(tagged, states.where("is_tracked").drop("is_edited"))
+        states = materialize(states)
+        changes = when_written(tagged, states.where("is_tracked").drop("is_edited"))
         taken = self.table("tagged").read().where(f"created_at >= timestamp_micros({earliest})")
-        return changes.unionByName(when_written(taken, states.join(edited, edited.columns, "semi")))
+        return changes.unionByName(when_written(taken, states.where("is_edited").drop("is_edited")))
 
 
 def _latest(mentions: DataFrame) -> DataFrame:

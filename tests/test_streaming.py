@@ -254,6 +254,48 @@ def test_a_back_dated_edit_adds_and_withdraws_mentions(spark, model, posts, tmp_
         query.stop()
 
 
+def test_a_batch_with_late_edits_works_out_the_states_once(spark, model, posts, tmp_path):
+    # Posts and edits made up for the test.
+    edits = Feed(spark, tmp_path, "hashtag_edits")
+    write_rows(tmp_path / "premieres.parquet", "premieres", [(1, "a", "PL", None, ["alpha"])])
+    premieres = read_table(spark, tmp_path, "premieres")
+    job = EditedMentions(model, premieres, edits.stream, tmp_path / "out")
+    posts.deliver([post(1, 1, "great #new"), post(2, 9, "awful")])
+    job.catch_up(posts.stream)
+    edits.deliver([(1, "b", "new", True, at(0)), (2, "a", "alpha", False, at(9))])
+    with recorded_plans(spark) as plans:
+        result = job.catch_up(posts.stream)
+    assert rows_of(result, "post_id", "movie_id") == [(1, "a"), (1, "b")]
+    assert sum("hashtags:array<string>" in plan for plan in plans) == 1
+    # The batch is cached, and then read for its posts and for its edits.
+    assert sum("InMemoryTableScan" in plan for plan in plans) == 3
+
+
+def test_late_edits_with_nulls_repeats_and_no_effect(spark, model, posts, tmp_path):
+    # Posts and edits made up for the test, some of them incomplete or repeated.
+    edits = Feed(spark, tmp_path, "hashtag_edits")
+    premieres = frame(spark, [(1, "a", "PL", None, ["alpha", None])], SCHEMAS["premieres"])
+    job = EditedMentions(model, premieres, edits.stream, tmp_path / "out")
+    odd = [(3, 3, None, at(1), None, "en", "#alpha"), (4, 4, at(1), at(1), None, "en", None)]
+    posts.deliver([post(1, 1, ""), post(1, 1, ""), post(2, 9, "#ALPHA"), *odd])
+    edits.deliver([(1, "b", "alpha", True, at(5))])
+    job.catch_up(posts.stream)
+    edits.deliver([(2, "c", "alpha", True, None)])
+    credited = [(1, "a"), (2, "a"), (2, "b")]
+    assert rows_of(job.catch_up(posts.stream), "post_id", "movie_id") == credited
+    edits.deliver(
+        [
+            (3, None, "alpha", True, at(0)),
+            (4, "d", None, True, at(0)),
+            *[(5, "a", "Alpha", True, at(2))] * 2,
+            (6, "b", "alpha", None, at(7)),
+            (7, "c", "alpha", True, at(8)),
+        ]
+    )
+    credited = [(1, "a"), (1, "c"), (2, "a"), (2, "c")]
+    assert rows_of(job.catch_up(posts.stream), "post_id", "movie_id") == credited
+
+
 def test_edited_mentions_add_up_to_the_batch_report(spark, awkward_dir, model, posts, tmp_path):
     edits, rows = Feed(spark, tmp_path, "hashtag_edits"), awkward_tables()["hashtag_edits"]
     edits.deliver(rows[1::2])
