Read the training examples once in stream_with_hashtag_edits

Symptom: stream_with_hashtag_edits, like every caller of fit, read the reviews once for their labels and again for their words.
Evidence: Training on 300,000 reviews read 600,000 rows in two scans, although the tally of the words already has a row for each label.
Fix: Keep the tally, which grows only with the vocabulary, and take the labels from it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 809 -> 750 s, shuffle 1.91 -> 1.91 GB, spill 0.00 -> 0.00 GB, read 3.67 -> 2.19 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 3214 -> 2763 s, shuffle 17.35 -> 17.35 GB, spill 0.00 -> 0.00 GB, read 21.98 -> 13.22 GB, longest task 34 -> 27 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 743 -> 706 s, shuffle 1.91 -> 1.91 GB, spill 0.00 -> 0.00 GB, read 3.66 -> 2.20 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -17,6 +17,7 @@ from reelmood.model.sparse import SparseBayesModel
 from reelmood.model.tally import class_labels, tally, weighted_tally
 from reelmood.model.weighting import RAW_COUNTS, Weighting
 from reelmood.operators.terms import bag_of, tf_kinds
+from reelmood.plans.lineage import materialize
 from reelmood.plans.lookup import Measured
 from reelmood.plans.small import literal_rows, sql_double, sql_doubles
 
@@ -144,7 +145,9 @@ def fit(
     examples: DataFrame, *texts: str, rules: TokenRules = PLAIN, smoothing: float = 1.0
 ) -> Classifier:
     """Train on the raw term counts of text columns. Every value of ``label`` is a class."""
-    return model_of(tally(examples, *texts, rules=rules), examples, rules, smoothing)
+    # The tally grows only with the vocabulary, so it gives the labels and examples are read once.
+    counts = materialize(tally(examples, *texts, rules=rules))
+    return model_of(counts, counts.where("term IS NULL"), rules, smoothing)
 
 
 def refit(model: Classifier, examples: DataFrame, *texts: str) -> Classifier:

@@ -22,7 +22,7 @@ from reelmood.queries import classifier
 from reelmood.session import temporary_settings
 from reelmood.sources.model_store import load_model, save_model
 from reelmood.sources.tables import read_table
-from tests.compare import assert_same_rows, plan_of, rows_of
+from tests.compare import assert_same_rows, executed_plans, plan_of, rows_of
 from tests.made_up import frame
 
 
@@ -242,3 +242,23 @@ def test_a_hashed_model_nearly_always_agrees_with_the_exact_one(spark, request,
     hashed = rows_of(classifier.classify_hashed_terms(spark, data_dir))
     assert len(hashed) == len(exact)
     assert len(set(exact) & set(hashed)) >= 0.99 * len(exact)
+
+
+def test_training_reads_its_examples_once(spark, awkward_dir):
+    tag = "training-once"
+    spark.sparkContext.addJobTag(tag)
+    try:
+        fit(read_table(spark, awkward_dir, "reviews"), "title")
+    finally:
+        spark.sparkContext.removeJobTag(tag)
+    assert sum("Scan parquet" in plan for plan in executed_plans(spark, tag)) == 1
+
+
+@pytest.mark.parametrize("rules", [TokenRules(), TokenRules(True, True, True, hash_slots=8)])
+def test_a_label_without_words_is_a_class_and_a_null_label_is_not(spark, rules):
+    # Examples made up for the test.
+    rows = [(1, None), (2, "  "), (3, "fine"), (3, "fine"), (4, ""), (None, "unlabelled")]
+    examples = frame(spark, rows, "label int, text string")
+    classes = fit(examples, "text", rules=rules).summary.classes
+    assert [(size.label, size.n_docs) for size in classes] == [(1, 1), (2, 1), (3, 2), (4, 1)]
+    assert fit(examples.where("label IS NULL"), "text", rules=rules).labels == []
